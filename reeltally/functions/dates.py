@@ -42,4 +42,4 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def slot_of(moment: Column, seconds: int) -> Column:
     """The number of the fixed-length stretch of time that holds the moment."""
-    return F.floor(seconds_between(wall_clock(datetime(1970, 1, 1)), moment) / seconds)
+    return F.floor((moment - wall_clock(datetime.min)).cast("bigint") / seconds)

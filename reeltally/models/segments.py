@@ -12,18 +12,17 @@ _HABITS = {"frequency": "ln(views)", "length": "log1p(avg_minutes)", "timing": "
 _SATURDAY = 5
 
 
-def viewer_segments(activity: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
+def viewer_segments(activity: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
     """Each viewer's habits and their k-means `segment`, numbered from the least frequent viewers.
 
     Only playbacks with a positive length count. The habits are standardized so that each weighs the
-    same. K-means can settle in a poor optimum, so the best of several seeded starts is taken.
+    same, and stored once so that no step of the fit goes back to the playbacks.
     """
     viewers = materialize(_viewing_habits(activity), "viewing-habits")
     points = _standardized(viewers)
     if points is None:
         return viewers.withColumn("segment", F.lit(0))
-    fits = (KMeans(k=segments, seed=seed, tol=0.01, maxIter=50).fit(points) for seed in range(starts))
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     segment = numbers[F.col("prediction")].alias("segment")

@@ -7,6 +7,7 @@ from reeltally.functions.dates import month_of, week_of
 from reeltally.functions.numbers import summed
 from reeltally.functions.payments import cash_in, payment_count, trial_count
 from reeltally.functions.playbacks import PLAYBACK_TOTALS, avg_session_time, playback_totals
+from reeltally.plans.windows import first_for_user
 
 GRAINS = ("week", "month", "quarter")
 
@@ -37,18 +38,20 @@ def _by_period(rows: DataFrame, timestamp: str, totals: list[Column], users: str
     """Totals and the distinct count `users` at every grain, from one scan.
 
     Rows are first summed per user and piece of a week within one month, which lies inside one
-    period of each grain. With a user's pieces in one place, all three grains count that user
-    without shuffling user ids again.
+    period of each grain. Marking a user's first piece in each period then makes the distinct counts
+    add up over pieces like the other totals.
     """
     piece = F.greatest(week_of(timestamp), month_of(timestamp)).alias("piece")
-    pieces = rows.where(F.isnotnull(timestamp)).groupBy("user_id", piece).agg(*totals)
-    periods = ", ".join(
-        f"('{grain}' AS grain, trunc(piece, '{grain}') AS period_start)" for grain in GRAINS
-    )
-    amounts = summed(*pieces.drop("user_id", "piece").columns)
+    user_pieces = rows.where(F.isnotnull(timestamp)).groupBy("user_id", piece).agg(*totals)
+    amounts = user_pieces.drop("user_id", "piece").columns
+    starts = {grain: f"trunc(piece, '{grain}')" for grain in GRAINS}
+    marks = {grain: first_for_user([starts[grain]], ["piece"]).cast("int") for grain in GRAINS}
+    periods = ", ".join(f"'{grain}', {starts[grain]}, {grain}" for grain in GRAINS)
     return (
-        pieces.repartition("user_id")
-        .selectExpr("*", f"inline(array({periods}))")
+        user_pieces.withColumns(marks)
+        .groupBy("piece")
+        .agg(*summed(*amounts, *marks))
+        .selectExpr(*amounts, f"stack({len(GRAINS)}, {periods}) AS (grain, period_start, {users})")
         .groupBy("grain", "period_start")
-        .agg(*amounts, F.count_distinct("user_id").alias(users))
+        .agg(*summed(*amounts, users))
     )

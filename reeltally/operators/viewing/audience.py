@@ -10,14 +10,21 @@ from reeltally.functions.playbacks import (
     avg_session_time,
     device_kind,
     playback_totals,
-    viewers,
     watching_day,
 )
 from reeltally.operators.viewing.catalog import with_genre
+from reeltally.plans.windows import first_for_user
 
 ACTIVE_WINDOWS = (1, 7, 30)
 SUBTOTAL = "ALL"
 
+# Every subset of the cube's dimensions begins one of these sort orders.
+_CUBE_ORDERS = (
+    ("month", "genre", "device_kind"),
+    ("genre", "device_kind", "month"),
+    ("device_kind", "month", "genre"),
+)
+
 
 def identified(activity: DataFrame) -> DataFrame:
     """The playbacks that have both a user and a start."""
@@ -75,22 +82,31 @@ def weekly_retention(activity: DataFrame) -> DataFrame:
 def engagement_cube(activity: DataFrame, titles: DataFrame) -> DataFrame:
     """Playbacks, viewers and mean length by month, genre and device kind, with all subtotals.
 
-    `DataFrame.cube` would shuffle every user once for each of the eight groupings. Here a user's
-    cells are summed first and brought together, so the subtotals are formed and the user is counted
-    once in each of them without another shuffle of user ids.
+    A cube over the playbacks would shuffle every user once for each of the eight groupings.
+    Instead, one of a user's cells is marked in every group that the user belongs to. Counts of marks
+    add up like any other total, so the cube is taken over the finished cells.
     """
-    dimensions = ("month", "genre", "device_kind")
+    dimensions = _CUBE_ORDERS[0]
+    orders = {order[:depth]: order for order in _CUBE_ORDERS for depth in range(len(dimensions))}
+    orders[dimensions] = dimensions
+    # `grouping_id` has a bit set for each dimension that a grouping leaves out.
+    by_grouping_id = sorted(orders, key=lambda group: [name not in group for name in dimensions])
+    marks = {
+        f"viewers_{grouping_id}": first_for_user(group, orders[group]).cast("int")
+        for grouping_id, group in enumerate(by_grouping_id)
+    }
     cells = (
         with_genre(activity.where("play_start IS NOT NULL"), titles)
         .groupBy("user_id", month_of("play_start").alias("month"), "genre", device_kind())
         .agg(*playback_totals())
-        .repartition("user_id")
-        .withColumn("month", F.date_format("month", "yyyy-MM"))
+        .withColumns(marks)
+        .groupBy(F.date_format("month", "yyyy-MM").alias("month"), "genre", "device_kind")
+        .agg(*summed(*PLAYBACK_TOTALS, *marks))
     )
-    for dimension in dimensions:
-        cells = cells.withColumn(dimension, F.explode(F.array(dimension, F.lit(SUBTOTAL))))
+    own_marks = F.array(*map(F.sum, marks))[F.grouping_id().cast("int")]
     return (
-        cells.groupBy(*dimensions)
-        .agg(*summed(*PLAYBACK_TOTALS), viewers())
+        cells.cube(*dimensions)
+        .agg(*summed(*PLAYBACK_TOTALS), own_marks.alias("viewers"))
+        .fillna(SUBTOTAL, list(dimensions))
         .select(*dimensions, "views", "viewers", avg_session_time())
     )

@@ -1,9 +1,9 @@
 """How many playbacks run at the same time.
 
-Every start raises the number by one and every end lowers it. The running sum of these changes is
-not taken in one pass over the history. A stretch of time is summarized by its `net` change, the
-highest `rise` above its opening level and the instant `rise_at` when that is first reached. Such
-summaries combine, so instants are folded into minutes and minutes into days in parallel.
+Every start raises that level by one and every end lowers it. Instead of sorting all these changes,
+a first pass only counts them per minute. That gives the exact level at each minute's end and a
+ceiling for the level within it, which rules out most minutes. A second pass sorts the changes of
+the remaining minutes, each minute on its own.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import slot_of
 from reeltally.functions.playbacks import has_length
-from reeltally.plans.windows import across_calendar, earlier_rows
+from reeltally.plans.skew import join_lookup
+from reeltally.plans.windows import across_calendar
+from reeltally.plans.workspace import materialize
 
 
 def peak_concurrent_playbacks(activity: DataFrame) -> DataFrame:
@@ -20,50 +22,62 @@ def peak_concurrent_playbacks(activity: DataFrame) -> DataFrame:
     A playback runs from its start until just before its end. Those begun on earlier days count, so
     the peak can be at midnight.
     """
-    minutes = _fold(_instants(activity), slot_of(F.col("first_change"), 60))
-    days = _fold(minutes, F.to_date("first_change"))
-    midnight = F.col("stretch").cast("timestamp_ntz")
-    peaks_at_midnight = (F.col("first_change") > midnight) & (F.col("rise") <= 0)
-    opening_level = _level_before(across_calendar().orderBy("stretch"))
-    return (
-        days.withColumn("level", opening_level)
-        .where("has_start")
-        .select(
-            F.col("stretch").alias("day"),
-            (F.col("level") + F.when(peaks_at_midnight, 0).otherwise(F.col("rise"))).alias("peak"),
-            F.when(peaks_at_midnight, midnight).otherwise(F.col("rise_at")).alias("peak_at"),
-        )
-    )
-
-
-def _instants(activity: DataFrame) -> DataFrame:
-    """The summary of each instant at which a playback starts or ends."""
-    return (
+    changes = (
         activity.where(has_length())
         .selectExpr("inline(array((play_start AS at, 1 AS step), (play_end AS at, -1 AS step)))")
-        .groupBy(F.col("at").alias("first_change"))
-        .agg(F.sum("step").alias("net"), F.bool_or(F.col("step") > 0).alias("has_start"))
-        .withColumns({"rise": F.col("net"), "rise_at": F.col("first_change")})
+        .withColumn("minute", slot_of(F.col("at"), 60))
+    )
+    minutes = materialize(_contending_minutes(changes), "peak-minutes")
+    # A change of zero makes midnight an instant that is looked at.
+    midnights = minutes.where("opens_day").selectExpr(
+        "minute", "opening_level", "CAST(day AS timestamp_ntz) AS at", "0 AS step"
     )
+    instants = (
+        join_lookup(changes, minutes.select("minute", "opening_level"), "minute", "inner")
+        .unionByName(midnights)
+        .groupBy("minute", "opening_level", "at")
+        .agg(F.sum("step").alias("net"))
+    )
+    level = F.col("opening_level") + F.sum("net").over(Window.partitionBy("minute").orderBy("at"))
+    first_highest = F.min(F.struct(-F.col("level"), "at"))
+    return (
+        instants.withColumn("level", level)
+        .groupBy(F.to_date("at").alias("day"))
+        .agg(F.max("level").alias("peak"), first_highest["at"].alias("peak_at"))
+    )
+
 
+def _contending_minutes(changes: DataFrame) -> DataFrame:
+    """The minutes that may hold their day's peak, each with the level it opens at.
 
-def _fold(summaries: DataFrame, stretch: Column) -> DataFrame:
-    """Combine consecutive summaries into one per value of `stretch`."""
-    whole = Window.partitionBy("stretch")
+    A day's first minute with a change is always among them and is marked `opens_day`.
+    """
+    counts = changes.groupBy(F.to_date("at").alias("day"), "minute").agg(
+        F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("starts")
+    )
+    minutes = materialize(counts, "playback-minutes")
+    days = (
+        minutes.groupBy("day")
+        .agg(F.sum("net").alias("net"), F.sum("starts").alias("starts"))
+        .withColumn("carried_over", _net_before(across_calendar().orderBy("day")))
+        .where("starts > 0")
+        .select("day", "carried_over")
+    )
+    same_day = Window.partitionBy("day")
+    opening_level = F.col("opening_level")
     return (
-        summaries.withColumn("stretch", stretch)
-        .withColumn("rise", _level_before(whole.orderBy("first_change")) + F.col("rise"))
-        .withColumn("is_highest", F.col("rise") == F.max("rise").over(whole))
-        .groupBy("stretch")
-        .agg(
-            F.min("first_change").alias("first_change"),
-            F.sum("net").alias("net"),
-            F.bool_or("has_start").alias("has_start"),
-            F.max("rise").alias("rise"),
-            F.min(F.when(F.col("is_highest"), F.col("rise_at"))).alias("rise_at"),
+        minutes.join(days, "day")
+        .withColumn("opening_level", F.col("carried_over") + _net_before(same_day.orderBy("minute")))
+        .withColumns(
+            {
+                "reached": F.max(opening_level + F.col("net")).over(same_day),
+                "opens_day": F.col("minute") == F.min("minute").over(same_day),
+            }
         )
+        .where("opens_day OR opening_level + starts >= reached")
+        .select("day", "minute", "opening_level", "opens_day")
     )
 
 
-def _level_before(ordered: WindowSpec) -> Column:
-    return F.coalesce(F.sum("net").over(earlier_rows(ordered)), F.lit(0))
+def _net_before(ordered: WindowSpec) -> Column:
+    return F.sum("net").over(ordered) - F.col("net")
