@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -42,16 +44,11 @@ class DatabaseSource:
         column = _SPLIT_COLUMNS[table]
         query = f"SELECT MIN({column}) AS earliest, MAX({column}) AS latest FROM {name}"
         bounds = self._reader(spark).load(query=query)
-        earliest, latest = bounds.selectExpr("string(earliest)", "string(latest)").first()
+        earliest, latest = bounds.select(*(bounds[n].cast("timestamp_ntz") for n in (0, 1))).first()
         if earliest == latest:
             return whole
-        return self._reader(spark).load(
-            dbtable=name,
-            partitionColumn=column,
-            lowerBound=earliest,
-            upperBound=latest,
-            numPartitions=self.connections,
-        )
+        ranges = _time_ranges(column, earliest, latest, self.connections)
+        return self._reader(spark).jdbc(self.url, name, predicates=ranges)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {
@@ -64,3 +61,16 @@ class DatabaseSource:
         }
         given = {option: value for option, value in options.items() if value is not None}
         return spark.read.format("jdbc").options(**given)
+
+
+def _time_ranges(column: str, earliest: datetime, latest: datetime, count: int) -> list[str]:
+    """Conditions that every row meets exactly one of, also one added after the bounds were read.
+
+    Spark's own `partitionColumn` does not take a timestamp without a zone.
+    """
+    cuts = [earliest + (latest - earliest) * step / count for step in range(1, count)]
+    return [
+        f"{column} < '{cuts[0]}' OR {column} IS NULL",
+        *(f"{column} >= '{start}' AND {column} < '{end}'" for start, end in pairwise(cuts)),
+        f"{column} >= '{cuts[-1]}'",
+    ]
