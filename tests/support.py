@@ -1,17 +1,50 @@
-"""Helpers for comparing Spark results with their SQL definitions."""
+"""Helpers for comparing results with their SQL definitions, reading plans and stopping jobs."""
 
+import io
+import itertools
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from reeltally import Store
 from reeltally.definitions import sql_definition
 from reeltally.settings import PINNED, Settings
 from reeltally.sources.schemas import SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job halfway."""
+
+
+class StoppingStore(Store):
+    """The same store, for a job that is stopped once it has made a number of writes."""
+
+    def __init__(self, store: Store, writes: int) -> None:
+        super().__init__(store.spark, store.root)
+        self._writes_left = itertools.count(writes, -1)
+
+    def _writer(self, *arguments):
+        if next(self._writes_left) <= 0:
+            raise Stopped("stopped for the test")
+        return super()._writer(*arguments)
+
+
+def files_in(folder: Path | str) -> set[Path]:
+    """The data files under a folder. Spark gives the files of every write new names."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after the result has been collected, the one that was run."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def connect(folder: Path | str):
     """An in-process DuckDB connection with the folder's five tables as views."""
     connection = duckdb.connect()
