@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.jobs.arrivals import Batch, apply_new_batches
+from reeltally.operators.billing.facts import latest_versions
 from reeltally.plans.concurrency import run_together
 from reeltally.sinks.batches import Journal
 from reeltally.sinks.store import Store
@@ -15,9 +16,6 @@ from reeltally.sources.schemas import SCHEMAS, schema_ddl
 _TABLE = "ledger"
 _SCHEMA = f"{schema_ddl('payments')}, shard bigint"
 
-# What makes one version of a payment the later one, most telling first. Null loses to any value.
-_VERSION_ORDER = ("recorded_at", "payment_date", "is_trial", "partner_id", "user_id")
-
 # A shard holds runs of 2**26 consecutive ids, about a gigabyte each. Ids are handed out in order,
 # so a batch touches few shards, and the wrap-around bounds their number for any ids at all.
 _SHARD_ID_BITS = 26
@@ -34,16 +32,17 @@ def merge_payments(payments: DataFrame, store: Store, cuts: Iterable[datetime])
     shard = F.pmod(F.shiftright("user_payment_id", _SHARD_ID_BITS), _SHARDS)
 
     def upsert(number: int, rows: DataFrame) -> None:
-        shards = versions.record(number, _latest_versions(rows.withColumn("shard", shard)))
-        store.rebuild_partitions(_TABLE, _latest_versions(versions.read(shards)), shards)
+        shards = versions.record(number, latest_versions(rows).withColumn("shard", shard))
+        merged = latest_versions(versions.read(shards)).withColumn("shard", shard)
+        store.rebuild_partitions(_TABLE, merged, shards)
 
     def merge(batch: Batch) -> None:
         rows = batch.of(payments).select(*SCHEMAS["payments"])
-        has_id = F.isnotnull("user_payment_id")
+        without_id = rows.where("user_payment_id IS NULL")
         run_together(
             store.spark,
-            lambda: upsert(batch.number, rows.where(has_id)),
-            lambda: store.replace(f"{_TABLE}_quarantine/batch={batch.number}", rows.where(~has_id)),
+            lambda: upsert(batch.number, rows),
+            lambda: store.replace(f"{_TABLE}_quarantine/batch={batch.number}", without_id),
         )
 
     apply_new_batches(store, _TABLE, cuts, merge)
@@ -52,12 +51,3 @@ def merge_payments(payments: DataFrame, store: Store, cuts: Iterable[datetime])
 def stored_ledger(store: Store) -> DataFrame:
     """One row per payment id, with the columns of the payments table."""
     return store.read(_TABLE, _SCHEMA).drop("shard")
-
-
-def _latest_versions(rows: DataFrame) -> DataFrame:
-    """An aggregate rather than a window, so that a much-repeated id shrinks before the shuffle."""
-    return (
-        rows.groupBy("user_payment_id", "shard")
-        .agg(F.max(F.struct(*_VERSION_ORDER)).alias("latest"))
-        .select("user_payment_id", "latest.*", "shard")
-    )

@@ -11,8 +11,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.numbers import finite
 from reeltally.functions.playbacks import has_length, playback_minutes
+from reeltally.operators.viewing.catalog import longest_durations
 from reeltally.plans.skew import join_lookup
 from reeltally.plans.workspace import materialize
 
@@ -46,15 +46,10 @@ def adjusted_title_completion(
 
 def _pairs(activity: DataFrame, titles: DataFrame) -> DataFrame:
     """`views` and summed `completion` per user and title, with each user's titles side by side."""
-    durations = (
-        titles.where(finite(F.col("duration")) > 0)
-        .groupBy("title_id")
-        .agg(F.max("duration").alias("duration"))
-    )
     playbacks = activity.where(has_length() & F.isnotnull("user_id"))
     completion = F.least(playback_minutes() / F.col("duration"), F.lit(1.0))
     return (
-        join_lookup(playbacks, durations, "title_id", "inner")
+        join_lookup(playbacks, longest_durations(titles), "title_id", "inner")
         .groupBy("user_id", "title_id")
         .agg(F.count("*").alias("views"), F.sum(completion).alias("completion"))
         .repartition("user_id")

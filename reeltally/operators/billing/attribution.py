@@ -1,12 +1,11 @@
-"""Revenue and viewing set against each other."""
+"""Revenue attributed to the titles that earned it."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import month_of
-from reeltally.functions.numbers import summed
-from reeltally.functions.payments import cash_in, is_charge, is_trial, payment_count, payment_day
-from reeltally.functions.playbacks import has_length, playback_seconds, watching_day
+from reeltally.functions.payments import cash_in, is_charge, payment_count
+from reeltally.functions.playbacks import has_length, playback_seconds
 
 
 def title_revenue(payments: DataFrame, activity: DataFrame, price: int) -> DataFrame:
@@ -35,34 +34,3 @@ def title_revenue(payments: DataFrame, activity: DataFrame, price: int) -> DataF
         .groupBy("month", "title_id")
         .agg(F.sum(cash_in(price) * F.coalesce("share", F.lit(1.0))).alias("revenue"))
     )
-
-
-def unpaid_viewing(payments: DataFrame, activity: DataFrame) -> DataFrame:
-    """Each day's playbacks by users with no trial or charge in the month before.
-
-    A trial or charge covers its own day and runs until, but not including, the same day of the
-    next month. Instead of matching playbacks with periods, both are laid on one timeline with one
-    row per user and day, along which the end of the cover is carried forward.
-    """
-    cover = payments.where(is_trial() | is_charge()).select(
-        "user_id", payment_day(), F.add_months(payment_day(), 1).alias("cover_ends")
-    )
-    plays = activity.select("user_id", watching_day(), F.lit(1).alias("views"))
-    timeline = (
-        plays.unionByName(cover, allowMissingColumns=True)
-        .where("user_id IS NOT NULL AND day IS NOT NULL")
-        .groupBy("user_id", "day")
-        .agg(*summed("views"), F.max("cover_ends").alias("cover_ends"))
-    )
-    cover_ends = F.max("cover_ends").over(Window.partitionBy("user_id").orderBy("day"))
-    unpaid_views = F.when(F.col("day") < cover_ends, 0).otherwise(F.col("views"))
-    return (
-        timeline.withColumn("unpaid_views", unpaid_views)
-        .where("views > 0")
-        .groupBy("day")
-        .agg(
-            *summed("views", "unpaid_views"),
-            F.count_if(F.col("unpaid_views") > 0).alias("unpaid_viewers"),
-        )
-        .withColumn("unpaid_share", F.col("unpaid_views") / F.col("views"))
-    )

@@ -1,8 +1,9 @@
 """What partners are paid for the trials they bring, and what those trials return."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.dates import month_of
 from reeltally.functions.numbers import finite, summed, two_decimals
 from reeltally.functions.payments import cash_in, is_trial, payment_count, payment_day, trial_count
 
@@ -91,6 +92,44 @@ def partner_unit_economics(payments: DataFrame, commissions: DataFrame, price: i
     )
 
 
+def commission_audit(users: DataFrame, payments: DataFrame, commissions: DataFrame) -> DataFrame:
+    """Per partner and month, the commission paid for trials that brought nobody new.
+
+    Only a known user's first trial row is an acquisition. Further rows, be they second trials or the
+    same one sent again, are `repeat_trials`, and rows of a missing or unknown user are
+    `untraced_trials`. `questionable_spend` is what those two kinds cost.
+    """
+    trials = (
+        payments.where(is_trial() & F.isnotnull("payment_date"))
+        .groupBy("user_id", "partner_id", month_of("payment_date").alias("month"))
+        .agg(F.count("*").alias("rows"), F.min("payment_date").alias("earliest"))
+    )
+    known_users = users.select("user_id", F.lit(True).alias("is_known")).distinct()
+    in_order = Window.partitionBy("user_id").orderBy("earliest", F.asc_nulls_last("partner_id"))
+    return (
+        trials.join(known_users, "user_id", "left")
+        .withColumn("is_first", F.row_number().over(in_order) == 1)
+        .where("partner_id IS NOT NULL")
+        .groupBy("partner_id", "month")
+        .agg(
+            F.expr("sum(rows) AS trial_rows"),
+            F.expr("count_if(is_known AND is_first) AS first_trials"),
+            F.expr("sum(if(is_known, 0, rows)) AS untraced_trials"),
+        )
+        .join(partner_rates(commissions), "partner_id", "left")
+        .selectExpr(
+            "partner_id",
+            "month",
+            "trial_rows",
+            "first_trials",
+            "trial_rows - first_trials - untraced_trials AS repeat_trials",
+            "untraced_trials",
+            "trial_rows * coalesce(rate_sum, 0) AS spend",
+            "(trial_rows - first_trials) * coalesce(rate_sum, 0) AS questionable_spend",
+        )
+    )
+
+
 def _first_trial() -> Column:
     """Aggregate: the earliest trial; of simultaneous ones, that with the lowest known partner."""
     order = F.struct("payment_date", F.isnull("partner_id").alias("no_partner"), "partner_id")

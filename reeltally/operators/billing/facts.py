@@ -1,4 +1,4 @@
-"""Payments seen per user: first days, row-level facts and repeated charges."""
+"""Payments row by row: latest versions, first days, facts and repeated charges."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,22 @@ from reeltally.functions.dates import month_of
 from reeltally.functions.payments import is_charge, payment_day
 from reeltally.plans.skew import join_lookup
 
+# What makes one version of a payment the later one, most telling first. Null loses to any value.
+_VERSION_ORDER = ("recorded_at", "payment_date", "is_trial", "partner_id", "user_id")
+
+
+def latest_versions(payments: DataFrame) -> DataFrame:
+    """The latest row of each payment id; rows without an id drop out.
+
+    It is an aggregate rather than a window, so that a much-repeated id shrinks before the shuffle.
+    """
+    return (
+        payments.where("user_payment_id IS NOT NULL")
+        .groupBy("user_payment_id")
+        .agg(F.max(F.struct(*_VERSION_ORDER)).alias("latest"))
+        .select("user_payment_id", "latest.*")
+    )
+
 
 def first_payments(users: DataFrame, payments: DataFrame) -> DataFrame:
     """The first day on which each known user has a payments row of any kind.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.operators.billing import attribution, commissions, facts
+from reeltally.operators.billing import attribution, commissions, cover, facts
 from reeltally.settings import PINNED, Settings
 from reeltally.sources.tables import Location, Tables
 
@@ -49,4 +49,24 @@ def title_revenue_attribution(
 def unpaid_viewing(spark: SparkSession, source: Location) -> DataFrame:
     """Daily viewing by users who hold no running trial or paid month."""
     tables = Tables(spark, source)
-    return attribution.unpaid_viewing(tables.payments, tables.activity)
+    return cover.unpaid_viewing(tables.payments, tables.activity)
+
+
+def daily_subscriber_base(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Users with a running paid month or trial on each day."""
+    return cover.subscriber_base(Tables(spark, source).payments, settings.as_of)
+
+
+def recognized_revenue(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Monthly cash in beside the revenue earned and the revenue deferred."""
+    return cover.recognized_revenue(Tables(spark, source).payments, settings.price)
+
+
+def commission_audit(spark: SparkSession, source: Location) -> DataFrame:
+    """Commission paid for repeated or untraceable trials, per partner and month."""
+    tables = Tables(spark, source)
+    return commissions.commission_audit(tables.users, tables.payments, tables.commissions)

@@ -1 +1 @@
-"""Checks on the daily counts themselves: late rows and unusual days."""
+"""Checks on the reported numbers themselves: late rows, dirty rows and unusual days."""

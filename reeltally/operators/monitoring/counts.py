@@ -1,6 +1,8 @@
 """The three daily counts, trials, payments and views, watched over the whole history."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.payments import is_charge, is_trial, payment_day
@@ -27,11 +29,8 @@ def daily_counts(payments: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def late_row_impact(payments: DataFrame, activity: DataFrame) -> DataFrame:
-    """How much of each day's count had not arrived by the following midnight.
-
-    A row without an arrival time is taken to be on time.
-    """
-    delay_days = F.greatest(F.datediff("recorded_at", "day"), F.lit(0))
+    """How much of each day's count had not arrived by the following midnight."""
+    delay_days = _delay_days()
     return (
         counted_rows(payments, activity)
         .groupBy("metric", "day")
@@ -44,6 +43,39 @@ def late_row_impact(payments: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def nowcast(
+    payments: DataFrame, activity: DataFrame, as_of: date, settling_days: int = 42
+) -> DataFrame:
+    """The counts of recent days as known when `as_of` began, scaled up for rows still to come.
+
+    Days more than `settling_days` back are taken to be complete. `arrived_share` is the part of
+    their rows that had arrived at the age a recent day has now; without such days it is null, and so
+    is `expected_count`.
+    """
+    age = F.datediff(F.lit(as_of), "day")
+    is_recent = age <= settling_days
+    # A recent row is filed under its day's age, a settled one under the age at which it showed.
+    by_age = (
+        counted_rows(payments, activity)
+        .where(_delay_days() < age)
+        .groupBy("metric", F.when(is_recent, age).otherwise(_delay_days() + 1).alias("age"))
+        .agg(F.count_if(is_recent).alias("reported_count"), F.count_if(~is_recent).alias("settled"))
+    )
+    metric = Window.partitionBy("metric")
+    settled = F.sum("settled")
+    arrived_share = F.try_divide(settled.over(metric.orderBy("age")), settled.over(metric))
+    return (
+        by_age.select(
+            "metric",
+            F.date_sub(F.lit(as_of), "age").alias("day"),
+            "reported_count",
+            arrived_share.alias("arrived_share"),
+        )
+        .where("reported_count > 0")
+        .withColumn("expected_count", F.try_divide("reported_count", "arrived_share"))
+    )
+
+
 def anomalies(
     payments: DataFrame,
     activity: DataFrame,
@@ -66,3 +98,8 @@ def anomalies(
         .withColumns({"baseline_mean": mean, "z_score": z_score})
         .withColumn("is_anomaly", F.coalesce(F.abs("z_score") > z_limit, F.lit(False)))
     )
+
+
+def _delay_days() -> Column:
+    """Calendar days from a row's day to its arrival. An early or unknown arrival is on time."""
+    return F.greatest(F.datediff("recorded_at", "day"), F.lit(0))

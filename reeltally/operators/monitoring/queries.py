@@ -1,8 +1,9 @@
-"""Named queries that watch the daily counts."""
+"""Named queries that watch the quality of the reported numbers."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.operators.monitoring import counts
+from reeltally.operators.monitoring import cleaning, counts
+from reeltally.settings import PINNED, Settings
 from reeltally.sources.tables import Location, Tables
 
 
@@ -16,3 +17,18 @@ def daily_kpi_anomalies(spark: SparkSession, source: Location) -> DataFrame:
     """Days whose counts depart sharply from the four weeks before."""
     tables = Tables(spark, source)
     return counts.anomalies(tables.payments, tables.activity)
+
+
+def late_row_nowcast(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """What the counts of recent days will come to once their late rows are in."""
+    tables = Tables(spark, source)
+    return counts.nowcast(tables.payments, tables.activity, settings.as_of)
+
+
+def kpi_cleaning_impact(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Each headline KPI as reported and as it would be without repeated and impossible rows."""
+    return cleaning.cleaning_impact(Tables(spark, source), settings)

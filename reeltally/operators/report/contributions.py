@@ -1,41 +1,17 @@
 """Why a headline KPI moved: its change split over partners, cohorts, titles, genres and devices.
 
-Every KPI is a total or a ratio of two totals, and each member of a dimension, such as one partner,
-holds a part of those totals. A user who appears under several members is shared among them in
-proportion to their rows, so that distinct counts add up as well.
-
 The change of a total is the sum of its members' changes. The change of a ratio is split in the
 manner of Kitagawa (1955): the rate effect is what a member's own ratio did, and the volume effect
 is what its gain or loss of weight did, given how far it lies from the overall ratio.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.numbers import summed
-from reeltally.functions.payments import payment_day
-from reeltally.functions.playbacks import (
-    COMPLETION_TOTALS,
-    UNKNOWN,
-    device_kind,
-    playback_totals,
-    watching_day,
-)
-from reeltally.operators.billing.commissions import partner_rates
-from reeltally.operators.cohorts.lifetime import cohort_lifetime
-from reeltally.operators.cohorts.progress import first_cohorts
-from reeltally.operators.cohorts.retention import payer_calendars
-from reeltally.operators.report.periods import Periods
-from reeltally.operators.viewing.catalog import with_completion, with_genre
-from reeltally.plans.pruning import paid_within, played_after, played_within
-from reeltally.plans.skew import join_lookup
+from reeltally.operators.report.terms import billing_terms, lifetime_terms, viewing_terms
 from reeltally.settings import Settings
 from reeltally.sources.tables import Tables
 
-_COHORT = "date_format(cohort, 'yyyy-MM')"
-
 
 def change_contributions(tables: Tables, settings: Settings) -> DataFrame:
     """One row per KPI, dimension and member that has a part in either period.
@@ -47,11 +23,10 @@ def change_contributions(tables: Tables, settings: Settings) -> DataFrame:
     Lifetime value is lifetime revenue less acquisition cost, so its dimension 'cohort_and_partner'
     holds the cohorts of the one and, with the sign reversed, the partners of the other.
     """
-    periods = Periods(settings, settings.as_of)
     terms = (
-        _billing_terms(tables, periods)
-        .unionByName(_viewing_terms(tables, periods))
-        .unionByName(_lifetime_terms(tables, settings))
+        billing_terms(tables, settings, "partner", "cohort")
+        .unionByName(viewing_terms(tables, settings, "title", "genre", "device", "cohort"))
+        .unionByName(lifetime_terms(tables, settings))
     )
     # A dimension has as many members as there are partners, months, titles or kinds of device.
     members = Window.partitionBy("metric", "dimension")
@@ -59,132 +34,14 @@ def change_contributions(tables: Tables, settings: Settings) -> DataFrame:
     return _with_lifetime_value(_effects(terms)).withColumn("place", F.row_number().over(by_size))
 
 
-def _billing_terms(tables: Tables, periods: Periods) -> DataFrame:
-    roles = periods.table(tables.spark).selectExpr(
-        "is_current", "day", "stack(2, TRUE, day, FALSE, trial_day) AS (on_day, dated)"
-    )
-    payments = paid_within(tables.payments, *periods.days_and_trial_days)
-    cells = (
-        join_lookup(payments, partner_rates(tables.commissions), "partner_id")
-        .withColumn("dated", payment_day())
-        .join(F.broadcast(roles), "dated")
-        .groupBy("user_id", "is_current", "day", "partner_id", "rate_sum", "rate_count")
-        .agg(
-            F.expr("count_if(on_day) AS day_rows"),
-            F.expr("count_if(on_day AND is_trial = 1) AS trial_rows"),
-            F.expr("count(user_payment_id) FILTER (WHERE on_day AND is_trial = 1) AS trials"),
-            F.expr("count(user_payment_id) FILTER (WHERE on_day AND is_trial = 0) AS charges"),
-            F.expr("count_if(NOT on_day AND is_trial = 1) AS due_rows"),
-            F.expr("count(user_payment_id) FILTER (WHERE NOT on_day AND is_trial = 1) AS due"),
-        )
-    )
-    payers = payer_calendars(tables.users, tables.payments).selectExpr(
-        "user_id", "array_min(cohorts) AS cohort", "array_min(payment_days) AS first_day"
-    )
-    same_user = Window.partitionBy("user_id", "is_current")
-    user_share = F.try_divide("day_rows", F.sum("day_rows").over(same_user))
-    shared = cells.join(payers, "user_id", "left").withColumns(
-        {
-            "user_charges": F.when(F.isnotnull("user_id"), F.sum("charges").over(same_user)),
-            "payers": F.when(F.isnotnull("first_day"), user_share),
-        }
-    )
-    return _terms(
-        shared,
-        dimensions={"partner": "partner_id", "cohort": _COHORT},
-        metrics={
-            "trials": ("trials", None),
-            "payments": ("charges", None),
-            "conversion": ("due_rows * user_charges", "due"),
-            "cash_in": (f"charges * {periods.settings.price}", None),
-            "cac": ("trial_rows * rate_sum", "trial_rows * rate_count"),
-            "new_payer_share": ("if(first_day = day, payers * 100, 0)", "payers"),
-        },
-    )
-
-
-def _viewing_terms(tables: Tables, periods: Periods) -> DataFrame:
-    playbacks = played_after(tables.activity, periods.settings.playback_cutoff)
-    playbacks = played_within(playbacks, *periods.days)
-    is_current = (watching_day() == periods.settings.window.last).alias("is_current")
-    user_views = F.sum("views").over(Window.partitionBy("user_id", "is_current"))
-    shared = (
-        with_genre(with_completion(playbacks, tables.titles), tables.titles)
-        .groupBy("user_id", is_current, "title_id", "genre", device_kind())
-        .agg(*playback_totals(), *summed(*COMPLETION_TOTALS))
-        .join(first_cohorts(tables.users), "user_id", "left")
-        .withColumn("viewers", F.when(F.isnotnull("user_id"), F.col("views") / user_views))
-    )
-    return _terms(
-        shared,
-        dimensions={
-            "title": "title_id",
-            "genre": "genre",
-            "device": "device_kind",
-            "cohort": _COHORT,
-        },
-        metrics={
-            "session_minutes": ("seconds / 60", "timed_views"),
-            "completion": COMPLETION_TOTALS,
-            "unique_viewers": ("viewers", None),
-            "views_per_user": ("views", "viewers"),
-        },
-    )
-
-
-def _lifetime_terms(tables: Tables, settings: Settings) -> DataFrame:
-    cohorts_needed = F.lit(settings.cohorts) - (~F.col("is_current")).cast("int")
-    averaged = (
-        cohort_lifetime(tables.users, tables.payments, settings.horizon)
-        .withColumn("is_current", F.explode(F.lit([True, False])))
-        .withColumn("cohorts_found", F.count("*").over(Window.partitionBy("is_current")))
-        .where(cohorts_needed.between(F.col("cohort_rank"), F.col("cohorts_found")))
-    )
-    return _terms(averaged, {"cohort": _COHORT}, {"ltr": (f"lifetime * {settings.price}", "1")})
-
-
-def _terms(
-    rows: DataFrame, dimensions: Mapping[str, str], metrics: Mapping[str, tuple[str, str | None]]
-) -> DataFrame:
-    """Each member's `amount` and `weight` per KPI and period.
-
-    Args:
-        dimensions: The SQL expression of a row's member, by dimension.
-        metrics: The SQL expressions of a row's amount and weight, by KPI. A total has no weight.
-    """
-    members = ", ".join(
-        f"'{dimension}', coalesce(string({member}), '{UNKNOWN}')"
-        for dimension, member in dimensions.items()
-    )
-    sums = ", ".join(
-        f"('{metric}' AS metric, {weight is not None} AS is_ratio,"
-        f" double(sum({amount})) AS amount, double(sum({weight or 0})) AS weight)"
-        for metric, (amount, weight) in metrics.items()
-    )
-    return (
-        rows.selectExpr("*", f"stack({len(dimensions)}, {members}) AS (dimension, member)")
-        .groupBy("dimension", "member", "is_current")
-        .agg(F.expr(f"array({sums}) AS terms"))
-        .select("dimension", "member", "is_current", F.inline("terms"))
-        .where("amount != 0 OR weight != 0")
-    )
-
-
 def _effects(terms: DataFrame) -> DataFrame:
     """Split each member's contribution into a volume effect and a rate effect."""
-    paired = terms.groupBy("metric", "is_ratio", "dimension", "member").agg(
-        *(
-            F.expr(f"coalesce(sum({term}) FILTER (WHERE {rows}), 0) AS {period}_{term}")
-            for period, rows in (("current", "is_current"), ("previous", "NOT is_current"))
-            for term in ("amount", "weight")
-        )
-    )
     members = Window.partitionBy("metric", "dimension")
     for period in ("current", "previous"):
         amount, weight = F.col(f"{period}_amount"), F.col(f"{period}_weight")
         all_weight = F.sum(weight).over(members)
         own_value = F.when(F.col("is_ratio"), F.try_divide(amount, weight)).otherwise(amount)
-        paired = paired.withColumns(
+        terms = terms.withColumns(
             {
                 f"{period}_value": own_value,
                 f"{period}_part": F.try_divide(amount, all_weight),
@@ -199,7 +56,7 @@ def _effects(terms: DataFrame) -> DataFrame:
     ratio_rate_effect = """
         coalesce(current_value - previous_value, 0) * (current_share + previous_share) / 2
     """
-    return paired.selectExpr(
+    return terms.selectExpr(
         "metric",
         "dimension",
         "member",
@@ -222,5 +79,7 @@ def _with_lifetime_value(effects: DataFrame) -> DataFrame:
         "if(as_ltv, concat_ws(' ', dimension, member), member) AS member",
         "current_value",
         "previous_value",
-        *(f"{sign} * {name} AS {name}" for name in ("contribution", "volume_effect", "rate_effect")),
+        f"{sign} * contribution AS contribution",
+        f"{sign} * volume_effect AS volume_effect",
+        f"{sign} * rate_effect AS rate_effect",
     )

@@ -7,6 +7,7 @@ from reeltally.operators.report import (
     contributions,
     headline,
     rollup,
+    significance,
     viewing_series,
 )
 from reeltally.settings import PINNED, Settings
@@ -176,3 +177,10 @@ def kpi_change_drivers(
 ) -> DataFrame:
     """Each headline KPI's move split by partner, cohort, title, genre and device."""
     return contributions.change_contributions(Tables(spark, source), settings)
+
+
+def kpi_significance(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Which of the headline KPIs moved by more than chance explains."""
+    return significance.kpi_significance(Tables(spark, source), settings)

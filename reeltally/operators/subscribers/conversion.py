@@ -52,11 +52,10 @@ def with_early_viewing(trials: DataFrame, activity: DataFrame) -> DataFrame:
     The new columns are `watch_days`, `views` and `second_week_views`, 0 without playbacks.
     """
     user_days = activity.groupBy("user_id", watching_day()).agg(F.count("*").alias("views"))
-    age = F.datediff("day", "trial_day")
     return (
         trials.join(user_days, "user_id", "left")
-        .withColumn("views", F.when(age.between(0, EARLY_DAYS - 1), F.col("views")))
-        .withColumn("second_week_views", F.when(age >= 7, F.col("views")))
+        .withColumn("views", F.when(_is_early(), F.col("views")))
+        .withColumn("second_week_views", F.expr("if(datediff(day, trial_day) >= 7, views, 0)"))
         .groupBy(*trials.columns)
         .agg(
             F.count("views").cast("int").alias("watch_days"),
@@ -82,21 +81,52 @@ def first_charge_conversion(payments: DataFrame) -> DataFrame:
 
 
 def conversion_by_watch_days(payments: DataFrame, activity: DataFrame, as_of: date) -> DataFrame:
-    """Conversion by the number of days watched early in the trial.
+    """Conversion by the number of days on which a user watched early in the trial."""
+    trials = with_early_viewing(_decided_trials(payments, activity, as_of), activity)
+    return _conversion_by(trials, "watch_days")
+
+
+def conversion_by_first_title(payments: DataFrame, activity: DataFrame, as_of: date) -> DataFrame:
+    """Conversion by the first title played early in the trial; null for users who played none.
+
+    Of titles started at the same instant, the one with the lowest id is taken.
+    """
+    first_of_day = (
+        activity.where("title_id IS NOT NULL")
+        .groupBy("user_id", watching_day())
+        .agg(F.min(F.struct("play_start", "title_id")).alias("playback"))
+    )
+    trials = (
+        _decided_trials(payments, activity, as_of)
+        .join(first_of_day, "user_id", "left")
+        .groupBy("user_id", "converted")
+        .agg(F.min(F.when(_is_early(), F.col("playback")))["title_id"].alias("title_id"))
+    )
+    return _conversion_by(trials, "title_id")
+
+
+def _decided_trials(payments: DataFrame, activity: DataFrame, as_of: date) -> DataFrame:
+    """The first trials whose viewing and outcome, `converted`, are both known.
 
     Trials that began before playbacks were recorded would look unwatched, and those whose charge
-    is not yet due at `as_of` would look lost. Both are left out.
+    is not yet due at `as_of` would look lost.
     """
     recording_began = activity.agg(F.to_date(F.min("play_start"))).scalar()
-    trials = (
+    return (
         trial_outcomes(payments)
         .where(F.col("trial_day") >= recording_began)
         .where(F.date_add("trial_day", DAYS_TO_CONVERT) < as_of)
         .select("user_id", "trial_day", charged_within(DAYS_TO_CONVERT).alias("converted"))
     )
+
+
+def _is_early() -> Column:
+    return F.datediff("day", "trial_day").between(0, EARLY_DAYS - 1)
+
+
+def _conversion_by(trials: DataFrame, key: str) -> DataFrame:
     return (
-        with_early_viewing(trials, activity)
-        .groupBy("watch_days")
+        trials.groupBy(key)
         .agg(F.count("*").alias("trial_users"), F.count_if("converted").alias("converted_users"))
         .withColumn("conversion", F.col("converted_users") / F.col("trial_users"))
     )

@@ -45,3 +45,18 @@ def subscriber_profiles(
     """Billing and viewing totals per user, marking those who pay but do not watch."""
     tables = Tables(spark, source)
     return profiles.subscriber_profiles(tables.users, tables.payments, tables.activity, settings)
+
+
+def first_title_conversion(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Conversion by the first title that a user played in the trial."""
+    tables = Tables(spark, source)
+    return conversion.conversion_by_first_title(tables.payments, tables.activity, settings.as_of)
+
+
+def subscriber_winback(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """How many lapsed users come back after one, two or more months away."""
+    return tenure.winback(Tables(spark, source).payments, settings.as_of)

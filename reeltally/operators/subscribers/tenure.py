@@ -98,6 +98,33 @@ def spells(payments: DataFrame) -> DataFrame:
     )
 
 
+def winback(payments: DataFrame, as_of: date) -> DataFrame:
+    """How many lapsed users come back, by the number of whole months they have been away.
+
+    Only months completed before `as_of` count. A lapse is among the `lapses` of each length that it
+    reached with a further month observed, so recent ones do not pass for lost. `returned_share` is
+    the cumulative chance of having come back by then.
+    """
+    this_month = F.lit(as_of.replace(day=1))
+    following = F.get("months", F.col("position") + 1)
+    last_observed = F.coalesce(following, month_number(this_month) - 1)
+    lapses = (
+        subscribed_months(payments.where(payment_day() < this_month))
+        .select("months", F.posexplode("months").alias("position", "month"))
+        .groupBy((last_observed - F.col("month") - 1).alias("length"))
+        .agg(F.count("*").alias("lapses"), F.count(following).alias("returned"))
+        .where("length > 0")
+    )
+    stays_away = F.product(1 - F.col("return_rate")).over(across_calendar().orderBy("months_away"))
+    return (
+        lapses.withColumn("months_away", F.explode(F.sequence(F.lit(1), "length")))
+        .groupBy("months_away")
+        .agg(*summed("lapses"), F.expr("sum(if(months_away = length, returned, 0)) AS returned"))
+        .withColumn("return_rate", F.col("returned") / F.col("lapses"))
+        .withColumn("returned_share", 1 - stays_away)
+    )
+
+
 def first_runs(payments: DataFrame, as_of: date) -> DataFrame:
     """Payers by the `length` of their first run of charged months: `churned` and `still_open`.
 

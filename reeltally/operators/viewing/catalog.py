@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.numbers import finite
 from reeltally.functions.playbacks import UNKNOWN, clean_label, playback_minutes, watching_day
 from reeltally.plans.pruning import played_after
 from reeltally.plans.skew import join_lookup
@@ -19,6 +20,15 @@ def title_durations(titles: DataFrame) -> DataFrame:
     return titles.where("title_id IS NOT NULL").select("title_id", "duration").distinct()
 
 
+def longest_durations(titles: DataFrame) -> DataFrame:
+    """One `duration` per title, its longest positive finite one. Titles without any drop out."""
+    return (
+        titles.where(F.isnotnull("title_id") & (finite(F.col("duration")) > 0))
+        .groupBy("title_id")
+        .agg(F.max("duration").alias("duration"))
+    )
+
+
 def watched_titles(activity: DataFrame, titles: DataFrame, cutoff: datetime) -> DataFrame:
     """The durations of the titles that were played after the cutoff."""
     played = played_after(activity, cutoff).select("title_id").distinct()

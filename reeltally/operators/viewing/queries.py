@@ -77,3 +77,9 @@ def approx_session_percentiles(spark: SparkSession, source: Location) -> DataFra
 def approx_heavy_viewers(spark: SparkSession, source: Location) -> DataFrame:
     """Accounts that hold about 1% or more of a month's playbacks."""
     return sketches.heavy_viewers(Tables(spark, source).activity)
+
+
+def title_drop_off(spark: SparkSession, source: Location) -> DataFrame:
+    """How many of each title's playbacks reach each tenth of its length."""
+    tables = Tables(spark, source)
+    return titles.drop_off(tables.activity, tables.titles)

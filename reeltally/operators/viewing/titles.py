@@ -7,11 +7,13 @@ from reeltally.functions.numbers import summed
 from reeltally.functions.playbacks import (
     COMPLETION_TOTALS,
     avg_completion,
+    playback_minutes,
     playback_totals,
     viewers,
     watching_day,
 )
-from reeltally.operators.viewing.catalog import with_completion
+from reeltally.operators.viewing.catalog import longest_durations, with_completion
+from reeltally.plans.skew import join_lookup
 
 
 def title_performance(activity: DataFrame, titles: DataFrame) -> DataFrame:
@@ -54,3 +56,27 @@ def top_titles_daily(activity: DataFrame, titles: DataFrame, places: int = 10) -
         .where(F.col("place") <= places)
         .select("day", "place", "title_id", "viewers", "views", "previous_place")
     )
+
+
+def drop_off(activity: DataFrame, titles: DataFrame) -> DataFrame:
+    """Where viewers leave: per title and tenth of its length, the playbacks that got that far.
+
+    `stopped` counts those that ended within the tenth and `reached` those that saw its end. Mean
+    completion cannot tell a title that half its viewers drop at once from one that all leave halfway.
+    Playbacks with a missing or negative length are left out.
+    """
+    timed = activity.where("play_end >= play_start")
+    tenths_seen = F.floor(F.least(playback_minutes() * 10 / F.col("duration"), F.lit(10)))
+    return (
+        join_lookup(timed, longest_durations(titles), "title_id", "inner")
+        .groupBy("title_id", tenths_seen.alias("tenths_seen"))
+        .count()
+        .withColumn("tenth", F.explode(F.sequence(F.lit(1), F.lit(10))))
+        .groupBy("title_id", "tenth")
+        .agg(
+            F.expr("sum(count) AS playbacks"),
+            F.expr("sum(if(tenths_seen = tenth - 1, count, 0)) AS stopped"),
+            F.expr("sum(if(tenths_seen >= tenth, count, 0)) AS reached"),
+        )
+        .withColumn("reached_share", F.col("reached") / F.col("playbacks"))
+    )

@@ -71,10 +71,7 @@ def test_title_effects_solve_the_ridge_problem(spark, request, data):
     folder = request.getfixturevalue(data)
     statement = f"""
         SELECT user_id, title_id, least(minutes / duration, 1)
-        FROM {PLAYBACKS} JOIN (
-            SELECT title_id, max(duration) AS duration
-            FROM titles WHERE duration > 0 AND isfinite(duration) GROUP BY title_id
-        ) USING (title_id)
+        FROM {PLAYBACKS} JOIN ({sql_definition("longest_durations")}) USING (title_id)
         WHERE user_id IS NOT NULL AND minutes > 0
     """
     users, titles, completion = map(np.array, zip(*sql_rows(folder, statement)))
