@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.jobs import daily_metrics, extract, ledger, report, validation
+from reeltally.jobs import daily_metrics, extract, ledger, report, summaries, validation
 from reeltally.jobs.arrivals import known_before
 from reeltally.operators.report.message import report_message
 from reeltally.registry import QUERIES, run_query
@@ -112,6 +112,17 @@ def _merge(run: _Run) -> None:
     ledger.merge_payments(run.tables.payments, run.store, [run.settings.midnight])
 
 
+def _matrix(run: _Run) -> None:
+    """Store the retention table with one column per payment month, and print it."""
+    matrix = summaries.publish_retention_matrix(run.tables.users, run.tables.payments, run.store)
+    _show(matrix.orderBy("cohort"))
+
+
+def _sketches(run: _Run) -> None:
+    """Store one sketch of viewers per day."""
+    summaries.publish_viewer_sketches(run.tables.activity, run.store)
+
+
 def _stream(run: _Run) -> None:
     """Keep a table current from the files that land in the source."""
     job = _STREAM_JOBS[run.arguments.name](run.tables, run.store, run.settings)
@@ -121,9 +132,7 @@ def _stream(run: _Run) -> None:
 def _query(run: _Run) -> None:
     """Store the result of a named query as queries/NAME and print its first rows."""
     result = run_query(run.arguments.name, run.tables.spark, run.tables.source, run.settings)
-    table = f"queries/{run.arguments.name}"
-    run.store.replace(table, result)
-    _show(run.store.read(table, result.schema))
+    _show(run.store.replace_and_read(f"queries/{run.arguments.name}", result))
 
 
 def _show(rows: DataFrame) -> None:
@@ -163,6 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate)
     command("refresh", _refresh)
     command("merge", _merge)
+    command("matrix", _matrix)
+    command("sketches", _sketches)
     stream = command("stream", _stream)
     stream.add_argument("name", choices=sorted(_STREAM_JOBS))
     stream.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
@@ -173,7 +184,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_shared_options(parser: argparse.ArgumentParser) -> None:
-    for option, meaning in (("source", "folder of tables or JDBC URL"), ("target", "output folder")):
+    places = {"source": "folder of tables or JDBC URL", "target": "output folder"}
+    for option, meaning in places.items():
         variable = f"REELTALLY_{option.upper()}"
         parser.add_argument(
             f"--{option}",
@@ -196,9 +208,10 @@ def _add_shared_options(parser: argparse.ArgumentParser) -> None:
         ("--price", int, Settings.price, "what one charge is worth"),
         ("--cohorts", int, Settings.cohorts, "cohorts averaged for lifetime revenue"),
         ("--horizon", int, Settings.horizon, "months summed for a cohort's lifetime"),
-        ("--playback-cutoff", datetime.fromisoformat, Settings.playback_cutoff, "skip earlier plays"),
+        ("--playback-cutoff", datetime.fromisoformat, Settings.playback_cutoff, "ISO timestamp"),
     ):
-        parser.add_argument(option, type=kind, default=default, help=f"{meaning} (default: {default})")
+        described = f"{meaning} (default: {default})"
+        parser.add_argument(option, type=kind, default=default, help=described)
 
 
 def _table_name(text: str) -> tuple[str, str]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import wall_clock
+from reeltally.plans.pruning import recorded_since
 from reeltally.sinks.store import Store
 from reeltally.sources.tables import FrameSource, Tables
 
@@ -29,7 +30,7 @@ class Batch:
         """This batch's part of a table."""
         recorded = F.col("recorded_at")
         if self.start is not None:
-            rows = rows.where(recorded >= wall_clock(self.start))
+            rows = recorded_since(rows, self.start)
         if self.end is not None:
             rows = rows.where(recorded.isNull() | (recorded < wall_clock(self.end)))
         return rows
@@ -48,13 +49,21 @@ def known_before(tables: Tables, moment: datetime) -> Tables:
     return Tables(tables.spark, frames)
 
 
+def cuts_reached(cuts: Iterable[datetime], *tables: DataFrame) -> list[datetime]:
+    """The cuts that every table has a row at or after.
+
+    Closing a batch that a lagging source has not delivered in full would lose the rest of it.
+    """
+    latest = [table.agg(F.max("recorded_at")).first()[0] for table in tables]
+    return [cut for cut in cuts if all(arrival and cut <= arrival for arrival in latest)]
+
+
 def apply_new_batches(
     store: Store, job: str, cuts: Iterable[datetime], apply: Callable[[Batch], None]
 ) -> None:
     """Apply, in order, every batch that the job has not finished yet.
 
-    Each cut closes a batch, and should lie far enough back that no more rows get an earlier
-    `recorded_at`. The end of a closed batch is noted in the store once it is applied, and later runs
+    Each cut closes a batch. Its end is noted in the store once the batch is applied, and later runs
     start from there. The rows after the last cut form a batch that stays open: the next run applies
     it again under the same number, so `apply` must replace that number's earlier effect.
     """

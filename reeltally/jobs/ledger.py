@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.jobs.arrivals import Batch, apply_new_batches
+from reeltally.jobs.arrivals import Batch, apply_new_batches, cuts_reached
 from reeltally.operators.billing.facts import latest_versions
 from reeltally.plans.concurrency import run_together
 from reeltally.sinks.batches import Journal
@@ -45,7 +45,7 @@ def merge_payments(payments: DataFrame, store: Store, cuts: Iterable[datetime])
             lambda: store.replace(f"{_TABLE}_quarantine/batch={batch.number}", without_id),
         )
 
-    apply_new_batches(store, _TABLE, cuts, merge)
+    apply_new_batches(store, _TABLE, cuts_reached(cuts, payments), merge)
 
 
 def stored_ledger(store: Store) -> DataFrame:

@@ -9,9 +9,11 @@ from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.jobs import daily_metrics, extract, ledger, report, validation
+from reeltally.jobs import daily_metrics, extract, ledger, report, summaries, validation
 from reeltally.jobs.arrivals import known_before
+from reeltally.operators.cohorts.retention import matrix_as_lists
 from reeltally.operators.report import charts, headline, message
+from reeltally.operators.viewing.sketches import active_viewers
 from reeltally.settings import PINNED, DaySpan, Settings
 from reeltally.sinks.store import Store
 from reeltally.sources.tables import Location, Tables
@@ -97,6 +99,18 @@ def payments_merge(spark: SparkSession, source: Location, settings: Settings = P
     return ledger.stored_ledger(store)
 
 
+def cohort_retention_matrix(spark: SparkSession, source: Location) -> DataFrame:
+    """Store the retention table in wide form, and return its rows as lists."""
+    tables, store = Tables(spark, source), Store.fresh(spark, "matrix")
+    return matrix_as_lists(summaries.publish_retention_matrix(tables.users, tables.payments, store))
+
+
+def approx_active_viewers(spark: SparkSession, source: Location) -> DataFrame:
+    """Store one sketch of viewers per day, and estimate rolling audiences from those."""
+    tables, store = Tables(spark, source), Store.fresh(spark, "sketches")
+    return active_viewers(summaries.publish_viewer_sketches(tables.activity, store))
+
+
 def _arrival_cuts(settings: Settings) -> list[datetime]:
     """Cuts for three batches: the closed months, the month to date, and the run date onward."""
     return [datetime.combine(day, time()) for day in (settings.month().first, settings.as_of)]

@@ -30,8 +30,8 @@ WITH cells AS (
 ), extracts (table_name, column_names) AS (
     VALUES
         ('users', ['user_id', 'created_at']),
-        ('payments',
-            ['user_payment_id', 'user_id', 'payment_date', 'is_trial', 'partner_id', 'recorded_at']),
+        ('payments', ['user_payment_id', 'user_id', 'payment_date', 'is_trial', 'partner_id',
+                      'recorded_at']),
         ('commissions', ['partner_commission_id', 'partner_id', 'commission']),
         ('activity', ['user_id', 'title_id', 'play_start', 'play_end', 'device', 'recorded_at']),
         ('titles', ['title_id', 'duration'])

@@ -1,14 +1,14 @@
 """Predictions per user: churn, trial conversion and revenue.
 
 Each model scores the latest period whose outcome is fully known at the run date, learns only from
-periods before it, and returns the outcome beside the prediction so that it can be judged.
+periods before it, and returns the outcome beside the prediction so that its accuracy shows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.dates import month_number, month_of
-from reeltally.functions.payments import is_charge, is_trial, payment_day
+from reeltally.functions.dates import month_number
+from reeltally.functions.payments import is_charge, is_trial
 from reeltally.models.regression import learn_and_score
 from reeltally.operators.subscribers.conversion import (
     DAYS_TO_CONVERT,

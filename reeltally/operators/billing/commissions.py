@@ -95,8 +95,8 @@ def partner_unit_economics(payments: DataFrame, commissions: DataFrame, price: i
 def commission_audit(users: DataFrame, payments: DataFrame, commissions: DataFrame) -> DataFrame:
     """Per partner and month, the commission paid for trials that brought nobody new.
 
-    Only a known user's first trial row is an acquisition. Further rows, be they second trials or the
-    same one sent again, are `repeat_trials`, and rows of a missing or unknown user are
+    Only a known user's first trial row is an acquisition. Further rows, be they second trials or
+    the same one sent again, are `repeat_trials`, and rows of a missing or unknown user are
     `untraced_trials`. `questionable_spend` is what those two kinds cost.
     """
     trials = (

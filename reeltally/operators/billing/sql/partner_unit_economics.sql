@@ -2,7 +2,9 @@ WITH dated AS (
     SELECT * FROM payments WHERE user_id IS NOT NULL AND payment_date IS NOT NULL
 ), acquired AS (
     SELECT user_id, partner_id FROM dated WHERE is_trial = 1
-    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY payment_date, partner_id NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id ORDER BY payment_date, partner_id NULLS LAST
+    ) = 1
 ), charged AS (
     SELECT user_id, count(*) AS charges
     FROM dated WHERE is_trial = 0 AND user_payment_id IS NOT NULL GROUP BY user_id

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators.cohorts import lifetime, progress, retention
-from reeltally.plans.workspace import materialize
 from reeltally.settings import PINNED, Settings
 from reeltally.sources.tables import Location, Tables
 
@@ -25,14 +24,6 @@ def cohort_retention(spark: SparkSession, source: Location) -> DataFrame:
     return retention.retention(tables.users, tables.payments)
 
 
-def cohort_retention_matrix(spark: SparkSession, source: Location) -> DataFrame:
-    """Write the retention table in wide form and return its rows as lists."""
-    tables = Tables(spark, source)
-    cells = materialize(retention.retention_cells(tables.users, tables.payments), "retention-cells")
-    matrix = materialize(retention.retention_matrix(cells), "retention-matrix")
-    return retention.matrix_as_lists(matrix)
-
-
 def cohort_lifetime(
     spark: SparkSession, source: Location, settings: Settings = PINNED
 ) -> DataFrame:

@@ -28,7 +28,7 @@ def tidied(tables: Tables) -> Tables:
     """
     users = tables.users.where("user_id IS NOT NULL").groupBy("user_id")
     plausible = playback_minutes().between(0, _LONGEST_PLAYBACK_MINUTES)
-    playbacks = tables.activity.drop("device", "recorded_at").distinct()
+    playbacks = tables.activity.drop("device", "recorded_at", "recorded_day").distinct()
     frames = FrameSource(
         users=users.agg(F.min("created_at").alias("created_at")),
         payments=materialize(latest_versions(tables.payments), "latest-payments"),

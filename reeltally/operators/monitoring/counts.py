@@ -49,8 +49,8 @@ def nowcast(
     """The counts of recent days as known when `as_of` began, scaled up for rows still to come.
 
     Days more than `settling_days` back are taken to be complete. `arrived_share` is the part of
-    their rows that had arrived at the age a recent day has now; without such days it is null, and so
-    is `expected_count`.
+    their rows that had arrived at the age a recent day has now; without such days it is null, and
+    so is `expected_count`.
     """
     age = F.datediff(F.lit(as_of), "day")
     is_recent = age <= settling_days

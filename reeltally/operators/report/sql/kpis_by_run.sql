@@ -1,5 +1,5 @@
 -- The twelve KPIs for each row of runs(as_of, known_before), which the enclosing statement
--- provides. A run sees the payments and playbacks recorded before known_before, or all if it is null.
+-- provides. A run sees the payments and playbacks recorded before known_before, if that is set.
 WITH periods AS (
     SELECT as_of, known_before, back,
            (as_of - to_months(back))::DATE - 1 AS day,

@@ -10,7 +10,7 @@ from reeltally.functions.numbers import summed
 from reeltally.functions.payments import is_charge, is_trial, payment_day
 from reeltally.functions.playbacks import watching_day
 
-# Viewing is judged on the first two weeks of a trial.
+# Early viewing is that of the first two weeks of a trial.
 EARLY_DAYS = 14
 
 # A trial lasts a month, and its charge can come a few days late.

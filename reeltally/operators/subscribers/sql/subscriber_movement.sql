@@ -10,7 +10,8 @@ WITH paying AS (
     UNION ALL
     SELECT (month + INTERVAL 1 MONTH)::DATE, 'churned'
     FROM paying
-    WHERE after IS DISTINCT FROM month + INTERVAL 1 MONTH AND month < (SELECT max(month) FROM paying)
+    WHERE after IS DISTINCT FROM month + INTERVAL 1 MONTH
+      AND month < (SELECT max(month) FROM paying)
 )
 SELECT month, count(*) FILTER (move <> 'churned') AS paying_users,
        count(*) FILTER (move = 'new') AS new_users,

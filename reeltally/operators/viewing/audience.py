@@ -83,8 +83,8 @@ def engagement_cube(activity: DataFrame, titles: DataFrame) -> DataFrame:
     """Playbacks, viewers and mean length by month, genre and device kind, with all subtotals.
 
     A cube over the playbacks would shuffle every user once for each of the eight groupings.
-    Instead, one of a user's cells is marked in every group that the user belongs to. Counts of marks
-    add up like any other total, so the cube is taken over the finished cells.
+    Instead, one of a user's cells is marked in every group that the user belongs to. Counts of
+    marks add up like any other total, so the cube is taken over the finished cells.
     """
     dimensions = _CUBE_ORDERS[0]
     orders = {order[:depth]: order for order in _CUBE_ORDERS for depth in range(len(dimensions))}

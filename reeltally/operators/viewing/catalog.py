@@ -72,10 +72,9 @@ def with_genre(playbacks: DataFrame, titles: DataFrame) -> DataFrame:
 
 def playback_facts(activity: DataFrame, titles: DataFrame, cutoff: datetime) -> DataFrame:
     """One row per playback after the cutoff and duration of its title; unknown titles drop out."""
-    # Durations are wrapped so that the set keeps a null one.
-    durations = titles.groupBy("title_id").agg(
-        F.collect_set(F.struct("duration")).alias("durations")
-    )
+    # Durations are wrapped so that the list keeps a null one.
+    listed = F.collect_list(F.struct("duration")).alias("durations")
+    durations = title_durations(titles).groupBy("title_id").agg(listed)
     return (
         join_lookup(played_after(activity, cutoff), durations, "title_id", "inner")
         .select(

@@ -64,13 +64,13 @@ def _contending_minutes(changes: DataFrame) -> DataFrame:
         .select("day", "carried_over")
     )
     same_day = Window.partitionBy("day")
-    opening_level = F.col("opening_level")
+    opening_level = F.col("carried_over") + _net_before(same_day.orderBy("minute"))
     return (
         minutes.join(days, "day")
-        .withColumn("opening_level", F.col("carried_over") + _net_before(same_day.orderBy("minute")))
+        .withColumn("opening_level", opening_level)
         .withColumns(
             {
-                "reached": F.max(opening_level + F.col("net")).over(same_day),
+                "reached": F.max(F.col("opening_level") + F.col("net")).over(same_day),
                 "opens_day": F.col("minute") == F.min("minute").over(same_day),
             }
         )

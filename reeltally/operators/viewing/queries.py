@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators.viewing import audience, catalog, concurrency, sessions, sketches, titles
-from reeltally.plans.workspace import materialize
 from reeltally.settings import PINNED, Settings
 from reeltally.sources.tables import Location, Tables
 
@@ -58,12 +57,6 @@ def peak_concurrent_playbacks(spark: SparkSession, source: Location) -> DataFram
     return concurrency.peak_concurrent_playbacks(Tables(spark, source).activity)
 
 
-def approx_active_viewers(spark: SparkSession, source: Location) -> DataFrame:
-    """Store one sketch of viewers per day, and estimate rolling audiences from those."""
-    daily = sketches.daily_viewer_sketches(Tables(spark, source).activity)
-    return sketches.active_viewers(materialize(daily, "viewer-sketches"))
-
-
 def approx_title_audience(spark: SparkSession, source: Location) -> DataFrame:
     """Each title's estimated audience per month and over all time."""
     return sketches.title_audience(Tables(spark, source).activity)

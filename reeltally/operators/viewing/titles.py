@@ -62,8 +62,8 @@ def drop_off(activity: DataFrame, titles: DataFrame) -> DataFrame:
     """Where viewers leave: per title and tenth of its length, the playbacks that got that far.
 
     `stopped` counts those that ended within the tenth and `reached` those that saw its end. Mean
-    completion cannot tell a title that half its viewers drop at once from one that all leave halfway.
-    Playbacks with a missing or negative length are left out.
+    completion cannot tell a title that half its viewers drop at once from one that all leave
+    halfway. Playbacks with a missing or negative length are left out.
     """
     timed = activity.where("play_end >= play_start")
     tenths_seen = F.floor(F.least(playback_minutes() * 10 / F.col("duration"), F.lit(10)))

@@ -39,6 +39,12 @@ def played_after(activity: DataFrame, cutoff: datetime) -> DataFrame:
     return activity.where(on_or_after_its_day & (F.col("play_start") > wall_clock(cutoff)))
 
 
+def recorded_since(rows: DataFrame, moment: datetime) -> DataFrame:
+    """The rows that reached the source at or after `moment`."""
+    on_or_after_its_day = _day(rows, "recorded_at") >= moment.date()
+    return rows.where(on_or_after_its_day & (F.col("recorded_at") >= wall_clock(moment)))
+
+
 def _day(rows: DataFrame, timestamp: str) -> Column:
     stored = DAY_COLUMNS[timestamp]
     return F.col(stored) if stored in rows.columns else F.to_date(timestamp)

@@ -24,13 +24,14 @@ def first_for_user(group: Sequence[str], order: Sequence[str]) -> Column:
     """True on exactly one of a user's rows in each group, and never on a row without a user.
 
     Counting these rows gives the exact number of distinct users as a plain sum. All groupings that
-    one order serves share a sort, and all orders share a shuffle. A user's rows meet in one task, so
-    they must already be aggregated to the finest grouping.
+    one order serves share a sort, and all orders share a shuffle. A user's rows meet in one task,
+    so they must already be aggregated to the finest grouping.
 
     Args:
         group: The columns or SQL expressions that define a group; none may be null.
         order: A sort order in which the rows of each group are adjacent.
     """
     window = f"OVER (PARTITION BY user_id ORDER BY {', '.join(order)})"
-    opens_group = [f"row_number() {window} = 1", *(f"{key} != lag({key}) {window}" for key in group)]
-    return F.expr(f"user_id IS NOT NULL AND ({' OR '.join(opens_group)})")
+    changes = [f"{key} != lag({key}) {window}" for key in group]
+    opens_group = " OR ".join([f"row_number() {window} = 1", *changes])
+    return F.expr(f"user_id IS NOT NULL AND ({opens_group})")

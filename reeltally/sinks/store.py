@@ -49,15 +49,21 @@ class Store:
         """A table, or some of its partition folders. What was never written reads as empty."""
         parts = [table] if folders is None else [f"{table}/{folder}" for folder in folders]
         paths = [self.path(part) for part in parts if self.exists(part)]
+        reader = self.spark.read.schema(schema)
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths)
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.path(table)).parquet(*paths)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole content of the table."""
         writer = self._writer(table, rows, partition_by)
         writer.save(self.path(table), format="parquet", partitionOverwriteMode="static")
 
+    def replace_and_read(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content of the table and return them as stored."""
+        self.replace(table, rows)
+        return self.read(table, rows.schema)
+
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], file_format: str = "parquet"
     ) -> None:

@@ -44,9 +44,13 @@ SCHEMAS: dict[str, dict[str, str]] = {
 # The daily report needs none of these, so a source may lack them. They then read as null.
 OPTIONAL_COLUMNS = frozenset({"recorded_at", "device", "title_name", "genre"})
 
-# A source may store the day of an event's timestamp under these names, as a partition or sort
+# A source may store the day of a timestamp under these names, as a partition or sort
 # column. Filters on days then skip the files of all other days.
-DAY_COLUMNS = {"payment_date": "payment_day", "play_start": "watching_day"}
+DAY_COLUMNS = {
+    "payment_date": "payment_day",
+    "play_start": "watching_day",
+    "recorded_at": "recorded_day",
+}
 
 _CONVERTIBLE = {
     "bigint": (T.IntegralType,),

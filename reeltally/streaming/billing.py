@@ -96,9 +96,8 @@ class NewPayerShare(StreamJob):
         return stream.select("user_id", payment_day())
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        payer_days = unseen_user_days(self.store, f"{self.table}_payers", batch, rows, "month").join(
-            self.tables.users.select("user_id").distinct(), "user_id"
-        )
+        unseen = unseen_user_days(self.store, f"{self.table}_payers", batch, rows, "month")
+        payer_days = unseen.join(self.tables.users.select("user_id").distinct(), "user_id")
         changes = payer_days.selectExpr("day", "1 AS paying_users").unionByName(
             self._moved_first_days(payer_days, batch), allowMissingColumns=True
         )

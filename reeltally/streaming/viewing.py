@@ -79,9 +79,9 @@ class ViewingSessions(StreamJob):
     """The current viewing sessions, which a late playback can extend or join.
 
     A micro-batch is merged with the stored sessions within its reach. The outcome is logged as
-    changes in the number of playbacks, which cancel out for a superseded session, and the weeks that
-    changed are rebuilt from the log. Sessions are filed by the week they end in, because a playback
-    can only affect those that had not ended a gap before it started.
+    changes in the number of playbacks, which cancel out for a superseded session, and the weeks
+    that changed are rebuilt from the log. Sessions are filed by the week they end in, because a
+    playback can only affect those that had not ended a gap before it started.
     """
 
     follows = "activity"

@@ -38,7 +38,7 @@ def sample() -> Path:
 
 @pytest.fixture(scope="session")
 def large_sample() -> Path:
-    """Realistic tables of about 40,000 users, enough to judge estimates and predictions."""
+    """Realistic tables of about 40,000 users, enough to measure estimates and predictions."""
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
 
 

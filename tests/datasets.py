@@ -85,7 +85,8 @@ def messy_rows(seed: int = 7) -> dict[str, list[tuple]]:
     hot_user, user_ids = 7, [-3, 0, 2**62, *range(1, 150)]
     months = ["2023-08", "2023-11", "2023-12", *(f"2024-{month:02}" for month in range(1, 12))]
     first_days = [at(f"{month}-01") for month in months]
-    days = [first + timedelta(days=offset) for first in first_days for offset in (0, 8, 8, 27, 29, 30)]
+    offsets = [timedelta(days=offset) for offset in (0, 8, 8, 27, 29, 30)]
+    days = [first + offset for first in first_days for offset in offsets]
     days += [at("2024-09-09"), at("2024-10-09"), at("2024-11-09")] * 8
     # 02:30 on 2024-03-10 does not exist in the time zone of the test session.
     times = [timedelta(0), timedelta(hours=2.5), timedelta(hours=20), timedelta(1, 0, -1)]
@@ -103,7 +104,8 @@ def messy_rows(seed: int = 7) -> dict[str, list[tuple]]:
             flag = rng.choice([int(age == 0)] * 12 + [0, 1, 2, -1])
             payment_id = rng.choice([rng.randint(1, 2000), 5 * 10**9 + rng.randint(1, 300), -4])
             if moment < at("2024-12-05"):
-                payments.append((payment_id, user, moment, flag, partner, moment + rng.choice(delays)))
+                recorded = moment + rng.choice(delays)
+                payments.append((payment_id, user, moment, flag, partner, recorded))
 
     watch_days = [at("2024-03-10"), at("2024-09-16"), at("2024-11-03"), *days[-45:]]
     watch_days += [at("2024-10-01") + timedelta(days=offset) for offset in range(20)]

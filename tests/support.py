@@ -61,6 +61,11 @@ def sql_rows(folder: Path | str, statement: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
+def defined_rows(folder: Path | str, name: str) -> list[tuple]:
+    """The rows of a named SQL definition over the folder's tables."""
+    return sql_rows(folder, sql_definition(name))
+
+
 def assert_matches_definition(
     result: DataFrame, name: str, folder: Path | str, settings: Settings = PINNED
 ) -> None:

@@ -4,17 +4,15 @@ from collections import defaultdict
 
 import pytest
 
-from reeltally.definitions import sql_definition
 from reeltally.operators.report.queries import kpi_change_drivers
 from tests.datasets import write_tables
-from tests.support import sql_rows
+from tests.support import defined_rows
 
 
 @pytest.mark.parametrize("data", ["sample", "messy"])
 def test_contributions_add_up_to_the_change_of_every_kpi(spark, request, data):
     folder = request.getfixturevalue(data)
-    statement = f"SELECT metric, current_value - previous_value FROM ({sql_definition('kpi_report')})"
-    changes = dict(sql_rows(folder, statement))
+    changes = {row[2]: row[4] - row[5] for row in defined_rows(folder, "kpi_report")}
     members = defaultdict(list)
     for row in kpi_change_drivers(spark, folder).collect():
         members[row.metric, row.dimension].append(row)

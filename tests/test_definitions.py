@@ -39,5 +39,6 @@ def test_route_for_large_tables_gives_the_same_rows(spark, messy, as_if_large, n
 @pytest.mark.parametrize("name", ["daily_report_run", "daily_conversion", "subscriber_survival"])
 @pytest.mark.parametrize("as_of", [date(2024, 3, 31), date(2024, 5, 1)])
 def test_other_settings_and_month_ends(spark, messy, name, as_of):
-    settings = Settings(as_of, price=450, cohorts=4, horizon=3, playback_cutoff=datetime(2024, 1, 1))
+    cutoff = datetime(2024, 1, 1)
+    settings = Settings(as_of, price=450, cohorts=4, horizon=3, playback_cutoff=cutoff)
     assert_matches_definition(run_query(name, spark, messy, settings), name, messy, settings)

@@ -4,13 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reeltally.definitions import sql_definition
 from reeltally.models import queries
 from reeltally.models.subscribers import fit_shapes
 from tests.datasets import write_tables
-from tests.support import assert_same_rows, sql_rows
-
-PLAYBACKS = f"({sql_definition('dated_playbacks')})"
+from tests.support import assert_same_rows, defined_rows
 
 
 def survival_curve(alpha, beta, months: int) -> list:
@@ -36,8 +33,7 @@ def best_on_a_fine_grid(runs) -> float:
 @pytest.mark.parametrize("data", ["sample", "messy", "example"])
 def test_retention_curve_is_the_most_likely_one(spark, request, data):
     folder = request.getfixturevalue(data)
-    statement = f"SELECT tenure, churned, still_open FROM ({sql_definition('subscriber_survival')})"
-    runs = sql_rows(folder, statement)
+    runs = [(row[0], *row[2:4]) for row in defined_rows(folder, "subscriber_survival")]
     rows = sorted(queries.retention_curve_fit(spark, folder).collect())
     [(payers, alpha, beta, likelihood)] = {row[1:5] for row in rows}
 
@@ -69,12 +65,7 @@ def test_curve_search_reaches_optima_on_the_bounds(runs):
 @pytest.mark.parametrize("data", ["sample", "messy"])
 def test_title_effects_solve_the_ridge_problem(spark, request, data):
     folder = request.getfixturevalue(data)
-    statement = f"""
-        SELECT user_id, title_id, least(minutes / duration, 1)
-        FROM {PLAYBACKS} JOIN ({sql_definition("longest_durations")}) USING (title_id)
-        WHERE user_id IS NOT NULL AND minutes > 0
-    """
-    users, titles, completion = map(np.array, zip(*sql_rows(folder, statement)))
+    users, titles, completion = map(np.array, zip(*defined_rows(folder, "capped_completions")))
     title_ids, title = np.unique(titles, return_inverse=True)
     user = len(title_ids) + np.unique(users, return_inverse=True)[1]
     normal, target = 10 * np.eye(user.max() + 1), np.zeros(user.max() + 1)
@@ -95,12 +86,8 @@ def test_title_effects_solve_the_ridge_problem(spark, request, data):
 @pytest.mark.parametrize("data", ["sample", "messy"])
 def test_segments_are_tight_and_stable(spark, request, data):
     folder = request.getfixturevalue(data)
-    statement = f"""
-        SELECT user_id, count(*), avg(minutes), avg((isodow(day) >= 6)::INTEGER)
-        FROM {PLAYBACKS} WHERE user_id IS NOT NULL AND minutes > 0 GROUP BY user_id
-    """
     rows = queries.viewer_segments(spark, folder).collect()
-    assert_same_rows([row[:4] for row in rows], sql_rows(folder, statement))
+    assert_same_rows([row[:4] for row in rows], defined_rows(folder, "viewing_habits"))
 
     _, views, minutes, weekend, segment = map(np.array, zip(*rows))
     points = np.column_stack([np.log(views), np.log1p(minutes), weekend])
@@ -113,7 +100,9 @@ def test_segments_are_tight_and_stable(spark, request, data):
     assert distances[np.arange(len(rows)), segment].sum() <= 0.6 * (points**2).sum()
 
 
-@pytest.mark.parametrize(("ends", "segments"), [(["11"] * 3, [0, 0, 0]), (["11", "12", "11"], [0, 1, 0])])
+@pytest.mark.parametrize(
+    ("ends", "segments"), [([11, 11, 11], [0, 0, 0]), ([11, 12, 11], [0, 1, 0])]
+)
 def test_fewer_distinct_viewers_than_segments(spark, tmp_path, ends, segments):
     activity = [
         (user, 1, "2024-10-01 10:00", f"2024-10-01 {hour}:00") for user, hour in enumerate(ends)
@@ -125,7 +114,8 @@ def test_fewer_distinct_viewers_than_segments(spark, tmp_path, ends, segments):
 
 
 @pytest.mark.parametrize(
-    "model", [queries.retention_curve_fit, queries.adjusted_title_completion, queries.viewer_segments]
+    "model",
+    [queries.retention_curve_fit, queries.adjusted_title_completion, queries.viewer_segments],
 )
 def test_no_input_gives_no_rows(spark, empty, model):
     assert model(spark, empty).collect() == []

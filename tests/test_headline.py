@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from reeltally import FrameSource, Settings, Tables
+from reeltally.jobs.queries import cohort_retention_matrix
 from reeltally.operators.cohorts import queries as cohorts
 from reeltally.operators.report import headline, queries
 from reeltally.operators.report.message import report_lines
@@ -95,7 +96,7 @@ def test_lifetime_goes_by_position_not_by_calendar_distance(spark, tmp_path):
         (date(2024, 1, 1), 1, 1.0),
         (date(2024, 2, 1), 2, 0.0),
     ]
-    assert sorted(cohorts.cohort_retention_matrix(spark, folder).collect()) == [
+    assert sorted(cohort_retention_matrix(spark, folder).collect()) == [
         (date(2024, 1, 1), ["2024-01_ret", "2024-09_ret"], [1.0, 1.0]),
         (date(2024, 2, 1), ["2024-01_ret", "2024-09_ret"], [None, None]),
     ]
@@ -104,7 +105,7 @@ def test_lifetime_goes_by_position_not_by_calendar_distance(spark, tmp_path):
 def test_matrix_without_payment_months_has_empty_lists(spark, tmp_path):
     folder = write_tables(tmp_path, users=[(1, "2024-01-05")])
 
-    assert cohorts.cohort_retention_matrix(spark, folder).collect() == [(date(2024, 1, 1), [], [])]
+    assert cohort_retention_matrix(spark, folder).collect() == [(date(2024, 1, 1), [], [])]
 
 
 @pytest.mark.parametrize(

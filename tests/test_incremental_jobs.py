@@ -53,6 +53,14 @@ def test_later_runs_take_up_new_rows_and_repeat_nothing(spark, messy, store, nam
     assert_matches_definition(JOBS[name](tables, store, [SEPTEMBER, OCTOBER]), name, messy)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_cut_that_the_source_has_not_reached_loses_nothing(spark, messy, store, name):
+    tables = Tables(spark, messy)
+    JOBS[name](known_before(tables, OCTOBER), store, [NOVEMBER])
+
+    assert_matches_definition(JOBS[name](tables, store, [NOVEMBER]), name, messy)
+
+
 def test_work_resumes_with_the_first_unfinished_batch(store):
     def stop_at_the_second(batch):
         if batch.number == 1:
@@ -66,16 +74,17 @@ def test_work_resumes_with_the_first_unfinished_batch(store):
     assert applied == [Batch(1, OCTOBER, NOVEMBER), Batch(2, NOVEMBER, None)]
 
 
-def test_a_merge_rewrites_only_touched_shards_and_sets_aside_rows_without_id(spark, tmp_path, store):
+def test_a_merge_rewrites_only_touched_shards_and_sets_aside_missing_ids(spark, tmp_path, store):
     payments = [
         (1, 1, "2024-09-05", 1, 1, "2024-09-05"),
         (2**26, 2, "2024-09-05", 1, 1, "2024-09-05"),
         (2**26, 2, "2024-09-05", 0, None, "2024-10-05"),
         (None, 3, "2024-09-05", 1, 1, None),
+        (None, 3, "2024-10-01", 1, 1, "2024-10-01"),
         (None, 4, "2024-10-05", 1, 1, "2024-10-05"),
     ]
     folder = write_tables(tmp_path / "source", payments=payments)
-    merge(known_before(Tables(spark, folder), OCTOBER), store, [OCTOBER])
+    merge(known_before(Tables(spark, folder), datetime(2024, 10, 2)), store, [OCTOBER])
     first_shard = files_in(store.path("ledger/shard=0"))
 
     assert_matches_definition(merge(Tables(spark, folder), store, []), "payments_merge", folder)

@@ -1,4 +1,4 @@
-"""Predictions are judged on held-out periods, against simple rules, and never see the future."""
+"""Predictions are measured on held-out periods, against simple rules, and never see the future."""
 
 import numpy as np
 import pandas as pd
@@ -6,63 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally import FrameSource, Tables
-from reeltally.definitions import sql_definition
 from reeltally.models import queries
-from tests.support import assert_same_rows, sql_rows
-
-# Each statement gives the scored keys, the outcome and the simple rule that a model must rival.
-CHURN = f"""
-    SELECT user_id, NOT bool_or(month = '2024-10-01'), -coalesce(any_value(views), 0)
-    FROM ({sql_definition("subscribed_months")})
-    LEFT JOIN (
-        SELECT user_id, count(*) AS views FROM activity
-        WHERE date_trunc('month', play_start) = '2024-09-01' GROUP BY user_id
-    ) USING (user_id)
-    WHERE paid GROUP BY user_id HAVING bool_or(month = '2024-09-01')
-"""
-CONVERSION = f"""
-    SELECT t.user_id, trial_day, coalesce(first_charge_day <= trial_day + 35, FALSE),
-           count(play_start)
-    FROM ({sql_definition("trial_outcomes")}) t
-    LEFT JOIN activity a
-        ON a.user_id = t.user_id AND play_start::DATE BETWEEN trial_day AND trial_day + 13
-    WHERE date_trunc('month', trial_day) = '2024-09-01' GROUP BY 1, 2, 3
-"""
-REVENUE = """
-    SELECT user_id,
-           299 * count(user_payment_id) FILTER (
-               is_trial = 0 AND payment_date >= '2024-08-01' AND payment_date < '2024-11-01'
-           ),
-           if(bool_or(date_trunc('month', payment_date) = '2024-07-01'), 897, 0)
-    FROM payments WHERE is_trial IN (0, 1) AND user_id IS NOT NULL
-    GROUP BY user_id HAVING min(payment_date) < '2024-08-01'
-"""
-DAILY_COUNTS = f"""
-    WITH counts AS (
-        SELECT metric, day, count(*) AS value FROM ({sql_definition("counted_rows")}) GROUP BY ALL
-    ), recent AS (
-        SELECT metric, sum(value) / 28 AS mean
-        FROM counts WHERE day BETWEEN '2024-09-11' AND '2024-10-08' GROUP BY metric
-    )
-    SELECT metric, day, coalesce(value, 0), coalesce(mean, 0)
-    FROM (
-        SELECT unnest(['trials', 'payments', 'views']) AS metric,
-               DATE '2024-10-09' + range::INTEGER AS day
-        FROM range(32)
-    )
-    LEFT JOIN counts USING (metric, day) LEFT JOIN recent USING (metric)
-"""
+from tests.support import assert_same_rows, defined_rows
+
+# Each definition gives the scored keys, the outcome and the simple rule that a model must rival.
 MODELS = [
-    pytest.param(queries.churn_prediction, CHURN, 1, id="churn"),
-    pytest.param(queries.trial_conversion_prediction, CONVERSION, 1, id="conversion"),
-    pytest.param(queries.user_revenue_prediction, REVENUE, np.inf, id="revenue"),
-    pytest.param(queries.daily_kpi_forecast, DAILY_COUNTS, np.inf, id="daily"),
+    (queries.churn_prediction, "churn_outcomes", 1),
+    (queries.trial_conversion_prediction, "trial_conversion_outcomes", 1),
+    (queries.user_revenue_prediction, "revenue_outcomes", np.inf),
+    (queries.daily_kpi_forecast, "daily_count_outcomes", np.inf),
 ]
 
 
-def scored(spark, folder, model, statement) -> pd.DataFrame:
-    """The model's predictions beside the outcomes and the simple rule, once its keys are checked."""
-    rows, expected = sorted(model(spark, folder).collect()), sorted(sql_rows(folder, statement))
+def scored(spark, folder, model, outcomes) -> pd.DataFrame:
+    """The model's predictions beside outcomes and the simple rule, once its keys are checked."""
+    rows, expected = sorted(model(spark, folder).collect()), sorted(defined_rows(folder, outcomes))
     assert [row[:-1] for row in rows] == [row[:-1] for row in expected]
     records = [(row[0], row[-2], row[-1], truth[-1]) for row, truth in zip(rows, expected)]
     frame = pd.DataFrame(records, columns=["key", "outcome", "prediction", "rule"])
@@ -75,22 +33,18 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (rank_sum - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-@pytest.mark.parametrize(("model", "statement", "highest"), MODELS)
+@pytest.mark.parametrize(("model", "outcomes", "highest"), MODELS)
 @pytest.mark.parametrize("data", ["messy", "example", "empty"])
-def test_every_key_gets_a_usable_prediction(spark, request, data, model, statement, highest):
-    predictions = scored(spark, request.getfixturevalue(data), model, statement).prediction
+def test_every_key_gets_a_usable_prediction(spark, request, data, model, outcomes, highest):
+    predictions = scored(spark, request.getfixturevalue(data), model, outcomes).prediction
 
     assert np.isfinite(predictions).all()
     assert predictions.between(0, highest).all()
 
 
-@pytest.mark.parametrize(
-    ("model", "statement"),
-    [(queries.churn_prediction, CHURN), (queries.trial_conversion_prediction, CONVERSION)],
-    ids=["churn", "conversion"],
-)
-def test_probabilities_rank_well_and_are_calibrated(spark, large_sample, model, statement):
-    users = scored(spark, large_sample, model, statement)
+@pytest.mark.parametrize(("model", "outcomes"), [entry[:2] for entry in MODELS[:2]])
+def test_probabilities_rank_well_and_are_calibrated(spark, large_sample, model, outcomes):
+    users = scored(spark, large_sample, model, outcomes)
 
     by_rule = area_under_curve(users.rule, users.outcome)
     assert area_under_curve(users.prediction, users.outcome) >= by_rule - 0.05
@@ -98,14 +52,14 @@ def test_probabilities_rank_well_and_are_calibrated(spark, large_sample, model,
 
 
 def test_revenue_beats_assuming_that_subscribers_stay(spark, large_sample):
-    users = scored(spark, large_sample, queries.user_revenue_prediction, REVENUE)
+    users = scored(spark, large_sample, queries.user_revenue_prediction, "revenue_outcomes")
 
     by_rule = np.linalg.norm(users.rule - users.outcome)
     assert np.linalg.norm(users.prediction - users.outcome) <= 0.9 * by_rule
 
 
 def test_daily_forecast_beats_the_recent_mean(spark, large_sample):
-    days = scored(spark, large_sample, queries.daily_kpi_forecast, DAILY_COUNTS)
+    days = scored(spark, large_sample, queries.daily_kpi_forecast, "daily_count_outcomes")
 
     errors = days[["prediction", "rule"]].sub(days.outcome, axis=0).abs().groupby(days.key).sum()
     assert (errors.prediction < errors.rule).all()

@@ -53,8 +53,9 @@ def test_a_stopped_backfill_computes_only_the_missing_dates(spark, messy, store)
     tables, runs = Tables(spark, messy), DaySpan(date(2024, 10, 17), date(2024, 11, 10))
     middle = date(2024, 11, 1)
     report.backfill_kpis(tables, store, PINNED, DaySpan(middle, middle))
+    after_one_pass = StoppingStore(store, writes=1)
     with pytest.raises(Stopped):
-        report.backfill_kpis(tables, StoppingStore(store, writes=1), PINNED, runs, dates_per_pass=10)
+        report.backfill_kpis(tables, after_one_pass, PINNED, runs, dates_per_pass=10)
     kept = files_in(store.root)
 
     added = report.backfill_kpis(tables, store, PINNED, runs)

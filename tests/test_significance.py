@@ -3,16 +3,15 @@
 import numpy as np
 import pytest
 
-from reeltally.definitions import sql_definition
 from reeltally.operators.report.queries import kpi_significance
 from tests.datasets import write_tables
-from tests.support import sql_rows
+from tests.support import defined_rows
 
 
 @pytest.mark.parametrize("data", ["sample", "messy"])
 def test_values_are_the_reports_before_rounding(spark, request, data):
     folder = request.getfixturevalue(data)
-    reported = {row[2]: row[4:6] for row in sql_rows(folder, sql_definition("kpi_report"))}
+    reported = {row[2]: row[4:6] for row in defined_rows(folder, "kpi_report")}
 
     rows = kpi_significance(spark, folder).collect()
 
@@ -23,27 +22,19 @@ def test_values_are_the_reports_before_rounding(spark, request, data):
 
 
 def test_errors_agree_with_a_bootstrap_over_users(spark, large_sample):
-    statement = f"""
-        SELECT sum(if(day = '2024-11-09', coalesce(minutes, 0), 0)),
-               count(minutes) FILTER (day = '2024-11-09'),
-               sum(if(day = '2024-10-09', coalesce(minutes, 0), 0)),
-               count(minutes) FILTER (day = '2024-10-09'),
-               bool_or(day = '2024-11-09')::INTEGER - bool_or(day = '2024-10-09')::INTEGER
-        FROM ({sql_definition("dated_playbacks")})
-        WHERE user_id IS NOT NULL AND day IN ('2024-10-09', '2024-11-09')
-        GROUP BY user_id ORDER BY user_id
-    """
-    users = np.array(sql_rows(large_sample, statement), dtype=float)
+    users = np.array(defined_rows(large_sample, "viewer_period_totals"), dtype=float)
     totals = (np.random.default_rng(0).poisson(size=(4000, len(users))) @ users).T
 
-    errors = {row.metric: row.standard_error for row in kpi_significance(spark, large_sample).collect()}
+    errors = dict(kpi_significance(spark, large_sample)["metric", "standard_error"].collect())
 
     minutes_change = totals[0] / totals[1] - totals[2] / totals[3]
     assert errors["session_minutes"] == pytest.approx(minutes_change.std(), rel=0.05)
     assert errors["unique_viewers"] == pytest.approx(totals[4].std(), rel=0.05)
 
 
-@pytest.mark.parametrize(("users", "expected"), [(range(25), (5, 5, True)), ([1] * 25, (25, 1, False))])
+@pytest.mark.parametrize(
+    ("users", "expected"), [(range(25), (5, 5, True)), ([1] * 25, (25, 1, False))]
+)
 def test_a_rise_is_significant_only_if_many_users_make_it(spark, tmp_path, users, expected):
     folder = write_tables(tmp_path, payments=[(1, user, "2024-11-09", 1) for user in users])
 

@@ -7,9 +7,10 @@ import pytest
 
 from reeltally import Tables
 from reeltally.definitions import sql_definition
+from reeltally.jobs.queries import approx_active_viewers
 from reeltally.operators.viewing import queries, sketches
 from reeltally.settings import DaySpan
-from tests.support import sql_rows
+from tests.support import defined_rows, sql_rows
 
 PLAYBACKS = f"({sql_definition('dated_playbacks')})"
 
@@ -24,9 +25,9 @@ def within(estimate: int, exact: int, share: float) -> bool:
 
 
 def test_active_viewers(spark, folder):
-    exact = {day: rest[:3] for day, *rest in sql_rows(folder, sql_definition("rolling_active_viewers"))}
+    exact = {day: rest[:3] for day, *rest in defined_rows(folder, "rolling_active_viewers")}
     views = dict(sql_rows(folder, f"SELECT day, count(user_id) FROM {PLAYBACKS} GROUP BY day"))
-    rows = queries.approx_active_viewers(spark, folder).collect()
+    rows = approx_active_viewers(spark, folder).collect()
 
     assert sorted(row.day for row in rows) == sorted(exact)
     for day, day_views, *estimates in rows:
@@ -46,12 +47,7 @@ def test_sketches_answer_any_range_of_days(spark, large_sample):
 
 
 def test_title_audience(spark, folder):
-    statement = f"""
-        SELECT title_id, period, count(*), count(DISTINCT user_id)
-        FROM (SELECT *, unnest([strftime(day, '%Y-%m'), 'ALL']) AS period FROM {PLAYBACKS})
-        WHERE user_id IS NOT NULL AND title_id IS NOT NULL GROUP BY ALL
-    """
-    exact = sorted(sql_rows(folder, statement))
+    exact = sorted(defined_rows(folder, "exact_title_audience"))
     rows = sorted(queries.approx_title_audience(spark, folder).collect())
 
     assert [row[:3] for row in rows] == [row[:3] for row in exact]
@@ -61,11 +57,7 @@ def test_title_audience(spark, folder):
 
 
 def test_length_percentiles(spark, folder):
-    statement = f"""
-        SELECT day, list(minutes ORDER BY minutes)
-        FROM {PLAYBACKS} WHERE minutes IS NOT NULL GROUP BY day
-    """
-    lengths = dict(sql_rows(folder, statement))
+    lengths = dict(defined_rows(folder, "sorted_playback_lengths"))
     rows = queries.approx_session_percentiles(spark, folder).collect()
 
     assert sorted(row.day for row in rows) == sorted(lengths)
@@ -79,16 +71,13 @@ def test_length_percentiles(spark, folder):
 
 
 def test_heavy_viewers(spark, folder):
-    statement = f"""
-        SELECT month, user_id, count(*), (sum(count(*)) OVER (PARTITION BY month))::BIGINT AS total
-        FROM (SELECT *, date_trunc('month', day)::DATE AS month FROM {PLAYBACKS})
-        WHERE user_id IS NOT NULL GROUP BY month, user_id QUALIFY count(*) >= 0.005 * total
-    """
-    allowed = {row[:2]: row[2:] for row in sql_rows(folder, statement)}
+    exact = {row[:2]: row[2:] for row in defined_rows(folder, "monthly_user_views")}
     found = {row[:2]: row[2:] for row in queries.approx_heavy_viewers(spark, folder).collect()}
 
-    required = {key for key, (views, total) in allowed.items() if views >= 0.01 * total}
-    assert required <= set(found) <= set(allowed)
+    def holding(share: float) -> set:
+        return {key for key, (views, total) in exact.items() if views >= share * total}
+
+    assert holding(0.01) <= set(found) <= holding(0.005)
     for key, (views, month_views) in found.items():
-        assert month_views == allowed[key][1]
-        assert abs(views - allowed[key][0]) <= 0.005 * month_views
+        assert month_views == exact[key][1]
+        assert abs(views - exact[key][0]) <= 0.005 * month_views

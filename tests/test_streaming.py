@@ -32,7 +32,8 @@ class Landing:
 
     def __init__(self, spark, folder, followed, **fixed):
         self.folder, self.followed = folder, followed
-        self.tables = Tables(spark, FileSource(str(folder), stream_options={"maxFilesPerTrigger": "1"}))
+        one_by_one = FileSource(str(folder), stream_options={"maxFilesPerTrigger": "1"})
+        self.tables = Tables(spark, one_by_one)
         (folder / followed).mkdir(parents=True)
         for table, rows in fixed.items():
             write_table(folder / f"{table}.parquet", table, rows)
@@ -108,7 +109,7 @@ def test_an_earlier_payment_moves_the_day_on_which_a_user_is_new(spark, tmp_path
     ]
 
 
-def test_a_running_ingest_files_playbacks_by_day_and_sets_aside_undated_ones(spark, tmp_path, store):
+def test_a_running_ingest_files_by_day_and_sets_aside_undated_rows(spark, tmp_path, store):
     landing = Landing(spark, tmp_path / "source", "activity")
     job = viewing.PlaybackIngest(landing.tables, store)
     undated = (1, 1, None, None, "tv/1", None)

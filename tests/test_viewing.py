@@ -1,6 +1,6 @@
 """Sessions and concurrency at their boundaries, and against loops over the playbacks."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 import pytest
 
