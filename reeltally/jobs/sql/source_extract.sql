@@ -13,7 +13,7 @@ WITH cells AS (
     FROM (
         SELECT partner_commission_id::VARCHAR AS partner_commission_id,
                partner_id::VARCHAR AS partner_id,
-               if(isnan(commission), NULL, commission)::VARCHAR AS commission
+               if(isnan(commission), NULL, if(commission = 0, 0, commission))::VARCHAR AS commission
         FROM commissions
     )
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (partner_commission_id, partner_id, commission))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -27,6 +28,7 @@ class Store:
         self.spark = spark
         self.root = os.fspath(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
+        self._claiming = threading.Lock()
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Store:
@@ -104,8 +106,9 @@ class Store:
         return balanced.write.mode("overwrite").partitionBy(*partition_by)
 
     def _claim(self, table: str) -> None:
-        if table in self.marks(_OWN_TABLES):
-            return
-        if self.exists(table):
-            raise FileExistsError(f"{self.path(table)} was not written by this library")
-        self.mark(_OWN_TABLES, table)
+        with self._claiming:
+            if table in self.marks(_OWN_TABLES):
+                return
+            if self.exists(table):
+                raise FileExistsError(f"{self.path(table)} was not written by this library")
+            self.mark(_OWN_TABLES, table)

@@ -1,10 +1,12 @@
 """The store and the shared folder."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from reeltally.plans.concurrency import run_together
 from reeltally.plans.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 from reeltally.sinks.batches import add_to_totals
 
@@ -21,6 +23,14 @@ def test_a_folder_that_the_store_did_not_create_is_left_alone(spark, store):
     assert foreign.read_text() == "somebody else's"
 
 
+def test_parts_of_a_new_table_can_be_written_side_by_side(spark, store):
+    writes = [partial(store.replace, f"numbers/part={part}", spark.range(1)) for part in range(12)]
+
+    run_together(spark, *writes)
+
+    assert store.read("numbers", "id bigint").count() == 12
+
+
 def test_rebuilt_partitions_without_rows_become_empty(spark, store):
     store.replace("numbers", spark.range(3).selectExpr("id", "id AS part"), ["part"])
 
