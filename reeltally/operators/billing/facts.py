@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import month_of
 from reeltally.functions.payments import is_charge, payment_day
-from reeltally.plans.skew import join_lookup
+from reeltally.plans.skew import hot_keys, is_among, join_lookup
 
 # What makes one version of a payment the later one, most telling first. Null loses to any value.
 _VERSION_ORDER = ("recorded_at", "payment_date", "is_trial", "partner_id", "user_id")
@@ -36,21 +36,20 @@ def first_payments(users: DataFrame, payments: DataFrame) -> DataFrame:
 def payment_facts(users: DataFrame, payments: DataFrame) -> DataFrame:
     """Each payments row of a known user with its day, month, cohort and the user's first day.
 
-    A payment appears once per sign-up row of its user. Sign-ups are packed into one row per user
-    for the join and unpacked after it, so that a user with very many payments is not a hot spot.
+    A payment appears once per sign-up row of its user. The few ids with too many sign-up rows to be
+    packed take a plain join, which adaptive execution broadcasts or splits by the sizes it finds.
     """
-    sign_ups = users.groupBy("user_id", month_of("created_at").alias("cohort")).count()
-    sign_ups = sign_ups.select("user_id", F.struct("cohort", "count").alias("sign_up"))
-    accounts = (
-        sign_ups.unionByName(payments.select("user_id", payment_day()), allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(F.collect_list("sign_up").alias("sign_ups"), F.min("day").alias("first_payment_day"))
+    sign_ups = users.select("user_id", month_of("created_at").alias("cohort"))
+    crowded = is_among("user_id", hot_keys(users, "user_id"))
+    joined_plainly = (
+        payments.where(crowded)
+        .join(sign_ups.where(crowded), "user_id")
+        .join(F.broadcast(first_payments(users, payments).where(crowded)), "user_id")
     )
     on_first_day = F.coalesce(payment_day() == F.col("first_payment_day"), F.lit(False))
     return (
-        join_lookup(payments, accounts, "user_id", "inner")
-        .select("*", F.inline("sign_ups"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        _join_packed(payments, sign_ups.where(~crowded))
+        .unionByName(joined_plainly)
         .select(
             "user_payment_id",
             "user_id",
@@ -64,6 +63,27 @@ def payment_facts(users: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _join_packed(payments: DataFrame, sign_ups: DataFrame) -> DataFrame:
+    """Add `cohort` and `first_payment_day` through a lookup with one row per user.
+
+    Sign-ups are packed into counts per cohort for the join and unpacked after it, so that a user
+    with very many payments is not a hot spot.
+    """
+    packed = sign_ups.groupBy("user_id", "cohort").count()
+    accounts = (
+        packed.select("user_id", F.struct("cohort", "count").alias("sign_up"))
+        .unionByName(payments.select("user_id", payment_day()), allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(F.collect_list("sign_up").alias("sign_ups"), F.min("day").alias("first_payment_day"))
+    )
+    return (
+        join_lookup(payments, accounts, "user_id", "inner")
+        .select("*", F.inline("sign_ups"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        .drop("sign_ups", "count", "copy")
+    )
+
+
 def double_charges(payments: DataFrame, price: int) -> DataFrame:
     """Days on which a user was charged under two or more payment ids, with the excess amount.
 

@@ -3,16 +3,16 @@
 Every start raises that level by one and every end lowers it. Instead of sorting all these changes,
 a first pass only counts them per minute. That gives the exact level at each minute's end and a
 ceiling for the level within it, which rules out most minutes. A second pass sorts the changes of
-the remaining minutes, each minute on its own.
+the remaining minutes, each second on its own.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import slot_of
 from reeltally.functions.playbacks import has_length
 from reeltally.plans.skew import join_lookup
-from reeltally.plans.windows import across_calendar
+from reeltally.plans.windows import with_running_sum
 from reeltally.plans.workspace import materialize
 
 
@@ -37,11 +37,12 @@ def peak_concurrent_playbacks(activity: DataFrame) -> DataFrame:
         .unionByName(midnights)
         .groupBy("minute", "opening_level", "at")
         .agg(F.sum("step").alias("net"))
+        .withColumn("second", slot_of(F.col("at"), 1))
     )
-    level = F.col("opening_level") + F.sum("net").over(Window.partitionBy("minute").orderBy("at"))
     first_highest = F.min(F.struct(-F.col("level"), "at"))
     return (
-        instants.withColumn("level", level)
+        with_running_sum(instants, "net", order="at", chunk="second", within=["minute"])
+        .withColumn("level", F.expr("opening_level + running_sum"))
         .groupBy(F.to_date("at").alias("day"))
         .agg(F.max("level").alias("peak"), first_highest["at"].alias("peak_at"))
     )
@@ -56,28 +57,17 @@ def _contending_minutes(changes: DataFrame) -> DataFrame:
         F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("starts")
     )
     minutes = materialize(counts, "playback-minutes")
-    days = (
-        minutes.groupBy("day")
-        .agg(F.sum("net").alias("net"), F.sum("starts").alias("starts"))
-        .withColumn("carried_over", _net_before(across_calendar().orderBy("day")))
-        .where("starts > 0")
-        .select("day", "carried_over")
-    )
     same_day = Window.partitionBy("day")
-    opening_level = F.col("carried_over") + _net_before(same_day.orderBy("minute"))
     return (
-        minutes.join(days, "day")
-        .withColumn("opening_level", opening_level)
+        with_running_sum(minutes, "net", order="minute", chunk="day")
         .withColumns(
             {
-                "reached": F.max(F.col("opening_level") + F.col("net")).over(same_day),
+                "opening_level": F.expr("running_sum - net"),
+                "reached": F.max("running_sum").over(same_day),
                 "opens_day": F.col("minute") == F.min("minute").over(same_day),
+                "day_has_start": F.max("starts").over(same_day) > 0,
             }
         )
-        .where("opens_day OR opening_level + starts >= reached")
+        .where("day_has_start AND (opens_day OR opening_level + starts >= reached)")
         .select("day", "minute", "opening_level", "opens_day")
     )
-
-
-def _net_before(ordered: WindowSpec) -> Column:
-    return F.sum("net").over(ordered) - F.col("net")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,31 @@ def earlier_rows(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_running_sum(
+    rows: DataFrame, value: str, order: str, chunk: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the `running_sum` of a column without sorting more than one chunk in any task.
+
+    Each chunk is summed on its own and offset by the totals of the chunks before it.
+
+    Args:
+        order: A column that is unique within a chunk.
+        chunk: A coarser column that sorts the same way, such as the day of a minute.
+        within: The columns for each value of which the sum starts again.
+    """
+    keys = [*within, chunk]
+    # Stating what the join implies keeps its two sides alike, so that `rows` is computed once.
+    rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    earlier = earlier_rows(Window.partitionBy(*within).orderBy(chunk))
+    offsets = (
+        rows.groupBy(*keys)
+        .agg(F.sum(value).alias("total"))
+        .select(*keys, F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("running_sum"))
+    )
+    in_chunk = F.sum(value).over(Window.partitionBy(*keys).orderBy(order))
+    return rows.join(offsets, keys).withColumn("running_sum", F.col("running_sum") + in_chunk)
+
+
 def first_for_user(group: Sequence[str], order: Sequence[str]) -> Column:
     """True on exactly one of a user's rows in each group, and never on a row without a user.
 

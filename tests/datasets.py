@@ -92,7 +92,7 @@ def messy_rows(seed: int = 7) -> dict[str, list[tuple]]:
     times = [timedelta(0), timedelta(hours=2.5), timedelta(hours=20), timedelta(1, 0, -1)]
     delays = [timedelta(days=late) for late in (0, 0, 0, 0, -1, 1, 9, 40)]
 
-    users, payments = [(200, at("2024-12-02"))], []
+    users, payments = [(200, at("2024-12-02")), *[(11, at("2024-02-29"))] * 60], []
     for user in user_ids + rng.sample(user_ids, 25) + [hot_user] * 80:
         start = rng.choice(days) + rng.choice(times)
         if user % 13 != 5 and (user != hot_user or rng.random() < 0.05):
