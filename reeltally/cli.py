@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.errors import InputError
 from reeltally.jobs import daily_metrics, extract, ledger, report, summaries, validation
 from reeltally.jobs.arrivals import known_before
 from reeltally.operators.report.message import report_message
@@ -19,7 +20,7 @@ from reeltally.settings import DaySpan, Settings, parse_day
 from reeltally.sinks.store import Store
 from reeltally.sources.database import DatabaseSource
 from reeltally.sources.files import FileSource
-from reeltally.sources.schemas import SCHEMAS, SchemaError
+from reeltally.sources.schemas import SCHEMAS
 from reeltally.sources.tables import Source, Tables
 from reeltally.streaming import billing, viewing
 
@@ -64,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     tables, store = Tables(spark, _source(arguments)), Store(spark, arguments.target)
     try:
         arguments.job(_Run(arguments, tables, store, settings))
-    except (SchemaError, FileExistsError) as error:
+    except InputError as error:
         print(f"reeltally: {error}", file=sys.stderr)
         return 1
     return 0
@@ -166,8 +167,8 @@ def _parser() -> argparse.ArgumentParser:
         "--without-late-rows", action="store_true", help="use only rows recorded before --as-of"
     )
     backfill = command("backfill", _backfill)
-    backfill.add_argument("first", type=parse_day, help="first run date, YYYY-MM-DD")
-    backfill.add_argument("last", type=parse_day, help="last run date, YYYY-MM-DD")
+    backfill.add_argument("first", type=_day, help="first run date, YYYY-MM-DD")
+    backfill.add_argument("last", type=_day, help="last run date, YYYY-MM-DD")
     command("extract", _extract)
     command("validate", _validate)
     command("refresh", _refresh)
@@ -202,9 +203,9 @@ def _add_shared_options(parser: argparse.ArgumentParser) -> None:
         help="the source's name for an input table; may be repeated",
     )
     for option, kind, default, meaning in (
-        ("--format", str, FileSource.file_format, "format of table files"),
+        ("--format", str, FileSource.file_format, "table files are parquet or orc"),
         ("--connections", int, DatabaseSource.connections, "parallel reads of a database table"),
-        ("--as-of", parse_day, date.today(), "run date, YYYY-MM-DD"),
+        ("--as-of", _day, date.today(), "run date, YYYY-MM-DD"),
         ("--price", int, Settings.price, "what one charge is worth"),
         ("--cohorts", int, Settings.cohorts, "cohorts averaged for lifetime revenue"),
         ("--horizon", int, Settings.horizon, "months summed for a cohort's lifetime"),
@@ -214,6 +215,13 @@ def _add_shared_options(parser: argparse.ArgumentParser) -> None:
         parser.add_argument(option, type=kind, default=default, help=described)
 
 
+def _day(text: str) -> date:
+    try:
+        return parse_day(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _table_name(text: str) -> tuple[str, str]:
     table, _, name = text.partition("=")
     if table not in SCHEMAS or not name:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.errors import InputError
 from reeltally.filesystem import FileSystem
 from reeltally.operators.viewing.catalog import watched_titles
 from reeltally.plans.concurrency import run_together
@@ -63,7 +64,7 @@ def _refuse_own_source(tables: Tables, store: Store) -> None:
         return
     folders = (tables.source.folder, store.root)
     if len({FileSystem(store.spark, folder).qualified(folder) for folder in folders}) == 1:
-        raise ValueError(f"{store.root} is the source and cannot also take the extracts")
+        raise InputError(f"{store.root} is the source and cannot also take the extracts")
 
 
 def _clustered_by_day(rows: DataFrame, timestamp: str) -> DataFrame:

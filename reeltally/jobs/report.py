@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.errors import InputError
 from reeltally.operators.report.charts import CHARTS, chart_points, kpi_points
 from reeltally.operators.report.headline import METRICS, kpi_history
 from reeltally.operators.report.message import report_lines, report_message
@@ -54,7 +55,7 @@ def backfill_kpis(
     so a stopped backfill goes on where it was.
     """
     if runs.length < 1:
-        raise ValueError(f"the first run date {runs.first} is after the last, {runs.last}")
+        raise InputError(f"the first run date {runs.first} is after the last, {runs.last}")
     complete = stored_kpis(store).groupBy("as_of").count().where(F.col("count") == len(METRICS))
     published = {row.as_of for row in complete.collect()}
     missing = [day for day in runs.days() if day not in published]

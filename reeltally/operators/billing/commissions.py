@@ -38,15 +38,13 @@ def priced_days(by_partner: DataFrame, commissions: DataFrame) -> DataFrame:
     Acquisition cost is the mean commission over the day's priced trials, with or without a payment
     id. It is null when no trial has a price.
     """
-    trials = F.col("trial_rows")
     return (
         by_partner.join(partner_rates(commissions), "partner_id", "left")
-        .withColumns(
-            {
-                "unpriced_trials": F.when(F.col("rate_count").isNull(), trials),
-                "spend": trials * F.col("rate_sum"),
-                "prices": trials * F.col("rate_count"),
-            }
+        .selectExpr(
+            "*",
+            "if(rate_count IS NULL, trial_rows, 0) AS unpriced_trials",
+            "trial_rows * rate_sum AS spend",
+            "trial_rows * rate_count AS prices",
         )
         .groupBy("day")
         .agg(

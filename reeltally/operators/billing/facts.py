@@ -44,6 +44,7 @@ def payment_facts(users: DataFrame, payments: DataFrame) -> DataFrame:
     joined_plainly = (
         payments.where(crowded)
         .join(sign_ups.where(crowded), "user_id")
+        # One row for each of a bounded list of ids.
         .join(F.broadcast(first_payments(users, payments).where(crowded)), "user_id")
     )
     on_first_day = F.coalesce(payment_day() == F.col("first_payment_day"), F.lit(False))

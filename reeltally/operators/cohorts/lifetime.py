@@ -7,7 +7,7 @@ calendar distance: the two agree only while neither sequence has a gap.
 Everything here works on `retention_cells`, whose size is set by the calendar.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.cohorts.retention import retention_cells
@@ -16,7 +16,7 @@ from reeltally.plans.windows import across_calendar
 
 def cohort_lifetime(users: DataFrame, payments: DataFrame, horizon: int) -> DataFrame:
     """Expected active months per sign-up for each cohort; 0 for a cohort without payments."""
-    lifetimes = _lifetimes(retention_cells(users, payments), F.lit(horizon))
+    lifetimes = _lifetimes(retention_cells(users, payments), horizon)
     return lifetimes.select("cohort", "cohort_rank", "lifetime")
 
 
@@ -33,7 +33,7 @@ def ltr_sensitivity(
     """`ltr_by_cohort_count` for every horizon up to the longest, from one pass over the data."""
     horizons = F.explode(F.sequence(F.lit(1), F.lit(longest_horizon)))
     cells = retention_cells(users, payments).withColumn("horizon", horizons)
-    return _running_ltr(_lifetimes(cells, F.col("horizon"), "horizon"), price, "horizon")
+    return _running_ltr(_lifetimes(cells, "horizon", "horizon"), price, "horizon")
 
 
 def ltr_point_in_time(users: DataFrame, payments: DataFrame, price: int, horizon: int) -> DataFrame:
@@ -52,15 +52,19 @@ def ltr_point_in_time(users: DataFrame, payments: DataFrame, price: int, horizon
     )
     lifetime = F.when(F.col("cohort") <= month, F.col("lifetime"))
     return (
-        _lifetimes(known_cells, F.lit(horizon), "month")
+        _lifetimes(known_cells, horizon, "month")
         .groupBy("month")
         .agg(F.count(lifetime).cast("int").alias("cohorts"), F.avg(lifetime).alias("mean_lifetime"))
         .withColumn("ltr", F.col("mean_lifetime") * price)
     )
 
 
-def _lifetimes(cells: DataFrame, horizon: Column, *scenario: str) -> DataFrame:
-    """Rank and lifetime of each cohort, separately for each value of the scenario columns."""
+def _lifetimes(cells: DataFrame, horizon: int | str, *scenario: str) -> DataFrame:
+    """Rank and lifetime of each cohort, separately for each value of the scenario columns.
+
+    Args:
+        horizon: A number of months, or the name of a column that holds one.
+    """
     axis = Window.partitionBy(*scenario)
     ranked = cells.withColumns(
         {
@@ -68,11 +72,13 @@ def _lifetimes(cells: DataFrame, horizon: Column, *scenario: str) -> DataFrame:
             "month_rank": F.dense_rank().over(axis.orderBy(F.asc_nulls_last("payment_month"))),
         }
     )
-    steps_after = F.col("month_rank") - F.col("cohort_rank")
-    counts = F.isnotnull("payment_month") & steps_after.between(1, horizon)
-    active_months = F.sum(F.when(counts, F.col("active_users")).otherwise(0))
+    active_months = f"""
+        sum(active_users) FILTER (
+            WHERE payment_month IS NOT NULL AND month_rank - cohort_rank BETWEEN 1 AND {horizon}
+        )
+    """
     return ranked.groupBy(*scenario, "cohort", "cohort_rank", "cohort_size").agg(
-        (active_months / F.col("cohort_size")).alias("lifetime")
+        F.expr(f"coalesce({active_months}, 0) / cohort_size AS lifetime")
     )
 
 

@@ -121,13 +121,13 @@ def _new_payers(request: _Request) -> DataFrame:
     It starts from the same table as the cohort model, so a full report shuffles the payment
     history once for both.
     """
-    is_new = F.col("day") == F.array_min("payment_days")
+    new_payers = F.expr("count_if(day = array_min(payment_days))")
     return (
         payer_calendars(request.tables.users, request.tables.payments)
         .withColumn("day", F.explode("payment_days"))
-        .where(is_within(F.col("day"), *request.periods.days))
+        .where(is_within("day", *request.periods.days))
         .groupBy("day")
-        .agg(percent(F.count_if(is_new), F.count("*")).alias("new_payer_share"))
+        .agg(percent(new_payers, F.count("*")).alias("new_payer_share"))
     )
 
 

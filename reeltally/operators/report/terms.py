@@ -54,6 +54,7 @@ def billing_terms(tables: Tables, settings: Settings, *dimensions: str) -> DataF
     cells = (
         join_lookup(payments, partner_rates(tables.commissions), "partner_id")
         .withColumn("dated", payment_day())
+        # Four rows: each period's day and trial day.
         .join(F.broadcast(roles), "dated")
         .groupBy("user_id", "is_current", "day", "partner_id", "rate_sum", "rate_count")
         .agg(

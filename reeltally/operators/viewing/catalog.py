@@ -41,26 +41,22 @@ def with_completion(playbacks: DataFrame, titles: DataFrame) -> DataFrame:
     No playback is dropped or repeated, so counts of playbacks and means of completion can come
     from the same pass.
     """
-    usable = F.nullif(F.col("duration"), F.lit(0.0))
     per_title = (
         title_durations(titles)
         .groupBy("title_id")
         .agg(
-            F.count(usable).alias("durations"),
-            F.min(usable).alias("duration"),
-            F.sum(1 / usable).alias("completion_per_minute"),
+            F.expr("count_if(duration != 0) AS durations"),
+            F.expr("min(nullif(duration, 0)) AS duration"),
+            F.expr("sum(try_divide(1, duration)) AS per_minute"),
         )
     )
-    minutes = playback_minutes()
-    # Dividing, where one duration allows it, keeps the sum exact for a mean that ends in a tie.
-    completion_sum = F.when(F.col("durations") == 1, minutes / F.col("duration")).otherwise(
-        minutes * F.col("completion_per_minute")
-    )
-    return join_lookup(playbacks, per_title, "title_id").select(
+    timed = playbacks.withColumn("minutes", playback_minutes())
+    return join_lookup(timed, per_title, "title_id").selectExpr(
         *playbacks.columns,
-        F.isnotnull("durations").alias("in_catalog"),
-        completion_sum.alias("completion_sum"),
-        F.when(minutes.isNotNull(), F.col("durations")).alias("completion_count"),
+        "durations IS NOT NULL AS in_catalog",
+        # Dividing, where one duration allows it, keeps the sum exact for a mean that ends in a tie.
+        "if(durations = 1, minutes / duration, minutes * per_minute) AS completion_sum",
+        "if(minutes IS NULL, 0, durations) AS completion_count",
     )
 
 

@@ -6,21 +6,18 @@ go to that column and prune partitions or row groups. Otherwise they become rang
 timestamp, which a database can answer from an index.
 """
 
-import operator
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from reeltally.functions.dates import wall_clock
 from reeltally.settings import DaySpan
 from reeltally.sources.schemas import DAY_COLUMNS
 
 
-def is_within(day: Column, *spans: DaySpan) -> Column:
-    """Whether the day lies in any of the spans. Ranges reach the source; `isin` would not."""
-    return reduce(operator.or_, (day.between(*span) for span in spans))
+def is_within(day: str, *spans: DaySpan) -> str:
+    """The SQL condition that a day lies in any of the spans, as ranges that a source can use."""
+    ranges = (f"({day} >= DATE '{first}' AND {day} <= DATE '{last}')" for first, last in spans)
+    return " OR ".join(ranges)
 
 
 def paid_within(payments: DataFrame, *spans: DaySpan) -> DataFrame:
@@ -35,16 +32,21 @@ def played_within(activity: DataFrame, *spans: DaySpan) -> DataFrame:
 
 def played_after(activity: DataFrame, cutoff: datetime) -> DataFrame:
     """The playbacks that start strictly after `cutoff`."""
-    on_or_after_its_day = _day(activity, "play_start") >= cutoff.date()
-    return activity.where(on_or_after_its_day & (F.col("play_start") > wall_clock(cutoff)))
+    return _later(activity, "play_start", ">", cutoff)
 
 
 def recorded_since(rows: DataFrame, moment: datetime) -> DataFrame:
     """The rows that reached the source at or after `moment`."""
-    on_or_after_its_day = _day(rows, "recorded_at") >= moment.date()
-    return rows.where(on_or_after_its_day & (F.col("recorded_at") >= wall_clock(moment)))
+    return _later(rows, "recorded_at", ">=", moment)
 
 
-def _day(rows: DataFrame, timestamp: str) -> Column:
+def _later(rows: DataFrame, timestamp: str, comparison: str, moment: datetime) -> DataFrame:
+    return rows.where(
+        f"{_day(rows, timestamp)} >= DATE '{moment.date()}'"
+        f" AND {timestamp} {comparison} TIMESTAMP_NTZ '{moment}'"
+    )
+
+
+def _day(rows: DataFrame, timestamp: str) -> str:
     stored = DAY_COLUMNS[timestamp]
-    return F.col(stored) if stored in rows.columns else F.to_date(timestamp)
+    return stored if stored in rows.columns else f"date({timestamp})"

@@ -1,7 +1,7 @@
-"""Handling of keys that hold a large share of the rows, such as a shared account or a hit title.
+"""Joins whose sides differ greatly in size, or whose keys differ greatly in weight.
 
-Most operators need none of this, because they aggregate before they join. It is for the steps
-that must keep every row.
+A shared account or a hit title can hold a large share of all rows. Most operators need none of
+this, because they aggregate before they join. It is for the steps that must keep every row.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +46,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     return in_place.unionByName(rows.where(~stays).join(lookup, key, how))
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a later join or aggregation the rows that match none of `keys`, where that is cheap.
+
+    Keys within the broadcast limit filter the scan itself, with null matching null. Beyond it all
+    rows are returned, so the later step must still do the matching.
+    """
+    if not _fits_broadcast(keys):
+        return rows
+    wanted = keys.toDF(*(f"wanted_{name}" for name in keys.columns))
+    matches = " AND ".join(f"{name} <=> wanted_{name}" for name in keys.columns)
+    return rows.join(F.broadcast(wanted), F.expr(matches), "left_semi")
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Compare Spark's size estimate with `spark.sql.autoBroadcastJoinThreshold`."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import summed
+from reeltally.plans.skew import narrowed_to
 from reeltally.sinks.store import Store
 
 
@@ -65,6 +66,7 @@ class Journal:
         if batch > 0:
             touched = rows.select(F.col(self.partition).cast("string")).distinct().collect()
             seen = self.read([f"{self.partition}={value}" for (value,) in touched], before=batch)
+            seen = narrowed_to(seen, unseen)
             same = [unseen[name].eqNullSafe(seen[name]) for name in rows.columns]
             unseen = unseen.join(seen, same, "left_anti")
         self.record(batch, unseen)
@@ -103,8 +105,7 @@ def add_to_totals(
     amounts = summed(*(name for name in changes.columns if name not in keys))
     schema = changes.groupBy(*keys).agg(*amounts).schema
     totals = store.read(previous, schema).unionByName(changes).groupBy(*keys).agg(*amounts)
-    store.replace(f"{table}/batch={batch}", totals)
-    return store.read(f"{table}/batch={batch}", schema)
+    return store.replace_and_read(f"{table}/batch={batch}", totals)
 
 
 def publish_summary(store: Store, table: str, rows: DataFrame, dated_by: str) -> None:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from reeltally.errors import InputError
 from reeltally.filesystem import FileSystem
 from reeltally.plans.workspace import fresh_folder
 
@@ -110,5 +111,5 @@ class Store:
             if table in self.marks(_OWN_TABLES):
                 return
             if self.exists(table):
-                raise FileExistsError(f"{self.path(table)} was not written by this library")
+                raise InputError(f"{self.path(table)} was not written by this library")
             self.mark(_OWN_TABLES, table)

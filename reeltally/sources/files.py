@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.errors import InputError
 from reeltally.filesystem import FileSystem
 from reeltally.sources.schemas import schema_ddl
 
@@ -29,14 +30,14 @@ class FileSource:
     )
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.load(self.location(spark, table), format=self.file_format)
+        return spark.read.load(self._location(spark, table), format=self.file_format)
 
     def read_stream(self, spark: SparkSession, table: str) -> DataFrame:
         """Follow the files of `table` as they land.
 
         They are read in the types of the files already there, or else in the declared ones.
         """
-        location = self.location(spark, table)
+        location = self._location(spark, table)
         files = FileSystem(spark, location)
         if files.is_file(location) or files.first_entry(location):
             schema = self.read(spark, table).schema
@@ -49,8 +50,10 @@ class FileSource:
             location = f"{parent}/{{{name}}}"
         return reader.load(location, format=self.file_format)
 
-    def location(self, spark: SparkSession, table: str) -> str:
-        """Where the table is stored."""
+    def _location(self, spark: SparkSession, table: str) -> str:
         bare = f"{self.folder.rstrip('/')}/{self.names.get(table, table)}"
-        suffixed = f"{bare}.{self.file_format}"
-        return suffixed if FileSystem(spark, self.folder).exists(suffixed) else bare
+        files = FileSystem(spark, self.folder)
+        for location in (f"{bare}.{self.file_format}", bare):
+            if files.exists(location):
+                return location
+        raise InputError(f"the {table} table is neither at {bare}.{self.file_format} nor at {bare}")

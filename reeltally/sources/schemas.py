@@ -7,6 +7,8 @@ lack its match; every operator says what it does with such rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from reeltally.errors import SchemaError
+
 SCHEMAS: dict[str, dict[str, str]] = {
     "users": {
         "user_id": "bigint",
@@ -61,10 +63,6 @@ _CONVERTIBLE = {
 }
 
 
-class SchemaError(ValueError):
-    """A source table lacks a needed column or holds it in a type that does not fit."""
-
-
 def schema_ddl(table: str) -> str:
     """The declared schema of `table` in the form that Spark's readers take."""
     return ", ".join(f"{name} {declared}" for name, declared in SCHEMAS[table].items())

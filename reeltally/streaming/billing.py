@@ -8,6 +8,7 @@ from reeltally.functions.numbers import percent
 from reeltally.functions.payments import cash_in, is_charge, is_trial, payment_day
 from reeltally.operators.billing.commissions import partner_days, priced_days
 from reeltally.operators.cohorts.retention import cohort_sizes, user_cohorts
+from reeltally.plans.skew import narrowed_to
 from reeltally.sinks.batches import Journal, add_to_totals, publish_summary, unseen_user_days
 from reeltally.streaming.job import StreamJob
 
@@ -97,15 +98,17 @@ class NewPayerShare(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         unseen = unseen_user_days(self.store, f"{self.table}_payers", batch, rows, "month")
-        payer_days = unseen.join(self.tables.users.select("user_id").distinct(), "user_id")
+        payers = unseen.select("user_id")
+        known = narrowed_to(self.tables.users.select("user_id"), payers).distinct()
+        payer_days = unseen.join(known, "user_id")
         changes = payer_days.selectExpr("day", "1 AS paying_users").unionByName(
-            self._moved_first_days(payer_days, batch), allowMissingColumns=True
+            self._moved_first_days(payer_days, payers, batch), allowMissingColumns=True
         )
         totals = add_to_totals(self.store, f"{self.table}_totals", batch, changes, ["day"])
         share = percent("new_paying_users", "paying_users")
         publish_summary(self.store, self.table, totals.withColumn("new_payer_share", share), "day")
 
-    def _moved_first_days(self, payer_days: DataFrame, batch: int) -> DataFrame:
+    def _moved_first_days(self, payer_days: DataFrame, payers: DataFrame, batch: int) -> DataFrame:
         """A change of +1 on each first day that the batch sets and -1 on each that it replaces."""
         first_days = Journal(
             self.store,
@@ -113,11 +116,11 @@ class NewPayerShare(StreamJob):
             "user_id bigint, day date, replaces date, year int",
             "year",
         )
-        known = first_days.read(before=batch).groupBy("user_id").agg(F.min("day").alias("replaces"))
+        so_far = narrowed_to(first_days.read(before=batch), payers).groupBy("user_id")
         moved = (
             payer_days.groupBy("user_id")
             .agg(F.min("day").alias("day"))
-            .join(known, "user_id", "left")
+            .join(so_far.agg(F.min("day").alias("replaces")), "user_id", "left")
             .where("replaces IS NULL OR day < replaces")
         )
         first_days.record(batch, moved.withColumn("year", F.year("day")))
@@ -140,10 +143,10 @@ class CohortRetention(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         users = self.tables.users
-        changes = (
-            unseen_user_days(self.store, f"{self.table}_payers", batch, rows, "month")
-            .join(user_cohorts(users), "user_id")
-            .selectExpr("explode(cohorts) AS cohort", "day AS payment_month", "1 AS active_users")
+        unseen = unseen_user_days(self.store, f"{self.table}_payers", batch, rows, "month")
+        cohorts = user_cohorts(narrowed_to(users, unseen.select("user_id")))
+        changes = unseen.join(cohorts, "user_id").selectExpr(
+            "explode(cohorts) AS cohort", "day AS payment_month", "1 AS active_users"
         )
         cell = ["cohort", "payment_month"]
         cells = (

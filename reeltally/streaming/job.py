@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from reeltally.errors import InputError
 from reeltally.settings import Settings
 from reeltally.sinks.store import Store
 from reeltally.sources.files import FileSource
@@ -55,7 +56,7 @@ class StreamJob(ABC):
         """
         if stream is None:
             if not isinstance(self.tables.source, FileSource):
-                raise ValueError("only table files can be followed; pass any other stream in")
+                raise InputError("only table files can be followed; pass any other stream in")
             stream = self.tables.source.read_stream(self.tables.spark, self.follows)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

@@ -65,10 +65,14 @@ def test_bad_arguments_end_the_run_before_it_starts(store, arguments):
     assert not files_in(store.root)
 
 
-def test_a_schema_problem_is_reported_with_a_failing_status(tmp_path, capsys):
+@pytest.mark.parametrize(
+    ("name", "complaint"),
+    [("accounts", "users.user_id is missing"), ("nowhere", "the users table is neither at")],
+)
+def test_a_broken_input_is_reported_with_a_failing_status(tmp_path, capsys, name, complaint):
     write_table(tmp_path / "accounts.parquet", "titles", [])
 
-    status = main(["query", "cohort_sizes", "--source", str(tmp_path), "--table", "users=accounts"])
+    status = main(["query", "cohort_sizes", "--source", str(tmp_path), "--table", f"users={name}"])
 
     assert status == 1
-    assert "users.user_id is missing" in capsys.readouterr().err
+    assert complaint in capsys.readouterr().err

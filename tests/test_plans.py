@@ -70,3 +70,12 @@ def test_a_lookup_join_keeps_a_hot_key_spread_out(spark, as_if_large, hot):
     joined = skew.join_lookup(rows, lookup, "key").withColumn("task", F.spark_partition_id())
 
     assert len({row.task for row in joined.collect() if not row.key}) == 8
+
+
+def test_narrowing_keeps_null_matches_and_yields_to_the_broadcast_limit(spark, request):
+    rows = spark.range(10).selectExpr("nullif(id, 0) AS key")
+    keys = spark.range(2).selectExpr("nullif(id, 0) AS key")
+
+    assert_same_rows(skew.narrowed_to(rows, keys).collect(), [(None,), (1,)])
+    request.getfixturevalue("as_if_large")
+    assert skew.narrowed_to(rows, keys).count() == 10

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from reeltally import InputError
 from reeltally.plans.concurrency import run_together
 from reeltally.plans.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 from reeltally.sinks.batches import add_to_totals
@@ -17,7 +18,7 @@ def test_a_folder_that_the_store_did_not_create_is_left_alone(spark, store):
     foreign.write_text("somebody else's")
 
     for table in ("users", "users/batch=0"):
-        with pytest.raises(FileExistsError):
+        with pytest.raises(InputError, match="not written by this library"):
             store.replace(table, spark.range(1))
 
     assert foreign.read_text() == "somebody else's"
