@@ -73,12 +73,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _report(run: _Run) -> None:
     """Publish the KPIs, message and charts of a run date, and print the message."""
-    tables, labels = run.tables, None
+    tables, labels, payer_summaries = run.tables, None, None
     if run.arguments.labels:
         labels = json.loads(run.arguments.labels.read_text(encoding="utf-8"))
     if run.arguments.without_late_rows:
         tables = known_before(tables, run.settings.midnight)
-    report.run_daily_report(tables, run.store, run.settings, labels)
+    if run.arguments.incremental:
+        payer_summaries = billing.current_payer_summaries(tables, run.store)
+    report.run_daily_report(tables, run.store, run.settings, labels, payer_summaries)
     print(report_message(report.stored_lines(run.store, run.settings.as_of)).first().message)
 
 
@@ -121,7 +123,7 @@ def _matrix(run: _Run) -> None:
 
 def _sketches(run: _Run) -> None:
     """Store one sketch of viewers per day."""
-    summaries.publish_viewer_sketches(run.tables.activity, run.store)
+    summaries.publish_viewer_sketches(run.tables.activity, run.store, run.arguments.since)
 
 
 def _stream(run: _Run) -> None:
@@ -163,9 +165,13 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command("report", _report)
     daily.add_argument("--labels", type=Path, help="JSON file that maps metric names to labels")
-    daily.add_argument(
+    history = daily.add_mutually_exclusive_group()
+    history.add_argument(
         "--without-late-rows", action="store_true", help="use only rows recorded before --as-of"
     )
+    history.add_argument(
+        "--incremental", action="store_true", help="keep payer summaries instead of rereading all"
+    )
     backfill = command("backfill", _backfill)
     backfill.add_argument("first", type=_day, help="first run date, YYYY-MM-DD")
     backfill.add_argument("last", type=_day, help="last run date, YYYY-MM-DD")
@@ -174,7 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh)
     command("merge", _merge)
     command("matrix", _matrix)
-    command("sketches", _sketches)
+    command("sketches", _sketches).add_argument(
+        "--since", type=_day, default=date.min, help="renew only this day's month and later ones"
+    )
     stream = command("stream", _stream)
     stream.add_argument("name", choices=sorted(_STREAM_JOBS))
     stream.add_argument("--every", help="keep running at this interval, such as '10 minutes'")

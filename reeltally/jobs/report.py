@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltally.errors import InputError
 from reeltally.operators.report.charts import CHARTS, chart_points, kpi_points
-from reeltally.operators.report.headline import METRICS, kpi_history
+from reeltally.operators.report.headline import METRICS, PayerSummaries, kpi_history
 from reeltally.operators.report.message import report_lines, report_message
 from reeltally.plans.concurrency import run_together
 from reeltally.settings import DaySpan, Settings
@@ -29,7 +29,11 @@ _POINT_SCHEMA = "series string, day date, value double, chart string"
 
 
 def run_daily_report(
-    tables: Tables, store: Store, settings: Settings, labels: Mapping[str, str] | None = None
+    tables: Tables,
+    store: Store,
+    settings: Settings,
+    labels: Mapping[str, str] | None = None,
+    summaries: PayerSummaries | None = None,
 ) -> None:
     """Publish the KPIs, the message and the chart points of one run date.
 
@@ -37,7 +41,7 @@ def run_daily_report(
     written. The message and the charts take their KPIs from the stored table, which keeps the three
     consistent and the cohort model computed once.
     """
-    publish_kpis(store, kpi_history(tables, settings))
+    publish_kpis(store, kpi_history(tables, settings, summaries=summaries))
     kpis = stored_kpis(store, settings.as_of)
     run_together(
         store.spark,

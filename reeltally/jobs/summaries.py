@@ -1,10 +1,15 @@
 """Two stored summaries: the wide retention table and daily sketches of viewers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from reeltally.functions.dates import month_of
 from reeltally.operators.cohorts.retention import retention_cells, retention_matrix
 from reeltally.operators.viewing.sketches import daily_viewer_sketches
+from reeltally.plans.pruning import played_within
 from reeltally.plans.workspace import materialize
+from reeltally.settings import DaySpan
 from reeltally.sinks.store import Store
 
 
@@ -14,9 +19,13 @@ def publish_retention_matrix(users: DataFrame, payments: DataFrame, store: Store
     return store.replace_and_read("retention_matrix", retention_matrix(cells))
 
 
-def publish_viewer_sketches(activity: DataFrame, store: Store) -> DataFrame:
-    """Store `viewer_sketches`, a few kilobytes per day, and return it as stored.
+def publish_viewer_sketches(activity: DataFrame, store: Store, since: date = date.min) -> DataFrame:
+    """Store `viewer_sketches`, a few kilobytes per day, and return the whole table.
 
-    The audience of any range of days can be estimated from it without reading a playback.
+    The audience of any range of days can be estimated from it without reading a playback. Months
+    before that of `since` are neither read nor replaced.
     """
-    return store.replace_and_read("viewer_sketches", daily_viewer_sketches(activity))
+    recent = played_within(activity, DaySpan(since.replace(day=1), date.max))
+    by_month = daily_viewer_sketches(recent).withColumn("month", month_of("day"))
+    store.replace_partitions("viewer_sketches", by_month, ["month"])
+    return store.read("viewer_sketches", by_month.schema).drop("month")

@@ -20,11 +20,9 @@ def cohort_lifetime(users: DataFrame, payments: DataFrame, horizon: int) -> Data
     return lifetimes.select("cohort", "cohort_rank", "lifetime")
 
 
-def ltr_by_cohort_count(
-    users: DataFrame, payments: DataFrame, price: int, horizon: int
-) -> DataFrame:
+def ltr_by_cohort_count(cells: DataFrame, price: int, horizon: int) -> DataFrame:
     """Unrounded LTR from the oldest 1, 2, 3 and so on cohorts, each cohort weighing the same."""
-    return _running_ltr(cohort_lifetime(users, payments, horizon), price)
+    return _running_ltr(_lifetimes(cells, horizon), price)
 
 
 def ltr_sensitivity(

@@ -38,22 +38,28 @@ def payer_calendars(users: DataFrame, payments: DataFrame) -> DataFrame:
     return days.join(user_cohorts(users), "user_id")
 
 
-def retention_cells(users: DataFrame, payments: DataFrame) -> DataFrame:
-    """`cohort_size` and `active_users` per cohort and payment month, without the empty cells.
-
-    A cohort that has no payments keeps one row, with a null month.
-    """
+def active_cells(users: DataFrame, payments: DataFrame) -> DataFrame:
+    """`active_users` per cohort and payment month, without the empty cells."""
     months = F.array_distinct(F.transform("payment_days", month_of))
-    active = (
+    return (
         payer_calendars(users, payments)
         .select(F.explode("cohorts").alias("cohort"), "payment_days")
         .select("cohort", F.explode(months).alias("payment_month"))
         .groupBy("cohort", "payment_month")
         .agg(F.count("*").alias("active_users"))
     )
+
+
+def with_cohort_sizes(active: DataFrame, users: DataFrame) -> DataFrame:
+    """Add `cohort_size` to active cells. A cohort that has none gets one row with a null month."""
     return cohort_sizes(users).join(active, "cohort", "left")
 
 
+def retention_cells(users: DataFrame, payments: DataFrame) -> DataFrame:
+    """The active cells with their cohort sizes: all that retention and lifetime are made from."""
+    return with_cohort_sizes(active_cells(users, payments), users)
+
+
 def active_users(users: DataFrame, payments: DataFrame) -> DataFrame:
     """Distinct active users for every cohort with payments and every payment month."""
     grid = _fill_months(retention_cells(users, payments))

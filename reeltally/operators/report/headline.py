@@ -33,7 +33,11 @@ from reeltally.functions.playbacks import (
 )
 from reeltally.operators.billing.commissions import partner_days, priced_days
 from reeltally.operators.cohorts.lifetime import ltr_by_cohort_count
-from reeltally.operators.cohorts.retention import payer_calendars
+from reeltally.operators.cohorts.retention import (
+    payer_calendars,
+    retention_cells,
+    with_cohort_sizes,
+)
 from reeltally.operators.report.periods import Periods
 from reeltally.operators.viewing.catalog import with_completion
 from reeltally.plans.pruning import is_within, paid_within, played_after, played_within
@@ -43,12 +47,26 @@ from reeltally.sources.tables import Tables
 COMPARISON_COLUMNS = ("current_value", "previous_value", "mom_index", "trend")
 
 
+@dataclass(frozen=True)
+class PayerSummaries:
+    """Kept-up summaries that spare a report its only pass over the whole payment history.
+
+    Attributes:
+        active_cells: `active_users` per `cohort` and `payment_month`.
+        new_payer_shares: `new_payer_share` per `day`.
+    """
+
+    active_cells: DataFrame
+    new_payer_shares: DataFrame
+
+
 @dataclass(frozen=True)
 class _Request:
     tables: Tables
     settings: Settings
     periods: Periods
     names: Collection[str]
+    summaries: PayerSummaries | None
 
 
 def _billing(request: _Request) -> DataFrame:
@@ -92,9 +110,11 @@ def _conversion(request: _Request) -> DataFrame:
 def _lifetime_revenue(request: _Request) -> DataFrame:
     """Per number of cohorts: predicted lifetime revenue. It ignores the run date."""
     tables, settings = request.tables, request.settings
-    predictions = ltr_by_cohort_count(
-        tables.users, tables.payments, settings.price, settings.horizon
-    )
+    if request.summaries:
+        cells = with_cohort_sizes(request.summaries.active_cells, tables.users)
+    else:
+        cells = retention_cells(tables.users, tables.payments)
+    predictions = ltr_by_cohort_count(cells, settings.price, settings.horizon)
     return predictions.select("cohorts", two_decimals(F.col("ltr")).alias("ltr"))
 
 
@@ -121,6 +141,8 @@ def _new_payers(request: _Request) -> DataFrame:
     It starts from the same table as the cohort model, so a full report shuffles the payment
     history once for both.
     """
+    if request.summaries:
+        return request.summaries.new_payer_shares.select("day", "new_payer_share")
     new_payers = F.expr("count_if(day = array_min(payment_days))")
     return (
         payer_calendars(request.tables.users, request.tables.payments)
@@ -169,16 +191,18 @@ def period_values(
     settings: Settings,
     names: Collection[str] = METRIC_NAMES,
     first_run: date | None = None,
+    summaries: PayerSummaries | None = None,
 ) -> DataFrame:
     """One row per run date and period (`as_of`, `is_current`, `day`) and one column per KPI."""
     metrics = _metrics_named(names)
-    request = _Request(tables, settings, Periods(settings, first_run or settings.as_of), names)
-    values = request.periods.table(tables.spark)
+    periods = Periods(settings, first_run or settings.as_of)
+    request = _Request(tables, settings, periods, names, summaries)
+    values = periods.table(tables.spark)
     period_columns = values.columns
     for build in dict.fromkeys(build for metric in metrics for build in metric.figures):
         figures = build(request)
         keys = [name for name in period_columns if name in figures.columns]
-        # Figures have one row per day asked for, or per cohort.
+        # Figures have at most one row per calendar day or cohort.
         values = values.join(F.broadcast(figures), keys, "left")
     if "ltv" in names:
         values = values.withColumn("ltv", two_decimals(F.col("ltr") - F.col("cac")))
@@ -194,6 +218,7 @@ def kpi_history(
     settings: Settings,
     names: Collection[str] = METRIC_NAMES,
     first_run: date | None = None,
+    summaries: PayerSummaries | None = None,
 ) -> DataFrame:
     """One row per KPI and run date, from `first_run` (by default the same day) to `settings.as_of`.
 
@@ -207,7 +232,7 @@ def kpi_history(
     )
     current, previous = F.col("current_value"), F.col("previous_value")
     return (
-        period_values(tables, settings, names, first_run)
+        period_values(tables, settings, names, first_run, summaries)
         .selectExpr(
             "as_of",
             "date_sub(as_of, 1) AS report_day",
@@ -223,9 +248,12 @@ def kpi_history(
     )
 
 
-def kpi_report(tables: Tables, settings: Settings) -> DataFrame:
+def kpi_report(
+    tables: Tables, settings: Settings, summaries: PayerSummaries | None = None
+) -> DataFrame:
     """The twelve KPIs of one run date in reading order, even if the inputs are empty."""
-    return kpi_history(tables, settings).drop("as_of").coalesce(1).sortWithinPartitions("ordinal")
+    rows = kpi_history(tables, settings, summaries=summaries).drop("as_of")
+    return rows.coalesce(1).sortWithinPartitions("ordinal")
 
 
 def kpi(tables: Tables, settings: Settings, name: str) -> DataFrame:

@@ -8,8 +8,12 @@ from reeltally.functions.numbers import percent
 from reeltally.functions.payments import cash_in, is_charge, is_trial, payment_day
 from reeltally.operators.billing.commissions import partner_days, priced_days
 from reeltally.operators.cohorts.retention import cohort_sizes, user_cohorts
+from reeltally.operators.report.headline import PayerSummaries
+from reeltally.plans.concurrency import run_together
 from reeltally.plans.skew import narrowed_to
 from reeltally.sinks.batches import Journal, add_to_totals, publish_summary, unseen_user_days
+from reeltally.sinks.store import Store
+from reeltally.sources.tables import Tables
 from reeltally.streaming.job import StreamJob
 
 
@@ -155,3 +159,15 @@ class CohortRetention(StreamJob):
             .selectExpr(*cell, "active_users", "active_users / cohort_size AS retention")
         )
         publish_summary(self.store, self.table, cells, "payment_month")
+
+
+def current_payer_summaries(tables: Tables, store: Store) -> PayerSummaries:
+    """Catch up the two streams whose tables stand in for the payment history in the daily report.
+
+    With them, a report reads only the payment files that are new and the days it compares. A
+    payment is matched with the sign-ups known when it arrives, so the figures equal those of a full
+    pass only as long as no sign-up reaches the source after payments of its user.
+    """
+    retention, new_payers = CohortRetention(tables, store), NewPayerShare(tables, store)
+    run_together(tables.spark, retention.catch_up, new_payers.catch_up)
+    return PayerSummaries(retention.result(), new_payers.result())

@@ -6,6 +6,7 @@ the job a store of its own instead.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.operators.report import headline
 from reeltally.settings import PINNED, Settings
 from reeltally.sinks.store import Store
 from reeltally.sources.tables import Location, Tables
@@ -62,6 +63,15 @@ def stream_viewing_sessions(
     return _run_from_start(viewing.ViewingSessions, spark, source, settings)
 
 
+def stream_kpi_report(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """The headline KPIs, with the figures that need the whole payment history kept by streams."""
+    tables = Tables(spark, source)
+    summaries = billing.current_payer_summaries(tables, Store.fresh(spark, "payer-summaries"))
+    return headline.kpi_report(tables, settings, summaries)
+
+
 def _run_from_start(
     job: type[StreamJob], spark: SparkSession, source: Location, settings: Settings
 ) -> DataFrame:

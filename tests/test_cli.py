@@ -4,6 +4,7 @@ import pytest
 
 from reeltally.cli import main
 from reeltally.jobs import daily_metrics, ledger, report
+from reeltally.settings import PINNED
 from tests.datasets import write_table
 from tests.support import assert_matches_definition, files_in
 
@@ -23,6 +24,13 @@ def test_report_prints_the_published_message(tmp_path, capsys):
     assert "Revenue(currency): 400 (100) MoM index: 📈✅ 400.0%" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("option", ["--incremental", "--without-late-rows"])
+def test_report_options_change_nothing_when_no_row_is_late(example, store, option):
+    assert main(["report", "--as-of", "2024-11-10", option]) == 0
+
+    assert_matches_definition(report.stored_numbers(store, PINNED), "daily_report_run", example)
+
+
 def test_backfill_takes_the_first_and_last_run_date(store):
     assert main(["backfill", "2024-11-08", "2024-11-10"]) == 0
 
@@ -43,6 +51,8 @@ def test_running_tables_share_one_target(example, store):
     [
         (["extract"], "titles"),
         (["validate"], "quarantine/payments"),
+        (["matrix"], "retention_matrix"),
+        (["sketches", "--since", "2024-11-01"], "viewer_sketches/month=2024-11-01"),
         (["stream", "daily_billing"], "daily_billing"),
         (["query", "cohort_sizes"], "queries/cohort_sizes"),
     ],

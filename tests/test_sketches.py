@@ -8,6 +8,7 @@ import pytest
 from reeltally import Tables
 from reeltally.definitions import sql_definition
 from reeltally.jobs.queries import approx_active_viewers
+from reeltally.jobs.summaries import publish_viewer_sketches
 from reeltally.operators.viewing import queries, sketches
 from reeltally.settings import DaySpan
 from tests.support import defined_rows, sql_rows
@@ -46,6 +47,19 @@ def test_sketches_answer_any_range_of_days(spark, large_sample):
     assert within(sketches.viewers_within(daily, span).first().viewers, exact, 0.05)
 
 
+def test_renewing_recent_sketches_keeps_the_older_ones(spark, example, store):
+    activity = Tables(spark, example).activity
+    publish_viewer_sketches(activity, store)
+
+    stored = publish_viewer_sketches(activity.union(activity), store, since=date(2024, 10, 20))
+
+    assert sorted(stored.select("day", "views").collect()) == [
+        (date(2024, 9, 16), 1),
+        (date(2024, 10, 9), 4),
+        (date(2024, 11, 9), 8),
+    ]
+
+
 def test_title_audience(spark, folder):
     exact = sorted(defined_rows(folder, "exact_title_audience"))
     rows = sorted(queries.approx_title_audience(spark, folder).collect())
