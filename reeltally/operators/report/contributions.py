@@ -20,12 +20,16 @@ def change_contributions(tables: Tables, settings: Settings) -> DataFrame:
     `contribution` adds up to the KPI's unrounded change, and `place` ranks the members by its size.
     A ratio that one period lacks has no change to explain and gets null contributions.
 
+    Every cohort is a month older in the current period, which alone moves its numbers. The
+    dimension 'cohort_age', in months since sign-up, compares like with like.
+
     Lifetime value is lifetime revenue less acquisition cost, so its dimension 'cohort_and_partner'
     holds the cohorts of the one and, with the sign reversed, the partners of the other.
     """
+    cohorts = ("cohort", "cohort_age")
     terms = (
-        billing_terms(tables, settings, "partner", "cohort")
-        .unionByName(viewing_terms(tables, settings, "title", "genre", "device", "cohort"))
+        billing_terms(tables, settings, "partner", *cohorts)
+        .unionByName(viewing_terms(tables, settings, "title", "genre", "device", *cohorts))
         .unionByName(lifetime_terms(tables, settings))
     )
     # A dimension has as many members as there are partners, months, titles or kinds of device.

@@ -38,6 +38,7 @@ _MEMBERS = {
     "user": "user_id",
     "partner": "partner_id",
     "cohort": "date_format(cohort, 'yyyy-MM')",
+    "cohort_age": "int(months_between(trunc(day, 'month'), cohort))",
     "title": "title_id",
     "genre": "genre",
     "device": "device_kind",
@@ -45,7 +46,7 @@ _MEMBERS = {
 
 
 def billing_terms(tables: Tables, settings: Settings, *dimensions: str) -> DataFrame:
-    """The terms of the six KPIs on a day's payments, by any of user, partner and cohort."""
+    """The terms of the six KPIs on a day's payments, by user, partner, cohort or its age."""
     periods = Periods(settings, settings.as_of)
     roles = periods.table(tables.spark).selectExpr(
         "is_current", "day", "stack(2, TRUE, day, FALSE, trial_day) AS (on_day, dated)"
@@ -100,7 +101,7 @@ def viewing_terms(tables: Tables, settings: Settings, *dimensions: str) -> DataF
     user_views = F.sum("views").over(Window.partitionBy("user_id", "is_current"))
     shared = (
         with_genre(with_completion(playbacks, tables.titles), tables.titles)
-        .groupBy("user_id", is_current, "title_id", "genre", device_kind())
+        .groupBy("user_id", is_current, watching_day(), "title_id", "genre", device_kind())
         .agg(*playback_totals(), *summed(*COMPLETION_TOTALS))
         .join(first_cohorts(tables.users), "user_id", "left")
         .withColumn("viewers", F.when(F.isnotnull("user_id"), F.col("views") / user_views))

@@ -52,5 +52,15 @@ def test_shifts_in_mix_and_in_behaviour_are_told_apart(spark, tmp_path):
     assert rows["unique_viewers", "device", "tv"] == (1, 0.5, 0.5, 0.5, 0)
 
 
+def test_cohort_age_compares_each_months_newcomers_with_the_last(spark, example):
+    rows = kpi_change_drivers(spark, example).where("metric = 'trials'").collect()
+
+    assert {row[1:3]: row.contribution for row in rows if row.dimension != "partner"} == {
+        ("cohort", "2024-10"): -3,
+        ("cohort", "2024-11"): 2,
+        ("cohort_age", "0"): -1,
+    }
+
+
 def test_nothing_is_explained_without_rows(spark, empty):
     assert kpi_change_drivers(spark, empty).collect() == []
