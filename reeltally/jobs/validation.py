@@ -86,21 +86,22 @@ def _offending_ids(inputs: dict[str, DataFrame], check: Check) -> DataFrame:
         offending = ids.groupBy(check.column).count().where("count > 1")
     else:
         known = inputs[_POINTS_TO[check.table, check.column]].select(check.column).distinct()
-        offending = ids.distinct().join(known, check.column, "left").where(known[0].isNull())
+        offending = ids.distinct().join(known, check.column, "left_anti")
     return offending.selectExpr(f"{check.column} AS id", f"'{check.table}.{check.label}' AS check")
 
 
 def _quarantine(store: Store, table: str, rows: DataFrame) -> None:
-    verdicts = []
-    for check in _checks_of(table):
+    checks = _checks_of(table)
+    for check in checks:
         if check.needs_other_rows:
             ids = store.read(f"offending_ids/check={table}.{check.label}", "id bigint")
             flags = ids.selectExpr(f"id AS {check.column}", f"TRUE AS {check.label}")
             rows = join_lookup(rows, flags, check.column)
-        verdicts.append(f"if({_failure(check)}, '{check.label}', NULL)")
-    failed = f"array_compact(array({', '.join(verdicts)})) AS failed_checks"
-    fails_any = " OR ".join(_failure(check) for check in _checks_of(table))
-    store.replace(f"quarantine/{table}", rows.where(fails_any).selectExpr(*SCHEMAS[table], failed))
+    verdicts = ", ".join(f"if({_failure(check)}, '{check.label}', NULL)" for check in checks)
+    failing = rows.where(" OR ".join(map(_failure, checks))).selectExpr(
+        *SCHEMAS[table], f"array_compact(array({verdicts})) AS failed_checks"
+    )
+    store.replace(f"quarantine/{table}", failing)
 
 
 def _failure(check: Check) -> str:
@@ -115,6 +116,7 @@ def _failure(check: Check) -> str:
 
 
 def _count_failures(store: Store, table: str, rows: DataFrame) -> DataFrame:
+    """Count the source rows, which have no `failed_checks`, and the quarantined ones together."""
     checks = ", ".join(
         f"('{check.column}' AS column_name, '{check.rule}' AS rule,"
         f" count_if(failed_checks IS NULL) AS checked_rows,"

@@ -1,28 +1,34 @@
 """Viewers grouped by how often, how long and when they watch."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.playbacks import has_length, playback_seconds
+from reeltally.plans.concurrency import run_together
 from reeltally.plans.workspace import materialize
 
 _HABITS = {"frequency": "ln(views)", "length": "log1p(avg_minutes)", "timing": "weekend_share"}
 _SATURDAY = 5
 
 
-def viewer_segments(activity: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
+def viewer_segments(activity: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
     """Each viewer's habits and their k-means `segment`, numbered from the least frequent viewers.
 
     Only playbacks with a positive length count. The habits are standardized so that each weighs the
-    same, and stored once so that no step of the fit goes back to the playbacks.
+    same, and stored once so that no step of the fit goes back to the playbacks. K-means can settle
+    in a poor optimum, so the best of several seeded starts is taken.
     """
     viewers = materialize(_viewing_habits(activity), "viewing-habits")
     points = _standardized(viewers)
     if points is None:
         return viewers.withColumn("segment", F.lit(0))
-    model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50).fit(points)
+    seeded = [KMeans(k=segments, seed=seed, tol=0.02, maxIter=50) for seed in range(starts)]
+    fits = run_together(activity.sparkSession, *(partial(start.fit, points) for start in seeded))
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     segment = numbers[F.col("prediction")].alias("segment")

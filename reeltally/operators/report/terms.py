@@ -46,7 +46,11 @@ _MEMBERS = {
 
 
 def billing_terms(tables: Tables, settings: Settings, *dimensions: str) -> DataFrame:
-    """The terms of the six KPIs on a day's payments, by user, partner, cohort or its age."""
+    """The terms of the six KPIs on a day's payments, by user, partner, cohort or its age.
+
+    A row is either on a period's day or among the trials `due` to convert on it. A conversion is
+    credited to the partner of the trial.
+    """
     periods = Periods(settings, settings.as_of)
     roles = periods.table(tables.spark).selectExpr(
         "is_current", "day", "stack(2, TRUE, day, FALSE, trial_day) AS (on_day, dated)"
