@@ -5,7 +5,6 @@ and `charts` (further split by chart). Publishing a date again replaces that dat
 """
 
 from collections.abc import Mapping
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -65,8 +64,7 @@ def backfill_kpis(
     missing = [day for day in runs.days() if day not in published]
     for start in range(0, len(missing), dates_per_pass):
         dates = missing[start : start + dates_per_pass]
-        history = kpi_history(tables, replace(settings, as_of=dates[-1]), first_run=dates[0])
-        publish_kpis(store, history.where(F.col("as_of").isin(dates)))
+        publish_kpis(store, kpi_history(tables, settings, run_dates=dates))
     return missing
 
 

@@ -7,9 +7,9 @@ backfill reads the inputs no more often than a single report.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -190,12 +190,12 @@ def period_values(
     tables: Tables,
     settings: Settings,
     names: Collection[str] = METRIC_NAMES,
-    first_run: date | None = None,
+    run_dates: Sequence[date] = (),
     summaries: PayerSummaries | None = None,
 ) -> DataFrame:
     """One row per run date and period (`as_of`, `is_current`, `day`) and one column per KPI."""
     metrics = _metrics_named(names)
-    periods = Periods(settings, first_run or settings.as_of)
+    periods = Periods(settings, run_dates)
     request = _Request(tables, settings, periods, names, summaries)
     values = periods.table(tables.spark)
     period_columns = values.columns
@@ -217,10 +217,10 @@ def kpi_history(
     tables: Tables,
     settings: Settings,
     names: Collection[str] = METRIC_NAMES,
-    first_run: date | None = None,
+    run_dates: Sequence[date] = (),
     summaries: PayerSummaries | None = None,
 ) -> DataFrame:
-    """One row per KPI and run date, from `first_run` (by default the same day) to `settings.as_of`.
+    """One row per KPI and run date, which by default is that of the settings alone.
 
     `mom_index` is the current value as a percentage of the previous one, both already rounded, so
     100 means unchanged. `trend` only says whether that index is above 100, not whether it is good.
@@ -232,7 +232,7 @@ def kpi_history(
     )
     current, previous = F.col("current_value"), F.col("previous_value")
     return (
-        period_values(tables, settings, names, first_run, summaries)
+        period_values(tables, settings, names, run_dates, summaries)
         .selectExpr(
             "as_of",
             "date_sub(as_of, 1) AS report_day",
@@ -261,6 +261,26 @@ def kpi(tables: Tables, settings: Settings, name: str) -> DataFrame:
     return kpi_history(tables, settings, [name]).select("metric", *COMPARISON_COLUMNS)
 
 
+def kpi_same_weekday(tables: Tables, settings: Settings, weeks: int = 4) -> DataFrame:
+    """Each KPI against its mean on the same weekday of the weeks before, beside the monthly index.
+
+    The day a month earlier is usually another weekday, so the monthly index can set a Saturday
+    against a Wednesday and show a change that comes every week.
+    """
+    run_dates = [settings.as_of - timedelta(weeks=back) for back in range(weeks + 1)]
+    is_latest = F.col("as_of") == settings.as_of
+    current, usual = F.col("current_value"), F.col("weekday_mean")
+    latest = [
+        F.max(F.when(is_latest, F.col(name))).alias(name) for name in ("current_value", "mom_index")
+    ]
+    return (
+        kpi_history(tables, settings, run_dates=run_dates)
+        .groupBy("metric")
+        .agg(*latest, F.avg(F.when(~is_latest, current)).alias("weekday_mean"))
+        .withColumn("weekday_index", F.try_divide(current, usual) * 100)
+    )
+
+
 def unit_economics(tables: Tables, settings: Settings) -> DataFrame:
     """Lifetime revenue split into acquisition cost and lifetime value, one row per period."""
     names = ("cac", "ltv", "ltr")

@@ -1,19 +1,20 @@
-"""The two periods that a report compares, for one run date or a range of them."""
+"""The two periods that a report compares, for one run date or many."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.settings import DaySpan, Settings
+from reeltally.settings import DaySpan, Settings, spans_of
 
 
-@dataclass(frozen=True)
 class Periods:
-    """The current and previous period of every run date from `first_run` to `settings.as_of`."""
+    """The current and previous period of each run date, by default that of the settings."""
 
-    settings: Settings
-    first_run: date
+    def __init__(self, settings: Settings, run_dates: Sequence[date] = ()) -> None:
+        self._runs = [replace(settings, as_of=day) for day in set(run_dates)] or [settings]
+        self._cohorts = settings.cohorts
 
     def table(self, spark: SparkSession) -> DataFrame:
         """Two rows per run date `as_of`, told apart by `is_current`.
@@ -21,32 +22,28 @@ class Periods:
         Each names the `day` it measures, the `trial_day` a month before it whose trials are due to
         convert, and how many `cohorts` its lifetime revenue averages.
         """
-        run_count = DaySpan(self.first_run, self.settings.as_of).length
+        run_dates = ", ".join(sorted(f"DATE '{run.as_of}'" for run in self._runs))
         return (
-            spark.range(0, run_count, numPartitions=1)
-            .selectExpr(
-                f"date_add(DATE '{self.first_run}', int(id)) AS as_of",
-                "explode(array(0, 1)) AS months_back",
-            )
+            spark.range(0, 2, numPartitions=1)
+            .selectExpr("int(id) AS months_back", f"explode(array({run_dates})) AS as_of")
             .selectExpr(
                 "as_of",
                 "months_back = 0 AS is_current",
                 "date_sub(add_months(as_of, -months_back), 1) AS day",
                 "date_sub(add_months(as_of, -months_back - 1), 1) AS trial_day",
-                f"{self.settings.cohorts} - months_back AS cohorts",
+                f"{self._cohorts} - months_back AS cohorts",
             )
         )
 
     @property
     def days(self) -> list[DaySpan]:
-        """Spans that hold every `day`, to filter scans by."""
-        return [self._anchors(0), self._anchors(1)]
+        """Every `day`, as spans to filter scans by."""
+        return self._anchors(0, 1)
 
     @property
     def days_and_trial_days(self) -> list[DaySpan]:
-        """Spans that hold every `day` and every `trial_day`."""
-        return [*self.days, self._anchors(2)]
+        """Every `day` and every `trial_day`, likewise."""
+        return self._anchors(0, 1, 2)
 
-    def _anchors(self, months_back: int) -> DaySpan:
-        first = replace(self.settings, as_of=self.first_run)
-        return DaySpan(first.anchor(months_back), self.settings.anchor(months_back))
+    def _anchors(self, *months_back: int) -> list[DaySpan]:
+        return spans_of(run.anchor(back) for run in self._runs for back in months_back)

@@ -184,3 +184,10 @@ def kpi_significance(
 ) -> DataFrame:
     """Which of the headline KPIs moved by more than chance explains."""
     return significance.kpi_significance(Tables(spark, source), settings)
+
+
+def kpi_same_weekday(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """The headline KPIs against the same weekday of the last four weeks."""
+    return headline.kpi_same_weekday(Tables(spark, source), settings)

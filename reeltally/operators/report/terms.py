@@ -51,7 +51,7 @@ def billing_terms(tables: Tables, settings: Settings, *dimensions: str) -> DataF
     A row is either on a period's day or among the trials `due` to convert on it. A conversion is
     credited to the partner of the trial.
     """
-    periods = Periods(settings, settings.as_of)
+    periods = Periods(settings)
     roles = periods.table(tables.spark).selectExpr(
         "is_current", "day", "stack(2, TRUE, day, FALSE, trial_day) AS (on_day, dated)"
     )
@@ -98,7 +98,7 @@ def billing_terms(tables: Tables, settings: Settings, *dimensions: str) -> DataF
 
 def viewing_terms(tables: Tables, settings: Settings, *dimensions: str) -> DataFrame:
     """The terms of the four KPIs on a day's playbacks, by any dimension but partner."""
-    periods = Periods(settings, settings.as_of)
+    periods = Periods(settings)
     playbacks = played_after(tables.activity, settings.playback_cutoff)
     playbacks = played_within(playbacks, *periods.days)
     is_current = (watching_day() == settings.window.last).alias("is_current")

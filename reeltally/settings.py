@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import calendar
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
@@ -23,6 +24,15 @@ class DaySpan(NamedTuple):
         return [self.first + timedelta(days=offset) for offset in range(self.length)]
 
 
+def spans_of(days: Iterable[date]) -> list[DaySpan]:
+    """The fewest spans that hold exactly these days."""
+    spans: list[DaySpan] = []
+    for day in sorted(set(days)):
+        continues = spans and spans[-1].last == day - timedelta(days=1)
+        spans.append(DaySpan(spans.pop().first if continues else day, day))
+    return spans
+
+
 def parse_day(text: str) -> date:
     """Read a date written as YYYY-MM-DD, refusing every other spelling."""
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):

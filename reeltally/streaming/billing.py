@@ -117,8 +117,8 @@ class NewPayerShare(StreamJob):
         first_days = Journal(
             self.store,
             f"{self.table}_first_days",
-            "user_id bigint, day date, replaces date, year int",
-            "year",
+            "user_id bigint, day date, replaces date, month date",
+            "month",
         )
         so_far = narrowed_to(first_days.read(before=batch), payers).groupBy("user_id")
         moved = (
@@ -127,7 +127,7 @@ class NewPayerShare(StreamJob):
             .join(so_far.agg(F.min("day").alias("replaces")), "user_id", "left")
             .where("replaces IS NULL OR day < replaces")
         )
-        first_days.record(batch, moved.withColumn("year", F.year("day")))
+        first_days.record(batch, moved.withColumn("month", month_of("day")))
         return (
             first_days.entry(batch)
             .selectExpr("stack(2, day, 1, replaces, -1) AS (day, new_paying_users)")

@@ -10,7 +10,7 @@ from reeltally import Settings
 from reeltally.functions.dates import month_number, numbered_month, seconds_between, wall_clock
 from reeltally.functions.numbers import two_decimals
 from reeltally.operators.report.periods import Periods
-from reeltally.settings import parse_day
+from reeltally.settings import DaySpan, parse_day, spans_of
 from tests.datasets import at
 
 
@@ -28,7 +28,8 @@ def test_months_come_off_before_the_day(as_of, anchors):
 
 
 def test_the_table_of_periods_agrees_with_the_anchors_all_year(spark):
-    periods = Periods(Settings(date(2024, 12, 31)), date(2024, 1, 1)).table(spark).collect()
+    year = DaySpan(date(2024, 1, 1), date(2024, 12, 31))
+    periods = Periods(Settings(), year.days()).table(spark).collect()
 
     assert len(periods) == 2 * 366
     for row in periods:
@@ -36,6 +37,12 @@ def test_the_table_of_periods_agrees_with_the_anchors_all_year(spark):
         assert (row.day, row.trial_day) == (settings.anchor(back), settings.anchor(back + 1))
 
 
+def test_consecutive_days_are_merged_into_spans():
+    days = [date(2024, 3, 1), date(2024, 2, 29), date(2024, 3, 3), date(2024, 3, 1)]
+
+    assert spans_of(days) == [(days[1], days[0]), (days[2], days[2])]
+
+
 @pytest.mark.parametrize("text", ["20241110", "2024-1-5", "2024-02-30", "2024-11-10 ", "today", ""])
 def test_malformed_dates_are_refused(text):
     with pytest.raises(ValueError):
