@@ -9,6 +9,9 @@ from reeltally.errors import InputError
 from reeltally.filesystem import FileSystem
 from reeltally.sources.schemas import schema_ddl
 
+# Spark would otherwise skip a file whose modification time is a week behind the newest it has seen.
+_MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class FileSource:
@@ -43,7 +46,8 @@ class FileSource:
             schema = self.read(spark, table).schema
         else:
             schema = schema_ddl(table)
-        reader = spark.readStream.schema(schema).options(**self.stream_options)
+        options = {"maxFileAge": _MAX_FILE_AGE, **self.stream_options}
+        reader = spark.readStream.schema(schema).options(**options)
         if files.is_file(location):
             # A stream follows a folder or a pattern, so a single file is spelled as a pattern.
             parent, _, name = location.rpartition("/")

@@ -1,5 +1,6 @@
 """Streaming jobs reach the batch answer in any order of arrival and across stops."""
 
+import os
 from datetime import date
 
 import pytest
@@ -40,7 +41,9 @@ class Landing:
 
     def add(self, rows):
         folder = self.folder / self.followed
-        write_table(folder / f"{len(list(folder.iterdir()))}.parquet", self.followed, rows)
+        file = folder / f"{len(list(folder.iterdir()))}.parquet"
+        write_table(file, self.followed, rows)
+        return file
 
 
 def stopped_before_commit(job):
@@ -95,6 +98,17 @@ def test_a_late_playback_joins_sessions_stored_in_different_weeks(spark, tmp_pat
     assert old_week and old_week <= files_in(store.root)
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_read(spark, tmp_path, store):
+    landing = Landing(spark, tmp_path / "source", "payments", commissions=[])
+    job = billing.DailyBilling(landing.tables, store)
+    landing.add([(1, 1, "2024-01-05", 1)])
+    job.catch_up()
+
+    os.utime(landing.add([(2, 2, "2024-01-05", 1)]), (10**9, 10**9))
+
+    assert job.catch_up().first().trial_count == 2
+
+
 def test_an_earlier_payment_moves_the_day_on_which_a_user_is_new(spark, tmp_path, store):
     landing = Landing(spark, tmp_path / "source", "payments", users=[(1, None)])
     job = billing.NewPayerShare(landing.tables, store)
