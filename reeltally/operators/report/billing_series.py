@@ -74,23 +74,29 @@ def billing_days(payments: DataFrame, settings: Settings) -> DataFrame:
     day's pairs of `trial_day` and `conversion`. Around a short month there can be two, and `latest`
     is the one that a chart shows.
     """
-    day = F.col("day")
-    before_window = day < settings.window.first
-    user_days = (
-        paid_within(payments, DaySpan(settings.anchor(2), settings.window.last))
-        .groupBy("user_id", payment_day())
-        .agg(
-            _count_ids(is_trial()).alias("trial_count"),
-            _count_ids(is_charge()).alias("payment_count"),
-        )
+    before_window = F.col("day") < settings.window.first
+    two_months = paid_within(payments, DaySpan(settings.anchor(2), settings.window.last))
+    return (
+        _with_conversions(_count_days(two_months, before_window), before_window)
+        .where(~before_window)
+        .withColumn("new_paying_users_rate", percent("new_paying_users", "paying_users"))
     )
+
+
+def _count_days(payments: DataFrame, before_window: Column) -> DataFrame:
+    """Each day's counts; `follow_ups` are the charges of users with a trial before the window."""
     has_trials = F.isnotnull("trial_count")
-    # A user has at most one row per day of the two months here.
+    # A user has at most one row per day by then.
     tried_before = F.bool_or(before_window & has_trials & F.isnotnull("user_id")).over(
         Window.partitionBy("user_id")
     )
-    days = (
-        user_days.withColumn("follow_ups", F.when(tried_before, F.col("payment_count")))
+    return (
+        payments.groupBy("user_id", payment_day())
+        .agg(
+            _count_ids(is_trial()).alias("trial_count"),
+            _count_ids(is_charge()).alias("payment_count"),
+        )
+        .withColumn("follow_ups", F.when(tried_before, F.col("payment_count")))
         .groupBy("day")
         .agg(
             *(F.sum(name).alias(name) for name in ("trial_count", "payment_count", "follow_ups")),
@@ -98,23 +104,22 @@ def billing_days(payments: DataFrame, settings: Settings) -> DataFrame:
             F.count("user_id").alias("paying_users"),
         )
     )
-    trial_days = F.collect_list(F.when(before_window & has_trials, F.struct(day, "trial_count")))
+
+
+def _with_conversions(days: DataFrame, before_window: Column) -> DataFrame:
+    """Set each day's follow-ups against the earlier trial days that share its day of the month."""
 
     def conversion_from(trials: Column) -> Column:
         rate = two_decimals(F.try_divide(F.col("follow_ups"), trials["trial_count"]))
         return F.struct(trials["day"].alias("trial_day"), rate.alias("conversion"))
 
+    trial_day = F.when(before_window & F.isnotnull("trial_count"), F.struct("day", "trial_count"))
+    trial_days = F.collect_list(trial_day).over(Window.partitionBy(F.dayofmonth("day")))
     conversions = F.when(F.isnotnull("follow_ups"), F.transform("trial_days", conversion_from))
     return (
-        days.withColumn("trial_days", trial_days.over(Window.partitionBy(F.dayofmonth(day))))
-        .where(~before_window)
+        days.withColumn("trial_days", trial_days)
         .withColumn("conversions", conversions)
-        .withColumns(
-            {
-                "latest": F.array_max("conversions"),
-                "new_paying_users_rate": percent("new_paying_users", "paying_users"),
-            }
-        )
+        .withColumn("latest", F.array_max("conversions"))
         .drop("trial_days", "follow_ups")
     )
 

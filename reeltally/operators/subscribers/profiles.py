@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.payments import cash_in, is_charge, is_trial, payment_count, payment_day
 from reeltally.functions.playbacks import has_length, playback_seconds, watching_day
-from reeltally.settings import Settings
+from reeltally.settings import DaySpan, Settings
 
 
 def subscriber_profiles(
@@ -21,40 +21,46 @@ def subscriber_profiles(
         .groupBy("user_id")
         .agg(F.to_date(F.min("created_at")).alias("signup_day"))
     )
+    return (
+        accounts.join(_billing_totals(payments, settings.window), "user_id", "left")
+        .join(_viewing_totals(activity, settings.window), "user_id", "left")
+        .fillna({"payment_count": 0, "views": 0, "minutes": 0.0, "pays": False, "watches": False})
+        .select(
+            "user_id",
+            "signup_day",
+            "first_trial_day",
+            "last_charge_day",
+            cash_in(settings.price),
+            "views",
+            "minutes",
+            "last_watch_day",
+            F.expr("pays AND NOT watches").alias("dormant"),
+        )
+    )
+
+
+def _billing_totals(payments: DataFrame, window: DaySpan) -> DataFrame:
     charge_day = F.when(is_charge() & F.isnotnull("user_payment_id"), payment_day())
-    billing = (
+    return (
         payments.where("payment_date IS NOT NULL")
         .groupBy("user_id")
         .agg(
             F.min(F.when(is_trial(), payment_day())).alias("first_trial_day"),
             F.max(charge_day).alias("last_charge_day"),
             payment_count(),
-            F.bool_or(charge_day.between(*settings.window)).alias("pays"),
+            F.bool_or(charge_day.between(*window)).alias("pays"),
         )
     )
-    viewing = (
+
+
+def _viewing_totals(activity: DataFrame, window: DaySpan) -> DataFrame:
+    return (
         activity.where("play_start IS NOT NULL")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("views"),
             (F.sum(F.when(has_length(), playback_seconds())) / 60).alias("minutes"),
             F.max(watching_day()).alias("last_watch_day"),
-            F.bool_or(watching_day().between(*settings.window)).alias("watches"),
-        )
-    )
-    return (
-        accounts.join(billing, "user_id", "left")
-        .join(viewing, "user_id", "left")
-        .fillna({"payment_count": 0, "views": 0, "minutes": 0.0, "pays": False, "watches": False})
-        .select(
-            "user_id",
-            "signup_day",
-            "first_trial_day",
-            "last_charge_day",
-            cash_in(settings.price),
-            "views",
-            "minutes",
-            "last_watch_day",
-            F.expr("pays AND NOT watches").alias("dormant"),
+            F.bool_or(watching_day().between(*window)).alias("watches"),
         )
     )

@@ -18,11 +18,20 @@ from reeltally.plans.windows import first_for_user
 ACTIVE_WINDOWS = (1, 7, 30)
 SUBTOTAL = "ALL"
 
-# Every subset of the cube's dimensions begins one of these sort orders.
-_CUBE_ORDERS = (
-    ("month", "genre", "device_kind"),
-    ("genre", "device_kind", "month"),
-    ("device_kind", "month", "genre"),
+_BY_MONTH = ("month", "genre", "device_kind")
+_BY_GENRE = ("genre", "device_kind", "month")
+_BY_DEVICE = ("device_kind", "month", "genre")
+
+# The cube's groupings in the order of their `grouping_id`, each with a sort order that it begins.
+_GROUPINGS = (
+    (("month", "genre", "device_kind"), _BY_MONTH),
+    (("month", "genre"), _BY_MONTH),
+    (("month", "device_kind"), _BY_DEVICE),
+    (("month",), _BY_MONTH),
+    (("genre", "device_kind"), _BY_GENRE),
+    (("genre",), _BY_GENRE),
+    (("device_kind",), _BY_DEVICE),
+    ((), _BY_MONTH),
 )
 
 
@@ -86,14 +95,10 @@ def engagement_cube(activity: DataFrame, titles: DataFrame) -> DataFrame:
     Instead, one of a user's cells is marked in every group that the user belongs to. Counts of
     marks add up like any other total, so the cube is taken over the finished cells.
     """
-    dimensions = _CUBE_ORDERS[0]
-    orders = {order[:depth]: order for order in _CUBE_ORDERS for depth in range(len(dimensions))}
-    orders[dimensions] = dimensions
-    # `grouping_id` has a bit set for each dimension that a grouping leaves out.
-    by_grouping_id = sorted(orders, key=lambda group: [name not in group for name in dimensions])
+    dimensions = ("month", "genre", "device_kind")
     marks = {
-        f"viewers_{grouping_id}": first_for_user(group, orders[group]).cast("int")
-        for grouping_id, group in enumerate(by_grouping_id)
+        f"viewers_{grouping_id}": first_for_user(group, order).cast("int")
+        for grouping_id, (group, order) in enumerate(_GROUPINGS)
     }
     cells = (
         with_genre(activity.where("play_start IS NOT NULL"), titles)

@@ -35,6 +35,7 @@ class DatabaseSource:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The table as the database has it, a growing one split over `connections` tasks."""
         name = self.names.get(table, table)
         whole = self._reader(spark).load(dbtable=name)
         if table not in _SPLIT_COLUMNS or self.connections <= 1:

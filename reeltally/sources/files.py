@@ -33,6 +33,7 @@ class FileSource:
     )
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The table as its files have it."""
         return spark.read.load(self._location(spark, table), format=self.file_format)
 
     def read_stream(self, spark: SparkSession, table: str) -> DataFrame:
