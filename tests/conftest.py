@@ -10,9 +10,6 @@ from reeltally import Store
 from reeltally.plans import skew
 from tests.datasets import messy_rows, worked_example, write_tables
 
-# The suite runs many tiny queries, which gain nothing from the optimizing compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,7 +19,6 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
