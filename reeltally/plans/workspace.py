@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
     Only a local session that names none is given a temporary folder. On a cluster that folder
-    would exist on one machine alone, so there the setting is required.
+    would exist on one machine alone, so there the setting is required. The session is not changed.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -21,8 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltally-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="reeltally-")).as_uri()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
