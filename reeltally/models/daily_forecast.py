@@ -2,45 +2,51 @@
 
 The model is a straight trend times a factor for the weekday and one for the day of the month:
 viewing and sign-ups follow the week, and monthly campaigns and their renewals follow the month. It
-is fitted with window functions on one row per metric and day.
+is fitted with window functions on one row per metric and day of the whole history. All days count
+towards the factors, while the trend gives more weight to recent ones.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.monitoring.counts import COUNTED_METRICS, daily_counts
-from reeltally.plans.pruning import paid_within, played_within
-from reeltally.settings import DaySpan, Settings
+from reeltally.settings import Settings
+
+# A day's weight in the trend halves with this many days of age.
+_HALF_LIFE_DAYS = 28
 
-_HISTORY_DAYS = 126
+# The factors compare a day with the median of this many days to either side.
+_NEIGHBOURING_DAYS = 14
 
 # A day of the month gets a factor of its own once it is this many standard deviations of counting
 # noise away from the rest.
 _NOISE_LIMIT = 2.5
 
-# The trend sees no value further than this many interquartile ranges outside the quartiles.
-_FENCE = 1.5
+# The trend sees no value further than this many mean deviations from the median of its neighbours.
+_FENCE = 3
 
 
 def daily_forecast(payments: DataFrame, activity: DataFrame, settings: Settings) -> DataFrame:
-    """`actual` and `forecast` for each metric and window day, learned from the days before it."""
+    """`actual` and `forecast` for each metric and window day, learned from all days before it."""
     weekday = Window.partitionBy("metric", F.dayofweek("day"))
     monthday = Window.partitionBy("metric", F.dayofmonth("day"))
-    seen, expected = F.col("seen"), F.col("expected")
-    weekday_factor = F.try_divide(F.sum("tamed").over(weekday), F.sum("level").over(weekday))
+    seen, level, expected = F.col("seen"), F.col("level"), F.col("expected")
+    without_peaks = F.least(seen, 2 * level + 1)
+    weekday_factor = F.try_divide(F.sum(without_peaks).over(weekday), F.sum(level).over(weekday))
     excess = F.median(F.try_divide(seen, expected)).over(monthday) - 1
     noise_share = F.try_divide(F.lit(_NOISE_LIMIT**2), excess**2 * F.sum(expected).over(monthday))
     monthday_factor = 1 + F.coalesce(excess * F.greatest(1 - noise_share, F.lit(0)), F.lit(0))
+    deviation = F.col("adjusted") - level
+    fence = _FENCE * _recent_mean(F.abs(deviation))
     return (
         _calendar(payments, activity, settings)
-        .withColumn("tamed", _tamed(seen))
-        .withColumn("level", F.when(seen.isNotNull(), _trend("tamed")))
+        .withColumn("level", _local_median(seen))
         .withColumn("season", F.coalesce(weekday_factor, F.lit(1)))
-        .withColumn("expected", F.col("level") * F.col("season"))
+        .withColumn("expected", level * F.col("season"))
         .withColumn("season", F.col("season") * monthday_factor)
-        .withColumn("adjusted", _tamed(F.try_divide(seen, "season")))
+        .withColumn("adjusted", F.try_divide(seen, "season"))
+        .withColumn("level", _local_median(F.col("adjusted")))
+        .withColumn("adjusted", level + F.least(F.greatest(deviation, -fence), fence))
         .select("metric", "day", "actual", (_trend("adjusted") * F.col("season")).alias("forecast"))
         .where(F.col("day") >= settings.window.first)
     )
@@ -51,35 +57,46 @@ def _calendar(payments: DataFrame, activity: DataFrame, settings: Settings) -> D
 
     Days before a metric's first row are not history of that metric, rather than zeros.
     """
-    window = settings.window
-    span = DaySpan(window.first - timedelta(days=_HISTORY_DAYS), window.last)
-    zeros = payments.sparkSession.range(0, span.length, numPartitions=1).select(
+    first, last = settings.window
+    day = F.col("day")
+    openings = payments.sparkSession.range(0, 1, numPartitions=1).select(
         F.explode(F.lit(list(COUNTED_METRICS))).alias("metric"),
-        F.date_add(F.lit(span.first), F.col("id").cast("int")).alias("day"),
+        F.lit(first).alias("day"),
         F.lit(0).alias("value"),
     )
-    has_begun = F.max("actual").over(Window.partitionBy("metric").orderBy("day")) > 0
+    next_counted = F.lead("counted").over(Window.partitionBy("metric").orderBy("counted"))
     return (
-        daily_counts(paid_within(payments, span), played_within(activity, span))
-        .unionByName(zeros)
-        .groupBy("metric", "day")
-        .agg(F.sum("value").alias("actual"))
-        .withColumn("seen", F.when(has_begun & (F.col("day") < window.first), F.col("actual")))
-        .withColumn("time", F.datediff("day", F.lit(window.first)))
+        daily_counts(payments, activity)
+        .where(day <= last)
+        .unionByName(openings)
+        .groupBy("metric", day.alias("counted"))
+        .agg(F.sum("value").alias("value"))
+        .withColumn("until", F.coalesce(F.date_sub(next_counted, 1), F.lit(last)))
+        .withColumn("day", F.explode(F.sequence("counted", "until")))
+        .selectExpr("metric", "day", "if(day = counted, value, 0) AS actual")
+        .withColumn("seen", F.when(day < first, F.col("actual")))
+        .withColumn("time", F.datediff(day, F.lit(first)).cast("double"))
     )
 
 
-def _tamed(values: Column) -> Column:
-    """The values with each metric's outliers pulled in to Tukey's fences."""
-    quartiles = F.percentile(values, [0.25, 0.75]).over(Window.partitionBy("metric"))
-    margin = _FENCE * F.greatest(quartiles[1] - quartiles[0], F.lit(1))
-    fenced = F.least(F.greatest(values, quartiles[0] - margin), quartiles[1] + margin)
-    return F.when(values.isNotNull(), fenced)
+def _local_median(values: Column) -> Column:
+    around = Window.partitionBy("metric").orderBy("day")
+    around = around.rowsBetween(-_NEIGHBOURING_DAYS, _NEIGHBOURING_DAYS)
+    return F.when(values.isNotNull(), F.percentile(values, 0.5).over(around))
 
 
-def _trend(values: str) -> Column:
-    """Each metric's least-squares line through the values, never below zero."""
+def _recent_mean(values: Column) -> Column:
+    """Each metric's mean of the known values, weighted by their age."""
     metric = Window.partitionBy("metric")
-    slope = F.regr_slope(values, "time").over(metric)
-    line = F.regr_intercept(values, "time").over(metric) + slope * F.col("time")
-    return F.greatest(F.coalesce(line, F.avg(values).over(metric)), F.lit(0.0))
+    weight = F.when(values.isNotNull(), F.pow(2.0, F.col("time") / _HALF_LIFE_DAYS))
+    return F.try_divide(F.sum(weight * values).over(metric), F.sum(weight).over(metric))
+
+
+def _trend(name: str) -> Column:
+    """Each metric's weighted least-squares line through the values, never below zero."""
+    values = F.col(name)
+    time = F.when(values.isNotNull(), F.col("time"))
+    middle, mean = _recent_mean(time), _recent_mean(values)
+    spread = _recent_mean(time * time) - middle * middle
+    slope = F.when(spread > 1e-6, (_recent_mean(time * values) - middle * mean) / spread)
+    return F.greatest(mean + F.coalesce(slope, F.lit(0.0)) * (F.col("time") - middle), F.lit(0.0))

@@ -1,10 +1,10 @@
 """Predictions per user: churn, trial conversion and revenue.
 
-Each model scores the latest period whose outcome is fully known at the run date, learns only from
+Each model scores the latest period whose outcome is fully known at the run date, learns from all
 periods before it, and returns the outcome beside the prediction so that its accuracy shows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import month_number
@@ -18,10 +18,8 @@ from reeltally.operators.subscribers.conversion import (
     with_early_viewing,
 )
 from reeltally.operators.subscribers.tenure import subscribed_months
-from reeltally.plans.pruning import played_within
-from reeltally.settings import DaySpan, Settings
+from reeltally.settings import Settings
 
-_TRAINING_MONTHS = 2
 _REVENUE_MONTHS = 3
 
 # A month's churn and conversion are known once the month after it is complete.
@@ -30,7 +28,8 @@ _OUTCOME_LAG = 2
 _CHURN_FEATURES = {
     "log_views": "log1p(views)",
     "log_late_views": "log1p(late_views)",
-    "never_watched": "views = 0",
+    "never_watched": "if(views = 0, watching_share, 0)",
+    "viewing_recorded": "watching_share",
     "log_paid_months": "ln(paid_so_far)",
     "first_paid_month": "paid_so_far = 1",
     "renewed": "array_contains(months, month - 1)",
@@ -39,7 +38,8 @@ _TRIAL_FEATURES = {
     "log_views": "log1p(views)",
     "log_watch_days": "log1p(watch_days)",
     "log_second_week_views": "log1p(second_week_views)",
-    "never_watched": "views = 0",
+    "never_watched": "if(views = 0, watching_share, 0)",
+    "viewing_recorded": "watching_share",
     "already_charged": "charged_early",
 }
 _REVENUE_FEATURES = {
@@ -61,18 +61,15 @@ def churn_prediction(payments: DataFrame, activity: DataFrame, settings: Setting
     they had been paying.
     """
     scored = settings.month(_OUTCOME_LAG)
-    first = settings.month(_OUTCOME_LAG + _TRAINING_MONTHS).first
     month = F.col("month")
     scored_number = month_number(F.lit(scored.first))
-    viewing = (
-        played_within(activity, DaySpan(first, scored.last))
-        .groupBy("user_id", month_number("play_start").alias("month"))
-        .agg(F.count("*").alias("views"), F.count_if(F.day("play_start") > 20).alias("late_views"))
+    viewing = activity.groupBy("user_id", month_number("play_start").alias("month")).agg(
+        F.count("*").alias("views"), F.count_if(F.day("play_start") > 20).alias("late_views")
     )
     examples = (
         subscribed_months(payments.where(is_charge()))
         .select("user_id", "months", F.posexplode("months").alias("paid_before", "month"))
-        .where(month.between(month_number(F.lit(first)), scored_number))
+        .where(month <= scored_number)
         .join(viewing, ["user_id", "month"], "left")
         .fillna(0, ["views", "late_views"])
         .withColumns(
@@ -83,6 +80,7 @@ def churn_prediction(payments: DataFrame, activity: DataFrame, settings: Setting
             }
         )
     )
+    examples = _with_watching_share(examples)
     scores = learn_and_score(examples, "churned", _CHURN_FEATURES, "binomial", prior=0.5)
     return scores.selectExpr("user_id", "churned", "prediction AS churn_probability")
 
@@ -92,19 +90,19 @@ def trial_conversion_prediction(
 ) -> DataFrame:
     """For each first trial of two months ago, the probability of a charge, from its first weeks."""
     scored = settings.month(_OUTCOME_LAG)
-    first = settings.month(_OUTCOME_LAG + _TRAINING_MONTHS).first
     trials = (
         trial_outcomes(payments)
-        .where(F.col("trial_day").between(first, scored.last))
+        .where(F.col("trial_day") <= scored.last)
         .select(
             "user_id",
             "trial_day",
+            month_number("trial_day").alias("month"),
             charged_within(DAYS_TO_CONVERT).alias("converted"),
             charged_within(EARLY_DAYS - 1).alias("charged_early"),
             (F.col("trial_day") < scored.first).alias("is_training"),
         )
     )
-    examples = with_early_viewing(trials, played_within(activity, DaySpan(first, settings.as_of)))
+    examples = _with_watching_share(with_early_viewing(trials, activity))
     scores = learn_and_score(examples, "converted", _TRIAL_FEATURES, "binomial", prior=0.5)
     return scores.selectExpr(
         "user_id", "trial_day", "converted", "prediction AS conversion_probability"
@@ -119,36 +117,55 @@ def user_revenue_prediction(payments: DataFrame, settings: Settings) -> DataFram
     predicted like a single subscriber.
     """
     scored_start = month_number(F.lit(settings.month(_REVENUE_MONTHS).first))
-    # A training period ends no later than the scored one begins.
-    months_earlier = [0, *range(_REVENUE_MONTHS, _REVENUE_MONTHS + _TRAINING_MONTHS)]
-    months_ago = F.col("months_ago")
-    past = F.when(months_ago > 0, months_ago)
-    counts = is_charge() & F.isnotnull("user_payment_id")
+    start, months = F.col("start"), F.map_keys("charges")
+
+    def charges_in(month: Column) -> Column:
+        return F.coalesce(F.try_element_at("charges", month), F.lit(0))
+
+    charged = F.count_if(is_charge() & F.isnotnull("user_payment_id"))
+    past = F.filter(months, lambda month: month < start)
     examples = (
-        payments.where((is_trial() | is_charge()) & F.isnotnull("user_id"))
-        .withColumn("months_earlier", F.explode(F.lit(months_earlier)))
-        .withColumn("start", scored_start - F.col("months_earlier"))
-        .withColumn("months_ago", F.col("start") - month_number("payment_date"))
-        .where(months_ago > -_REVENUE_MONTHS)
-        .groupBy("user_id", "months_earlier")
-        .agg(
-            F.count_if(counts & (months_ago <= 0)).alias("coming_charges"),
-            (F.min(past) - 1).alias("idle_months"),
-            F.max(past).alias("tenure_months"),
-            F.bool_or(counts & (months_ago > 0)).alias("ever_charged"),
-            *(F.count_if(counts & (months_ago == n)).alias(f"charges_{n}") for n in (1, 2, 3)),
+        payments.where(is_trial() | is_charge())
+        .dropna(subset=["user_id", "payment_date"])
+        .groupBy("user_id", month_number("payment_date").alias("month"))
+        .agg(charged.alias("charged"))
+        .groupBy("user_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "charged"))).alias("charges"))
+        .where(F.array_min(months) < scored_start)
+        .withColumn("start", F.explode(F.sequence(F.array_min(months) + 1, scored_start)))
+        # A training period ends no later than the scored one begins.
+        .withColumn("is_training", start + _REVENUE_MONTHS <= scored_start)
+        .where(F.col("is_training") | (start == scored_start))
+        .select(
+            "user_id",
+            "is_training",
+            sum(charges_in(start + n) for n in range(_REVENUE_MONTHS)).alias("coming_charges"),
+            (start - 1 - F.array_max(past)).alias("idle_months"),
+            (start - F.array_min(months)).alias("tenure_months"),
+            F.exists(past, lambda month: charges_in(month) > 0).alias("ever_charged"),
+            *(charges_in(start - n).alias(f"charges_{n}") for n in (1, 2, 3)),
         )
-        .where("idle_months IS NOT NULL")
         .selectExpr(
             "*",
-            "months_earlier > 0 AS is_training",
             "greatest(1, sort_array(array(charges_1, charges_2, charges_3))[1]) AS usual_charges",
         )
     )
-    charged_months = f"least(coming_charges / usual_charges, {2 * _REVENUE_MONTHS})"
+    charged_months = "coming_charges / usual_charges"
     scores = learn_and_score(examples, charged_months, _REVENUE_FEATURES, "poisson", prior=1.0)
     return scores.selectExpr(
         "user_id",
         f"coming_charges * {settings.price} AS actual_revenue",
         f"prediction * usual_charges * {settings.price} AS predicted_revenue",
     )
+
+
+def _with_watching_share(examples: DataFrame) -> DataFrame:
+    """Add the share of each `month`'s examples that have `views`.
+
+    Payments can reach back further than playbacks were recorded. With this share, such months still
+    teach about billing, and their lack of playbacks is not taken for a lack of interest.
+    """
+    watched = (F.col("views") > 0).cast("int")
+    shares = examples.groupBy("month").agg(F.avg(watched).alias("watching_share"))
+    # One row per calendar month.
+    return examples.join(F.broadcast(shares), "month")

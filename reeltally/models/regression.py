@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from reeltally.plans.workspace import materialize
 
-# With fewer examples than this, their mean is a better guess than a fitted model.
-_MIN_EXAMPLES = 30
-
 # A weak ridge penalty, as the weight of this many examples. It keeps coefficients finite when a
 # feature separates the outcomes perfectly.
 _PRIOR_EXAMPLES = 0.5
@@ -24,7 +21,8 @@ def learn_and_score(
     """Fit on the rows marked `is_training` and return the others with a `prediction`.
 
     The fit takes a handful of passes, each an aggregation over the examples, which are stored once
-    so that no pass goes back to the input tables.
+    so that no pass goes back to the input tables. Where no fit is defined, because the label or all
+    features are constant, the prediction is the mean label.
 
     Args:
         label: The SQL expression to learn.
@@ -41,7 +39,7 @@ def learn_and_score(
         *(f"min({name}) < max({name}) AS {name}" for name in [*features, "label"]),
     ).first()
     informative = [name for name in features if spread[name]]
-    if spread.examples < _MIN_EXAMPLES or not spread.label or not informative:
+    if not spread.label or not informative:
         return scored.withColumn("prediction", F.lit(spread.mean_label))
     stages = [
         VectorAssembler(inputCols=informative, outputCol="features"),

@@ -84,6 +84,19 @@ def test_later_rows_do_not_change_predictions(spark, sample, model, outcome, fut
     assert_same_rows(*(model(spark, source).drop(outcome).collect() for source in (past, sample)))
 
 
+@pytest.mark.parametrize("model", [entry[0] for entry in MODELS])
+def test_the_oldest_months_bear_on_the_predictions(spark, sample, model):
+    tables = Tables(spark, sample)
+    last_seen = tables.payments.groupBy("user_id").agg(F.max("payment_date").alias("last"))
+    long_gone = last_seen.where("last < TIMESTAMP_NTZ '2024-02-01'")
+    later = tables.payments.join(long_gone, "user_id", "anti")
+    sources = sample, FrameSource(payments=later, activity=tables.activity)
+
+    full, cut = ({row[:-1]: row[-1] for row in model(spark, one).collect()} for one in sources)
+
+    assert max(abs(full[key] - cut[key]) for key in cut) > 1e-4
+
+
 def test_a_trial_is_scored_on_its_first_two_weeks_alone(spark, sample):
     tables = Tables(spark, sample)
     full = queries.trial_conversion_prediction(spark, sample).drop("converted")
