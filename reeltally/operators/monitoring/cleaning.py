@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from reeltally.functions.playbacks import playback_minutes
 from reeltally.operators.billing.facts import latest_versions
 from reeltally.operators.report.headline import kpi_history
-from reeltally.operators.viewing.catalog import longest_durations
 from reeltally.plans.workspace import materialize
 from reeltally.settings import Settings
+from reeltally.sources.schemas import SCHEMAS
 from reeltally.sources.tables import FrameSource, Tables
 
 # A playback longer than this is a player left running.
@@ -20,21 +20,21 @@ _LONGEST_PLAYBACK_MINUTES = 6 * 60
 
 
 def tidied(tables: Tables) -> Tables:
-    """The inputs with each thing once and impossible values removed.
+    """The inputs without repeated rows, resent payments, negative commissions and stuck players.
 
-    A user keeps their first sign-up, a payment its latest version and a title its longest duration.
-    Repeated playbacks and commission entries count once, and negative commissions not at all. A
-    playback of negative or implausible length still counts as a view, but loses its end.
+    A payment keeps its latest version. A player left running still counts as a view, but loses its
+    end. Nothing else is touched; rows without an id are as valid as any.
     """
-    users = tables.users.where("user_id IS NOT NULL").groupBy("user_id")
-    plausible = playback_minutes().between(0, _LONGEST_PLAYBACK_MINUTES)
+    payments = tables.payments.select(*SCHEMAS["payments"])
+    without_id = payments.where("user_payment_id IS NULL").distinct()
+    plausible = playback_minutes() <= _LONGEST_PLAYBACK_MINUTES
     playbacks = tables.activity.drop("device", "recorded_at", "recorded_day").distinct()
     frames = FrameSource(
-        users=users.agg(F.min("created_at").alias("created_at")),
-        payments=materialize(latest_versions(tables.payments), "latest-payments"),
+        users=tables.users.distinct(),
+        payments=materialize(latest_versions(payments).unionByName(without_id), "latest-payments"),
         commissions=tables.commissions.where("commission >= 0").distinct(),
         activity=playbacks.withColumn("play_end", F.when(plausible, F.col("play_end"))),
-        titles=longest_durations(tables.titles),
+        titles=tables.titles,
     )
     return Tables(tables.spark, frames)
 

@@ -1,18 +1,15 @@
 WITH clean AS (
     WITH users AS (
-        SELECT user_id, min(created_at) AS created_at
-        FROM users WHERE user_id IS NOT NULL GROUP BY user_id
+        SELECT DISTINCT * FROM users
     ), payments AS (
-        $payments_merge
+        SELECT * FROM ($payments_merge)
+        UNION SELECT * FROM payments WHERE user_payment_id IS NULL
     ), commissions AS (
         SELECT DISTINCT * FROM commissions WHERE commission >= 0
     ), activity AS (
         SELECT user_id, title_id, play_start, NULL::TIMESTAMP AS recorded_at,
-               if(play_end BETWEEN play_start AND play_start + INTERVAL 6 HOUR, play_end, NULL)
-                   AS play_end
+               if(play_end <= play_start + INTERVAL 6 HOUR, play_end, NULL) AS play_end
         FROM (SELECT DISTINCT user_id, title_id, play_start, play_end FROM activity)
-    ), titles AS (
-        $longest_durations
     )
     SELECT * FROM ($kpi_report)
 )

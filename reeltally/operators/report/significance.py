@@ -8,11 +8,13 @@ method), so the error follows from sums over users that are taken in one pass.
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.numbers import summed
 from reeltally.functions.playbacks import UNKNOWN
-from reeltally.operators.report.terms import TERMS, billing_terms, viewing_terms
+from reeltally.operators.report.headline import METRICS, Metric
+from reeltally.operators.report.terms import TERMS, billing_terms, lifetime_terms, viewing_terms
 from reeltally.settings import Settings
 from reeltally.sources.tables import Tables
 
@@ -26,10 +28,11 @@ _GRADIENT = {
 
 
 def kpi_significance(tables: Tables, settings: Settings, z_limit: float = 1.96) -> DataFrame:
-    """The unrounded `change` of each KPI that has rows on its two days, with its standard error.
+    """The unrounded `change` of each of the twelve KPIs, with its standard error.
 
-    Lifetime revenue and value are not measured on a day and are left out. Rows without a user count
-    towards the values but not towards the error.
+    Lifetime revenue and value compare two averages of the same cohorts and not two days, so their
+    error is null, as is that of a KPI without rows. Rows without a user count towards the values
+    but not towards the error.
     """
     per_user = billing_terms(tables, settings, "user").unionByName(
         viewing_terms(tables, settings, "user")
@@ -47,9 +50,12 @@ def kpi_significance(tables: Tables, settings: Settings, z_limit: float = 1.96)
     variance = " + ".join(
         f"{1 if a == b else 2} * {_GRADIENT[a]} * {_GRADIENT[b]} * {a}_{b}" for a, b in products
     )
+    lifetime = lifetime_terms(tables, settings).groupBy("metric", "is_ratio").agg(*summed(*TERMS))
+    measured = sums.unionByName(lifetime, allowMissingColumns=True).selectExpr(
+        "metric", *values, f"{variance} AS variance"
+    )
     return (
-        sums.selectExpr("*", *values)
-        .withColumn("variance", F.expr(variance))
+        _for_every_kpi(measured)
         .selectExpr(
             "metric",
             "current_value",
@@ -60,3 +66,22 @@ def kpi_significance(tables: Tables, settings: Settings, z_limit: float = 1.96)
         .withColumn("z_score", F.try_divide("change", "standard_error"))
         .withColumn("is_significant", F.coalesce(F.abs("z_score") > z_limit, F.lit(False)))
     )
+
+
+def _for_every_kpi(measured: DataFrame) -> DataFrame:
+    """Complete the measured KPIs with lifetime value and with those that have no rows."""
+
+    def row(metric: Metric) -> Column:
+        def value(name: str) -> Column:
+            if metric.name == "ltv":
+                return (found["ltr"][name] - found["cac"][name]).alias(name)
+            return F.coalesce(own[name], F.lit(0.0 if metric.is_total else None)).alias(name)
+
+        own = found[metric.name]
+        values = value("current_value"), value("previous_value"), own["variance"].alias("variance")
+        return F.struct(F.lit(metric.name).alias("metric"), *values)
+
+    found = F.col("found")
+    entries = F.collect_list(F.struct("metric", F.struct(*measured.columns)))
+    by_name = measured.agg(F.map_from_entries(entries).alias("found"))
+    return by_name.select(F.inline(F.array(*map(row, METRICS))))

@@ -15,10 +15,14 @@ def test_values_are_the_reports_before_rounding(spark, request, data):
 
     rows = kpi_significance(spark, folder).collect()
 
-    assert sorted(row.metric for row in rows) == sorted(set(reported) - {"ltr", "ltv"})
+    assert sorted(row.metric for row in rows) == sorted(reported)
     for row in rows:
-        assert row[1:3] == pytest.approx(reported[row.metric], abs=0.00501)
-        assert row.standard_error > 0
+        roundings = 2 if row.metric == "ltv" else 1
+        assert row[1:3] == pytest.approx(reported[row.metric], abs=0.00501 * roundings)
+        if row.metric in ("ltr", "ltv"):
+            assert row.standard_error is None
+        else:
+            assert row.standard_error > 0
 
 
 def test_errors_agree_with_a_bootstrap_over_users(spark, large_sample):
@@ -38,4 +42,7 @@ def test_errors_agree_with_a_bootstrap_over_users(spark, large_sample):
 def test_a_rise_is_significant_only_if_many_users_make_it(spark, tmp_path, users, expected):
     folder = write_tables(tmp_path, payments=[(1, user, "2024-11-09", 1) for user in users])
 
-    assert kpi_significance(spark, folder).collect() == [("trials", 25, 0, 25, *expected)]
+    trials, *others = kpi_significance(spark, folder).collect()
+
+    assert trials == ("trials", 25, 0, 25, *expected)
+    assert [(row.standard_error, row.is_significant) for row in others] == [(None, False)] * 11
