@@ -22,7 +22,7 @@ def has_sql_definition(name: str) -> bool:
 def sql_definition(name: str, settings: Settings = PINNED) -> str:
     """The statement for a query, to be run over views named after the five input tables."""
     template = Template(_FILES[name].read_text(encoding="utf-8"))
-    values = asdict(settings)
+    values = asdict(settings) | {"playback_cutoff": settings.playback_cutoff or "-infinity"}
     for other in set(template.get_identifiers()) - set(values):
         values[other] = sql_definition(other, settings)
     return template.substitute(values)

@@ -1,4 +1,7 @@
-"""The few questions the library asks of a file system, for local paths and cluster stores alike."""
+"""The few questions the library asks of a file system, for local paths and cluster stores alike.
+
+They go to Hadoop through the session's JVM, so they need a classic session and not Spark Connect.
+"""
 
 from pyspark.sql import SparkSession
 

@@ -1,7 +1,7 @@
 """Copying the report's inputs out of their source, once, into a store that later jobs read."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,11 @@ from reeltally.filesystem import FileSystem
 from reeltally.operators.viewing.catalog import watched_titles
 from reeltally.plans.concurrency import run_together
 from reeltally.plans.pruning import played_after
+from reeltally.plans.workspace import materialize
 from reeltally.sinks.store import Store
 from reeltally.sources.files import FileSource
-from reeltally.sources.schemas import DAY_COLUMNS, SCHEMAS, schema_ddl
-from reeltally.sources.tables import Tables
+from reeltally.sources.schemas import DAY_COLUMNS, OPTIONAL_COLUMNS, SCHEMAS, schema_ddl
+from reeltally.sources.tables import FrameSource, Tables
 
 _EXTRACT_SCHEMAS = {
     **{table: schema_ddl(table) for table in SCHEMAS},
@@ -22,14 +23,16 @@ _EXTRACT_SCHEMAS = {
 }
 
 
-def extract_sources(tables: Tables, store: Store, playback_cutoff: datetime) -> None:
+def extract_sources(tables: Tables, store: Store, playback_cutoff: datetime | None) -> None:
     """Store five extracts named like their tables, replacing those of an earlier run.
 
     Users, payments and commissions are copied whole. Activity is cut to the playbacks after the
     cutoff, and titles to the distinct durations of what those played. All five tables are checked
-    before the first is written. The store's folder is itself a valid source.
+    in all their columns before the first is written. The store's folder is a source for any job
+    that needs no title names or genres.
     """
     _refuse_own_source(tables, store)
+    tables = tables.needing(*OPTIONAL_COLUMNS)
     users, commissions, titles = tables.users, tables.commissions, tables.titles
     payments = _clustered_by_day(tables.payments, "payment_date")
     activity = _clustered_by_day(played_after(tables.activity, playback_cutoff), "play_start")
@@ -48,6 +51,20 @@ def extract_sources(tables: Tables, store: Store, playback_cutoff: datetime) ->
     )
 
 
+def snapshot(tables: Tables, playback_cutoff: datetime | None) -> Tables:
+    """The inputs as one read finds them, kept in the shared folder for the length of a run.
+
+    All that a run derives from them agrees, even if the source changes meanwhile.
+    """
+    frames = {table: getattr(tables, table) for table in SCHEMAS}
+    frames["payments"] = _clustered_by_day(tables.payments, "payment_date")
+    played = played_after(tables.activity, playback_cutoff)
+    frames["activity"] = _clustered_by_day(played, "play_start")
+    writes = (partial(materialize, rows, table) for table, rows in frames.items())
+    stored = dict(zip(frames, run_together(tables.spark, *writes)))
+    return Tables(tables.spark, FrameSource(**stored))
+
+
 def stored_extract(store: Store, table: str) -> DataFrame:
     """One extract, in the columns that came from the source."""
     return store.read(table, _EXTRACT_SCHEMAS[table])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reeltally.plans.concurrency import run_together
 from reeltally.plans.skew import join_lookup
 from reeltally.sinks.store import Store
-from reeltally.sources.schemas import SCHEMAS, schema_ddl
+from reeltally.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, schema_ddl
 from reeltally.sources.tables import Tables
 
 _UNIQUE_IDS = (
@@ -68,6 +68,7 @@ def validate_sources(tables: Tables, store: Store) -> DataFrame:
     The repeated and unknown ids are worked out first, from the id columns alone, and stored as
     `offending_ids`. As long as they are few, they are broadcast and no full row is shuffled.
     """
+    tables = tables.needing(*OPTIONAL_COLUMNS)
     inputs = {table: tables.as_stored(table).select(*SCHEMAS[table]) for table in SCHEMAS}
     offenders = [_offending_ids(inputs, check) for check in CHECKS if check.needs_other_rows]
     store.replace("offending_ids", reduce(DataFrame.unionByName, offenders), ["check"])

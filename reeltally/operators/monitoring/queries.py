@@ -9,7 +9,7 @@ from reeltally.sources.tables import Location, Tables
 
 def late_row_impact(spark: SparkSession, source: Location) -> DataFrame:
     """How much of each day's counts the next morning's report missed."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source).needing("recorded_at")
     return counts.late_row_impact(tables.payments, tables.activity)
 
 
@@ -23,7 +23,7 @@ def late_row_nowcast(
     spark: SparkSession, source: Location, settings: Settings = PINNED
 ) -> DataFrame:
     """What the counts of recent days will come to once their late rows are in."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source).needing("recorded_at")
     return counts.nowcast(tables.payments, tables.activity, settings.as_of)
 
 
@@ -31,4 +31,4 @@ def kpi_cleaning_impact(
     spark: SparkSession, source: Location, settings: Settings = PINNED
 ) -> DataFrame:
     """Each headline KPI as reported and as it would be without repeated and impossible rows."""
-    return cleaning.cleaning_impact(Tables(spark, source), settings)
+    return cleaning.cleaning_impact(Tables(spark, source).needing("recorded_at"), settings)

@@ -176,7 +176,8 @@ def kpi_change_drivers(
     spark: SparkSession, source: Location, settings: Settings = PINNED
 ) -> DataFrame:
     """Each headline KPI's move split by partner, cohort, title, genre and device."""
-    return contributions.change_contributions(Tables(spark, source), settings)
+    tables = Tables(spark, source).needing("device", "genre")
+    return contributions.change_contributions(tables, settings)
 
 
 def kpi_significance(

@@ -29,7 +29,7 @@ def longest_durations(titles: DataFrame) -> DataFrame:
     )
 
 
-def watched_titles(activity: DataFrame, titles: DataFrame, cutoff: datetime) -> DataFrame:
+def watched_titles(activity: DataFrame, titles: DataFrame, cutoff: datetime | None) -> DataFrame:
     """The durations of the titles that were played after the cutoff."""
     played = played_after(activity, cutoff).select("title_id").distinct()
     return title_durations(titles).join(played, "title_id")
@@ -66,7 +66,7 @@ def with_genre(playbacks: DataFrame, titles: DataFrame) -> DataFrame:
     return join_lookup(playbacks, genres, "title_id").fillna({"genre": UNKNOWN})
 
 
-def playback_facts(activity: DataFrame, titles: DataFrame, cutoff: datetime) -> DataFrame:
+def playback_facts(activity: DataFrame, titles: DataFrame, cutoff: datetime | None) -> DataFrame:
     """One row per playback after the cutoff and duration of its title; unknown titles drop out."""
     # Durations are wrapped so that the list keeps a null one.
     listed = F.collect_list(F.struct("duration")).alias("durations")

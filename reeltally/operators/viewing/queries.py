@@ -21,7 +21,7 @@ def watched_titles(spark: SparkSession, source: Location, settings: Settings = P
 
 def title_performance(spark: SparkSession, source: Location) -> DataFrame:
     """Playbacks, audience, minutes and completion of every title in the catalog."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source).needing("title_name")
     return titles.title_performance(tables.activity, tables.titles)
 
 
@@ -43,7 +43,7 @@ def weekly_viewer_retention(spark: SparkSession, source: Location) -> DataFrame:
 
 def engagement_cube(spark: SparkSession, source: Location) -> DataFrame:
     """Viewing by month, genre and device kind, with all subtotals."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source).needing("device", "genre")
     return audience.engagement_cube(tables.activity, tables.titles)
 
 

@@ -30,8 +30,10 @@ def played_within(activity: DataFrame, *spans: DaySpan) -> DataFrame:
     return activity.where(is_within(_day(activity, "play_start"), *spans))
 
 
-def played_after(activity: DataFrame, cutoff: datetime) -> DataFrame:
-    """The playbacks that start strictly after `cutoff`."""
+def played_after(activity: DataFrame, cutoff: datetime | None) -> DataFrame:
+    """The playbacks that start strictly after `cutoff`; without one, all that have a start."""
+    if cutoff is None:
+        return activity.where("play_start IS NOT NULL")
     return _later(activity, "play_start", ">", cutoff)
 
 

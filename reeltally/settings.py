@@ -55,20 +55,20 @@ class Settings:
         price: What one charge is worth; payments carry no amount.
         cohorts: How many of the oldest cohorts predicted lifetime revenue averages.
         horizon: How many payment months a cohort's lifetime adds up.
-        playback_cutoff: The report uses only playbacks that start strictly after this moment.
+        playback_cutoff: If given, the report uses only playbacks that start strictly after it.
     """
 
     as_of: date = field(default_factory=date.today)
     price: int = 299
     cohorts: int = 11
     horizon: int = 6
-    playback_cutoff: datetime = datetime(2024, 9, 16)
+    playback_cutoff: datetime | None = None
 
     def __post_init__(self) -> None:
         for name in ("price", "cohorts", "horizon"):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive, got {getattr(self, name)}")
-        if self.playback_cutoff.tzinfo is not None:
+        if self.playback_cutoff and self.playback_cutoff.tzinfo is not None:
             raise ValueError("playback_cutoff is a wall-clock time and takes no time zone")
 
     def anchor(self, months_back: int) -> date:
@@ -96,4 +96,4 @@ class Settings:
 
 
 # Named queries default to a fixed run date, so that the same tables always give the same result.
-PINNED = Settings(as_of=date(2024, 11, 10))
+PINNED = Settings(as_of=date(2024, 11, 10), playback_cutoff=datetime(2024, 9, 16))

@@ -4,6 +4,8 @@ Only names and types are declared. Any value may be null, any id or row may repe
 lack its match; every operator says what it does with such rows.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -43,7 +45,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
-# The daily report needs none of these, so a source may lack them. They then read as null.
+# The daily report uses none of these, so a source may lack them. A job that does use one names it,
+# and stops if it is missing.
 OPTIONAL_COLUMNS = frozenset({"recorded_at", "device", "title_name", "genre"})
 
 # A source may store the day of a timestamp under these names, as a partition or sort
@@ -68,16 +71,18 @@ def schema_ddl(table: str) -> str:
     return ", ".join(f"{name} {declared}" for name, declared in SCHEMAS[table].items())
 
 
-def declared_columns(raw: DataFrame, table: str) -> DataFrame:
+def declared_columns(raw: DataFrame, table: str, needed: Collection[str] = ()) -> DataFrame:
     """Select the declared columns of `table` in their declared types, plus a stored day column.
 
+    An optional column that is absent and not `needed` reads as null.
+
     Raises:
         SchemaError: Naming every column that is missing or mistyped.
     """
     found = {field.name.lower(): field.dataType for field in raw.schema}
     selected, days, problems = [], [], []
     for name, declared in SCHEMAS[table].items():
-        if name not in found and name in OPTIONAL_COLUMNS:
+        if name not in found and name in OPTIONAL_COLUMNS and name not in needed:
             selected.append(f"CAST(NULL AS {declared}) AS {name}")
         elif name not in found:
             problems.append(f"{table}.{name} is missing")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 from functools import cached_property
 from typing import Protocol
 
@@ -45,13 +46,18 @@ class Tables:
     A table that a job never asks for is never opened and need not exist.
     """
 
-    def __init__(self, spark: SparkSession, source: Location) -> None:
+    def __init__(self, spark: SparkSession, source: Location, needed: Collection[str] = ()) -> None:
         self.spark = spark
         self.source = as_source(source)
+        self._needed = needed
+
+    def needing(self, *columns: str) -> Tables:
+        """The inputs for a job that uses optional columns. A table that lacks one is refused."""
+        return Tables(self.spark, self.source, {*self._needed, *columns})
 
     def as_stored(self, table: str) -> DataFrame:
         """A table checked and typed, but with every value as the source has it."""
-        return declared_columns(self.source.read(self.spark, table), table)
+        return declared_columns(self.source.read(self.spark, table), table, self._needed)
 
     @cached_property
     def users(self) -> DataFrame:

@@ -31,16 +31,22 @@ def spark():
     return session
 
 
+def _samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def sample() -> Path:
     """Realistic tables of about 4,000 users."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return _samples() / "sf0.01"
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> Path:
     """Realistic tables of about 40,000 users, enough to measure estimates and predictions."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    return _samples() / "sf0.1"
 
 
 @pytest.fixture(scope="session")
