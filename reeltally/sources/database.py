@@ -1,12 +1,14 @@
 """Input tables in a relational database, read over JDBC."""
 
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
-from itertools import pairwise
+from datetime import date, datetime, time, timedelta
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from reeltally.plans.workspace import materialize
 from reeltally.sources.schemas import declared_columns
 
 # The growing tables are read in ranges of time. Unlike ranges of user ids, these stay even when
@@ -35,20 +37,26 @@ class DatabaseSource:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table as the database has it, a growing one split over `connections` tasks."""
+        """The table as the database has it, a growing one split over `connections` tasks.
+
+        A lookup is copied to the shared folder at once. JDBC gives no estimate of its size, and
+        without one it could never be broadcast.
+        """
         name = self.names.get(table, table)
         whole = self._reader(spark).load(dbtable=name)
-        if table not in _SPLIT_COLUMNS or self.connections <= 1:
+        if table not in _SPLIT_COLUMNS:
+            return materialize(whole, table)
+        if self.connections <= 1:
             return whole
         # Checked first, so that a missing split column is named instead of failing in the database.
         declared_columns(whole, table)
         column = _SPLIT_COLUMNS[table]
-        query = f"SELECT MIN({column}) AS earliest, MAX({column}) AS latest FROM {name}"
-        bounds = self._reader(spark).load(query=query)
-        earliest, latest = bounds.select(*(bounds[n].cast("timestamp_ntz") for n in (0, 1))).first()
-        if earliest == latest:
+        day = f"CAST({column} AS DATE)"
+        query = f"SELECT {day} AS row_day, COUNT(*) AS row_count FROM {name} GROUP BY {day}"
+        days = sorted(self._reader(spark).load(query=query).dropna().collect())
+        if not days:
             return whole
-        ranges = _time_ranges(column, earliest, latest, self.connections)
+        ranges = _time_ranges(column, even_cuts(days, self.connections))
         return self._reader(spark).jdbc(self.url, name, predicates=ranges)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
@@ -64,12 +72,27 @@ class DatabaseSource:
         return spark.read.format("jdbc").options(**given)
 
 
-def _time_ranges(column: str, earliest: datetime, latest: datetime, count: int) -> list[str]:
-    """Conditions that every row meets exactly one of, also one added after the bounds were read.
+def even_cuts(days: Sequence[tuple[date, int]], parts: int) -> list[datetime]:
+    """The moments that split rows, counted by day in order, into parts of equal size.
+
+    A stray date far from the rest moves no cut, and a busy day is cut as if its rows came evenly.
+    """
+    passed = list(accumulate(int(rows) for _, rows in days))
+    cuts = []
+    for part in range(1, parts):
+        wanted = passed[-1] * part / parts
+        place = bisect_left(passed, wanted)
+        day, rows = days[place]
+        share = 1 - (passed[place] - wanted) / int(rows)
+        cuts.append(datetime.combine(day, time()) + timedelta(seconds=int(share * 86_399)))
+    return cuts
+
+
+def _time_ranges(column: str, cuts: list[datetime]) -> list[str]:
+    """Conditions that every row meets exactly one of, also one added after the cuts were chosen.
 
     Spark's own `partitionColumn` does not take a timestamp without a zone.
     """
-    cuts = [earliest + (latest - earliest) * step / count for step in range(1, count)]
     return [
         f"{column} < '{cuts[0]}' OR {column} IS NULL",
         *(f"{column} >= '{start}' AND {column} < '{end}'" for start, end in pairwise(cuts)),
