@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.errors import InputError
-from reeltally.jobs import daily_metrics, extract, ledger, report, summaries, validation
+from reeltally.jobs import books, daily_metrics, extract, ledger, report, summaries, validation
 from reeltally.jobs.arrivals import known_before
 from reeltally.operators.report.message import report_message
 from reeltally.registry import QUERIES, run_query
@@ -22,7 +22,7 @@ from reeltally.sources.database import DatabaseSource
 from reeltally.sources.files import FileSource
 from reeltally.sources.schemas import SCHEMAS
 from reeltally.sources.tables import Source, Tables
-from reeltally.streaming import billing, viewing
+from reeltally.streaming import billing, payers, renewals, viewing
 
 _STREAM_JOBS = {
     job.table: job
@@ -31,6 +31,7 @@ _STREAM_JOBS = {
         billing.TrialConversion,
         billing.NewPayerShare,
         billing.CohortRetention,
+        renewals.MissedRenewals,
         viewing.DailyEngagement,
         viewing.PlaybackIngest,
         viewing.ViewingSessions,
@@ -79,11 +80,16 @@ def _report(run: _Run) -> None:
     if run.arguments.without_late_rows:
         tables = known_before(tables, run.settings.midnight)
     if run.arguments.incremental:
-        payer_summaries = billing.current_payer_summaries(tables, run.store)
+        payer_summaries = payers.current_payer_summaries(tables, run.store)
     report.run_daily_report(tables, run.store, run.settings, labels, payer_summaries)
     print(report_message(report.stored_lines(run.store, run.settings.as_of)).first().message)
 
 
+def _reconcile(run: _Run) -> None:
+    """Publish a run date from one read of the source, and print each KPI beside its chart point."""
+    _show(report.run_reconciled_report(run.tables, run.store, run.settings))
+
+
 def _backfill(run: _Run) -> None:
     """Publish the KPIs of every run date in a range that the target lacks."""
     runs = DaySpan(run.arguments.first, run.arguments.last)
@@ -104,7 +110,7 @@ def _validate(run: _Run) -> None:
 
 def _refresh(run: _Run) -> None:
     """Merge new and late rows into the table of daily figures."""
-    tables, settings = run.tables, run.settings
+    tables, settings = run.tables.needing("recorded_at"), run.settings
     daily_metrics.refresh_daily_metrics(
         tables.payments, tables.activity, run.store, settings.price, [settings.midnight]
     )
@@ -112,7 +118,14 @@ def _refresh(run: _Run) -> None:
 
 def _merge(run: _Run) -> None:
     """Upsert new and late payments rows into the ledger."""
-    ledger.merge_payments(run.tables.payments, run.store, [run.settings.midnight])
+    payments = run.tables.needing("recorded_at").payments
+    ledger.merge_payments(payments, run.store, [run.settings.midnight])
+
+
+def _close(run: _Run) -> None:
+    """Close the billing books, entering late and corrected payments as adjustments."""
+    payments = run.tables.needing("recorded_at").payments
+    _show(books.close_books(payments, run.store, run.settings.price, run.arguments.since))
 
 
 def _matrix(run: _Run) -> None:
@@ -172,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument(
         "--incremental", action="store_true", help="keep payer summaries instead of rereading all"
     )
+    command("reconcile", _reconcile)
     backfill = command("backfill", _backfill)
     backfill.add_argument("first", type=_day, help="first run date, YYYY-MM-DD")
     backfill.add_argument("last", type=_day, help="last run date, YYYY-MM-DD")
@@ -179,6 +193,9 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate)
     command("refresh", _refresh)
     command("merge", _merge)
+    command("close", _close).add_argument(
+        "--since", type=_day, default=date.min, help="close only this day's month and later ones"
+    )
     command("matrix", _matrix)
     command("sketches", _sketches).add_argument(
         "--since", type=_day, default=date.min, help="renew only this day's month and later ones"

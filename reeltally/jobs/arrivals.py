@@ -1,8 +1,12 @@
 """Taking rows in the order in which they reached the source, by their `recorded_at`."""
 
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +23,8 @@ _MARK_FORMAT = "%Y-%m-%dT%H-%M-%S.%f"
 class Batch:
     """The rows recorded from `start` until just before `end`; either side may be open.
 
-    Rows without an arrival time count as having always been there.
+    Rows without an arrival time can turn up at any moment. They belong to the batch without an end,
+    which every run applies again.
     """
 
     number: int
@@ -29,49 +34,73 @@ class Batch:
     def of(self, rows: DataFrame) -> DataFrame:
         """This batch's part of a table."""
         recorded = F.col("recorded_at")
-        if self.start is not None:
-            rows = recorded_since(rows, self.start)
+        since = rows if self.start is None else recorded_since(rows, self.start)
         if self.end is not None:
-            rows = rows.where(recorded.isNull() | (recorded < wall_clock(self.end)))
-        return rows
+            return since.where(recorded < wall_clock(self.end))
+        return rows if self.start is None else since.union(rows.where(recorded.isNull()))
+
+
+class _Closing(NamedTuple):
+    """The note that a batch was applied when the source had so many `rows` for it."""
+
+    sequence: int
+    end: datetime
+    rows: int
 
 
 def known_before(tables: Tables, moment: datetime) -> Tables:
-    """The inputs as a run at `moment` would have found them."""
-    arrived = Batch(0, None, moment)
+    """The inputs as a run at `moment` would have found them, with all rows of unknown arrival."""
+    tables = tables.needing("recorded_at")
+    arrived = F.isnull("recorded_at") | (F.col("recorded_at") < wall_clock(moment))
     frames = FrameSource(
         users=tables.users,
-        payments=arrived.of(tables.payments),
+        payments=tables.payments.where(arrived),
         commissions=tables.commissions,
-        activity=arrived.of(tables.activity),
+        activity=tables.activity.where(arrived),
         titles=tables.titles,
     )
     return Tables(tables.spark, frames)
 
 
-def cuts_reached(cuts: Iterable[datetime], *tables: DataFrame) -> list[datetime]:
-    """The cuts that every table has a row at or after.
-
-    Closing a batch that a lagging source has not delivered in full would lose the rest of it.
-    """
-    latest = [table.agg(F.max("recorded_at")).first()[0] for table in tables]
-    return [cut for cut in cuts if all(arrival and cut <= arrival for arrival in latest)]
-
-
 def apply_new_batches(
-    store: Store, job: str, cuts: Iterable[datetime], apply: Callable[[Batch], None]
+    store: Store,
+    job: str,
+    cuts: Iterable[datetime],
+    tables: Sequence[DataFrame],
+    apply: Callable[[Batch], None],
 ) -> None:
-    """Apply, in order, every batch that the job has not finished yet.
+    """Apply, in order, every batch from the first that is unfinished or has gained rows.
 
-    Each cut closes a batch. Its end is noted in the store once the batch is applied, and later runs
-    start from there. The rows after the last cut form a batch that stays open: the next run applies
-    it again under the same number, so `apply` must replace that number's earlier effect.
+    Each cut closes a batch, whose end and number of rows are noted in the store once it is applied.
+    No timestamp proves that a source has delivered everything before it, so each run counts the
+    rows of the closed batches again, which reads `recorded_at` alone. The rows after the last cut
+    form a batch that stays open. `apply` must replace the earlier effect of a batch's number.
     """
-    finished = store.marks(job)
-    start = datetime.strptime(finished[-1], _MARK_FORMAT) if finished else None
-    ends = sorted({cut for cut in cuts if start is None or cut > start})
-    for number, end in enumerate([*ends, None], start=len(finished)):
-        apply(Batch(number, start, end))
-        if end is not None:
-            store.mark(job, end.strftime(_MARK_FORMAT))
-        start = end
+    notes = store.marks(job)
+    closed = {closing.end: closing for closing in map(_read_note, notes)}
+    ends = sorted({*closed, *(cut for cut in cuts if not closed or cut > max(closed))})
+    rows = _rows_by_end(tables, ends)
+    start, latest, sequence = None, -1, count(len(notes))
+    for number, end in enumerate(ends):
+        closing = closed.get(end)
+        # A batch builds on those before it, and is out of date once one of them has been redone.
+        if not closing or closing.rows != rows[number] or closing.sequence < latest:
+            apply(Batch(number, start, end))
+            closing = _Closing(next(sequence), end, rows[number])
+            store.mark(job, f"{closing.sequence:09}_{end.strftime(_MARK_FORMAT)}_{closing.rows}")
+        start, latest = end, closing.sequence
+    apply(Batch(len(ends), start, None))
+
+
+def _read_note(name: str) -> _Closing:
+    sequence, end, rows = name.split("_")
+    return _Closing(int(sequence), datetime.strptime(end, _MARK_FORMAT), int(rows))
+
+
+def _rows_by_end(tables: Sequence[DataFrame], ends: Sequence[datetime]) -> Counter:
+    """The rows of all tables in each batch, by its number."""
+    if not ends:
+        return Counter()
+    arrivals = reduce(DataFrame.union, (table.select("recorded_at").dropna() for table in tables))
+    passed = F.filter(F.array(*map(wall_clock, ends)), lambda end: end <= F.col("recorded_at"))
+    return Counter(dict(arrivals.groupBy(F.size(passed).alias("batch")).count().collect()))

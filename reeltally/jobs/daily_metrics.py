@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.payments import cash_in, payment_count, payment_day, trial_count
 from reeltally.functions.playbacks import avg_session_time, playback_totals, watching_day
-from reeltally.jobs.arrivals import Batch, apply_new_batches, cuts_reached
+from reeltally.jobs.arrivals import Batch, apply_new_batches
 from reeltally.sinks.batches import add_to_totals, publish_summary, unseen_user_days
 from reeltally.sinks.store import Store
 
@@ -50,7 +50,7 @@ def refresh_daily_metrics(
         )
         publish_summary(store, _TABLE, days, "day")
 
-    apply_new_batches(store, _TABLE, cuts_reached(cuts, payments, activity), merge)
+    apply_new_batches(store, _TABLE, cuts, [payments, activity], merge)
 
 
 def stored_daily_metrics(store: Store) -> DataFrame:

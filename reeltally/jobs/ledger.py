@@ -4,9 +4,8 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reeltally.jobs.arrivals import Batch, apply_new_batches, cuts_reached
+from reeltally.jobs.arrivals import Batch, apply_new_batches
 from reeltally.operators.billing.facts import latest_versions
 from reeltally.plans.concurrency import run_together
 from reeltally.sinks.batches import Journal
@@ -14,40 +13,32 @@ from reeltally.sinks.store import Store
 from reeltally.sources.schemas import SCHEMAS, schema_ddl
 
 _TABLE = "ledger"
-_SCHEMA = f"{schema_ddl('payments')}, shard bigint"
-
-# A shard holds runs of 2**26 consecutive ids, about a gigabyte each. Ids are handed out in order,
-# so a batch touches few shards, and the wrap-around bounds their number for any ids at all.
-_SHARD_ID_BITS = 26
-_SHARDS = 4_096
 
 
 def merge_payments(payments: DataFrame, store: Store, cuts: Iterable[datetime]) -> None:
     """Upsert the rows that arrived since the last run into the ledger.
 
-    Each batch's versions are added to `ledger_versions`, and the shards of the ledger that they
-    fall into are rebuilt from there. Rows without a payment id go to `ledger_quarantine`.
+    A batch writes the latest version of just its own ids, as a delta. From time to time the journal
+    folds deltas into a base, where older versions are gone. Rows without a payment id go to
+    `ledger_quarantine`.
     """
-    versions = Journal(store, f"{_TABLE}_versions", _SCHEMA, "shard")
-    shard = F.pmod(F.shiftright("user_payment_id", _SHARD_ID_BITS), _SHARDS)
-
-    def upsert(number: int, rows: DataFrame) -> None:
-        shards = versions.record(number, latest_versions(rows).withColumn("shard", shard))
-        merged = latest_versions(versions.read(shards)).withColumn("shard", shard)
-        store.rebuild_partitions(_TABLE, merged, shards)
 
     def merge(batch: Batch) -> None:
         rows = batch.of(payments).select(*SCHEMAS["payments"])
         without_id = rows.where("user_payment_id IS NULL")
         run_together(
             store.spark,
-            lambda: upsert(batch.number, rows),
+            lambda: _versions(store).record(batch.number, latest_versions(rows)),
             lambda: store.replace(f"{_TABLE}_quarantine/batch={batch.number}", without_id),
         )
 
-    apply_new_batches(store, _TABLE, cuts_reached(cuts, payments), merge)
+    apply_new_batches(store, _TABLE, cuts, [payments], merge)
 
 
 def stored_ledger(store: Store) -> DataFrame:
-    """One row per payment id, with the columns of the payments table."""
-    return store.read(_TABLE, _SCHEMA).drop("shard")
+    """One row per payment id, with the columns of the payments table: bases with their deltas."""
+    return latest_versions(_versions(store).read()).select(*SCHEMAS["payments"])
+
+
+def _versions(store: Store) -> Journal:
+    return Journal(store, _TABLE, schema_ddl("payments"), fold=latest_versions)

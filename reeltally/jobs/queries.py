@@ -9,10 +9,11 @@ from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.jobs import daily_metrics, extract, ledger, report, summaries, validation
+from reeltally.jobs import books, daily_metrics, extract, ledger, report, summaries, validation
 from reeltally.jobs.arrivals import known_before
 from reeltally.operators.cohorts.retention import matrix_as_lists
 from reeltally.operators.report import charts, headline, message
+from reeltally.operators.report.window import RecentFacts
 from reeltally.operators.viewing.sketches import active_viewers
 from reeltally.settings import PINNED, DaySpan, Settings
 from reeltally.sinks.store import Store
@@ -42,10 +43,22 @@ def trend_chart_data(
     spark: SparkSession, source: Location, settings: Settings = PINNED
 ) -> DataFrame:
     """Publish the report's eight charts alone, and return their points."""
-    tables, store = Tables(spark, source), Store.fresh(spark, "charts")
-    kpis = headline.kpi_history(tables, settings, charts.CHARTED_KPIS)
-    report.publish_charts(store, settings.as_of, charts.chart_points(tables, settings, kpis))
-    return report.stored_points(store, settings.as_of)
+    return report.stored_points(_published_charts(spark, source, settings), settings.as_of)
+
+
+def chart_definitions(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Publish the report's eight charts alone, and return how each series is to be drawn."""
+    return report.stored_definitions(_published_charts(spark, source, settings), settings.as_of)
+
+
+def report_reconciliation(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Publish the report from one read of its source, and set each KPI beside its chart point."""
+    store = Store.fresh(spark, "reconciliation")
+    return report.run_reconciled_report(Tables(spark, source), store, settings)
 
 
 def report_rerun(spark: SparkSession, source: Location, settings: Settings = PINNED) -> DataFrame:
@@ -85,7 +98,8 @@ def daily_metrics_refresh(
     spark: SparkSession, source: Location, settings: Settings = PINNED
 ) -> DataFrame:
     """Build the daily table from three batches of arrivals, and return its final state."""
-    tables, store = Tables(spark, source), Store.fresh(spark, "daily-metrics")
+    tables = Tables(spark, source).needing("recorded_at")
+    store = Store.fresh(spark, "daily-metrics")
     daily_metrics.refresh_daily_metrics(
         tables.payments, tables.activity, store, settings.price, _arrival_cuts(settings)
     )
@@ -94,11 +108,19 @@ def daily_metrics_refresh(
 
 def payments_merge(spark: SparkSession, source: Location, settings: Settings = PINNED) -> DataFrame:
     """Build the payments ledger from three batches of arrivals, and return its final state."""
-    store = Store.fresh(spark, "ledger")
-    ledger.merge_payments(Tables(spark, source).payments, store, _arrival_cuts(settings))
+    tables, store = Tables(spark, source).needing("recorded_at"), Store.fresh(spark, "ledger")
+    ledger.merge_payments(tables.payments, store, _arrival_cuts(settings))
     return ledger.stored_ledger(store)
 
 
+def billing_month_close(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Close the books of every month, and return the entries and adjustments."""
+    tables, store = Tables(spark, source).needing("recorded_at"), Store.fresh(spark, "books")
+    return books.close_books(tables.payments, store, settings.price)
+
+
 def cohort_retention_matrix(spark: SparkSession, source: Location) -> DataFrame:
     """Store the retention table in wide form, and return its rows as lists."""
     tables, store = Tables(spark, source), Store.fresh(spark, "matrix")
@@ -111,6 +133,14 @@ def approx_active_viewers(spark: SparkSession, source: Location) -> DataFrame:
     return active_viewers(summaries.publish_viewer_sketches(tables.activity, store))
 
 
+def _published_charts(spark: SparkSession, source: Location, settings: Settings) -> Store:
+    tables, store = Tables(spark, source), Store.fresh(spark, "charts")
+    kpis = headline.kpi_history(tables, settings, charts.CHARTED_KPIS)
+    points = charts.chart_points(RecentFacts.of(tables, settings), settings, kpis)
+    report.publish_charts(store, settings.as_of, points)
+    return store
+
+
 def _arrival_cuts(settings: Settings) -> list[datetime]:
     """Cuts for three batches: the closed months, the month to date, and the run date onward."""
     return [datetime.combine(day, time()) for day in (settings.month().first, settings.as_of)]

@@ -1,7 +1,8 @@
 """Publishing the daily report and its history.
 
-Four tables are kept, each partitioned by run date: `kpis`, `message_lines`, `message` (UTF-8 text)
-and `charts` (further split by chart). Publishing a date again replaces that date and no other.
+The tables are partitioned by run date: `kpis`, `message_lines`, `message` (UTF-8 text), `charts`
+(further split by chart), `chart_definitions` and `reconciliation`. Publishing a date again replaces
+that date and no other.
 """
 
 from collections.abc import Mapping
@@ -11,12 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.errors import InputError
-from reeltally.operators.report.charts import CHARTS, chart_points, kpi_points
+from reeltally.jobs.extract import snapshot
+from reeltally.operators.report.charts import CHARTS, chart_definitions, chart_points, kpi_points
 from reeltally.operators.report.headline import METRICS, PayerSummaries, kpi_history
 from reeltally.operators.report.message import report_lines, report_message
+from reeltally.operators.report.reconciliation import reconcile
+from reeltally.operators.report.window import RecentFacts
 from reeltally.plans.concurrency import run_together
 from reeltally.settings import DaySpan, Settings
 from reeltally.sinks.store import Store
+from reeltally.sources.database import DatabaseSource
 from reeltally.sources.tables import Tables
 
 _KPI_SCHEMA = (
@@ -25,6 +30,10 @@ _KPI_SCHEMA = (
 )
 _LINE_SCHEMA = "report_day date, ordinal int, line string"
 _POINT_SCHEMA = "series string, day date, value double, chart string"
+_DEFINITION_SCHEMA = (
+    "chart string, series string, ordinal int, title string, mark string, axis string,"
+    " stacked_on string, points bigint, min_value double, max_value double"
+)
 
 
 def run_daily_report(
@@ -37,18 +46,29 @@ def run_daily_report(
     """Publish the KPIs, the message and the chart points of one run date.
 
     Planning the KPIs opens all five tables, so a broken input stops the run before anything is
-    written. The message and the charts take their KPIs from the stored table, which keeps the three
-    consistent and the cohort model computed once.
+    published. Playbacks are scanned once and payments twice, for recent rows and for the history. A
+    database can change in between, so it is first copied with one read of each table. The message
+    and the charts take their KPIs from the stored table.
     """
-    publish_kpis(store, kpi_history(tables, settings, summaries=summaries))
+    if isinstance(tables.source, DatabaseSource):
+        tables = snapshot(tables, settings.playback_cutoff)
+    recent = RecentFacts.of(tables, settings).stored()
+    publish_kpis(store, kpi_history(tables, settings, summaries=summaries, recent=recent))
     kpis = stored_kpis(store, settings.as_of)
     run_together(
         store.spark,
         lambda: publish_message(store, settings.as_of, report_lines(kpis, labels)),
-        lambda: publish_charts(store, settings.as_of, chart_points(tables, settings, kpis)),
+        lambda: publish_charts(store, settings.as_of, chart_points(recent, settings, kpis)),
     )
 
 
+def run_reconciled_report(tables: Tables, store: Store, settings: Settings) -> DataFrame:
+    """Publish a run from one stored read of any source; publish and return its reconciliation."""
+    run_daily_report(snapshot(tables, settings.playback_cutoff), store, settings)
+    checked = reconcile(stored_numbers(store, settings))
+    return store.replace_and_read(f"reconciliation/as_of={settings.as_of}", checked)
+
+
 def backfill_kpis(
     tables: Tables, store: Store, settings: Settings, runs: DaySpan, dates_per_pass: int = 92
 ) -> list[date]:
@@ -83,8 +103,10 @@ def publish_message(store: Store, as_of: date, lines: DataFrame) -> None:
 
 
 def publish_charts(store: Store, as_of: date, points: DataFrame) -> None:
-    """Store a run's chart points, one folder per chart."""
+    """Store a run's chart points, one folder per chart, and the definitions of the charts."""
     store.rebuild_partitions(f"charts/as_of={as_of}", points, [f"chart={name}" for name in CHARTS])
+    definitions = chart_definitions(stored_points(store, as_of))
+    store.replace(f"chart_definitions/as_of={as_of}", definitions)
 
 
 def stored_kpis(store: Store, as_of: date | None = None) -> DataFrame:
@@ -103,6 +125,11 @@ def stored_points(store: Store, as_of: date) -> DataFrame:
     return points.select("chart", "series", "day", "value")
 
 
+def stored_definitions(store: Store, as_of: date) -> DataFrame:
+    """The published definitions of a run's charts."""
+    return store.read(f"chart_definitions/as_of={as_of}", _DEFINITION_SCHEMA)
+
+
 def stored_numbers(store: Store, settings: Settings) -> DataFrame:
     """Every number published for a run: the section 'kpi' and one section per chart."""
     return (

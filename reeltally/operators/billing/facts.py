@@ -1,6 +1,6 @@
 """Payments row by row: latest versions, first days, facts and repeated charges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import month_of
@@ -11,6 +11,11 @@ from reeltally.plans.skew import hot_keys, is_among, join_lookup
 _VERSION_ORDER = ("recorded_at", "payment_date", "is_trial", "partner_id", "user_id")
 
 
+def latest_version() -> Column:
+    """Aggregate: the latest of a payment's rows, as a struct of all columns but its id."""
+    return F.max(F.struct(*_VERSION_ORDER))
+
+
 def latest_versions(payments: DataFrame) -> DataFrame:
     """The latest row of each payment id; rows without an id drop out.
 
@@ -19,7 +24,7 @@ def latest_versions(payments: DataFrame) -> DataFrame:
     return (
         payments.where("user_payment_id IS NOT NULL")
         .groupBy("user_payment_id")
-        .agg(F.max(F.struct(*_VERSION_ORDER)).alias("latest"))
+        .agg(latest_version().alias("latest"))
         .select("user_payment_id", "latest.*")
     )
 

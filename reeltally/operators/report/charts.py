@@ -3,61 +3,104 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.payments import cash_in
 from reeltally.operators.report.billing_series import billing_days
-from reeltally.operators.report.viewing_series import viewing_days
+from reeltally.operators.report.window import RecentFacts
 from reeltally.settings import Settings
-from reeltally.sources.tables import Tables
 
 # The KPIs that the unit economics chart stacks up to lifetime revenue.
 CHARTED_KPIS = ("cac", "ltv")
 
+# The charts in order of delivery, with the titles that their readers know them by.
+_TITLES = {
+    "trials": "Количество триалов",
+    "payments_and_conversion": "Количество оплат и конверсия",
+    "cash_in": "Cash-in",
+    "unit_economics": "LTR = LTV + CAC",
+    "session_and_completion": "Среднее время сессии и досматриваемость",
+    "unique_viewers": "Уникальные посетители",
+    "views_per_user": "Среднее число просмотров на пользователя",
+    "new_payer_share": "Доля новых платящих пользователей",
+}
+CHARTS = list(_TITLES)
+
 
 class _Series(NamedTuple):
     chart: str
     column: str
-    has_point: str
+    has_point: str = "TRUE"
+    mark: str = "line"
+    axis: str = "left"
+    stacked_on: str | None = None
 
 
 _BILLING_SERIES = (
     _Series("trials", "trial_count", "trial_count IS NOT NULL"),
     _Series("cash_in", "cash_in", "payment_count IS NOT NULL"),
     _Series("payments_and_conversion", "payment_count", "payment_count IS NOT NULL"),
-    _Series("payments_and_conversion", "conversion", "latest IS NOT NULL"),
+    _Series("payments_and_conversion", "conversion", "latest IS NOT NULL", "bar", "right"),
     _Series("new_payer_share", "new_paying_users_rate", "trial_count IS NOT NULL"),
 )
 _VIEWING_SERIES = (
     _Series("unique_viewers", "unique_viewers", "in_catalog"),
-    _Series("session_and_completion", "avg_session_time", "TRUE"),
-    _Series("session_and_completion", "avg_completion", "in_catalog"),
-    _Series("views_per_user", "avg_views_per_user", "TRUE"),
+    _Series("session_and_completion", "avg_session_time"),
+    _Series("session_and_completion", "avg_completion", "in_catalog", "bar", "right"),
+    _Series("views_per_user", "avg_views_per_user"),
 )
 _KPI_CHART = "unit_economics"
-CHARTS = sorted({_KPI_CHART, *(series.chart for series in _BILLING_SERIES + _VIEWING_SERIES)})
+_KPI_SERIES = (
+    _Series(_KPI_CHART, "cac", mark="stacked_bar"),
+    _Series(_KPI_CHART, "ltv", mark="stacked_bar", stacked_on="cac"),
+)
 
 
-def chart_points(tables: Tables, settings: Settings, kpis: DataFrame) -> DataFrame:
+def chart_points(recent: RecentFacts, settings: Settings, kpis: DataFrame) -> DataFrame:
     """`chart`, `series`, `day` and `value` of every point. A point's value can be null.
 
     Args:
         kpis: The run's KPI rows, at least those of `CHARTED_KPIS`. They are handed in so that a
             run that has already computed the cohort model does not compute it again.
     """
-    billing = billing_days(tables.payments, settings).select(
+    billing = billing_days(recent.payments, settings).select(
         "*", cash_in(settings.price), "latest.conversion"
     )
-    viewing = viewing_days(tables.activity, tables.titles, settings)
     charted_kpis = kpis.where(F.col("metric").isin(*CHARTED_KPIS))
     return (
         _points(billing, _BILLING_SERIES)
-        .unionByName(_points(viewing, _VIEWING_SERIES))
+        .unionByName(_points(recent.viewing, _VIEWING_SERIES))
         .unionByName(kpi_points(charted_kpis, settings, _KPI_CHART))
     )
 
 
+def chart_definitions(points: DataFrame) -> DataFrame:
+    """What a plotting tool needs to draw each series, also one without points.
+
+    That is its chart's place and title, its mark and axis, and the number and range of its points.
+    """
+
+    def definition(series: _Series) -> Column:
+        own = F.col("series") == series.column
+        fields = {
+            "chart": series.chart,
+            "series": series.column,
+            "ordinal": CHARTS.index(series.chart) + 1,
+            "title": _TITLES[series.chart],
+            "mark": series.mark,
+            "axis": series.axis,
+            "stacked_on": F.lit(series.stacked_on).cast("string"),
+            "points": F.count_if(own),
+            "min_value": F.min(F.when(own, F.col("value"))),
+            "max_value": F.max(F.when(own, F.col("value"))),
+        }
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    every = map(definition, _BILLING_SERIES + _VIEWING_SERIES + _KPI_SERIES)
+    return points.agg(F.array(*every).alias("rows")).select(F.inline("rows"))
+
+
 def kpi_points(kpis: DataFrame, settings: Settings, chart: str) -> DataFrame:
     """Each KPI row as two points of `chart`: one on the report day and one a month before."""
     first, last = settings.window
@@ -72,7 +115,7 @@ def kpi_points(kpis: DataFrame, settings: Settings, chart: str) -> DataFrame:
 def _points(days: DataFrame, series: Sequence[_Series]) -> DataFrame:
     rows = ", ".join(
         f"'{chart}', '{column}', double({column}), {has_point}"
-        for chart, column, has_point in series
+        for chart, column, has_point, *_ in series
     )
     return (
         days.selectExpr("day", f"stack({len(series)}, {rows}) AS (chart, series, value, has_point)")

@@ -39,9 +39,10 @@ from reeltally.operators.cohorts.retention import (
     with_cohort_sizes,
 )
 from reeltally.operators.report.periods import Periods
+from reeltally.operators.report.window import RecentFacts
 from reeltally.operators.viewing.catalog import with_completion
 from reeltally.plans.pruning import is_within, paid_within, played_after, played_within
-from reeltally.settings import Settings
+from reeltally.settings import DaySpan, Settings
 from reeltally.sources.tables import Tables
 
 COMPARISON_COLUMNS = ("current_value", "previous_value", "mom_index", "trend")
@@ -67,11 +68,15 @@ class _Request:
     periods: Periods
     names: Collection[str]
     summaries: PayerSummaries | None
+    recent: RecentFacts | None
+
+    def paid_within(self, *spans: DaySpan) -> DataFrame:
+        return paid_within((self.recent or self.tables).payments, *spans)
 
 
 def _billing(request: _Request) -> DataFrame:
     """Per day: trials, charges and cash in, and acquisition cost where it is asked for."""
-    payments = paid_within(request.tables.payments, *request.periods.days)
+    payments = request.paid_within(*request.periods.days)
     if {"cac", "ltv"}.intersection(request.names):
         days = priced_days(partner_days(payments), request.tables.commissions)
     else:
@@ -94,7 +99,7 @@ def _conversion(request: _Request) -> DataFrame:
         .selectExpr("*", "stack(2, 1, trial_day, 0, day) AS (is_trial, dated)")
     )
     per_user = (
-        paid_within(request.tables.payments, *request.periods.days_and_trial_days)
+        request.paid_within(*request.periods.days_and_trial_days)
         .withColumn("dated", payment_day())
         # At most four rows per run date.
         .join(F.broadcast(roles), ["is_trial", "dated"])
@@ -120,6 +125,14 @@ def _lifetime_revenue(request: _Request) -> DataFrame:
 
 def _viewing(request: _Request) -> DataFrame:
     """Per day: playback length, viewers and views per viewer, and completion where asked for."""
+    if request.recent:
+        return request.recent.viewing.select(
+            "day",
+            two_decimals(F.col("avg_session_time")).alias("session_minutes"),
+            two_decimals(F.col("avg_completion")).alias("completion"),
+            F.col("viewers").alias("unique_viewers"),
+            F.col("avg_views_per_user").alias("views_per_user"),
+        )
     playbacks = played_after(request.tables.activity, request.settings.playback_cutoff)
     playbacks = played_within(playbacks, *request.periods.days)
     totals = [*playback_totals(), viewers()]
@@ -138,18 +151,32 @@ def _viewing(request: _Request) -> DataFrame:
 def _new_payers(request: _Request) -> DataFrame:
     """Per day: the percentage of known users with a payments row for whom it is the first day.
 
-    It starts from the same table as the cohort model, so a full report shuffles the payment
-    history once for both.
+    Beside the cohort model it starts from the same table, so that the payment history is shuffled
+    once for both. Alone it needs only each user's first day and the days that are compared.
     """
     if request.summaries:
         return request.summaries.new_payer_shares.select("day", "new_payer_share")
-    new_payers = F.expr("count_if(day = array_min(payment_days))")
+    users, payments = request.tables.users, request.tables.payments
+    compared = F.expr(is_within("day", *request.periods.days))
+    if {"ltr", "ltv"}.intersection(request.names):
+        payers = payer_calendars(users, payments)
+        payers = payers.withColumn("first_day", F.array_min("payment_days"))
+    else:
+        wanted = [day for span in request.periods.days for day in span.days()]
+        flagged = (F.max(F.when(F.col("day") == day, F.col("day"))) for day in wanted)
+        days = F.array_compact(F.array(*flagged)).alias("payment_days")
+        payers = (
+            payments.select("user_id", payment_day())
+            .groupBy("user_id")
+            .agg(F.min("day").alias("first_day"), days)
+            .where(F.size("payment_days") > 0)
+            .join(users.select("user_id").distinct(), "user_id")
+        )
     return (
-        payer_calendars(request.tables.users, request.tables.payments)
-        .withColumn("day", F.explode("payment_days"))
-        .where(is_within("day", *request.periods.days))
+        payers.withColumn("day", F.explode("payment_days"))
+        .where(compared)
         .groupBy("day")
-        .agg(percent(new_payers, F.count("*")).alias("new_payer_share"))
+        .agg(percent(F.expr("count_if(day = first_day)"), F.count("*")).alias("new_payer_share"))
     )
 
 
@@ -192,11 +219,12 @@ def period_values(
     names: Collection[str] = METRIC_NAMES,
     run_dates: Sequence[date] = (),
     summaries: PayerSummaries | None = None,
+    recent: RecentFacts | None = None,
 ) -> DataFrame:
     """One row per run date and period (`as_of`, `is_current`, `day`) and one column per KPI."""
     metrics = _metrics_named(names)
     periods = Periods(settings, run_dates)
-    request = _Request(tables, settings, periods, names, summaries)
+    request = _Request(tables, settings, periods, names, summaries, recent)
     values = periods.table(tables.spark)
     period_columns = values.columns
     for build in dict.fromkeys(build for metric in metrics for build in metric.figures):
@@ -219,11 +247,13 @@ def kpi_history(
     names: Collection[str] = METRIC_NAMES,
     run_dates: Sequence[date] = (),
     summaries: PayerSummaries | None = None,
+    recent: RecentFacts | None = None,
 ) -> DataFrame:
     """One row per KPI and run date, which by default is that of the settings alone.
 
     `mom_index` is the current value as a percentage of the previous one, both already rounded, so
     100 means unchanged. `trend` only says whether that index is above 100, not whether it is good.
+    `recent` spares the scans of a single run date's days.
     """
     metrics = _metrics_named(names)
     rows = ", ".join(
@@ -232,7 +262,7 @@ def kpi_history(
     )
     current, previous = F.col("current_value"), F.col("previous_value")
     return (
-        period_values(tables, settings, names, run_dates, summaries)
+        period_values(tables, settings, names, run_dates, summaries, recent)
         .selectExpr(
             "as_of",
             "date_sub(as_of, 1) AS report_day",

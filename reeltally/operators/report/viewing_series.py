@@ -83,6 +83,7 @@ def viewing_days(activity: DataFrame, titles: DataFrame, settings: Settings) ->
         .select(
             "day",
             "in_catalog",
+            "viewers",
             "unique_viewers",
             avg_session_time(),
             avg_completion(),

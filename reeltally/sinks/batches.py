@@ -5,74 +5,128 @@ batch, in full or after a stop at any point, therefore gives the same state. The
 query are derived from this state and are never their own input.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import summed
 from reeltally.plans.skew import narrowed_to
 from reeltally.sinks.store import Store
 
+# So many runs of equal length are folded into one.
+_FAN_IN = 4
+
+# State that is looked up by user is kept in this many partitions.
+_USER_BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class Journal:
-    """The rows that each batch added, stored as `<table>/<partition>=<value>/batch=<number>`.
+    """The rows that each batch added, stored as `<table>/batches=<first>-<last>/<partition>`.
 
-    Partitions are addressed by folder name. A batch lists and reads only those it touches, so its
-    cost does not grow with the length of the history.
+    A batch writes a run of its own. Every fourth also folds the last four into one run, every
+    sixteenth the last sixteen, and so on. A reader thus needs three runs per power of four at most,
+    finds them by arithmetic, and opens only the partitions that it asks for. Each row is rewritten
+    once per power of four. Runs that have been folded stay, but are no longer read.
 
     Attributes:
         schema: The columns as DDL, the partition column last.
-        partition: A column with a bounded number of values, such as a day or a month.
+        partition: A column with a bounded number of values, such as a day, if there is one.
+        fold: What to keep of the rows of several batches, such as only their sums.
     """
 
     store: Store
     table: str
     schema: str
-    partition: str
+    partition: str | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
+
+    def length(self) -> int:
+        """The number of batches that have been recorded in full."""
+        return len(self.store.marks(f"{self.table}_entries"))
 
-    def partitions(self) -> list[str]:
-        """Every partition that any batch has written to."""
-        return self.store.folders(self.table, f"{self.partition}=*")
+    def partitions(self, before: int) -> set[str]:
+        """The partitions, such as `day=2024-11-09`, of all batches before a number."""
+        return {folder for run in _runs(0, before) for folder in self._folders(run)}
 
-    def read(self, partitions: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of some or all partitions, optionally only those of batches before a number."""
-        rows = self.store.read(self.table, f"{self.schema}, batch bigint", partitions)
-        if before is not None:
-            rows = rows.where(F.col("batch") < before)
-        return rows.drop("batch")
+    def read(
+        self, partitions: Collection[str] | None = None, before: int | None = None, since: int = 0
+    ) -> DataFrame:
+        """The rows of some or all partitions, optionally only those of a range of batches."""
+        return self._read(_runs(since, self.length() if before is None else before), partitions)
 
     def entry(self, batch: int) -> DataFrame:
         """The rows that one batch recorded."""
-        return self.read(self._folders(batch))
+        return self.read(before=batch + 1, since=batch)
 
     def record(self, batch: int, rows: DataFrame) -> list[str]:
-        """Make `rows` the batch's entry, and return the partitions whose content may have changed.
+        """Make `rows` the batch's entry, and return the partitions that they fall into.
 
-        What an earlier attempt at the same batch wrote is blanked first, because that attempt may
-        have reached partitions that this one does not.
+        After a batch is recorded anew with other rows, all later ones must be too.
         """
-        for folder in self._folders(batch):
-            self.store.replace(f"{self.table}/{folder}", rows.drop(self.partition).limit(0))
-        numbered = rows.withColumn("batch", F.lit(batch))
-        self.store.replace_partitions(self.table, numbered, [self.partition, "batch"])
-        return [folder.partition("/")[0] for folder in self._folders(batch)]
-
-    def record_unseen(self, batch: int, rows: DataFrame) -> None:
-        """Record those distinct rows that no earlier batch has recorded; null equals null."""
-        unseen = rows.distinct()
-        if batch > 0:
-            touched = rows.select(F.col(self.partition).cast("string")).distinct().collect()
-            seen = self.read([f"{self.partition}={value}" for (value,) in touched], before=batch)
-            seen = narrowed_to(seen, unseen)
-            same = [unseen[name].eqNullSafe(seen[name]) for name in rows.columns]
-            unseen = unseen.join(seen, same, "left_anti")
-        self.record(batch, unseen)
-
-    def _folders(self, batch: int) -> list[str]:
-        return self.store.folders(self.table, f"{self.partition}=*/batch={batch}")
+        end, length = batch + 1, 1
+        own = range(batch, end)
+        self._write(own, rows)
+        while end % (length * _FAN_IN) == 0:
+            folded = range(end - length * _FAN_IN, end)
+            parts = self._read([range(start, start + length) for start in folded[::length]], None)
+            self._write(folded, self.fold(parts) if self.fold else parts)
+            length *= _FAN_IN
+        self.store.mark(f"{self.table}_entries", str(batch))
+        return self._folders(own)
+
+    def record_unseen(self, batch: int, rows: DataFrame) -> list[str]:
+        """Record those distinct rows that no earlier batch has recorded."""
+        seen = self.read(touched_partitions(rows, self.partition) if batch else [], before=batch)
+        return self.record(batch, unseen_rows(rows, seen))
+
+    def _path(self, run: range) -> str:
+        return f"{self.table}/batches={run[0]}-{run[-1]}"
+
+    def _folders(self, run: range) -> list[str]:
+        return self.store.folders(self._path(run), "*=*")
+
+    def _write(self, run: range, rows: DataFrame) -> None:
+        self.store.replace(self._path(run), rows, [self.partition] if self.partition else [])
+
+    def _read(self, runs: Sequence[range], partitions: Collection[str] | None) -> DataFrame:
+        parts = [self.store.read(self._path(run), self.schema, partitions) for run in runs]
+        if not parts:
+            return self.store.read(self.table, self.schema, [])
+        return reduce(DataFrame.unionByName, parts)
+
+
+def _runs(start: int, end: int) -> list[range]:
+    """The fewest stored runs that cover the batches from `start` until just before `end`."""
+    runs = []
+    while start < end:
+        length = 1
+        while start % (length * _FAN_IN) == 0 and start + length * _FAN_IN <= end:
+            length *= _FAN_IN
+        runs.append(range(start, start + length))
+        start += length
+    return runs
+
+
+def user_bucket() -> Column:
+    """The partition column for state that is looked up by `user_id`."""
+    return F.pmod(F.xxhash64("user_id"), _USER_BUCKETS).cast("int").alias("bucket")
+
+
+def touched_partitions(rows: DataFrame, column: str) -> list[str]:
+    """The folders that a batch's rows fall into, by a column with a bounded number of values."""
+    values = rows.select(F.col(column).cast("string")).distinct().collect()
+    return [f"{column}={value}" for (value,) in values]
+
+
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that are not among `seen`; null equals null."""
+    rows = rows.distinct()
+    seen = narrowed_to(seen, rows)
+    return rows.join(seen, [rows[name].eqNullSafe(seen[name]) for name in rows.columns], "anti")
 
 
 def unseen_user_days(

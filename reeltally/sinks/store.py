@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import threading
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -47,7 +47,7 @@ class Store:
         return self._files.matches(self.path(table), pattern)
 
     def read(
-        self, table: str, schema: StructType | str, folders: Sequence[str] | None = None
+        self, table: str, schema: StructType | str, folders: Collection[str] | None = None
     ) -> DataFrame:
         """A table, or some of its partition folders. What was never written reads as empty."""
         parts = [table] if folders is None else [f"{table}/{folder}" for folder in folders]

@@ -2,5 +2,5 @@
 
 Rows can arrive weeks late and none may be dropped, so there are no watermarks. Spark's state store
 holds only what the calendar bounds. State that grows with the users is kept in tables partitioned
-by time, of which a micro-batch reads just the parts that its rows touch.
+by time or user, of which a micro-batch reads just the parts that its rows touch.
 """

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import month_of
-from reeltally.functions.numbers import percent
+from reeltally.functions.numbers import percent, summed
 from reeltally.functions.payments import cash_in, is_charge, is_trial, payment_day
 from reeltally.operators.billing.commissions import partner_days, priced_days
 from reeltally.operators.cohorts.retention import cohort_sizes, user_cohorts
-from reeltally.operators.report.headline import PayerSummaries
-from reeltally.plans.concurrency import run_together
 from reeltally.plans.skew import narrowed_to
-from reeltally.sinks.batches import Journal, add_to_totals, publish_summary, unseen_user_days
-from reeltally.sinks.store import Store
-from reeltally.sources.tables import Tables
+from reeltally.sinks.batches import (
+    Journal,
+    add_to_totals,
+    publish_summary,
+    touched_partitions,
+    unseen_user_days,
+    user_bucket,
+)
 from reeltally.streaming.job import StreamJob
 
 
@@ -60,20 +63,18 @@ class TrialConversion(StreamJob):
                 "user_id",
                 F.when(is_trial(), payment_day()).alias("trial_day"),
                 paid_day.alias("paid_day"),
-                month_of(paid_day).alias("paid_month"),
             )
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        sides = Journal(
-            self.store,
-            f"{self.table}_sides",
-            "user_id bigint, trial_day date, paid_day date, count bigint, paid_month date",
-            "paid_month",
-        )
-        months = sides.record(batch, rows.groupBy(*rows.columns).count())
-        due = ["user_id", "paid_day", "paid_month"]
-        touched = sides.read(months)
+        def fold(sides: DataFrame) -> DataFrame:
+            return sides.groupBy(*rows.columns).agg(*summed("count"))
+
+        schema = "user_id bigint, trial_day date, count bigint, paid_day date"
+        sides = Journal(self.store, f"{self.table}_sides", schema, "paid_day", fold)
+        days = sides.record(batch, rows.groupBy(*rows.columns).count())
+        due = ["user_id", "paid_day"]
+        touched = sides.read(days, before=batch + 1)
         trials = touched.where("trial_day IS NOT NULL")
         charges = (
             touched.where("trial_day IS NULL").groupBy(*due).agg(F.sum("count").alias("charges"))
@@ -83,7 +84,7 @@ class TrialConversion(StreamJob):
             .groupBy(*due, "trial_day")
             .agg(F.sum(F.col("count") * F.col("charges")).alias("pairs"))
         )
-        self.store.rebuild_partitions(self.table, matches, months)
+        self.store.rebuild_partitions(self.table, matches, days)
 
 
 class NewPayerShare(StreamJob):
@@ -114,20 +115,17 @@ class NewPayerShare(StreamJob):
 
     def _moved_first_days(self, payer_days: DataFrame, payers: DataFrame, batch: int) -> DataFrame:
         """A change of +1 on each first day that the batch sets and -1 on each that it replaces."""
-        first_days = Journal(
-            self.store,
-            f"{self.table}_first_days",
-            "user_id bigint, day date, replaces date, month date",
-            "month",
-        )
-        so_far = narrowed_to(first_days.read(before=batch), payers).groupBy("user_id")
+        schema = "user_id bigint, day date, replaces date, bucket int"
+        first_days = Journal(self.store, f"{self.table}_first_days", schema, "bucket")
+        buckets = touched_partitions(payers.select(user_bucket()), "bucket")
+        so_far = narrowed_to(first_days.read(buckets, before=batch), payers).groupBy("user_id")
         moved = (
             payer_days.groupBy("user_id")
             .agg(F.min("day").alias("day"))
             .join(so_far.agg(F.min("day").alias("replaces")), "user_id", "left")
             .where("replaces IS NULL OR day < replaces")
         )
-        first_days.record(batch, moved.withColumn("month", month_of("day")))
+        first_days.record(batch, moved.select("*", user_bucket()))
         return (
             first_days.entry(batch)
             .selectExpr("stack(2, day, 1, replaces, -1) AS (day, new_paying_users)")
@@ -159,15 +157,3 @@ class CohortRetention(StreamJob):
             .selectExpr(*cell, "active_users", "active_users / cohort_size AS retention")
         )
         publish_summary(self.store, self.table, cells, "payment_month")
-
-
-def current_payer_summaries(tables: Tables, store: Store) -> PayerSummaries:
-    """Catch up the two streams whose tables stand in for the payment history in the daily report.
-
-    With them, a report reads only the payment files that are new and the days it compares. A
-    payment is matched with the sign-ups known when it arrives, so the figures equal those of a full
-    pass only as long as no sign-up reaches the source after payments of its user.
-    """
-    retention, new_payers = CohortRetention(tables, store), NewPayerShare(tables, store)
-    run_together(tables.spark, retention.catch_up, new_payers.catch_up)
-    return PayerSummaries(retention.result(), new_payers.result())

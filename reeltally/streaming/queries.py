@@ -10,7 +10,7 @@ from reeltally.operators.report import headline
 from reeltally.settings import PINNED, Settings
 from reeltally.sinks.store import Store
 from reeltally.sources.tables import Location, Tables
-from reeltally.streaming import billing, viewing
+from reeltally.streaming import billing, payers, renewals, viewing
 from reeltally.streaming.job import StreamJob
 
 
@@ -42,6 +42,13 @@ def stream_cohort_retention(
     return _run_from_start(billing.CohortRetention, spark, source, settings)
 
 
+def stream_missed_renewals(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Trials and charges whose renewal is overdue, and when their users came back."""
+    return _run_from_start(renewals.MissedRenewals, spark, source, settings)
+
+
 def stream_daily_engagement(
     spark: SparkSession, source: Location, settings: Settings = PINNED
 ) -> DataFrame:
@@ -68,7 +75,7 @@ def stream_kpi_report(
 ) -> DataFrame:
     """The headline KPIs, with the figures that need the whole payment history kept by streams."""
     tables = Tables(spark, source)
-    summaries = billing.current_payer_summaries(tables, Store.fresh(spark, "payer-summaries"))
+    summaries = payers.current_payer_summaries(tables, Store.fresh(spark, "payer-summaries"))
     return headline.kpi_report(tables, settings, summaries)
 
 

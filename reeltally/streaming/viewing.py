@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.dates import week_of
 from reeltally.functions.numbers import summed
 from reeltally.functions.playbacks import (
     COMPLETION_TOTALS,
@@ -15,10 +14,20 @@ from reeltally.functions.playbacks import (
 from reeltally.operators.viewing import sessions
 from reeltally.operators.viewing.catalog import with_completion
 from reeltally.plans.pruning import played_after
-from reeltally.sinks.batches import Journal, add_to_totals, publish_summary, unseen_user_days
+from reeltally.sinks.batches import (
+    Journal,
+    add_to_totals,
+    publish_summary,
+    touched_partitions,
+    unseen_rows,
+    unseen_user_days,
+)
 from reeltally.sources.schemas import SCHEMAS
 from reeltally.streaming.job import StreamJob
 
+# The partition of the few sessions that reach beyond the day after their start.
+_LONG = "long"
+
 
 class DailyEngagement(StreamJob):
     """Playbacks, exact viewers, mean length and mean completion per day after the cutoff."""
@@ -71,7 +80,11 @@ class PlaybackIngest(StreamJob):
         playbacks = rows.where(has_start).select(
             "user_id", "title_id", "play_start", "play_end", watching_day().alias("watching_day")
         )
-        Journal(self.store, self.table, self.schema, "watching_day").record_unseen(batch, playbacks)
+        days = touched_partitions(playbacks, "watching_day") if batch else []
+        stored = self.store.read(self.table, f"{self.schema}, batch bigint", days)
+        unseen = unseen_rows(playbacks, stored.where(F.col("batch") < batch))
+        numbered = unseen.withColumn("batch", F.lit(batch))
+        self.store.replace_partitions(self.table, numbered, ["watching_day", "batch"])
         self.store.replace(f"{self.table}_quarantine/batch={batch}", rows.where(~has_start))
 
 
@@ -79,9 +92,9 @@ class ViewingSessions(StreamJob):
     """The current viewing sessions, which a late playback can extend or join.
 
     A micro-batch is merged with the stored sessions within its reach. The outcome is logged as
-    changes in the number of playbacks, which cancel out for a superseded session, and the weeks
-    that changed are rebuilt from the log. Sessions are filed by the week they end in, because a
-    playback can only affect those that had not ended a gap before it started.
+    changes in the number of playbacks, which cancel out for a superseded session, and the days that
+    changed are rebuilt from the log. Sessions are filed by the day they start on, and long ones
+    apart, so a late playback opens the days around its own and none of those in between.
     """
 
     follows = "activity"
@@ -94,37 +107,42 @@ class ViewingSessions(StreamJob):
         return sessions.playback_spans(stream).drop("title_id")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        log = Journal(self.store, f"{self.table}_log", f"{self.schema}, end_week date", "end_week")
+        schema = f"{self.schema}, start_day string"
+        log = Journal(self.store, f"{self.table}_log", schema, "start_day", _net)
         reached = _sessions_in_reach(log, rows, batch)
         reopened = reached.selectExpr(
             "user_id", "session_start AS span_start", "session_end AS span_end", "playbacks"
         )
         spans = sessions.merge_within_slots(rows).drop("slot").unionByName(reopened)
         merged = sessions.sum_sessions(sessions.with_session_start(spans))
-        withdrawn = reached.withColumn("playbacks", -F.col("playbacks")).drop("end_week")
-        weeks = log.record(batch, _net(merged.unionByName(withdrawn)))
-        self.store.rebuild_partitions(self.table, _net(log.read(weeks)), weeks)
+        withdrawn = reached.withColumn("playbacks", -F.col("playbacks")).drop("start_day")
+        days = log.record(batch, _net(merged.unionByName(withdrawn)))
+        self.store.rebuild_partitions(self.table, _net(log.read(days, before=batch + 1)), days)
 
 
 def _sessions_in_reach(log: Journal, spans: DataFrame, batch: int) -> DataFrame:
-    """The sessions before this batch that lie within a gap of their user's new spans."""
+    """Sessions before this batch, among them all that lie within a gap of a new span."""
+    earliest = F.col("span_start") - sessions.session_gap()
+    latest = F.col("span_end") + sessions.session_gap()
+    days = log.partitions(before=batch)
+    if days:
+        by_day = spans.groupBy(F.date_sub(earliest, 1)).agg(F.max(F.to_date(latest)))
+        ranges = [[f"start_day={day}" for day in row] for row in [*by_day.collect(), [_LONG] * 2]]
+        days = [day for day in days if any(first <= day <= last for first, last in ranges)]
     reach = spans.groupBy("user_id").agg(
-        (F.min("span_start") - sessions.session_gap()).alias("earliest"),
-        (F.max("span_end") + sessions.session_gap()).alias("latest"),
+        F.min(earliest).alias("earliest"), F.max(latest).alias("latest")
     )
-    weeks = log.partitions()
-    if weeks:
-        first_week = spans.agg(week_of(F.min("span_start") - sessions.session_gap())).first()[0]
-        weeks = [week for week in weeks if first_week and week >= f"end_week={first_week}"]
-    nearby = log.read(weeks, before=batch).join(reach, "user_id")
+    nearby = log.read(days, before=batch).join(reach, "user_id")
     return _net(nearby.where("session_end >= earliest AND session_start <= latest"))
 
 
 def _net(changes: DataFrame) -> DataFrame:
     """Add up the changes to each session and drop those that cancel out."""
+    is_long = F.datediff("session_end", "session_start") > 1
+    start_day = F.to_date("session_start").cast("string")
     return (
         changes.groupBy("user_id", "session_start", "session_end")
         .agg(F.sum("playbacks").alias("playbacks"))
         .where("playbacks != 0")
-        .withColumn("end_week", week_of("session_end"))
+        .withColumn("start_day", F.when(is_long, _LONG).otherwise(start_day))
     )

@@ -3,12 +3,13 @@
 import io
 import itertools
 import math
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from reeltally import Store
 from reeltally.definitions import sql_definition
@@ -45,6 +46,20 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def record_writes(monkeypatch) -> list[str]:
+    """A list that from now on gains the plan, as it is run, of every DataFrame that is written."""
+    plans, create, printing = [], DataFrameWriter.__init__, threading.Lock()
+
+    def recording(writer, rows):
+        rows.collect()
+        with printing:
+            plans.append(plan_of(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
 def connect(folder: Path | str):
     """An in-process DuckDB connection with the folder's five tables as views."""
     connection = duckdb.connect()

@@ -7,7 +7,7 @@ import pytest
 from reeltally import Settings
 from reeltally.definitions import has_sql_definition
 from reeltally.registry import QUERIES, run_query
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, assert_same_rows
 
 DEFINED = sorted(filter(has_sql_definition, QUERIES))
 
@@ -19,6 +19,10 @@ ROUTED_BY_SIZE = [
     "payment_facts",
     "playback_facts",
     "source_validation",
+    "stream_daily_engagement",
+    "stream_kpi_report",
+    "stream_new_payer_share",
+    "title_drop_off",
     "title_performance",
     "viewing_sessions",
 ]
@@ -36,6 +40,13 @@ def test_route_for_large_tables_gives_the_same_rows(spark, messy, as_if_large, n
     assert_matches_definition(run_query(name, spark, messy), name, messy)
 
 
+@pytest.mark.parametrize("name", ["adjusted_title_completion", "kpi_change_drivers"])
+def test_both_routes_agree_where_there_is_no_definition(spark, example, request, name):
+    as_small = run_query(name, spark, example).collect()
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(run_query(name, spark, example).collect(), as_small)
+
+
 @pytest.mark.parametrize("name", ["daily_report_run", "daily_conversion", "subscriber_survival"])
 @pytest.mark.parametrize("as_of", [date(2024, 3, 31), date(2024, 5, 1)])
 def test_other_settings_and_month_ends(spark, messy, name, as_of):

@@ -61,20 +61,40 @@ def test_a_cut_that_the_source_has_not_reached_loses_nothing(spark, messy, store
     assert_matches_definition(JOBS[name](tables, store, [NOVEMBER]), name, messy)
 
 
-def test_work_resumes_with_the_first_unfinished_batch(store):
+@pytest.mark.parametrize("name", JOBS)
+def test_rows_that_land_later_with_no_old_or_future_arrival_times_are_kept(
+    spark, tmp_path, store, name
+):
+    def source(*arrivals):
+        payments = [(n, n, "2024-09-05", 0, 1, at) for n, at in enumerate(arrivals)]
+        activity = [(n % 3, 1, "2024-09-05", None, None, at) for n, at in enumerate(arrivals)]
+        return write_tables(tmp_path / str(len(arrivals)), payments=payments, activity=activity)
+
+    arrivals, cuts = ["2024-09-05", "2024-10-05", "2099-01-01"], [OCTOBER, NOVEMBER]
+    JOBS[name](Tables(spark, source(*arrivals)), store, cuts)
+
+    for landed in ([None], ["2024-09-30", "2024-10-30"], []):
+        arrivals += landed
+        folder = source(*arrivals)
+        assert_matches_definition(JOBS[name](Tables(spark, folder), store, cuts), name, folder)
+
+
+def test_work_resumes_with_the_first_unfinished_batch(spark, empty, store):
+    tables = [Tables(spark, empty).payments]
+
     def stop_at_the_second(batch):
         if batch.number == 1:
             raise Stopped
 
     with pytest.raises(Stopped):
-        apply_new_batches(store, "job", [OCTOBER, NOVEMBER], stop_at_the_second)
+        apply_new_batches(store, "job", [OCTOBER, NOVEMBER], tables, stop_at_the_second)
     applied = []
-    apply_new_batches(store, "job", [NOVEMBER, OCTOBER], applied.append)
+    apply_new_batches(store, "job", [NOVEMBER, OCTOBER], tables, applied.append)
 
     assert applied == [Batch(1, OCTOBER, NOVEMBER), Batch(2, NOVEMBER, None)]
 
 
-def test_a_merge_rewrites_only_touched_shards_and_sets_aside_missing_ids(spark, tmp_path, store):
+def test_a_merge_writes_only_its_own_ids_and_sets_aside_missing_ones(spark, tmp_path, store):
     payments = [
         (1, 1, "2024-09-05", 1, 1, "2024-09-05"),
         (2**26, 2, "2024-09-05", 1, 1, "2024-09-05"),
@@ -85,10 +105,11 @@ def test_a_merge_rewrites_only_touched_shards_and_sets_aside_missing_ids(spark,
     ]
     folder = write_tables(tmp_path / "source", payments=payments)
     merge(known_before(Tables(spark, folder), datetime(2024, 10, 2)), store, [OCTOBER])
-    first_shard = files_in(store.path("ledger/shard=0"))
+    first_batch = files_in(store.path("ledger/batches=0-0"))
 
     assert_matches_definition(merge(Tables(spark, folder), store, []), "payments_merge", folder)
-    assert first_shard and files_in(store.path("ledger/shard=0")) == first_shard
+    assert first_batch and files_in(store.path("ledger/batches=0-0")) == first_batch
+    assert spark.read.parquet(store.path("ledger/batches=1-1")).count() == 1
     assert_same_rows(
         spark.read.parquet(store.path("ledger_quarantine")).drop("batch").collect(),
         sql_rows(folder, "SELECT * FROM payments WHERE user_payment_id IS NULL"),

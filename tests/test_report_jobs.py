@@ -1,5 +1,6 @@
 """Publishing, publishing again and resuming the daily report and its history."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -10,7 +11,7 @@ from reeltally.jobs import report
 from reeltally.operators.report.charts import CHARTS
 from reeltally.settings import PINNED, DaySpan
 from reeltally.sources.schemas import SCHEMAS
-from tests.support import Stopped, StoppingStore, assert_matches_definition, files_in
+from tests.support import Stopped, StoppingStore, assert_matches_definition, files_in, record_writes
 
 
 def test_a_run_writes_the_message_and_each_chart_on_its_own(spark, example, store):
@@ -26,6 +27,26 @@ def test_a_run_writes_the_message_and_each_chart_on_its_own(spark, example, stor
         assert spark.read.parquet(store.path(f"charts/as_of=2024-11-10/chart={chart}")).count() > 0
 
 
+def test_a_run_scans_playbacks_once_and_payments_twice(spark, example, store, monkeypatch):
+    plans = record_writes(monkeypatch)
+
+    report.run_daily_report(Tables(spark, example), store, PINNED)
+
+    scanned = re.findall(r"FileScan.*/(\w+)\.parquet\]", "\n".join(plans))
+    assert (scanned.count("activity"), scanned.count("payments")) == (1, 2)
+
+
+def test_only_kpis_that_the_charts_define_otherwise_differ_from_them(spark, example, store):
+    rows = report.run_reconciled_report(Tables(spark, example), store, PINNED).collect()
+
+    assert len(rows) == 24
+    assert {(row.metric, row.day.month, *row[2:4]) for row in rows if row.status != "agrees"} == {
+        ("conversion", 11, 0.67, 0.5),
+        ("unique_viewers", 11, 3.0, 2.0),
+        ("new_payer_share", 11, 50.0, 40.0),
+    }
+
+
 def test_a_rerun_after_a_stop_replaces_its_own_date_and_no_other(spark, example, empty, store):
     day_before = replace(PINNED, as_of=date(2024, 11, 9))
     report.run_daily_report(Tables(spark, example), store, day_before)

@@ -7,13 +7,21 @@ from decimal import Decimal
 import pytest
 
 from reeltally import DatabaseSource, FileSource, FrameSource, SchemaError, Store, Tables
-from reeltally.jobs import extract, validation
+from reeltally.jobs import extract, report, validation
 from reeltally.jobs.queries import source_extract
 from reeltally.operators.report import queries
-from reeltally.settings import PINNED
+from reeltally.registry import QUERIES
+from reeltally.settings import PINNED, Settings
 from reeltally.sources.schemas import SCHEMAS
 from tests.datasets import NAN, at, write_tables
-from tests.support import assert_matches_definition, assert_same_rows, files_in, plan_of, sql_rows
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    files_in,
+    plan_of,
+    record_writes,
+    sql_rows,
+)
 
 # Derby comes with Spark and runs inside its JVM. The account is made up for the test.
 URL = "jdbc:derby:memory:reeltally;create=true"
@@ -27,13 +35,13 @@ def database(spark, example) -> DatabaseSource:
     stored = {
         "users": tables.users,
         "payments": tables.payments.selectExpr(
-            "* EXCEPT (is_trial, recorded_at)", "boolean(is_trial) AS is_trial"
+            "* EXCEPT (is_trial)", "boolean(is_trial) AS is_trial"
         ),
         "commissions": tables.commissions.selectExpr(
             "* EXCEPT (commission)", "CAST(commission AS decimal(9, 2)) AS commission"
         ),
-        "activity": tables.activity.drop("device"),
-        "titles": tables.titles.drop("title_name", "genre"),
+        "activity": tables.activity,
+        "titles": tables.titles,
     }
     names = {table: f"app_{table}" for table in stored}
     for table, rows in stored.items():
@@ -54,6 +62,55 @@ def test_a_database_is_read_in_parallel_with_filters_handed_on(spark, example, d
     assert "*GreaterThanOrEqual(PAYMENT_DATE" in plan_of(queries.daily_trials(spark, database))
 
 
+def test_a_stray_date_leaves_the_ranges_of_a_database_even(spark):
+    moments = "TIMESTAMP_NTZ '2024-11-08' + make_dt_interval(0, 0, int(id) * 10)"
+    users = spark.range(288).selectExpr("id AS USER_ID", f"{moments} AS CREATED_AT")
+    users = users.union(spark.sql("SELECT 0, TIMESTAMP_NTZ '1970-01-01'"))
+    users.coalesce(1).write.jdbc(URL, "users", properties=ACCOUNT)
+
+    read = Tables(spark, DatabaseSource(URL, connections=4, **ACCOUNT)).users
+    tasks = read.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+
+    assert [row["count"] for row in tasks] == pytest.approx([72] * 4, abs=1)
+
+
+def test_a_report_fetches_each_table_of_a_database_once(
+    spark, example, database, store, monkeypatch
+):
+    plans = record_writes(monkeypatch)
+
+    report.run_daily_report(Tables(spark, database), store, PINNED)
+
+    assert ["".join(plans).count(f"JDBCRelation(app_{table})") for table in SCHEMAS] == [1] * 5
+    assert_matches_definition(report.stored_numbers(store, PINNED), "daily_report_run", example)
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("source_extract", "recorded_at"),
+        ("source_validation", "device"),
+        ("late_row_impact", "recorded_at"),
+        ("late_row_nowcast", "recorded_at"),
+        ("payments_merge", "recorded_at"),
+        ("report_rerun", "recorded_at"),
+        ("engagement_cube", "genre"),
+        ("kpi_change_drivers", "device"),
+    ],
+)
+def test_a_job_names_an_optional_column_that_it_uses_and_lacks(spark, example, name, column):
+    frames = {table: getattr(Tables(spark, example), table).drop(column) for table in SCHEMAS}
+
+    with pytest.raises(SchemaError, match=f"{column} is missing"):
+        QUERIES[name](spark, FrameSource(**frames))
+
+
+def test_playbacks_are_not_cut_off_unless_the_settings_say_so(spark, sample):
+    viewers = queries.kpi_unique_viewers(spark, sample, Settings(date(2024, 10, 10)))
+
+    assert viewers.first().previous_value == 123
+
+
 def test_a_database_source_does_not_print_its_password(database):
     assert ACCOUNT["password"] not in repr(database)
 

@@ -9,7 +9,8 @@ import pytest
 from reeltally import InputError
 from reeltally.plans.concurrency import run_together
 from reeltally.plans.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
-from reeltally.sinks.batches import add_to_totals
+from reeltally.sinks.batches import Journal, add_to_totals
+from tests.support import files_in
 
 
 def test_a_folder_that_the_store_did_not_create_is_left_alone(spark, store):
@@ -46,6 +47,22 @@ def test_totals_refuse_to_skip_a_batch(spark, store):
         add_to_totals(store, "totals", 2, spark.sql("SELECT 1 AS day, 1 AS views"), ["day"])
 
 
+def test_a_journal_of_thirty_batches_is_read_from_a_few_folded_runs(spark, store):
+    def fold(rows):
+        return rows.groupBy("part").sum("amount").toDF("part", "amount")
+
+    journal = Journal(store, "amounts", "amount bigint, part bigint", "part", fold)
+    for batch in range(30):
+        earlier = files_in(store.root)
+        journal.record(batch, spark.sql(f"SELECT 1L AS amount, {batch % 2}L AS part"))
+
+    even = journal.read(["part=0"])
+    assert fold(even).collect() == [(0, 15)]
+    assert len(even.inputFiles()) == even.count() == 5
+    assert len(files_in(store.root) - earlier) == 1
+    assert sorted(fold(journal.read(since=3, before=22)).collect()) == [(0, 9), (1, 10)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
 
@@ -78,5 +95,6 @@ def test_a_cluster_must_name_a_shared_folder(master):
 def test_a_local_session_keeps_the_temporary_folder_it_is_given():
     session = session_with("local[8]", {})
 
-    assert Path(shared_folder(session)).is_dir()
+    assert Path(shared_folder(session).removeprefix("file://")).is_dir()
+    assert session.sparkContext.getCheckpointDir() is None
     assert shared_folder(session) == shared_folder(session)

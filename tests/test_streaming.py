@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reeltally import FileSource, Tables
-from reeltally.streaming import billing, viewing
-from tests.datasets import at, messy_rows, write_table
+from reeltally.operators.report.headline import kpi_report
+from reeltally.settings import PINNED, Settings
+from reeltally.streaming import billing, payers, renewals, viewing
+from tests.datasets import at, messy_rows, worked_example, write_table
 from tests.support import (
     Stopped,
     StoppingStore,
@@ -22,6 +24,7 @@ JOBS = {
     "stream_trial_conversion": billing.TrialConversion,
     "stream_new_payer_share": billing.NewPayerShare,
     "stream_cohort_retention": billing.CohortRetention,
+    "stream_missed_renewals": renewals.MissedRenewals,
     "stream_daily_engagement": viewing.DailyEngagement,
     "stream_playback_ingest": viewing.PlaybackIngest,
     "stream_viewing_sessions": viewing.ViewingSessions,
@@ -62,21 +65,21 @@ def test_shuffled_arrivals_and_stops_do_not_change_the_result(spark, messy, tmp_
     job, fixed = JOBS[name], messy_rows()
     rows = fixed.pop(job.follows)
     landing = Landing(spark, tmp_path / "source", job.follows, **fixed)
-    assert job(landing.tables, store).catch_up().collect() == []
+    assert job(landing.tables, store, PINNED).catch_up().collect() == []
 
     landing.add(rows[0::3])
-    job(landing.tables, store).catch_up()
+    job(landing.tables, store, PINNED).catch_up()
     landing.add(rows[1::3])
     for stopping_store in (StoppingStore(store, writes=1), store):
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
-            stopped_before_commit(job)(landing.tables, stopping_store).catch_up()
+            stopped_before_commit(job)(landing.tables, stopping_store, PINNED).catch_up()
     landing.add([(None,)])
     landing.add(rows[2::3])
 
-    assert_matches_definition(job(landing.tables, store).catch_up(), name, messy)
+    assert_matches_definition(job(landing.tables, store, PINNED).catch_up(), name, messy)
 
 
-def test_a_late_playback_joins_sessions_stored_in_different_weeks(spark, tmp_path, store):
+def test_a_late_playback_joins_sessions_stored_under_different_days(spark, tmp_path, store):
     landing = Landing(spark, tmp_path / "source", "activity")
     job = viewing.ViewingSessions(landing.tables, store)
     landing.add(
@@ -84,18 +87,20 @@ def test_a_late_playback_joins_sessions_stored_in_different_weeks(spark, tmp_pat
             (1, 1, "2024-09-01 10:00", "2024-09-01 11:00"),
             (1, 1, "2024-10-06 22:00", "2024-10-06 23:00"),
             (1, 1, "2024-10-07 01:00", "2024-10-07 02:00"),
+            (2, 1, "2024-07-01 10:00", "2024-08-20 10:00"),
         ]
     )
-    assert job.catch_up().count() == 3
-    old_week = files_in(store.path("viewing_sessions/end_week=2024-08-26"))
+    assert job.catch_up().count() == 4
+    old_day = files_in(store.path("viewing_sessions/start_day=2024-09-01"))
 
-    landing.add([(1, 1, "2024-10-06 23:30", "2024-10-07 00:30")])
+    landing.add([(1, 1, "2024-10-06 23:30", "2024-10-07 00:30"), (2, 1, "2024-08-01 10:00")])
 
     assert sorted(job.catch_up().collect()) == [
         (1, at("2024-09-01 10:00"), at("2024-09-01 11:00"), 1),
         (1, at("2024-10-06 22:00"), at("2024-10-07 02:00"), 3),
+        (2, at("2024-07-01 10:00"), at("2024-08-20 10:00"), 2),
     ]
-    assert old_week and old_week <= files_in(store.root)
+    assert old_day and old_day <= files_in(store.root)
 
 
 def test_a_file_that_lands_with_an_old_modification_time_is_read(spark, tmp_path, store):
@@ -123,6 +128,38 @@ def test_an_earlier_payment_moves_the_day_on_which_a_user_is_new(spark, tmp_path
     ]
 
 
+def test_late_and_second_sign_ups_count_earlier_payments(spark, tmp_path, store):
+    fixed = worked_example()
+    payments, users = fixed.pop("payments"), fixed.pop("users")
+    landing = Landing(spark, tmp_path / "source", "payments", **fixed)
+    landing.add(payments)
+
+    def report(sign_ups):
+        write_table(landing.folder / "users.parquet", "users", sign_ups)
+        tables = Tables(spark, landing.folder)
+        rows = kpi_report(tables, PINNED, payers.current_payer_summaries(tables, store)).collect()
+        return [row.current_value for row in rows if row.metric in ("ltr", "new_payer_share")]
+
+    assert report([user for user in users if user[0] < 14]) == [None, 0.0]
+    assert report(users) == [90.61, 50.0]
+    # User 1 doubles the June cohort, and pays in two of its next six months.
+    assert report([*users, (1, "2024-06-01")]) == [round((10 / 3 + 1) / 11 * 299, 2), 50.0]
+
+
+def test_an_alert_falls_due_without_new_rows_and_a_late_charge_withdraws_it(spark, tmp_path, store):
+    landing = Landing(spark, tmp_path / "source", "payments")
+
+    def alerts(day: int) -> list:
+        job = renewals.MissedRenewals(landing.tables, store, Settings(date(2024, 3, day)))
+        return job.catch_up().collect()
+
+    landing.add([(1, 1, "2024-01-31", 1)])
+    assert alerts(5) == []
+    assert alerts(6) == [(1, date(2024, 1, 31), date(2024, 2, 29), True, None)]
+    landing.add([(2, 1, "2024-03-05", 0)])
+    assert alerts(6) == []
+
+
 def test_a_running_ingest_files_by_day_and_sets_aside_undated_rows(spark, tmp_path, store):
     landing = Landing(spark, tmp_path / "source", "activity")
     job = viewing.PlaybackIngest(landing.tables, store)
