@@ -35,16 +35,19 @@ def numbered(rows: DataFrame, column: str, label: str) -> DataFrame:
     return materialize(rows.withColumn(column, F.monotonically_increasing_id()), label)
 
 
-def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join of wide rows with a stored table of one 64-bit column.
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Prepare a stored table of one or two 64-bit columns for a join with wide rows.
 
     Up to `BROADCAST_KEYS` counted keys go to the rows. Beyond that the rows are shuffled, and
     adaptive execution splits the partition of a hot key.
     """
-    if keys.count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of wide rows with a stored table of one 64-bit column."""
     name = unused_name(rows, "key")
-    return rows.join(keys.toDF(name), key == F.col(name), how)
+    return rows.join(broadcast_if_few(keys.toDF(name)), key == F.col(name), how)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

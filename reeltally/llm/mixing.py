@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.llm.frames import row_hash, uniform, unused_name
+from reeltally.llm.frames import broadcast_if_few, row_hash, uniform, unused_name
 from reeltally.plans.workspace import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -79,7 +79,8 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document, with all its columns, as many times as the plan made from them says."""
     ticket, copies = unused_name(documents, "ticket"), unused_name(documents, "copies")
     taken = plan.where("copies > 0").groupBy("ticket").agg(F.max("copies")).toDF(ticket, copies)
-    chosen = documents.join(materialize(taken, "taken"), _ticket() == F.col(ticket))
+    taken = broadcast_if_few(materialize(taken, "taken"))
+    chosen = documents.join(taken, _ticket() == F.col(ticket))
     return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(ticket, copies)
 
 
