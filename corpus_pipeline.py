@@ -7,6 +7,7 @@ in the shared folder, so a lost executor never sends the run back to an earlier
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.llm.frames import use_small_batches
 from reeltally.llm.jaccard import drop_near_duplicates
 from reeltally.llm.language import fit_language_model, keep_identified
 from reeltally.llm.mixing import apply_mix, plan_mix
@@ -21,6 +22,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Without labels, every text with words stays. Rows are judged by their whole text alone, so other
     nulls and extra columns pass through and repeated rows share their fate. No rows give no rows.
     """
+    use_small_batches(spark)
     model = fit_quality_model(document_statistics(docs), training_labels(spark, sf_dir))
     return keep_quality(docs, model)
 
@@ -32,6 +34,7 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     stays. Rows are judged by their whole text alone, so other nulls and extra columns pass through
     and repeated rows share their fate. No rows give no rows.
     """
+    use_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
@@ -41,6 +44,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null ids come last, one of repeated rows stays, and null or blank texts are copies of nothing.
     Texts are compared whole, extra columns pass through, and no rows give no rows.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -59,6 +63,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row gives one row, repeated ones and null ids too. A null or blank text has no tokens, a
     long one is encoded whole, and other columns are left out.
     """
+    use_small_batches(spark)
     return tokens_with_digests(docs)
 
 

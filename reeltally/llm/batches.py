@@ -24,6 +24,12 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:end].fill_null("")
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal consecutive keys begins."""
     begins = np.zeros(len(keys[0]), bool)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from reeltally.llm.batches import slice_bounds
+from reeltally.llm.batches import release_memory, slice_bounds
 from reeltally.llm.bpe_trie import TrieEncoder, spell
 
 _MAX_REMEMBERED_CHUNKS = 500_000
@@ -171,6 +171,7 @@ class TextEncoder:
 def _encode_batches(
     batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[pa.RecordBatch]:
+    release_memory()
     encoder = TextEncoder(vocabulary)
     for batch in batches:
         for start, end in slice_bounds(batch["text"]):
@@ -179,6 +180,8 @@ def _encode_batches(
             counts = pa.array([len(own) // 4 for own in ids], pa.int64())
             columns = [part["doc_id"], counts, pa.array(ids, pa.binary())]
             yield pa.record_batch(columns, names=["doc_id", "n_tokens", "token_ids"])
+    del encoder
+    release_memory()
 
 
 def _decode_batches(

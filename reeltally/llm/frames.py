@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.plans.workspace import materialize
@@ -10,6 +10,17 @@ from reeltally.plans.workspace import materialize
 # A broadcast table of this many 64-bit keys takes about 100 MB.
 BROADCAST_KEYS = 2_000_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has chosen a size of its own.
+
+    The JVM and the worker each hold several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 << 20))
+
 
 def row_hash(*columns: str, seed: int = 0) -> Column:
     """A 64-bit hash of the columns that also tells which of them are null."""
