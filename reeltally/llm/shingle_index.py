@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.batches import pack, run_starts, slice_bounds, unpack
+from reeltally.llm.batches import pack, release_memory, run_starts, slice_bounds, unpack
 from reeltally.llm.frames import partitions_for
 from reeltally.llm.words import scramble, shingle_sets
 from reeltally.plans.workspace import materialize
@@ -96,6 +96,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[_Block]:
         owners = np.repeat(owners, [len(own) for own in sets.values()])
         return _Block(pa.Table.from_batches(rows), np.concatenate(list(sets.values())), owners)
 
+    release_memory()
     rows, sets, size = [], {}, 0
     for batch in batches:
         for start, end in slice_bounds(batch["text"]):
@@ -140,10 +141,33 @@ def _deal_postings(
 ) -> Iterator[pa.RecordBatch]:
     """Send all postings of a shingle to one task, unless the shingle is hot."""
     for _, shingles, owners in _blocks(batches, width):
-        keys = np.where(hot.count(shingles) > 0, shingles ^ owners, shingles)
+        is_hot = np.concatenate([hot.count(part) > 0 for part in np.array_split(shingles, 16)])
+        keys = np.bitwise_xor(shingles, owners, out=shingles.copy(), where=is_hot)
         yield pack(keys, partitions, shingles=shingles, owners=owners)
 
 
+def _repeated_postings(
+    batches: Iterable[pa.RecordBatch], hot: _HotShingles
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct postings of a partition's repeated or hot shingles, sorted.
+
+    It takes a sixteenth of the hashes at a time, so it needs little room beside the postings.
+    """
+    release_memory()
+    all_shingles, all_owners = unpack(batches, shingles=np.uint64, owners=np.uint64)
+    parts = (all_shingles >> 60).astype(np.uint8)
+    for part in range(16):
+        places = np.flatnonzero(parts == part)
+        places = places[np.argsort(all_shingles[places])]
+        starts = run_starts(all_shingles[places])
+        postings = np.diff(starts, append=len(places))
+        is_hot = hot.count(all_shingles[places[starts]]) > 0
+        places = places[np.repeat((postings > 1) | is_hot, postings)]
+        shingles, owners = _sorted_together(all_shingles[places], all_owners[places])
+        distinct = run_starts(shingles, owners)
+        yield shingles[distinct], owners[distinct]
+
+
 def _name_lists(
     batches: Iterable[pa.RecordBatch], hot: _HotShingles, partitions: int
 ) -> Iterator[pa.RecordBatch]:
@@ -152,15 +176,7 @@ def _name_lists(
     A list is named by a hash of its members. Only part of a hot shingle's list is here, so that
     list takes the name of its shingle.
     """
-    shingles, owners = unpack(batches, shingles=np.uint64, owners=np.uint64)
-    order = np.argsort(shingles)
-    starts = run_starts(shingles[order])
-    postings = np.diff(starts, append=len(order))
-    order = order[np.repeat((postings > 1) | (hot.count(shingles[order[starts]]) > 0), postings)]
-    shingles, owners = _sorted_together(shingles[order], owners[order])
-    distinct = run_starts(shingles, owners)
-    shingles, owners = shingles[distinct], owners[distinct]
-
+    shingles, owners = map(np.concatenate, zip(*_repeated_postings(batches, hot)))
     starts = run_starts(shingles)
     members = np.diff(starts, append=len(shingles))
     hot_length = hot.count(shingles[starts])
