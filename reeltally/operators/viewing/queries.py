@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators.viewing import audience, catalog, concurrency, sessions, sketches, titles
+from reeltally.operators.viewing.overlap import audience_overlap
 from reeltally.settings import PINNED, Settings
 from reeltally.sources.tables import Location, Tables
 
@@ -76,3 +77,9 @@ def title_drop_off(spark: SparkSession, source: Location) -> DataFrame:
     """How many of each title's playbacks reach each tenth of its length."""
     tables = Tables(spark, source)
     return titles.drop_off(tables.activity, tables.titles)
+
+
+def title_audience_overlap(spark: SparkSession, source: Location) -> DataFrame:
+    """For every title, the ten titles whose audience is most like its own."""
+    tables = Tables(spark, source)
+    return audience_overlap(tables.activity, tables.titles)
