@@ -22,6 +22,9 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 
+# What a byte costs without any model. A text that no language codes in less is in none of them.
+_PLAIN_BITS = 8
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -46,8 +49,9 @@ class LanguageModel:
     def predict(self, text: Column) -> Column:
         """A struct of `lang_pred` and `score`, that language's posterior under equal priors.
 
-        Ties go to the first language by name. A null text, one without a letter, and any text
-        under a model that has learned no language, is `und` with score 0.
+        The languages also compete with plain bytes, so gibberish or an unlearned script gets the
+        nearest language but a score near 0. Ties go to the first language by name. A null text, one
+        without a letter, and any text under a model without languages, is `und` with score 0.
         """
         names = np.array([*self.trees, UNDETERMINED])
 
@@ -59,7 +63,10 @@ class LanguageModel:
                 lettered = lettered.to_numpy(zero_copy_only=False)
                 bits = self.bits(texts)[lettered]
                 best[lettered] = bits.argmin(axis=1)
-                score[lettered] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+                sizes = pc.binary_length(texts).filter(lettered).to_numpy().astype(np.float64)
+                rivals = np.column_stack([bits, _PLAIN_BITS * sizes])
+                odds = np.exp2(rivals.min(axis=1, keepdims=True) - rivals)
+                score[lettered] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
             return pa.StructArray.from_arrays([names[best], score], ["lang_pred", "score"])
 
         return identify(text.cast("string"))

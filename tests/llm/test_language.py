@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,22 @@ def test_unseen_texts_and_odd_rows_from_a_bounded_sample(spark):
     assert_same_rows(kept.collect(), documents.where("NOT doc_id <=> 20").collect())
 
 
+def test_gibberish_and_unlearned_scripts_are_rejected_but_a_short_quotation_is_not(spark):
+    rng, languages = random.Random(1), ["north", "south"]
+    training = [(n, prose(rng, 40, lang), lang, None) for n in range(40) for lang in languages]
+    # Made-up texts: two in learned languages, then two other scripts and random letters.
+    texts = [prose(rng, 50, "north"), f"{prose(rng, 80, 'south')} {prose(rng, 3, 'east')}"]
+    texts += [prose(rng, 5000, "east"), "山川日月" * 20, "".join(rng.choices(ascii_lowercase, k=300))]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    model = fit_language_model(spark.createDataFrame(training, DOCUMENTS))
+    found = identify_languages(documents, model).orderBy("doc_id").collect()
+
+    assert {row.lang_pred for row in found} == set(languages)
+    assert [row.score for row in found] == pytest.approx([1, 1, 0, 0, 0], abs=1e-6)
+    assert {row.doc_id for row in keep_identified(documents, model).collect()} == {0, 1}
+
+
 def test_ties_go_to_the_first_language_and_no_rows_teach_none(spark):
     documents = spark.createDataFrame([(1, "same", "b", None), (1, "same", "a", None)], DOCUMENTS)
     tied, unlearned = fit_language_model(documents), fit_language_model(documents.limit(0))
