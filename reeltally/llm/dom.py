@@ -10,6 +10,8 @@ INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 # Elements whose content is not shown as text.
 _UNSEEN = frozenset(
     "audio button canvas datalist iframe input noscript object script select style svg template "
@@ -22,12 +24,13 @@ _FRAME_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
 )
-_FRAME_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored "
-    "subscribe".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts".split())
+_FRAME_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "share sidebar social sponsor sponsored subscribe".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _DESCRIBES_LAYOUT = frozenset("category has no tag with without".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -48,17 +51,18 @@ class Element:
     """A DOM element. The counts are its own until `html_text` adds those of its descendants."""
 
     __slots__ = (
-        "tag parent in_link unseen framing article chars own_chars link_chars tags link_tags "
-        "density density_sum peak reached selected"
+        "tag parent in_link in_main unseen framing article chars own_chars link_chars tags "
+        "link_tags density density_sum blocks peak reached selected"
     ).split()
 
     def __init__(self, tag: str, parent: "Element | None") -> None:
         self.tag, self.parent = tag, parent
         self.in_link = parent is not None and parent.in_link
+        self.in_main = tag == "main" or (parent is not None and parent.in_main)
         self.unseen = tag in _UNSEEN or (parent is not None and parent.unseen)
         self.article = self if tag == "article" else parent and parent.article
         self.framing = self.reached = self.selected = False
-        self.chars = self.own_chars = self.link_chars = self.tags = self.link_tags = 0
+        self.chars = self.own_chars = self.link_chars = self.tags = self.link_tags = self.blocks = 0
         self.density = self.density_sum = 0.0
         self.peak = None
 
@@ -130,11 +134,16 @@ def _read_attributes(element: Element, attributes: dict[str, str | None]) -> Non
     element.unseen |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
     element.unseen |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     marks = {element.tag} & _FRAME_TAGS | {attributes.get("role")} & _FRAME_ROLES
-    if element.tag not in INLINE and element.tag != "main":
-        for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-            words = {word.lower() for word in _NAME_WORD.findall(name)}
-            if not words & _DESCRIBES_LAYOUT:
-                marks |= words & _FRAME_WORDS
-    if element.article:
+
+    # A heading's id only repeats its text. Within a line, a "comment" is more likely source code.
+    names = attributes.get("class"), None if element.tag in HEADINGS else attributes.get("id")
+    telling = _ADVERT_WORDS if element.tag in INLINE else _FRAME_WORDS
+    for name in " ".join(filter(None, names)).split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        if words & _ARTICLE_WORDS:
+            words.discard("header")
+        if not words & _DESCRIBES_LAYOUT:
+            marks |= words & telling
+    if element.article or element.in_main:
         marks.discard("header")
-    element.framing = bool(marks)
+    element.framing = bool(marks) and element.tag != "main"

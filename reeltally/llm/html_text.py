@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.dom import INLINE, Element, Page
+from reeltally.llm.dom import HEADINGS, INLINE, Element, Page
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that never lie around the article, whatever they hold.
+_BESIDE = frozenset("aside footer nav".split())
 
 # Elements that are a part of an article and never the whole of one.
-_PARTS = INLINE | _HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_PARTS = INLINE | HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -74,16 +75,37 @@ def composite_density(
 
 def _mark_frame(elements: list[Element]) -> None:
     """Pass the frame's marks down, but not from a wrapper around the page's main part."""
-    wrappers = set()
+    wrappers = _titled_bulk(elements)
     for element in reversed(elements):
         titles_article = element.tag == "h1" and element.article is not None
         if element.tag == "main" or titles_article or element in wrappers:
-            if element.tag not in ("aside", "footer", "nav"):
+            if element.tag not in _BESIDE:
                 wrappers.add(element.parent)
     for element in elements[1:]:
         element.framing = element.parent.framing or (element.framing and element not in wrappers)
 
 
+def _titled_bulk(elements: list[Element]) -> set[Element]:
+    """The elements that hold the page's title and most of its text outside links and headings.
+
+    The title is the first heading that is an `h1` or lies in an `article`.
+    """
+    prose = dict.fromkeys(elements, 0)
+    for element in reversed(elements):
+        if not element.in_link and element.tag not in HEADINGS:
+            prose[element] += element.own_chars
+        if element.parent:
+            prose[element.parent] += prose[element]
+
+    titles = (one for one in elements if one.tag == "h1" or (one.tag in HEADINGS and one.article))
+    holders, node = set(), next(titles, None)
+    while node and node.tag not in _BESIDE:
+        if node.tag != "header" and 2 * prose[node] > prose[elements[0]]:
+            holders.add(node)
+        node = node.parent
+    return holders
+
+
 def _measure(elements: list[Element]) -> None:
     """From the leaves up: counts, density, density sum, and the `peak` of each subtree."""
     for element in elements:
@@ -106,6 +128,7 @@ def _measure(elements: list[Element]) -> None:
             parent.tags += node.tags + 1
             parent.link_tags += node.link_tags + (node.tag == "a" and node.in_link)
             parent.density_sum += node.density
+            parent.blocks += node.density > 0 and node.tag not in INLINE
             if node.peak and (not parent.peak or node.peak.density_sum >= parent.peak.density_sum):
                 parent.peak = node.peak
 
@@ -113,27 +136,46 @@ def _measure(elements: list[Element]) -> None:
 def _select(elements: list[Element]) -> None:
     """Select the peak of every subtree that reaches the threshold, less its frame and link lists.
 
-    Where the page puts its highest peak into an `article`, only whole articles are selected.
+    Where the page puts its highest peak into an `article`, only whole articles are selected. Where
+    it does not, a box with a single block in another part of the page is a notice and is left out.
     """
     body, summit = elements[0], elements[0].peak
     if summit is None:
         return
-    threshold, node = summit.density, summit
+    path, node = {summit}, summit
     while node := node.parent:
-        threshold = min(threshold, node.density)
+        path.add(node)
+    threshold = min(node.density for node in path)
+
+    def is_notice(node: Element) -> bool:
+        apart = node not in path and node.parent.chars == body.chars
+        return apart and not summit.article and node.peak is not None and node.peak.blocks < 2
 
     for node in elements:
-        node.reached = node.density >= threshold and (node is body or node.parent.reached)
+        continues = node is body or (node.parent.reached and not is_notice(node))
+        node.reached = continues and node.density >= threshold
         if node.reached and summit.article:
             if region := (node.peak or node).article:
                 region.selected = True
         elif node.reached:
             (node.peak or node).selected = True
-        elif node.tag in _HEADINGS and node.parent is summit.parent:
-            node.selected = node.density > 0
+    for heading in _headings_beside(summit, elements):
+        heading.selected = heading.chars > heading.link_chars
 
     for node in elements[1:]:
         mostly_links = node.link_tags > 2 and 4 * node.link_chars > 3 * node.chars
         is_menu = mostly_links and node.tag != "p" and node.density < threshold
         node.framing = node.framing or node.parent.framing or is_menu
         node.selected = (node.selected or node.parent.selected) and not node.framing
+
+
+def _headings_beside(summit: Element, elements: list[Element]) -> list[Element]:
+    """The headings next to the peak. Without an `article`, a sole `h1` may have a box to itself."""
+    headings = [element for element in elements if element.tag in HEADINGS]
+    beside = [heading for heading in headings if heading.parent is summit.parent]
+    titles = [heading for heading in headings if heading.tag == "h1"]
+    if len(titles) == 1 and summit.parent and not summit.article:
+        box = titles[0].parent
+        if box.parent is summit.parent and box.chars == titles[0].chars:
+            beside += titles
+    return beside

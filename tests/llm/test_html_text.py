@@ -36,6 +36,33 @@ def test_the_article_is_found(page):
     assert main_text(page) == f"Title\n\n{FIRST}\n\n{SECOND}"
 
 
+MISLEADING = {
+    "page in a form": f"<form><div class=menu>Hello</div><div><h1>Title</h1>{STORY}</div></form>",
+    "layout class": f"<div class=sidebar-right><div><h1>Title</h1>{STORY}</div>"
+    f"<div class=sidebar>{FIRST}</div></div>",
+    "state class": f"{LINKS}<article class='post comments-open'><h2>Title</h2>{STORY}</article>",
+    "anchor": f"<article><h2 id=related-work>Title</h2>{STORY}</article>",
+    "header of the post": f"<div><div class=post-header><h1>Title</h1></div>{STORY}</div>",
+    "boxed title": f"{LINKS}<div><div class=post-header><h1>Title</h1></div><div>{STORY}",
+    "header in main": f"<header>Site</header><main><header><h1>Title</h1></header>{STORY}</main>",
+    "inline advert": f"<article><h1>Title</h1><ins class=ad>Buy now</ins>{STORY}</article>",
+    "long comments": f"<div><h1>Title</h1>{STORY}</div><div id=comments><h2>Said</h2>{STORY * 9}",
+    "titled comments": f"<div><h1>Title</h1>{STORY}</div><div id=comments><h1>Said</h1>{STORY * 9}",
+    "unmarked notices": f"{LINKS}<div>{FIRST[:75]}</div><div><h1>Title</h1>{STORY}</div>"
+    f"<div><p>© {SECOND[:75]}</p></div>",
+}
+
+
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_misleading_or_missing_marks_neither_lose_text_nor_add_any(layout):
+    assert main_text(MISLEADING[layout]) == f"Title\n\n{FIRST}\n\n{SECOND}"
+
+
+def test_a_page_that_is_all_frame_has_no_text():
+    page = f"<header><h1>Site</h1>{STORY}</header><div class=cookie>Accept</div><footer>Us</footer>"
+    assert main_text(page) == ""
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

@@ -93,7 +93,8 @@ def test_gibberish_and_unlearned_scripts_are_rejected_but_a_short_quotation_is_n
     training = [(n, prose(rng, 40, lang), lang, None) for n in range(40) for lang in languages]
     # Made-up texts: two in learned languages, then two other scripts and random letters.
     texts = [prose(rng, 50, "north"), f"{prose(rng, 80, 'south')} {prose(rng, 3, 'east')}"]
-    texts += [prose(rng, 5000, "east"), "山川日月" * 20, "".join(rng.choices(ascii_lowercase, k=300))]
+    texts += [prose(rng, 5000, "east"), "山川日月" * 20]
+    texts += ["".join(rng.choices(ascii_lowercase, k=300))]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
     model = fit_language_model(spark.createDataFrame(training, DOCUMENTS))
