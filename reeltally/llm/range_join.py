@@ -2,8 +2,9 @@
 
 On the unit sphere, a cosine of t or more is a distance of at most r = sqrt(2 - 2t). Pivots cut each
 label's vectors into Voronoi cells. If x has a partner in the cell of pivot p, the triangle
-inequality gives d(x, p) <= d(x, own pivot) + 2r, so only such boundary vectors visit that cell, as
-guests. Of any two cells just one receives the other's guests, so each pair is compared once.
+inequality gives d(x, p) <= d(x, own pivot) + 2r. The way to that partner also crosses the plane
+halfway between the two pivots, so x is within r of it. Only such boundary vectors visit that cell,
+as guests. Of any two cells just one receives the other's guests, so each pair is compared once.
 
 Cells join independently. One that outgrows a block is cut into tiles of two blocks each, so a hot
 label or a dense cluster becomes many tasks of bounded size.
@@ -113,7 +114,10 @@ def cells_of(points: np.ndarray, pivots: np.ndarray, radius: float) -> list[np.n
     """For each point, the cell of its nearest pivot and then the cells that it must visit."""
     distances = np.sqrt(squared_distances(points, pivots))
     home, other = distances.argmin(axis=1)[:, None], np.arange(len(pivots))
-    near = distances <= distances.min(axis=1, keepdims=True) + 2 * radius + _SLACK
+    to_home = distances.min(axis=1, keepdims=True)
+    between = np.sqrt(squared_distances(pivots[home[:, 0]], pivots))
+    near = distances <= to_home + 2 * radius + _SLACK
+    near &= distances**2 - to_home**2 <= 2 * between * radius + _SLACK
 
     # Parity picks the host of two cells, so that each hosts about half of its neighbours.
     visits = near & (other != home) & ((other > home) == ((other + home) % 2 == 0))

@@ -69,6 +69,17 @@ def test_boundary_replication_brings_each_close_pair_together_once_and_prunes():
     assert np.mean([len(own) for own in cells]) < 3
 
 
+def test_vectors_in_loose_topics_stay_in_their_own_cell():
+    rng = np.random.default_rng(4)
+    topics = np.eye(64)[:16]
+    points = np.repeat(topics, 50, axis=0) + 0.1 * rng.standard_normal((800, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+
+    cells = cells_of(points, topics, radius=math.sqrt(2 - 2 * 0.93))
+
+    assert np.mean([len(own) for own in cells]) < 1.1
+
+
 def test_range_join_equals_brute_force_across_many_tiles_and_odd_rows(spark):
     rng = np.random.default_rng(3)
     points = np.concatenate([rng.standard_normal((120, 3)), 5 + rng.standard_normal((60, 3))])
