@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.errors import InputError
 from reeltally.functions.numbers import summed
 from reeltally.functions.payments import is_charge, is_trial, payment_day
 from reeltally.settings import Settings
@@ -21,7 +22,8 @@ class MissedRenewals(StreamJob):
 
     A micro-batch logs how it changes the lapses of its own users, whether due yet or not, so a late
     payment withdraws the alert that it refutes. The stored table has the lapses whose deadline is
-    before the run date, by the week of that deadline. A store keeps its days of grace for good.
+    before the run date, by the week of that deadline. The log depends on the days of grace, so a
+    store that was filled under other days is refused.
     """
 
     follows = "payments"
@@ -34,12 +36,14 @@ class MissedRenewals(StreamJob):
         self, tables: Tables, store: Store, settings: Settings | None = None, grace_days: int = 5
     ) -> None:
         super().__init__(tables, store, settings)
+        self._grace_days = grace_days
         self._deadline = F.date_add("due_day", grace_days)
         logged = f"{self.schema}, sign bigint, week date"
         self._log = Journal(store, f"{self.table}_log", logged, "week", _net)
 
     def start(self, stream: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
         """Raise the alerts that have fallen due since the last run date, then follow the stream."""
+        self._keep_grace_days()
         topic, today = f"{self.table}_runs", self.settings.as_of
         runs = self.store.marks(topic)
         before = date.fromisoformat(runs[-1].partition("_")[2]) if runs else None
@@ -64,6 +68,14 @@ class MissedRenewals(StreamJob):
         changes = self._lapses(old.unionByName(new), 1).unionByName(self._lapses(old, -1))
         self._publish(self._log.record(batch, _net(changes)))
 
+    def _keep_grace_days(self) -> None:
+        topic, days = f"{self.table}_grace_days", str(self._grace_days)
+        stored = self.store.marks(topic)
+        if not stored:
+            self.store.mark(topic, days)
+        elif stored != [days]:
+            raise InputError(f"{self.table} is kept with {stored[0]} days of grace, not {days}")
+
     def _lapses(self, days: DataFrame, sign: int) -> DataFrame:
         # A user has at most one row per day by then.
         in_order = Window.partitionBy("user_id").orderBy("period_start")

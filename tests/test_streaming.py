@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reeltally import FileSource, Tables
+from reeltally.errors import InputError
 from reeltally.operators.report.headline import kpi_report
 from reeltally.settings import PINNED, Settings
 from reeltally.streaming import billing, payers, renewals, viewing
@@ -158,6 +159,8 @@ def test_an_alert_falls_due_without_new_rows_and_a_late_charge_withdraws_it(spar
     assert alerts(6) == [(1, date(2024, 1, 31), date(2024, 2, 29), True, None)]
     landing.add([(2, 1, "2024-03-05", 0)])
     assert alerts(6) == []
+    with pytest.raises(InputError, match="5 days of grace, not 3"):
+        renewals.MissedRenewals(landing.tables, store, grace_days=3).catch_up()
 
 
 def test_a_running_ingest_files_by_day_and_sets_aside_undated_rows(spark, tmp_path, store):
