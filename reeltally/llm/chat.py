@@ -15,6 +15,9 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.llm.frames import numbered
+from reeltally.plans.workspace import materialize
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -57,17 +60,23 @@ def format_chats(
 
     `loss` lists the `start` (from 0) and `length`, in bytes of UTF-8, of each text of `loss_roles`.
     Each range of `segment_turns` turn numbers is a segment with a row of its own, so that an
-    endless conversation is spread over tasks; an ordinary one is just segment 0.
+    endless conversation is spread over tasks; an ordinary one is just segment 0. Where null or
+    repeated numbers would overfill a segment, that conversation's turns are numbered anew in their
+    order. Its segments then ascend, but their numbers and cuts depend on the partitioning.
 
     Turns go by `turn`, null last in a null segment, and ties by role and text. A null role or text
     is empty, repeated rows are repeated turns, and rows with a null `conv_id` are one conversation.
     Texts of any length are taken whole. Other columns are ignored, and no rows give no rows.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    turn = F.struct("turn", role.alias("role"), text.alias("text"))
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     segment = F.floor(F.col("turn") / segment_turns).alias("segment")
-    rows = turns.select("conv_id", segment, turn.alias("turn")).groupBy("conv_id", "segment")
-    rows = rows.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    rows, crowded = split_large_chats(rows, segment_turns, segment)
+    if crowded is not None:
+        ordered = crowded.orderBy("conv_id", F.asc_nulls_last("turn"), "role", "text")
+        rows = rows.unionByName(numbered(ordered, "turn", "turns"))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    rows = rows.groupBy("conv_id", segment).agg(in_order.alias("turns"))
 
     def as_message(turn: Column) -> Column:
         return F.array(_message(turn["role"], F.array(template.escape(turn["text"]))))
@@ -107,6 +116,23 @@ def loss_texts(text: Column, loss: Column, template: ChatTemplate = ChatTemplate
     return _bind(text.cast("binary"), masked)
 
 
+def split_large_chats(
+    turns: DataFrame, most: int, *parts: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the conversations with at most `most` turns, and those of the others, if any.
+
+    With `parts`, the bound holds for each of their values within a conversation. No text is read
+    for the count.
+    """
+    counts = turns.groupBy(F.col("conv_id").alias("large_id"), *parts).count()
+    large = counts.where(F.col("count") > most).select("large_id").distinct()
+    large = materialize(large, "large-chats")
+    if large.isEmpty():
+        return turns, None
+    same = turns["conv_id"].eqNullSafe(large["large_id"])
+    return turns.join(large, same, "left_anti"), turns.join(large, same, "left_semi")
+
+
 def _message(role: Column, texts: Column) -> Column:
     return F.struct(role.alias("role"), texts.alias("texts"))
 
