@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.bpe import Vocabulary, encode_documents
-from reeltally.llm.chat import format_chats, loss_texts, parse_turns
 from reeltally.llm.html_text import extract_main_text
 from reeltally.llm.jaccard import jaccard_join
 from reeltally.llm.language import fit_language_model, identify_languages
@@ -102,37 +101,6 @@ def tokens_with_digests(documents: DataFrame, tokenizer_folder: str | None = Non
     )
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the masked text read back from the output.
-
-    SHA-256 cannot be computed in parts, so this audit brings a conversation's segments together.
-    """
-
-    def as_lines(turn: Column) -> Column:
-        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
-
-    segment = F.struct(
-        F.isnull("segment"),
-        "segment",
-        F.transform(parse_turns(F.col("text")), as_lines).alias("lines"),
-        F.array_join(loss_texts(F.col("text"), F.col("loss")), "").alias("learned"),
-    )
-    chats = format_chats(turns).groupBy("conv_id")
-    chats = chats.agg(
-        F.sort_array(F.collect_list(segment)).alias("segments"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
-    lines, learned = F.flatten("segments.lines"), F.array_join("segments.learned", "")
-    return chats.select(
-        "conv_id",
-        F.size(lines).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(learned).cast("long").alias("loss_chars"),
-        F.sha2(learned, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
-
-
 def _fold(folds: int) -> Column:
     """A document's fold by its id; null without an id, which is neither learned from nor held out."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.llm.chat import ChatTemplate, format_chats, parse_turns
-from reeltally.llm.queries import chat_digests
+from reeltally.llm.chat_audit import chat_digests
 from tests.llm.corpus import with_extra_columns
 from tests.support import assert_same_rows, plan_of
 
@@ -64,6 +64,40 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
     assert chat_digests(turns.limit(0)).collect() == []
 
 
+def test_null_and_repeated_turn_numbers_overfill_no_segment(spark):
+    rows = [(None, number % 3 or None, "user", f"{number % 90:02}") for number in range(300)]
+    rows += [(1, 0, "user", "the same")] * 100 + [(2, turn, "user", "fine") for turn in range(16)]
+
+    chats = format_chats(spark.createDataFrame(rows, TURNS), segment_turns=16)
+
+    parsed = chats.select("conv_id", "segment", parse_turns(F.col("text"))["text"].alias("texts"))
+    segments = parsed.orderBy("segment").collect()
+    assert max(len(segment.texts) for segment in segments) == 16
+    assert [segment.segment for segment in segments if segment.conv_id == 2] == [0]
+    in_order = sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[3]))
+    for conv_id in (None, 1, 2):
+        found = [text for one in segments if one.conv_id == conv_id for text in one.texts]
+        assert found == [row[3] for row in in_order if row[0] == conv_id]
+
+
+def test_endless_conversations_are_digested_without_being_gathered(spark):
+    rows = [(None, turn, "assistant", f"é{turn}</s>") for turn in (None, *range(-9, 9000))]
+    rows += [(1, turn * 500, "user", None) for turn in range(200)] + [(2, 0, "assistant", "short")]
+    turns = spark.createDataFrame(rows, TURNS)
+
+    result = chat_digests(turns, gathered_turns=100)
+
+    found = result.collect()
+    assert "MapInArrow" in plan_of(result)
+    assert_same_rows([row[:-1] for row in found], digests(rows))
+    assert_same_rows(found, chat_digests(turns).collect())
+
+
+def test_ordinary_conversations_are_shuffled_once(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b")], TURNS)
+    assert plan_of(chat_digests(turns)).count("hashpartitioning") == 1
+
+
 def test_another_template_reads_back_too(spark):
     template = ChatTemplate("<|begin|>", "<|role|>", "<|says|>", "<|and|>", "<|end|>")
     turns = spark.createDataFrame([(1, 0, "user", "<|end|>"), (1, 1, "user", "")], TURNS)
