@@ -4,7 +4,7 @@ from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -56,8 +56,8 @@ class DatabaseSource:
         days = sorted(self._reader(spark).load(query=query).dropna().collect())
         if not days:
             return whole
-        ranges = _time_ranges(column, even_cuts(days, self.connections))
-        return self._reader(spark).jdbc(self.url, name, predicates=ranges)
+        shares = _shares(column, days, self.connections)
+        return self._reader(spark).jdbc(self.url, name, predicates=shares)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {
@@ -88,6 +88,21 @@ def even_cuts(days: Sequence[tuple[date, int]], parts: int) -> list[datetime]:
     return cuts
 
 
+def _shares(column: str, days: Sequence[tuple[date, int]], parts: int) -> list[str]:
+    """One condition per connection, such that all are busy also when only recent rows are read.
+
+    Going back in time, an era ends whenever the rows so far have doubled, and each connection gets
+    an equal range of every era. From any day on, none has more than twice its share of the rows.
+    """
+    from_then_on = [*accumulate(int(rows) for _, rows in reversed(days))][::-1]
+    cuts = []
+    for _, members in groupby(zip(days, from_then_on), lambda member: member[1].bit_length()):
+        era = [day for day, _ in members]
+        cuts += [datetime.combine(era[0][0], time()), *even_cuts(era, parts)]
+    ranges = [f"({condition})" for condition in _time_ranges(column, cuts[1:])]
+    return [" OR ".join(ranges[part::parts]) for part in range(parts)]
+
+
 def _time_ranges(column: str, cuts: list[datetime]) -> list[str]:
     """Conditions that every row meets exactly one of, also one added after the cuts were chosen.
 

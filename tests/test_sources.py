@@ -74,6 +74,22 @@ def test_a_stray_date_leaves_the_ranges_of_a_database_even(spark):
     assert [row["count"] for row in tasks] == pytest.approx([72] * 4, abs=1)
 
 
+def test_recent_rows_of_a_database_are_spread_over_all_connections(spark):
+    moments = "TIMESTAMP_NTZ '2024-08-01' + make_dt_interval(0, int(id))"
+    users = spark.range(100 * 24).selectExpr("id AS USER_ID", f"{moments} AS CREATED_AT")
+    users = users.union(spark.sql("VALUES (-1, TIMESTAMP_NTZ '2099-01-01'), (-2, NULL)"))
+    users.coalesce(1).write.jdbc(URL, "hourly_users", properties=ACCOUNT)
+    source = DatabaseSource(URL, names={"users": "hourly_users"}, connections=4, **ACCOUNT)
+
+    read = Tables(spark, source).users
+
+    assert_same_rows(read.collect(), users.collect())
+    for since in ("2024-11-08", "2024-11-06", "2024-10-27", "2024-09-16"):
+        recent = read.where(f"created_at >= '{since}'").selectExpr("spark_partition_id() AS task")
+        rows = [row["count"] for row in recent.groupBy("task").count().collect()]
+        assert len(rows) == 4 and max(rows) <= 2 * sum(rows) / 4
+
+
 def test_a_report_fetches_each_table_of_a_database_once(
     spark, example, database, store, monkeypatch
 ):
