@@ -7,10 +7,12 @@
    filter, those hold all of its smaller partners.
 4. The queries of one shard against another are a cell. It runs DivideSkip (`divide_skip`) and
    reports link counts and a spanning forest, never pairs (`components`).
+
+Dropping duplicates needs no link counts, and skips the pairs known to be connected (`crowds`).
 """
 
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.batches import sorted_groups
 from reeltally.llm.components import FINDINGS, cell_findings, group_nodes
+from reeltally.llm.crowds import LOOSE, meet_across_crowds, seat_with_leaders, with_crowds
 from reeltally.llm.divide_skip import InvertedLists
 from reeltally.llm.frames import filter_by_keys, numbered, partitions_for, row_hash, unused_name
 from reeltally.llm.shingle_index import index_shingles
@@ -30,6 +33,9 @@ _SET = ["owner", "checksum"]
 _CELL = ["query_shard", "index_shard"]
 _SEATS_PER_TASK = 50_000
 
+# A group that fills fewer shards is not worth the extra search among leaders. Both ways are exact.
+_CROWD_SHARDS = 32
+
 
 def jaccard_join(
     documents: DataFrame, width: int = 5, threshold: float = 0.75, shard_size: int = 256
@@ -44,7 +50,7 @@ def jaccard_join(
     repeated rows link with each other; a null id links like any other but names no component.
     Other columns are ignored, and no rows give no rows. `shard_size` does not change the result.
     """
-    linked = _link(documents, width, threshold, shard_size)
+    linked = _link(documents, width, threshold, shard_size, every_link=True)
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -53,9 +59,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group of `jaccard_join`, the one with the smallest id, with all columns.
 
-    Rows without links all stay. Null ids come last, and of repeated rows one stays.
+    Rows without links all stay. Null ids come last, and of repeated rows one stays. A large group
+    whose members mostly resemble each other costs work in proportion to its size.
     """
-    linked = _link(documents, width, threshold, shard_size).where("n_links > 0")
+    linked = _link(documents, width, threshold, shard_size, every_link=False).where("n_links > 0")
     linked = materialize(linked.groupBy("component", "doc_id", "mark").count(), "duplicates")
     rank = F.struct(F.isnull("doc_id"), "doc_id", "mark", "count")
     firsts = linked.groupBy("component").agg(F.min(rank).alias("first"))
@@ -72,8 +79,13 @@ def drop_near_duplicates(
     return kept.union(repeats.dropDuplicates([name]).drop(name))
 
 
-def _link(documents: DataFrame, width: int, threshold: float, shard_size: int) -> DataFrame:
-    """The join's result, with each row's `mark` (a hash of id and text) and `component`."""
+def _link(
+    documents: DataFrame, width: int, threshold: float, shard_size: int, every_link: bool
+) -> DataFrame:
+    """The join's result, with each row's `mark` (a hash of id and text) and `component`.
+
+    Without `every_link` the components are the same, but `n_links` only tells none from some.
+    """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("the width must be positive and the threshold in (0, 1]")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
@@ -87,12 +99,15 @@ def _link(documents: DataFrame, width: int, threshold: float, shard_size: int) -
     sets = sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = numbered(sets, "node", "sets")
 
-    shards = _cut_shards(profiles.join(nodes, "owner"), similarity, shard_size)
-    seats = _seat_in_cells(shards, similarity)
-    cells = seats.join(shards.drop("shard"), "node")
-    cells = cells.repartition(partitions_for(seats, seats.count(), _SEATS_PER_TASK), *_CELL)
-    cells = cells.sortWithinPartitions(*_CELL, "is_query", "size", "node")
-    findings = cells.mapInArrow(partial(_search_cells, similarity=similarity), FINDINGS)
+    shards = _cut_shards(_hopeful(profiles.join(nodes, "owner"), similarity), shard_size)
+    leader_seats = None if every_link else seat_with_leaders(shards, _CROWD_SHARDS * shard_size)
+    if leader_seats is None:
+        findings = _search(shards, _seat_in_cells(shards, similarity, _meet), similarity)
+    else:
+        led = materialize(_search(shards, leader_seats, similarity), "led")
+        shards = _cut_shards(with_crowds(shards, led, shard_size), shard_size)
+        seats = _seat_in_cells(shards, similarity, meet_across_crowds)
+        findings = led.union(_search(shards, seats, similarity))
 
     return rows.join(group_nodes(nodes, findings), _SET, "left").select(
         "doc_id",
@@ -109,16 +124,26 @@ def _covers(weight: Column, share: Fraction) -> Column:
     return weight * share.denominator >= F.col("size") * share.numerator
 
 
-def _cut_shards(profiles: DataFrame, similarity: Fraction, shard_size: int) -> DataFrame:
-    """Number the shards of the nodes that share enough of their shingles to have a partner."""
+def _hopeful(profiles: DataFrame, similarity: Fraction) -> DataFrame:
+    """The nodes that share enough of their shingles to have a partner."""
     hopeful = profiles.where(_covers(F.col("remaining")[0], similarity))
     hopeful = hopeful.select("anchor", "size", "node", "copies", "lists", "remaining")
-    ordered = materialize(hopeful, "profiles").orderBy("anchor", "size", "node").drop("anchor")
-    shards = numbered(ordered, "shard", "shards")
+    return materialize(hopeful, "profiles").withColumn("crowd", F.lit(LOOSE))
+
+
+def _cut_shards(nodes: DataFrame, shard_size: int) -> DataFrame:
+    """Give each node the number of its `shard`."""
+    shards = numbered(nodes.orderBy("crowd", "anchor", "size", "node"), "shard", "shards")
     return shards.withColumn("shard", F.expr(f"shard div {shard_size:d}"))
 
 
-def _seat_in_cells(shards: DataFrame, similarity: Fraction) -> DataFrame:
+def _meet(queries: DataFrame, indexed: DataFrame) -> DataFrame:
+    return queries.join(indexed, "list")
+
+
+def _seat_in_cells(
+    shards: DataFrame, similarity: Fraction, meet: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
     """Which nodes each cell needs, as queries and as indexed documents.
 
     Two linked nodes meet in the first list that they share. From that list on, the larger one has
@@ -130,10 +155,11 @@ def _seat_in_cells(shards: DataFrame, similarity: Fraction) -> DataFrame:
         length = F.size(F.filter("remaining", lambda weight: _covers(weight, share)))
         entries = shards.select(
             F.col("shard").alias(f"{side}_shard"),
+            F.col("crowd").alias(f"{side}_crowd"),
             F.struct("size", "node").alias("rank"),
             F.explode(F.slice("lists", 1, length)).alias("list"),
         )
-        return entries.groupBy("list", f"{side}_shard").agg(
+        return entries.groupBy("list", f"{side}_shard", f"{side}_crowd").agg(
             F.collect_list("rank.node").alias(f"{side}_nodes"),
             F.min("rank").alias(f"{side}_least"),
             F.max("rank").alias(f"{side}_most"),
@@ -150,11 +176,19 @@ def _seat_in_cells(shards: DataFrame, similarity: Fraction) -> DataFrame:
         F.col("index_most.size") * similarity.denominator
         >= F.col("query_least.size") * similarity.numerator
     )
-    met = queries.join(indexed, "list").where(sizes_fit).where("index_least < query_most")
+    met = meet(queries, indexed).where(sizes_fit).where("index_least < query_most")
     cells = met.groupBy(*_CELL).agg(F.concat(seats("query"), seats("index")).alias("seats"))
     return materialize(cells.select(*_CELL, F.inline("seats")), "seats")
 
 
+def _search(shards: DataFrame, seats: DataFrame, similarity: Fraction) -> DataFrame:
+    """Send the nodes' lists to their seats, and return what the cells find."""
+    cells = seats.join(shards.drop("shard", "crowd", "anchor"), "node")
+    cells = cells.repartition(partitions_for(seats, seats.count(), _SEATS_PER_TASK), *_CELL)
+    cells = cells.sortWithinPartitions(*_CELL, "is_query", "size", "node")
+    return cells.mapInArrow(partial(_search_cells, similarity=similarity), FINDINGS)
+
+
 def _search_cells(
     batches: Iterable[pa.RecordBatch], similarity: Fraction
 ) -> Iterator[pa.RecordBatch]:

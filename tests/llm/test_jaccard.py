@@ -4,10 +4,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reeltally.llm import frames
+from reeltally.llm import frames, jaccard
 from reeltally.llm.components import connected_components
 from reeltally.llm.divide_skip import InvertedLists, merge_skip
 from reeltally.llm.jaccard import drop_near_duplicates, jaccard_join
@@ -93,6 +94,42 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch):
     assert_same_rows(kept.select("doc_id", "text").collect(), stay)
 
 
+@pytest.fixture
+def searches(monkeypatch) -> list[int]:
+    """The number of seats in each search that the test runs."""
+    counts, search = [], jaccard._search
+
+    def counting(shards, seats, similarity):
+        counts.append(seats.count())
+        return search(shards, seats, similarity)
+
+    monkeypatch.setattr(jaccard, "_search", counting)
+    return counts
+
+
+def test_leaders_change_no_group_also_where_links_run_in_chains(spark, searches, monkeypatch):
+    monkeypatch.setattr(jaccard, "_CROWD_SHARDS", 4)
+    words = [f"x{number}" for number in range(260)]
+    rows = [(own, text) for own, (_, text) in enumerate(corpus())]
+    rows += [(1000 + start, " ".join(words[start : start + 100])) for start in range(0, 160, 2)]
+
+    kept = drop_near_duplicates(spark.createDataFrame(rows, TEXTS), shard_size=3)
+
+    firsts = {(component,) for _, _, component, _ in brute_force(rows)}
+    assert_same_rows(kept.select("doc_id").collect(), list(firsts))
+    assert len(searches) == 2
+
+
+def test_a_large_group_of_near_copies_is_dropped_without_searching_its_pairs(spark, searches):
+    original = prose(random.Random(1), 100)
+    rows = [(own, f"{original} ending{own}") for own in range(2000)]
+
+    kept = drop_near_duplicates(spark.createDataFrame(rows, TEXTS), shard_size=16)
+
+    assert kept.collect() == [rows[0]]
+    assert sum(searches) < 4 * len(rows)
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard_join(spark.createDataFrame([], TEXTS)).collect() == []
 
