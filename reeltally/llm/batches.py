@@ -1,6 +1,6 @@
 """Arrow batches inside a task: bounded slices, groups of sorted rows and packed shuffles."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -24,6 +24,24 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:end].fill_null("")
 
 
+def regrouped(
+    batches: Iterable[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], np.ndarray], limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut and join batches so that the `sizes` of each one's rows sum to `limit`, give or take one."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        passed = 0
+        for batch in batches:
+            own = sizes(batch).astype(np.int64)
+            groups = (passed + np.cumsum(own) - own) // limit
+            passed += int(own.sum())
+            for start, end in run_bounds(groups):
+                yield groups[start], batch[start:end]
+
+    for _, group in groupby(pieces(), itemgetter(0)):
+        yield pa.concat_batches([piece for _, piece in group])
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task and would keep its peak."""
     pa.default_memory_pool().release_unused()

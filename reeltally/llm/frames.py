@@ -1,8 +1,10 @@
 """Small DataFrame helpers that several operators share."""
 
 import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.plans.workspace import materialize
@@ -11,6 +13,22 @@ from reeltally.plans.workspace import materialize
 BROADCAST_KEYS = 2_000_000
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def restoring_settings(spark: SparkSession) -> Iterator[None]:
+    """Put the session settings that these helpers change back as they were, however a block ends."""
+    names = (_BATCH_BYTES_SETTING, _SHUFFLE_CLEANUP_SETTING)
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -22,6 +40,17 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(4 << 20))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each step that a block stores, as soon as it is stored.
+
+    They would otherwise stay on the executors' disks until some later garbage collection.
+    """
+    with restoring_settings(spark):
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        yield
+
+
 def row_hash(*columns: str, seed: int = 0) -> Column:
     """A 64-bit hash of the columns that also tells which of them are null."""
     return F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
@@ -46,6 +75,27 @@ def numbered(rows: DataFrame, column: str, label: str) -> DataFrame:
     return materialize(rows.withColumn(column, F.monotonically_increasing_id()), label)
 
 
+def with_position(
+    ordered: DataFrame, column: str, label: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Number rows from 0 in the order they are in, anew for each value of the `within` columns.
+
+    The rows of one value must be adjacent inside each partition. Unlike a window, this brings no
+    group into one task: partitions count on their own and are offset by the counts before them.
+    """
+    stored = numbered(ordered, column, label)
+    key, shift = unused_name(stored, "run"), unused_name(stored, "shift")
+    # The upper bits of a row's number are its partition.
+    run = F.struct(*within, F.shiftright(column, 33).alias(column))
+    runs = stored.groupBy(run.alias("run")).agg(
+        F.min(column).alias("first"), F.count("*").alias("rows")
+    )
+    in_order = Window.partitionBy(*(F.col("run")[name] for name in within)).orderBy("first")
+    shifts = runs.select("run", F.sum("rows").over(in_order) - F.col("rows") - F.col("first"))
+    shifted = stored.join(materialize(shifts.toDF(key, shift), "offsets"), run == F.col(key))
+    return shifted.withColumn(column, F.col(column) + F.col(shift)).drop(key, shift)
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Prepare a stored table of one or two 64-bit columns for a join with wide rows.
 

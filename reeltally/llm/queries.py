@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.bpe import Vocabulary, encode_documents
 from reeltally.llm.html_text import extract_main_text
+from reeltally.llm.importance import resample
 from reeltally.llm.jaccard import jaccard_join
 from reeltally.llm.language import fit_language_model, identify_languages
 from reeltally.llm.mixing import plan_mix
+from reeltally.llm.ngram_model import NgramModel
 from reeltally.llm.permutation_index import PermutationIndex
 from reeltally.llm.quality import document_statistics, fit_quality_model, score_quality
 from reeltally.llm.range_join import cosine_range_join
+from reeltally.llm.spelling import count_words, group_spellings
 from reeltally.llm.warc import read_archive, write_archive
 from reeltally.plans.workspace import fresh_folder
 
@@ -22,7 +25,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `pages`, `embeddings` and `conversations`."""
+    """One of `documents`, `labels`, `benchmark`, `pages`, `embeddings` and `conversations`."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -84,6 +87,30 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return tokens_with_digests(read_table(spark, folder, "documents")).drop("token_ids")
 
 
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the `benchmark` texts, and its rank if among the tenth drawn."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability, by a trigram model that has not seen the held-out tenth."""
+    documents = read_table(spark, folder, "documents")
+    learned_from = F.coalesce(_fold(10) != 0, F.lit(False))
+    model = NgramModel.fit(documents.where(learned_from))
+    return (
+        model.score_corpus()
+        .unionByName(model.score(documents.where(~learned_from)))
+        .withColumn("held_out", _fold(10).eqNullSafe(0))
+        .withColumn("train_tokens", F.lit(model.vocabulary.counts.total).cast("long"))
+        .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recurring long word of the documents, with the common word that it misspells."""
+    return group_spellings(count_words(read_table(spark, folder, "documents")))
+
+
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The quality labels that models may learn from; the others are kept for measuring them."""
     return read_table(spark, folder, "labels").where(_fold(3) != 1)

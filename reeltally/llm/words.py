@@ -30,6 +30,13 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.indices.to_numpy(), encoded.dictionary, counts)
 
 
+def translate_bytes(texts: pa.Array, table: bytes) -> pa.Array:
+    """Texts that are not null, with each byte replaced by its entry in a table of 256."""
+    _, offsets, data = pa.concat_arrays([texts]).buffers()
+    replaced = pa.py_buffer(data.to_pybytes().translate(table))
+    return pa.Array.from_buffers(texts.type, len(texts), [None, offsets, replaced])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a one-to-one mix of unsigned 64-bit integers."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -2,9 +2,12 @@
 
 import random
 import re
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +39,12 @@ def with_extra_columns(rows: DataFrame, names: str) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in names.split()})
 
 
+def rows_of(folder: Path, table: str, *columns: str) -> list[tuple]:
+    """Some columns of a sample table, read without Spark."""
+    found = pq.read_table(folder / f"{table}.parquet", columns=list(columns))
+    return list(zip(*(found[name].to_pylist() for name in columns)))
+
+
 def shingles(text: str | None, width: int = 5) -> set[tuple]:
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     starts = range(max(len(words) - width + 1, min(len(words), 1)))
@@ -54,3 +63,27 @@ def link_all_pairs(ids: Sequence, items: Sequence, linked: Callable) -> list[tup
                     groups[row] = joined
     named = ([ids[row] for row in group if ids[row] is not None] for group in groups)
     return [(min(group, default=None), count) for group, count in zip(named, links)]
+
+
+def spelling_groups(counts: Mapping[str, int]) -> list[tuple]:
+    """Each word's form, root and near words, by trying every deletion and replacement."""
+    near, with_gap = defaultdict(set), defaultdict(set)
+    for word in counts:
+        for place in range(len(word)):
+            with_gap[word[:place], word[place + 1 :]].add(word)
+    for (before, after), words in with_gap.items():
+        related = words | ({before + after} & counts.keys())
+        for word in related:
+            near[word] |= related - {word}
+
+    def form(word: str) -> str | None:
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        return best if best and counts[best] >= 5 * counts[word] else None
+
+    def root(word: str) -> str:
+        return root(form(word)) if form(word) else word
+
+    return [
+        (word, form(word), root(word), n, len(near[word]), counts.get(form(word)))
+        for word, n in counts.items()
+    ]
