@@ -3,11 +3,13 @@
 They go to Hadoop through the session's JVM, so they need a classic session and not Spark Connect.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds `root`. It looks and creates, and never removes."""
+    """The Hadoop file system that holds `root`. It looks, creates and renames, and never removes."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -38,3 +40,32 @@ class FileSystem:
     def touch(self, path: str) -> None:
         """Create an empty file and its parent folders, unless the file is there."""
         self._system.createNewFile(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless it is there."""
+        self._system.mkdirs(self._path(path))
+
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The size of every file under a folder that Spark's readers do not skip, by relative path."""
+        sizes = {}
+        for status in self._system.globStatus(self._path(f"{folder}/[^_.]*")) or []:
+            name = status.getPath().getName()
+            if status.isFile():
+                sizes[name] = status.getLen()
+            else:
+                sizes |= {f"{name}/{path}": n for path, n in self.sizes(f"{folder}/{name}").items()}
+        return sizes
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file and its parent folders; the file must not be there."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
+    def rename(self, folder: str, target: str) -> None:
+        """Give a folder a new name. If the name is taken, it ends up inside that folder or stays."""
+        self._system.rename(self._path(folder), self._path(target))

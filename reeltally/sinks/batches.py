@@ -19,9 +19,6 @@ from reeltally.sinks.store import Store
 # So many runs of equal length are folded into one.
 _FAN_IN = 4
 
-# State that is looked up by user is kept in this many partitions.
-_USER_BUCKETS = 32
-
 
 @dataclass(frozen=True)
 class Journal:
@@ -111,9 +108,9 @@ def _runs(start: int, end: int) -> list[range]:
     return runs
 
 
-def user_bucket() -> Column:
+def user_bucket(store: Store) -> Column:
     """The partition column for state that is looked up by `user_id`."""
-    return F.pmod(F.xxhash64("user_id"), _USER_BUCKETS).cast("int").alias("bucket")
+    return F.pmod(F.xxhash64("user_id"), store.user_buckets).cast("int").alias("bucket")
 
 
 def touched_partitions(rows: DataFrame, column: str) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import os
 import threading
 from collections.abc import Collection, Sequence
@@ -14,6 +15,9 @@ from reeltally.filesystem import FileSystem
 from reeltally.plans.workspace import fresh_folder
 
 _OWN_TABLES = "tables"
+_USER_BUCKETS = "user_buckets"
+
+DEFAULT_USER_BUCKETS = 32
 
 
 class Store:
@@ -23,19 +27,44 @@ class Store:
     that part. The store keeps a note of the tables it has created and refuses to write into any
     other folder, so a mistaken target cannot overwrite somebody else's data. Each table takes one
     writer at a time.
+
+    Args:
+        user_buckets: Into how many parts the tables that are looked up by user are cut. The store
+            keeps the number that it first used, and refuses another one.
     """
 
-    def __init__(self, spark: SparkSession, root: str | os.PathLike) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | os.PathLike, user_buckets: int | None = None
+    ) -> None:
+        if user_buckets is not None and user_buckets < 1:
+            raise InputError(f"a store needs at least one user bucket, got {user_buckets}")
         self.spark = spark
         self.root = os.fspath(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
         self._claiming = threading.Lock()
+        self._wanted_buckets = user_buckets
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Store:
         """An empty store in the session's shared folder, for a run that names no target."""
         return cls(spark, fresh_folder(spark, label))
 
+    def within(self, folder: str) -> Store:
+        """A store of its own in a folder of this one."""
+        inner = copy.copy(self)
+        inner.root = self.path(folder)
+        return inner
+
+    @property
+    def user_buckets(self) -> int:
+        with self._claiming:
+            if not self.marks(_USER_BUCKETS):
+                self.mark(_USER_BUCKETS, str(self._wanted_buckets or DEFAULT_USER_BUCKETS))
+            stored = int(self.marks(_USER_BUCKETS)[0])
+        if self._wanted_buckets not in (None, stored):
+            raise InputError(f"{self.root} has {stored} user buckets, not {self._wanted_buckets}")
+        return stored
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
@@ -98,18 +127,19 @@ class Store:
         """The notes left on a topic, sorted."""
         return self.folders(f"_marks/{topic}", "*")
 
-    def _writer(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-        self._claim(table.partition("/")[0])
-        if not partition_by:
-            return rows.write.mode("overwrite")
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", *partition_by)
-        return balanced.write.mode("overwrite").partitionBy(*partition_by)
-
-    def _claim(self, table: str) -> None:
+    def claim(self, table: str) -> None:
+        """Note a table as the store's own before it is written. Anybody else's folder is refused."""
         with self._claiming:
             if table in self.marks(_OWN_TABLES):
                 return
             if self.exists(table):
                 raise InputError(f"{self.path(table)} was not written by this library")
             self.mark(_OWN_TABLES, table)
+
+    def _writer(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+        self.claim(table.partition("/")[0])
+        if not partition_by:
+            return rows.write.mode("overwrite")
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        balanced = rows.hint("rebalance", *partition_by)
+        return balanced.write.mode("overwrite").partitionBy(*partition_by)

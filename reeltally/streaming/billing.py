@@ -117,7 +117,7 @@ class NewPayerShare(StreamJob):
         """A change of +1 on each first day that the batch sets and -1 on each that it replaces."""
         schema = "user_id bigint, day date, replaces date, bucket int"
         first_days = Journal(self.store, f"{self.table}_first_days", schema, "bucket")
-        buckets = touched_partitions(payers.select(user_bucket()), "bucket")
+        buckets = touched_partitions(payers.select(user_bucket(self.store)), "bucket")
         so_far = narrowed_to(first_days.read(buckets, before=batch), payers).groupBy("user_id")
         moved = (
             payer_days.groupBy("user_id")
@@ -125,7 +125,7 @@ class NewPayerShare(StreamJob):
             .join(so_far.agg(F.min("day").alias("replaces")), "user_id", "left")
             .where("replaces IS NULL OR day < replaces")
         )
-        first_days.record(batch, moved.select("*", user_bucket()))
+        first_days.record(batch, moved.select("*", user_bucket(self.store)))
         return (
             first_days.entry(batch)
             .selectExpr("stack(2, day, 1, replaces, -1) AS (day, new_paying_users)")

@@ -3,6 +3,9 @@
 Payments and sign-ups may arrive in any order. Both are kept as facts per user, whether or not they
 have a match yet. A user who gains a fact is taken out of the totals as they were and put back as
 they are, so a late or second sign-up counts all of its user's earlier payments.
+
+The two kinds of facts are filed apart. Sign-ups are compared with the whole users table on every run,
+but payment days are opened only in the buckets of the users who have gained a fact.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +21,7 @@ from reeltally.sinks.store import Store
 from reeltally.sources.tables import Tables
 from reeltally.streaming.job import StreamJob
 
-_SETTLED = "payer_settlements"
+_SETTLED = "payer_summary_runs"
 
 
 class PayerDays(StreamJob):
@@ -53,10 +56,9 @@ def current_payer_summaries(tables: Tables, store: Store) -> PayerSummaries:
     number, settled = len(notes), int(notes[-1].partition("_")[2]) if notes else 0
     arrived = stream.journal.length()
 
-    paid = stream.journal.read(since=settled, before=arrived).withColumn("is_payment", F.lit(True))
-    signed_up = tables.users.select("user_id", month_of("created_at"), F.lit(False))
-    facts = paid.union(signed_up).where("user_id IS NOT NULL").select("*", user_bucket())
-    payers = _changed_payers(store, number, facts)
+    paid = stream.journal.read(since=settled, before=arrived)
+    signed_up = tables.users.select("user_id", month_of("created_at").alias("day"))
+    payers = _changed_payers(store, number, paid, signed_up.where("user_id IS NOT NULL"))
 
     months = F.array_distinct(F.transform("days", month_of))
     by_cell = payers.withColumn("cohort", F.explode("cohorts")).select(
@@ -72,13 +74,24 @@ def current_payer_summaries(tables: Tables, store: Store) -> PayerSummaries:
     return PayerSummaries(cells, shares)
 
 
-def _changed_payers(store: Store, number: int, facts: DataFrame) -> DataFrame:
+def _changed_payers(store: Store, number: int, paid: DataFrame, signed_up: DataFrame) -> DataFrame:
     """The `cohorts` and `days` of each known user with a new fact: before (`sign` -1) and after."""
-    schema = "user_id bigint, day date, is_payment boolean, bucket int"
-    journal = Journal(store, "payer_facts", schema, "bucket")
-    buckets = journal.record_unseen(number, facts)
-    new = journal.entry(number)
-    old = narrowed_to(journal.read(buckets, before=number), new.select("user_id"))
+
+    def as_facts(days: DataFrame, sign_ups: DataFrame) -> DataFrame:
+        return days.withColumn("is_payment", F.lit(True)).unionByName(
+            sign_ups.withColumn("is_payment", F.lit(False))
+        )
+
+    schema, bucket = "user_id bigint, day date, bucket int", user_bucket(store)
+    days = Journal(store, "payer_settled_days", schema, "bucket")
+    sign_ups = Journal(store, "payer_sign_ups", schema, "bucket")
+    buckets = {
+        *days.record_unseen(number, paid.select("*", bucket)),
+        *sign_ups.record_unseen(number, signed_up.select("*", bucket)),
+    }
+    new = as_facts(days.entry(number), sign_ups.entry(number))
+    old = as_facts(days.read(buckets, before=number), sign_ups.read(buckets, before=number))
+    old = narrowed_to(old, new.select("user_id"))
 
     def standing(sign: int, counts: Column) -> Column:
         is_payment = F.col("is_payment")

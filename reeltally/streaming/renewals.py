@@ -57,7 +57,7 @@ class MissedRenewals(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         rows = stream.where(is_trial() | is_charge())
-        return rows.select("user_id", payment_day(), "is_trial", user_bucket()).dropna()
+        return rows.select("user_id", payment_day(), "is_trial", user_bucket(self.store)).dropna()
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         schema = "user_id bigint, day date, is_trial int, bucket int"

@@ -11,10 +11,11 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from reeltally import Store
+from reeltally import FileSource, Store, Tables
 from reeltally.definitions import sql_definition
 from reeltally.settings import PINNED, Settings
 from reeltally.sources.schemas import SCHEMAS
+from tests.datasets import write_table
 
 
 class Stopped(Exception):
@@ -34,6 +35,35 @@ class StoppingStore(Store):
         return super()._writer(*arguments)
 
 
+class Landing:
+    """A source folder in which the rows of one table arrive file by file."""
+
+    def __init__(self, spark, folder, followed, **fixed):
+        self.folder, self.followed = folder, followed
+        one_by_one = FileSource(str(folder), stream_options={"maxFilesPerTrigger": "1"})
+        self.tables = Tables(spark, one_by_one)
+        (folder / followed).mkdir(parents=True)
+        for table, rows in fixed.items():
+            write_table(folder / f"{table}.parquet", table, rows)
+
+    def add(self, rows):
+        folder = self.folder / self.followed
+        file = folder / f"{len(list(folder.iterdir()))}.parquet"
+        write_table(file, self.followed, rows)
+        return file
+
+
+def stopped_before_commit(job):
+    """The job, stopped after all writes of a micro-batch but before Spark has noted it as done."""
+
+    class Uncommitted(job):
+        def apply(self, rows, batch):
+            super().apply(rows, batch)
+            raise Stopped("stopped for the test")
+
+    return Uncommitted
+
+
 def files_in(folder: Path | str) -> set[Path]:
     """The data files under a folder. Spark gives the files of every write new names."""
     return set(Path(folder).rglob("part-*"))
@@ -60,6 +90,18 @@ def record_writes(monkeypatch) -> list[str]:
     return plans
 
 
+def record_reads(monkeypatch) -> list[str]:
+    """A list that from now on gains every partition folder that is picked out of a store's table."""
+    paths, read = [], Store.read
+
+    def recording(store, table, schema, folders=None):
+        paths.extend(f"{table}/{folder}" for folder in folders or ())
+        return read(store, table, schema, folders)
+
+    monkeypatch.setattr(Store, "read", recording)
+    return paths
+
+
 def connect(folder: Path | str):
     """An in-process DuckDB connection with the folder's five tables as views."""
     connection = duckdb.connect()

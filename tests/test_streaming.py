@@ -6,18 +6,20 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reeltally import FileSource, Tables
+from reeltally import Tables
 from reeltally.errors import InputError
 from reeltally.operators.report.headline import kpi_report
 from reeltally.settings import PINNED, Settings
 from reeltally.streaming import billing, payers, renewals, viewing
 from tests.datasets import at, messy_rows, worked_example, write_table
 from tests.support import (
-    Stopped,
+    Landing,
     StoppingStore,
     assert_matches_definition,
     assert_same_rows,
     files_in,
+    record_reads,
+    stopped_before_commit,
 )
 
 JOBS = {
@@ -32,35 +34,6 @@ JOBS = {
 }
 
 
-class Landing:
-    """A source folder in which the rows of one table arrive file by file."""
-
-    def __init__(self, spark, folder, followed, **fixed):
-        self.folder, self.followed = folder, followed
-        one_by_one = FileSource(str(folder), stream_options={"maxFilesPerTrigger": "1"})
-        self.tables = Tables(spark, one_by_one)
-        (folder / followed).mkdir(parents=True)
-        for table, rows in fixed.items():
-            write_table(folder / f"{table}.parquet", table, rows)
-
-    def add(self, rows):
-        folder = self.folder / self.followed
-        file = folder / f"{len(list(folder.iterdir()))}.parquet"
-        write_table(file, self.followed, rows)
-        return file
-
-
-def stopped_before_commit(job):
-    """The job, stopped after all writes of a micro-batch but before Spark has noted it as done."""
-
-    class Uncommitted(job):
-        def apply(self, rows, batch):
-            super().apply(rows, batch)
-            raise Stopped("stopped for the test")
-
-    return Uncommitted
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_arrivals_and_stops_do_not_change_the_result(spark, messy, tmp_path, store, name):
     job, fixed = JOBS[name], messy_rows()
@@ -147,6 +120,22 @@ def test_late_and_second_sign_ups_count_earlier_payments(spark, tmp_path, store)
     assert report([*users, (1, "2024-06-01")]) == [round((10 / 3 + 1) / 11 * 299, 2), 50.0]
 
 
+def test_one_new_payment_opens_one_bucket_of_user_days(spark, tmp_path, store, monkeypatch):
+    fixed = worked_example()
+    payments = fixed.pop("payments")
+    landing = Landing(spark, tmp_path / "source", "payments", **fixed)
+    landing.add(payments)
+    payers.current_payer_summaries(landing.tables, store)
+    reads = record_reads(monkeypatch)
+
+    landing.add([(30, 2, "2024-11-09", 0, 1)])
+    shares = payers.current_payer_summaries(landing.tables, store).new_payer_shares
+
+    assert shares.where("day = '2024-11-09'").first().new_payer_share == 40.0
+    opened = {path.rpartition("/")[2] for path in reads if path.startswith("payer_settled_days")}
+    assert len(opened) == 1
+
+
 def test_an_alert_falls_due_without_new_rows_and_a_late_charge_withdraws_it(spark, tmp_path, store):
     landing = Landing(spark, tmp_path / "source", "payments")
 
