@@ -40,10 +40,14 @@ def payer_calendars(users: DataFrame, payments: DataFrame) -> DataFrame:
 
 def active_cells(users: DataFrame, payments: DataFrame) -> DataFrame:
     """`active_users` per cohort and payment month, without the empty cells."""
+    return cells_of_calendars(payer_calendars(users, payments))
+
+
+def cells_of_calendars(calendars: DataFrame) -> DataFrame:
+    """`active_cells` from rows like those of `payer_calendars`."""
     months = F.array_distinct(F.transform("payment_days", month_of))
     return (
-        payer_calendars(users, payments)
-        .select(F.explode("cohorts").alias("cohort"), "payment_days")
+        calendars.select(F.explode("cohorts").alias("cohort"), "payment_days")
         .select("cohort", F.explode(months).alias("payment_month"))
         .groupBy("cohort", "payment_month")
         .agg(F.count("*").alias("active_users"))
@@ -52,7 +56,8 @@ def active_cells(users: DataFrame, payments: DataFrame) -> DataFrame:
 
 def with_cohort_sizes(active: DataFrame, users: DataFrame) -> DataFrame:
     """Add `cohort_size` to active cells. A cohort that has none gets one row with a null month."""
-    return cohort_sizes(users).join(active, "cohort", "left")
+    # Both sides have the size of the calendar. In one task they meet without a further exchange.
+    return cohort_sizes(users).coalesce(1).join(F.broadcast(active), "cohort", "left")
 
 
 def retention_cells(users: DataFrame, payments: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ class RecentFacts:
     """All that a run needs of payments and playbacks, apart from each payer's history.
 
     Attributes:
-        payments: The rows of the report's window and of the month before it.
+        payments: The rows of the report's window and of the month before it. The report only
+            counts them by day, so each time is cut to its day and each payment id is 0 or null.
         viewing: The window's `viewing_days`.
     """
 
@@ -29,8 +30,14 @@ class RecentFacts:
     @classmethod
     def of(cls, tables: Tables, settings: Settings) -> RecentFacts:
         payments = paid_within(tables.payments, DaySpan(settings.anchor(2), settings.window.last))
-        viewing = viewing_days(tables.activity, tables.titles, settings)
-        return cls(payments.drop("recorded_at", "recorded_day"), viewing)
+        counted = payments.selectExpr(
+            "user_id",
+            "date(payment_date) AS payment_date",
+            "is_trial",
+            "partner_id",
+            "0 * user_payment_id AS user_payment_id",
+        )
+        return cls(counted, viewing_days(tables.activity, tables.titles, settings))
 
     def stored(self) -> RecentFacts:
         """The same facts after one scan of each input, for any number of readers."""

@@ -42,12 +42,13 @@ def with_completion(playbacks: DataFrame, titles: DataFrame) -> DataFrame:
     from the same pass.
     """
     per_title = (
-        title_durations(titles)
-        .groupBy("title_id")
-        .agg(
-            F.expr("count_if(duration != 0) AS durations"),
-            F.expr("min(nullif(duration, 0)) AS duration"),
-            F.expr("sum(try_divide(1, duration)) AS per_minute"),
+        titles.groupBy("title_id")
+        .agg(F.expr("sort_array(collect_set(nullif(duration, 0))) AS listed"))
+        .selectExpr(
+            "title_id",
+            "bigint(size(listed)) AS durations",
+            "get(listed, 0) AS duration",
+            "aggregate(listed, 0D, (total, one) -> total + 1 / one) AS per_minute",
         )
     )
     timed = playbacks.withColumn("minutes", playback_minutes())
@@ -55,7 +56,7 @@ def with_completion(playbacks: DataFrame, titles: DataFrame) -> DataFrame:
         *playbacks.columns,
         "durations IS NOT NULL AS in_catalog",
         # Dividing, where one duration allows it, keeps the sum exact for a mean that ends in a tie.
-        "if(durations = 1, minutes / duration, minutes * per_minute) AS completion_sum",
+        "if(durations > 1, minutes * per_minute, minutes / duration) AS completion_sum",
         "if(minutes IS NULL, 0, durations) AS completion_count",
     )
 
