@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.operators.cohorts import lifetime, progress, retention
+from reeltally.operators.cohorts import intervals, lifetime, progress, retention
 from reeltally.settings import PINNED, Settings
 from reeltally.sources.tables import Location, Tables
 
@@ -50,6 +50,15 @@ def ltr_sensitivity(
     return lifetime.ltr_sensitivity(tables.users, tables.payments, settings.price)
 
 
+def ltr_ltv_intervals(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Standard errors and 95% intervals of lifetime revenue and value, and of their moves."""
+    tables = Tables(spark, source)
+    classes = intervals.AccountClasses.of(tables.users, tables.payments, tables.commissions, settings)
+    return intervals.lifetime_intervals(classes, settings)
+
+
 def cohort_retention_by_age(spark: SparkSession, source: Location) -> DataFrame:
     """Retention by calendar months since a user's first sign-up."""
     tables = Tables(spark, source)
