@@ -54,14 +54,21 @@ class StreamJob(ABC):
             every: The time between micro-batches, such as '10 minutes'. Without it, the job works
                 off what has arrived and stops.
         """
+        return self.follow(self.prepare(self.open_stream(self.follows, stream)), every)
+
+    def open_stream(self, table: str, stream: DataFrame | None) -> DataFrame:
+        """A stream of an input table under its declared schema; by default that of its files."""
         if stream is None:
             if not isinstance(self.tables.source, FileSource):
                 raise InputError("only table files can be followed; pass any other stream in")
-            stream = self.tables.source.read_stream(self.tables.spark, self.follows)
+            stream = self.tables.source.read_stream(self.tables.spark, table)
+        return declared_columns(stream, table)
+
+    def follow(self, prepared: DataFrame, every: str | None) -> StreamingQuery:
+        """Hand the micro-batches of a prepared stream to `apply`."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(declared_columns(stream, self.follows))
-            .writeStream.outputMode(self.output_mode)
+            prepared.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.store.path(f"_checkpoints/{self.table}"))
             .foreachBatch(self.apply)
             .trigger(**trigger)

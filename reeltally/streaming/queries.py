@@ -10,7 +10,7 @@ from reeltally.operators.report import headline
 from reeltally.settings import PINNED, Settings
 from reeltally.sinks.store import Store
 from reeltally.sources.tables import Location, Tables
-from reeltally.streaming import billing, payers, renewals, viewing
+from reeltally.streaming import activation, billing, payers, renewals, viewing
 from reeltally.streaming.job import StreamJob
 
 
@@ -28,6 +28,13 @@ def stream_trial_conversion(
     return _run_from_start(billing.TrialConversion, spark, source, settings)
 
 
+def stream_trial_activation(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Each trial's time to its first playback, from the payment and the playback stream."""
+    return _run_from_start(activation.TrialActivation, spark, source, settings)
+
+
 def stream_new_payer_share(
     spark: SparkSession, source: Location, settings: Settings = PINNED
 ) -> DataFrame:

@@ -22,6 +22,7 @@ ROUTED_BY_SIZE = [
     "stream_daily_engagement",
     "stream_kpi_report",
     "stream_new_payer_share",
+    "stream_trial_activation",
     "title_audience_overlap",
     "title_drop_off",
     "title_performance",
