@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.models import daily_forecast, predictions, segments, subscribers, title_effects
+from reeltally.models import (
+    daily_forecast,
+    hazards,
+    level_shifts,
+    predictions,
+    segments,
+    subscribers,
+    title_effects,
+)
 from reeltally.settings import PINNED, Settings
 from reeltally.sources.tables import Location, Tables
 
@@ -61,3 +69,20 @@ def daily_kpi_forecast(
     """Forecast and actual trials, charges and playbacks for the report's window."""
     tables = Tables(spark, source)
     return daily_forecast.daily_forecast(tables.payments, tables.activity, settings)
+
+
+def churn_hazard_ratios(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """How views, playback length and completion go with the risk of lapsing at equal tenure."""
+    tables = Tables(spark, source)
+    return hazards.churn_hazard_ratios(
+        tables.payments, tables.activity, tables.titles, settings.as_of
+    )
+
+
+def partner_level_shifts(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """The stretches between lasting shifts in each partner's daily trials and charges."""
+    return level_shifts.partner_level_shifts(Tables(spark, source).payments, settings.as_of)

@@ -125,18 +125,25 @@ def winback(payments: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def first_run_of_users(payments: DataFrame, as_of: date) -> DataFrame:
+    """Each payer's first run of charged months: the number of its `first` month and its `length`.
+
+    Only months completed before `as_of` count.
+    """
+    first = F.col("months")[0]
+    length = F.size(F.filter("months", lambda month, position: month - position == first))
+    charges = payments.where(is_charge() & (payment_day() < F.lit(as_of.replace(day=1))))
+    return subscribed_months(charges).select("user_id", first.alias("first"), length.alias("length"))
+
+
 def first_runs(payments: DataFrame, as_of: date) -> DataFrame:
     """Payers by the `length` of their first run of charged months: `churned` and `still_open`.
 
     Only months completed before `as_of` count, and a run that reaches the last of them is open.
     """
-    this_month = F.lit(as_of.replace(day=1))
-    first = F.col("months")[0]
-    length = F.size(F.filter("months", lambda month, position: month - position == first))
-    is_open = first + F.col("length") == month_number(this_month)
+    is_open = F.col("first") + F.col("length") == month_number(F.lit(as_of))
     return (
-        subscribed_months(payments.where(is_charge() & (payment_day() < this_month)))
-        .withColumn("length", length)
+        first_run_of_users(payments, as_of)
         .groupBy("length")
         .agg(F.count_if(~is_open).alias("churned"), F.count_if(is_open).alias("still_open"))
     )
