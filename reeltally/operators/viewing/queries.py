@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.operators.viewing import audience, catalog, concurrency, sessions, sketches, titles
+from reeltally.operators.viewing import (
+    audience,
+    catalog,
+    concurrency,
+    paths,
+    sessions,
+    sketches,
+    titles,
+)
 from reeltally.operators.viewing.overlap import audience_overlap
 from reeltally.settings import PINNED, Settings
 from reeltally.sources.tables import Location, Tables
@@ -83,3 +91,8 @@ def title_audience_overlap(spark: SparkSession, source: Location) -> DataFrame:
     """For every title, the ten titles whose audience is most like its own."""
     tables = Tables(spark, source)
     return audience_overlap(tables.activity, tables.titles)
+
+
+def viewing_paths(spark: SparkSession, source: Location) -> DataFrame:
+    """Every frequent run of titles, and how often its beginning leads to its last title."""
+    return paths.viewing_paths(Tables(spark, source).activity)
