@@ -14,21 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.errors import InputError
 from reeltally.jobs import books, daily_metrics, extract, ledger, report, summaries, validation
 from reeltally.jobs.arrivals import known_before
+from reeltally.jobs.history import PayerHistory
+from reeltally.jobs.releases import release_report, releases_of, restatements
+from reeltally.operators.report.headline import PayerSummaries
 from reeltally.operators.report.message import report_message
+from reeltally.operators.viewing.turnover import turnover_between
 from reeltally.registry import QUERIES, run_query
 from reeltally.settings import DaySpan, Settings, parse_day
-from reeltally.sinks.store import Store
+from reeltally.sinks.store import DEFAULT_USER_BUCKETS, Store
 from reeltally.sources.database import DatabaseSource
 from reeltally.sources.files import FileSource
 from reeltally.sources.schemas import SCHEMAS
 from reeltally.sources.tables import Source, Tables
-from reeltally.streaming import billing, payers, renewals, viewing
+from reeltally.streaming import activation, billing, payers, renewals, viewing
 
 _STREAM_JOBS = {
     job.table: job
     for job in (
         billing.DailyBilling,
         billing.TrialConversion,
+        activation.TrialActivation,
         billing.NewPayerShare,
         billing.CohortRetention,
         renewals.MissedRenewals,
@@ -63,9 +68,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ValueError as error:
         parser.error(str(error))
     spark = SparkSession.builder.appName(f"reeltally {arguments.command}").getOrCreate()
-    tables, store = Tables(spark, _source(arguments)), Store(spark, arguments.target)
     try:
-        arguments.job(_Run(arguments, tables, store, settings))
+        store = Store(spark, arguments.target, arguments.user_buckets)
+        arguments.job(_Run(arguments, Tables(spark, _source(arguments)), store, settings))
     except InputError as error:
         print(f"reeltally: {error}", file=sys.stderr)
         return 1
@@ -74,6 +79,34 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _report(run: _Run) -> None:
     """Publish the KPIs, message and charts of a run date, and print the message."""
+    tables, labels, payer_summaries = _report_inputs(run)
+    report.run_daily_report(tables, run.store, run.settings, labels, payer_summaries)
+    _print_message(run.store, run.settings.as_of)
+
+
+def _release(run: _Run) -> None:
+    """Release a run date's report whole, and print its message and the numbers that it restates."""
+    releases = releases_of(run.store, run.settings.as_of)
+    if run.arguments.reinstate is None:
+        tables, labels, payer_summaries = _report_inputs(run)
+        release = release_report(tables, run.store, run.settings, labels, payer_summaries)
+    else:
+        release = releases.reinstate(run.arguments.reinstate)
+    print(f"release {release.number}")
+    _print_message(releases.open(release.number), run.settings.as_of)
+    if release.number > 1:
+        changed = restatements(run.store, run.settings.as_of, release.number)
+        _show(changed.orderBy("section", "series", "day"))
+
+
+def _releases(run: _Run) -> None:
+    """List the releases of a run date, each with the folder that holds its tables."""
+    releases = releases_of(run.store, run.settings.as_of)
+    for number in releases.numbers():
+        print(number, releases.manifest(number).released_at, releases.open(number).root)
+
+
+def _report_inputs(run: _Run) -> tuple[Tables, dict[str, str] | None, PayerSummaries | None]:
     tables, labels, payer_summaries = run.tables, None, None
     if run.arguments.labels:
         labels = json.loads(run.arguments.labels.read_text(encoding="utf-8"))
@@ -81,8 +114,13 @@ def _report(run: _Run) -> None:
         tables = known_before(tables, run.settings.midnight)
     if run.arguments.incremental:
         payer_summaries = payers.current_payer_summaries(tables, run.store)
-    report.run_daily_report(tables, run.store, run.settings, labels, payer_summaries)
-    print(report_message(report.stored_lines(run.store, run.settings.as_of)).first().message)
+    if run.arguments.from_history:
+        payer_summaries = PayerHistory(run.store).summaries()
+    return tables, labels, payer_summaries
+
+
+def _print_message(store: Store, as_of: date) -> None:
+    print(report_message(report.stored_lines(store, as_of)).first().message)
 
 
 def _reconcile(run: _Run) -> None:
@@ -125,7 +163,7 @@ def _merge(run: _Run) -> None:
 def _close(run: _Run) -> None:
     """Close the billing books, entering late and corrected payments as adjustments."""
     payments = run.tables.needing("recorded_at").payments
-    _show(books.close_books(payments, run.store, run.settings.price, run.arguments.since))
+    _show(books.close_books(payments, run.store, run.settings, run.arguments.since))
 
 
 def _matrix(run: _Run) -> None:
@@ -135,8 +173,20 @@ def _matrix(run: _Run) -> None:
 
 
 def _sketches(run: _Run) -> None:
-    """Store one sketch of viewers per day."""
+    """Store sketches of each day's viewers, for counting audiences and for comparing them."""
     summaries.publish_viewer_sketches(run.tables.activity, run.store, run.arguments.since)
+    summaries.publish_audience_sketches(run.tables.activity, run.store, run.arguments.since)
+
+
+def _turnover(run: _Run) -> None:
+    """Print the viewers kept, won and lost between two ranges of days, from the stored sketches."""
+    spans = DaySpan(*run.arguments.period), DaySpan(*run.arguments.earlier)
+    _show(turnover_between(summaries.stored_audience_sketches(run.store), *spans))
+
+
+def _history(run: _Run) -> None:
+    """Store the sign-ups and payment days in buckets by user."""
+    PayerHistory(run.store).refresh(run.tables.users, run.tables.payments, run.arguments.since)
 
 
 def _stream(run: _Run) -> None:
@@ -176,15 +226,13 @@ def _parser() -> argparse.ArgumentParser:
         _add_shared_options(subparser)
         return subparser
 
-    daily = command("report", _report)
-    daily.add_argument("--labels", type=Path, help="JSON file that maps metric names to labels")
-    history = daily.add_mutually_exclusive_group()
-    history.add_argument(
-        "--without-late-rows", action="store_true", help="use only rows recorded before --as-of"
-    )
-    history.add_argument(
-        "--incremental", action="store_true", help="keep payer summaries instead of rereading all"
+    _add_report_options(command("report", _report))
+    release = command("release", _release)
+    _add_report_options(release)
+    release.add_argument(
+        "--reinstate", type=int, metavar="NUMBER", help="release an earlier release again instead"
     )
+    command("releases", _releases)
     command("reconcile", _reconcile)
     backfill = command("backfill", _backfill)
     backfill.add_argument("first", type=_day, help="first run date, YYYY-MM-DD")
@@ -194,12 +242,16 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh)
     command("merge", _merge)
     command("close", _close).add_argument(
-        "--since", type=_day, default=date.min, help="close only this day's month and later ones"
+        "--since", type=_day, help="close this day's month and later ones (default: all open ones)"
     )
     command("matrix", _matrix)
-    command("sketches", _sketches).add_argument(
-        "--since", type=_day, default=date.min, help="renew only this day's month and later ones"
-    )
+    for renewing in (command("sketches", _sketches), command("history", _history)):
+        renewing.add_argument(
+            "--since", type=_day, default=date.min, help="renew only this day's month and later ones"
+        )
+    turnover = command("turnover", _turnover)
+    for option in ("--period", "--earlier"):
+        turnover.add_argument(option, type=_day, nargs=2, required=True, metavar=("FIRST", "LAST"))
     stream = command("stream", _stream)
     stream.add_argument("name", choices=sorted(_STREAM_JOBS))
     stream.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
@@ -209,6 +261,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_report_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--labels", type=Path, help="JSON file that maps metric names to labels")
+    history = parser.add_mutually_exclusive_group()
+    for option, meaning in (
+        ("--without-late-rows", "use only rows recorded before --as-of"),
+        ("--incremental", "keep payer summaries instead of rereading all"),
+        ("--from-history", "take cohorts and first payment days from the stored payer history"),
+    ):
+        history.add_argument(option, action="store_true", help=meaning)
+
+
 def _add_shared_options(parser: argparse.ArgumentParser) -> None:
     places = {"source": "folder of tables or JDBC URL", "target": "output folder"}
     for option, meaning in places.items():
@@ -227,6 +290,11 @@ def _add_shared_options(parser: argparse.ArgumentParser) -> None:
         metavar="INPUT=NAME",
         help="the source's name for an input table; may be repeated",
     )
+    parser.add_argument(
+        "--user-buckets",
+        type=int,
+        help=f"parts of the tables kept by user, fixed on first use (default: {DEFAULT_USER_BUCKETS})",
+    )
     for option, kind, default, meaning in (
         ("--format", str, FileSource.file_format, "table files are parquet or orc"),
         ("--connections", int, DatabaseSource.connections, "parallel reads of a database table"),

@@ -1,7 +1,8 @@
 """Closing the billing books month by month.
 
 A closed month is never rewritten. A payment that arrives or is corrected later enters the month in
-which it arrives, as an adjustment to the month that it is dated in.
+which it arrives, as an adjustment to the month that it is dated in. A row that turns up with an
+arrival in a closed month, or with none, enters the first month that is still open.
 """
 
 from datetime import date
@@ -10,10 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import month_of
+from reeltally.functions.numbers import summed
 from reeltally.operators.billing.facts import latest_version
+from reeltally.settings import Settings
 from reeltally.sinks.store import Store
 
 _TABLE = "month_close"
+_RUNS = "month_close_runs"
 _COLUMNS = {
     "close_month": "date",
     "payment_month": "date",
@@ -25,7 +29,7 @@ _COLUMNS = {
 }
 
 
-def closing_entries(payments: DataFrame, price: int) -> DataFrame:
+def booked_changes(payments: DataFrame) -> DataFrame:
     """How each month's close changes the trials and charges that stand for each payment month.
 
     A row is booked in the month of its arrival, or else of its date, and needs a payment id. At a
@@ -34,7 +38,6 @@ def closing_entries(payments: DataFrame, price: int) -> DataFrame:
     booked = month_of(F.coalesce("recorded_at", "payment_date")).alias("close_month")
     # An id has at most one row per month by then.
     closes = Window.partitionBy("user_payment_id").orderBy("close_month")
-    to_date = Window.partitionBy("payment_month").orderBy("close_month")
     return (
         payments.groupBy("user_payment_id", booked)
         .agg(latest_version().alias("version"))
@@ -47,19 +50,51 @@ def closing_entries(payments: DataFrame, price: int) -> DataFrame:
             F.expr("sum(if(version.is_trial = 1, sign, 0)) AS trial_change"),
             F.expr("sum(if(version.is_trial = 0, sign, 0)) AS charge_change"),
         )
-        .where("payment_month IS NOT NULL AND (trial_change != 0 OR charge_change != 0)")
+        .where("payment_month IS NOT NULL")
+    )
+
+
+def closing_entries(changes: DataFrame, closed: DataFrame, first: date, price: int) -> DataFrame:
+    """The entries from the month `first` on, which carry on from the stored ones before it.
+
+    Whatever `booked_changes` now finds in earlier months, and the closed books lack, goes into
+    `first`. So the entries of a payment month always add up to its `cash_to_date`.
+    """
+    taken_off = closed.selectExpr(
+        "close_month",
+        "payment_month",
+        "-trial_change AS trial_change",
+        "-charge_change AS charge_change",
+        "cash_change AS closed_cash",
+    )
+    open_month = F.greatest("close_month", F.expr(f"DATE '{first}'")).alias("close_month")
+    to_date = Window.partitionBy("payment_month").orderBy("close_month")
+    return (
+        changes.unionByName(taken_off, allowMissingColumns=True)
+        .groupBy(open_month, "payment_month")
+        .agg(*summed("trial_change", "charge_change", "closed_cash"))
         .withColumn("cash_change", F.col("charge_change") * price)
-        .withColumn("cash_to_date", F.sum("cash_change").over(to_date))
+        .withColumn("cash_to_date", F.sum(F.expr("closed_cash + cash_change")).over(to_date))
         .withColumn("is_adjustment", F.col("payment_month") < F.col("close_month"))
+        .where("trial_change != 0 OR charge_change != 0")
+        .select(*_COLUMNS)
     )
 
 
-def close_books(payments: DataFrame, store: Store, price: int, since: date = date.min) -> DataFrame:
-    """Close the month of `since` and all later ones, leave earlier ones, and return all entries."""
-    first = since.replace(day=1)
-    entries = closing_entries(payments, price).where(f"close_month >= DATE '{first}'")
-    own = f"close_month={first}"
-    later = [folder for folder in store.folders(_TABLE, "close_month=*") if folder > own]
-    store.rebuild_partitions(_TABLE, entries, [own, *later])
+def close_books(
+    payments: DataFrame, store: Store, settings: Settings, since: date | None = None
+) -> DataFrame:
+    """Close all open months, leave the earlier ones untouched, and return all entries.
+
+    A month stays open until a run dated after its end has closed it. `since` names the first month
+    to close instead, which reopens it if need be.
+    """
+    runs = store.marks(_RUNS)
+    first = (since or (date.fromisoformat(runs[-1]) if runs else date.min)).replace(day=1)
+    own, stored = f"close_month={first}", store.folders(_TABLE, "close_month=*")
     schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
+    closed = store.read(_TABLE, schema, [folder for folder in stored if folder < own])
+    entries = closing_entries(booked_changes(payments), closed, first, settings.price)
+    store.rebuild_partitions(_TABLE, entries, [own, *(folder for folder in stored if folder > own)])
+    store.mark(_RUNS, str(settings.as_of))
     return store.read(_TABLE, schema).select(*_COLUMNS)

@@ -8,13 +8,17 @@ from dataclasses import replace
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltally.jobs import books, daily_metrics, extract, ledger, report, summaries, validation
 from reeltally.jobs.arrivals import known_before
+from reeltally.jobs.history import PayerHistory
+from reeltally.jobs.releases import release_report, released_numbers, releases_of
 from reeltally.operators.cohorts.retention import matrix_as_lists
 from reeltally.operators.report import charts, headline, message
 from reeltally.operators.report.window import RecentFacts
 from reeltally.operators.viewing.sketches import active_viewers
+from reeltally.operators.viewing.turnover import audience_turnover
 from reeltally.settings import PINNED, DaySpan, Settings
 from reeltally.sinks.store import Store
 from reeltally.sources.tables import Location, Tables
@@ -70,6 +74,23 @@ def report_rerun(spark: SparkSession, source: Location, settings: Settings = PIN
     return report.stored_kpis(store).select("as_of", "metric", *headline.COMPARISON_COLUMNS)
 
 
+def report_releases(spark: SparkSession, source: Location, settings: Settings = PINNED) -> DataFrame:
+    """Release a morning's report, abandon a later draft, release again; what readers get each time."""
+    tables, store = Tables(spark, source), Store.fresh(spark, "releases")
+
+    def read_after(run: int) -> DataFrame:
+        return released_numbers(store, settings.as_of).select(F.lit(run).alias("after_run"), "*")
+
+    release_report(known_before(tables, settings.midnight), store, settings)
+    seen = read_after(1)
+    two_days_on = known_before(tables, settings.midnight + timedelta(days=2))
+    draft = releases_of(store, settings.as_of).draft()
+    report.publish_kpis(draft, headline.kpi_history(two_days_on, settings))
+    seen = seen.unionByName(read_after(2))
+    release_report(tables, store, settings)
+    return seen.unionByName(read_after(3))
+
+
 def kpi_report_backfill(
     spark: SparkSession, source: Location, settings: Settings = PINNED
 ) -> DataFrame:
@@ -118,7 +139,7 @@ def billing_month_close(
 ) -> DataFrame:
     """Close the books of every month, and return the entries and adjustments."""
     tables, store = Tables(spark, source).needing("recorded_at"), Store.fresh(spark, "books")
-    return books.close_books(tables.payments, store, settings.price)
+    return books.close_books(tables.payments, store, settings)
 
 
 def cohort_retention_matrix(spark: SparkSession, source: Location) -> DataFrame:
@@ -133,6 +154,19 @@ def approx_active_viewers(spark: SparkSession, source: Location) -> DataFrame:
     return active_viewers(summaries.publish_viewer_sketches(tables.activity, store))
 
 
+def approx_audience_turnover(spark: SparkSession, source: Location) -> DataFrame:
+    """Store one sketch of the audience per day, and estimate the viewers kept, won and lost."""
+    tables, store = Tables(spark, source), Store.fresh(spark, "audience")
+    return audience_turnover(summaries.publish_audience_sketches(tables.activity, store))
+
+
+def payer_history(spark: SparkSession, source: Location) -> DataFrame:
+    """Store sign-ups and payment days in buckets by user, and join them without a shuffle."""
+    tables, history = Tables(spark, source), PayerHistory(Store.fresh(spark, "history"))
+    history.refresh(tables.users, tables.payments)
+    return history.payer_days()
+
+
 def _published_charts(spark: SparkSession, source: Location, settings: Settings) -> Store:
     tables, store = Tables(spark, source), Store.fresh(spark, "charts")
     kpis = headline.kpi_history(tables, settings, charts.CHARTED_KPIS)

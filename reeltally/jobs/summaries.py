@@ -1,5 +1,6 @@
-"""Two stored summaries: the wide retention table and daily sketches of viewers."""
+"""Stored summaries: the wide retention table and daily sketches of viewers."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from reeltally.functions.dates import month_of
 from reeltally.operators.cohorts.retention import retention_cells, retention_matrix
 from reeltally.operators.viewing.sketches import daily_viewer_sketches
+from reeltally.operators.viewing.turnover import daily_audience_sketches
 from reeltally.plans.pruning import played_within
 from reeltally.plans.workspace import materialize
 from reeltally.settings import DaySpan
@@ -25,7 +27,39 @@ def publish_viewer_sketches(activity: DataFrame, store: Store, since: date = dat
     The audience of any range of days can be estimated from it without reading a playback. Months
     before that of `since` are neither read nor replaced.
     """
+    return _publish_sketches("viewer_sketches", daily_viewer_sketches, activity, store, since)
+
+
+def publish_audience_sketches(
+    activity: DataFrame, store: Store, since: date = date.min
+) -> DataFrame:
+    """Store `audience_sketches`, at most half a megabyte per day, and return the whole table.
+
+    The audiences of any two ranges of days can be compared from it without reading a playback.
+    Months before that of `since` are neither read nor replaced.
+    """
+    return _publish_sketches("audience_sketches", daily_audience_sketches, activity, store, since)
+
+
+def stored_audience_sketches(store: Store) -> DataFrame:
+    """The table `audience_sketches` as it stands."""
+    return _stored_sketches("audience_sketches", store)
+
+
+def _publish_sketches(
+    table: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    activity: DataFrame,
+    store: Store,
+    since: date,
+) -> DataFrame:
     recent = played_within(activity, DaySpan(since.replace(day=1), date.max))
-    by_month = daily_viewer_sketches(recent).withColumn("month", month_of("day"))
-    store.replace_partitions("viewer_sketches", by_month, ["month"])
-    return store.read("viewer_sketches", by_month.schema).drop("month")
+    first = f"month={since.replace(day=1)}"
+    later = [folder for folder in store.folders(table, "month=*") if folder > first]
+    by_month = summarize(recent).withColumn("month", month_of("day"))
+    store.rebuild_partitions(table, by_month, [first, *later])
+    return _stored_sketches(table, store)
+
+
+def _stored_sketches(table: str, store: Store) -> DataFrame:
+    return store.read(table, "day date, views bigint, sketch binary, month date").drop("month")

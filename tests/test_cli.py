@@ -31,6 +31,26 @@ def test_report_options_change_nothing_when_no_row_is_late(example, store, optio
     assert_matches_definition(report.stored_numbers(store, PINNED), "daily_report_run", example)
 
 
+def test_a_report_is_released_from_the_stored_history_reinstated_and_listed(capsys):
+    assert main(["history", "--user-buckets", "2"]) == 0
+    for arguments in (["release", "--from-history"], ["release", "--reinstate", "1"]):
+        assert main([*arguments, "--as-of", "2024-11-10"]) == 0
+    assert capsys.readouterr().out.count("ltr(currency): 90.61 (99.67)") == 2
+
+    assert main(["releases", "--as-of", "2024-11-10"]) == 0
+
+    first, second = (line.split() for line in capsys.readouterr().out.splitlines())
+    assert (first[0], second[0], first[2]) == ("1", "2", second[2])
+
+
+def test_turnover_compares_two_ranges_of_the_stored_sketches(capsys):
+    assert main(["sketches"]) == 0
+
+    assert main("turnover --period 2024-11-01 2024-11-30 --earlier 2024-09-01 2024-09-30".split()) == 0
+
+    assert capsys.readouterr().out.replace(" ", "").splitlines()[3] == "|4|1|2|0|"
+
+
 def test_backfill_takes_the_first_and_last_run_date(store):
     assert main(["backfill", "2024-11-08", "2024-11-10"]) == 0
 

@@ -4,11 +4,11 @@ from datetime import date
 
 import pytest
 
-from reeltally import Tables
+from reeltally import Settings, Tables
 from reeltally.jobs.books import close_books
 from reeltally.registry import QUERIES
-from reeltally.settings import shift_months
-from tests.datasets import write_tables
+from reeltally.settings import PINNED, shift_months
+from tests.datasets import at, write_tables
 from tests.support import assert_same_rows, files_in
 
 
@@ -71,6 +71,79 @@ ON_THE_EXAMPLE = {
         (1, 6, 2, 1, 1, 0.5),
         (1, 10, 2, 0, 1, 0.5),
     ],
+    "playback_facts": [
+        (9, 1, at("2024-10-09 10:00"), OCT, 30.0, 60.0, 0.5),
+        (11, 2, at("2024-10-09 23:30"), OCT, 80.0, 120.0, 2 / 3),
+        (9, 1, at("2024-11-09 10:00"), NOV, 120.0, 60.0, 2.0),
+        (9, 2, at("2024-11-09 12:00"), NOV, 30.0, 120.0, 0.25),
+        (11, 1, at("2024-11-09 13:00"), NOV, None, 60.0, None),
+    ],
+    "daily_acquisition_cost": [
+        *((day(month, 5), 1, 0, 100.0, 100.0) for month in range(1, 9)),
+        (SEP, 2, 0, 210.0, 70.0),
+        (OCT, 3, 1, 210.0, 70.0),
+        (NOV, 2, 0, 200.0, 100.0),
+    ],
+    "ltr_sensitivity: horizon IN (1, 6, 7) AND cohorts IN (1, 10)": [
+        (1, 1, 1.0, 299.0),
+        (6, 1, 2.0, 598.0),
+        (7, 1, 3.0, 897.0),
+        (1, 10, 11 / 60, 11 / 60 * 299),
+        (6, 10, 1 / 3, 299 / 3),
+        (7, 10, 13 / 30, 13 / 30 * 299),
+    ],
+    "cohort_retention_by_age: month(cohort) IN (1, 9, 10)": [
+        (day(1), 0, 1, 1, 0, 1.0),
+        *((day(1), age, 1, 1, 1, 1.0) for age in (1, 6, 7)),
+        (day(9), 0, 2, 2, 0, 1.0),
+        (day(9), 1, 2, 1, 1, 0.5),
+        (day(9), 2, 2, 1, 1, 0.5),
+        (day(10), 0, 3, 3, 0, 1.0),
+        (day(10), 1, 3, 1, 1, 1 / 3),
+    ],
+    "signup_funnel": [
+        (day(1), 1, 1, 1, 1),
+        *((day(month), 1, 1, 0, 0) for month in range(2, 9)),
+        (day(9), 2, 2, 1, 1),
+        (day(10), 3, 3, 1, 0),
+        (day(11), 2, 2, 0, 0),
+    ],
+    "cohort_payback: month(cohort) >= 9": [
+        (day(9), day(9), 0, 210.0, -210.0, False),
+        (day(9), day(10), 299, 0.0, 89.0, True),
+        (day(9), day(11), 299, 0.0, 388.0, True),
+        (day(10), day(10), 0, 210.0, -210.0, False),
+        (day(10), day(11), 598, 0.0, 388.0, True),
+        (day(11), day(11), 0, 200.0, -200.0, False),
+    ],
+    "double_charges": [(11, NOV, 2, 21, 299)],
+    "partner_unit_economics": [
+        (1, 12, 3, 2093, 2093 / 12, 100.0, 893 / 12),
+        (2, 2, 0, 0, 0.0, 55.0, -55.0),
+        (3, 1, 0, 0, 0.0, None, None),
+    ],
+    "title_revenue_attribution": [
+        *((day(month), None, 299.0) for month in (2, 7, 8)),
+        (day(10), 1, 299.0),
+        (day(11), 1, 239.2),
+        (day(11), 2, 59.8),
+        (day(11), None, 897.0),
+    ],
+    "subscriber_profiles: user_id IN (9, 11, 15, 99)": [
+        (9, SEP, SEP, NOV, 598, 4, 210.0, NOV, False),
+        (11, OCT, OCT, NOV, 598, 2, 80.0, NOV, False),
+        (15, NOV, NOV, None, 0, 0, 0.0, None, False),
+    ],
+    "title_performance": [
+        (1, "One", 3, 2, 150.0, 1.25),
+        (2, "Two", 2, 2, 110.0, 11 / 24),
+        (3, "Three", 1, 1, 30.0, 1 / 3),
+    ],
+    "weekly_viewer_retention": [
+        *((day(9, 16), week, 1, 1, 1.0) for week in (0, 3, 7)),
+        *((day(10, 7), week, 1, 1, 1.0) for week in (0, 4)),
+        (day(11, 4), 0, 1, 1, 1.0),
+    ],
     "chart_definitions: chart = 'unit_economics' AND stacked_on = 'cac'": [
         ("unit_economics", "ltv", 4, TITLE, "stacked_bar", "left", "cac", 2, -9.39, 29.67)
     ],
@@ -114,14 +187,14 @@ ON_THEIR_OWN_ROWS = {
     "late_row_nowcast": (
         {
             "payments": [
-                *((1, 1, "2024-08-01", 1, 1, at) for at in ("2024-08-01", "2024-08-04")),
-                *((2, 2, "2024-11-09", 1, 1, at) for at in ("2024-11-09", "2024-11-12")),
+                *((1, 1, "2024-08-01", 1, 1, seen) for seen in ("2024-08-01", "2024-08-04")),
+                *((2, 2, "2024-11-09", 1, 1, seen) for seen in ("2024-11-09", "2024-11-12")),
             ]
         },
         [("trials", NOV, 1, 0.5, 2.0)],
     ),
     "kpi_same_weekday: metric = 'trials'": (
-        {"payments": [(1, 1, f"2024-{at}", 1) for at in "11-09 11-02 10-12 10-09 10-09".split()]},
+        {"payments": [(1, 1, f"2024-{on}", 1) for on in "11-09 11-02 10-12 10-09 10-09".split()]},
         [("trials", 1.0, 50.0, 0.5, 200.0)],
     ),
     "first_title_conversion": (
@@ -131,6 +204,52 @@ ON_THEIR_OWN_ROWS = {
         },
         [(7, 2, 1, 0.5)],
     ),
+    "first_charge_conversion": (
+        {
+            "payments": [
+                *((None, user, "2024-01-31", 1) for user in (1, 2, 3)),
+                (1, 1, "2024-02-29", 0),
+                (2, 2, "2024-03-01", 0),
+                (3, 3, "2024-01-30", 0),
+            ]
+        },
+        [(day(1, 31), 3, 2, 1, 2 / 3, 29.5)],
+    ),
+    # User 3 starts before the first playback, and user 4 too late to have had 35 days.
+    "trial_engagement_conversion": (
+        {
+            "payments": [
+                *((1, user, "2024-03-01", 1) for user in (1, 2)),
+                (2, 3, "2024-02-29", 1),
+                (3, 4, "2024-10-06", 1),
+                (4, 5, "2024-10-05", 1),
+                (5, 1, "2024-04-05", 0),
+                (6, 2, "2024-04-06", 0),
+                (7, 5, "2024-11-09", 0),
+            ],
+            "activity": [(1, 1, f"2024-03-{number:02}") for number in (1, 1, 14, 15)],
+        },
+        [(0, 2, 1, 0.5), (2, 1, 1, 1.0)],
+    ),
+    "subscriber_profiles": (
+        {
+            "users": [(1, None)],
+            "payments": [(1, 1, "2024-10-09", 0)],
+            "activity": [(1, 1, "2024-10-08 23:00", "2024-10-09 01:00")],
+        },
+        [(1, None, None, OCT, 299, 1, 120.0, day(10, 8), True)],
+    ),
+    # The first seven counts have a mean of 2 and a standard deviation of 1.
+    "daily_kpi_anomalies: day >= '2024-03-07'": (
+        {
+            "activity": [
+                (1, 1, f"2024-03-{number:02}")
+                for number, views in enumerate([1, 3, 1, 3, 1, 3, 2, 0, 6], start=1)
+                for _ in range(views)
+            ]
+        },
+        [("views", day(3, 7), 2, None, None, False), ("views", day(3, 9), 6, 2.0, 4.0, True)],
+    ),
     "billing_month_close": (
         {"payments": CORRECTIONS},
         [
@@ -160,8 +279,29 @@ def test_on_rows_made_for_the_query(spark, tmp_path, case):
 
 def test_closing_a_month_again_repeats_nothing_and_leaves_earlier_months(spark, tmp_path, store):
     payments = Tables(spark, write_tables(tmp_path / "source", payments=CORRECTIONS)).payments
-    entries = close_books(payments, store, 299).collect()
+    entries = close_books(payments, store, PINNED).collect()
     january = files_in(store.path("month_close/close_month=2024-01-01"))
 
-    assert_same_rows(close_books(payments, store, 299, since=day(3, 15)).collect(), entries)
+    assert_same_rows(close_books(payments, store, PINNED, since=day(3, 15)).collect(), entries)
     assert january and january <= files_in(store.root)
+
+
+@pytest.mark.parametrize("since, adjusted_in", [(day(11), day(11)), (None, day(10))])
+def test_a_row_that_lands_in_a_closed_month_becomes_an_adjustment(
+    spark, tmp_path, store, since, adjusted_in
+):
+    def close(rows: list[tuple], as_of: date, since: date | None = None) -> list:
+        payments = Tables(spark, write_tables(tmp_path / str(as_of), payments=rows)).payments
+        return sorted(close_books(payments, store, Settings(as_of), since).collect())
+
+    on_time = [(1, 1, "2024-09-05", 0, 1, "2024-09-05")]
+    [closed] = close(on_time, day(10, 2))
+    september = files_in(store.root)
+
+    late = [(2, 2, "2024-09-06", 0, 1, None), (3, 3, "2024-09-07", 0, 1, "2024-11-03")]
+    entries = close(on_time + late, day(12, 2), since)
+
+    assert entries[0] == closed and september <= files_in(store.root)
+    assert (entries[1].close_month, entries[1].is_adjustment) == (adjusted_in, True)
+    assert sum(entry.cash_change for entry in entries) == entries[-1].cash_to_date == 897
+    assert close(on_time + late, day(12, 3)) == entries
