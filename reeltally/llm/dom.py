@@ -3,6 +3,8 @@
 import re
 from html.parser import HTMLParser
 
+from reeltally.llm.page_marks import FRAME_ROLES, FRAME_TAGS, NAMED, UNMARKED, name_hint
+
 # Elements that do not break the flow of text, and those that have no end tag.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr "
@@ -18,22 +20,7 @@ _UNSEEN = frozenset(
     "textarea title video".split()
 )
 
-# Elements, ARIA roles and words of class names by which a page marks what surrounds its article.
-_FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FRAME_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts".split())
-_FRAME_WORDS = _ADVERT_WORDS | frozenset(
-    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "share sidebar social sponsor sponsored subscribe".split()
-)
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_DESCRIBES_LAYOUT = frozenset("category has no tag with without".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # For an element that ends the one before it: what it ends, unless one of the second set is nearer.
 _IMPLIED_ENDS = {
@@ -48,23 +35,33 @@ _IMPLIED_ENDS = {
 
 
 class Element:
-    """A DOM element. The counts are its own until `html_text` adds those of its descendants."""
+    """A DOM element. The counts are its own until measuring adds those of its descendants.
+
+    Attributes:
+        index: Its place in document order. Its descendants are the `tags` elements after it.
+        name: Its classes, or else its id without a number at the end.
+        framing: It is, or lies in, a menu, header, footer or aside by tag or role.
+        hint: How strongly its name, or being a form, suggests the same.
+    """
 
     __slots__ = (
-        "tag parent in_link in_main unseen framing article chars own_chars link_chars tags "
-        "link_tags density density_sum blocks peak reached selected"
+        "tag parent index name in_link in_main unseen framing hint article chars own_chars "
+        "link_chars tags link_tags density density_sum weight"
     ).split()
 
-    def __init__(self, tag: str, parent: "Element | None") -> None:
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: "Element | None", index: int) -> None:
+        self.tag, self.parent, self.index, self.name = tag, parent, index, ""
         self.in_link = parent is not None and parent.in_link
         self.in_main = tag == "main" or (parent is not None and parent.in_main)
         self.unseen = tag in _UNSEEN or (parent is not None and parent.unseen)
         self.article = self if tag == "article" else parent and parent.article
-        self.framing = self.reached = self.selected = False
-        self.chars = self.own_chars = self.link_chars = self.tags = self.link_tags = self.blocks = 0
+        self.framing, self.hint, self.weight = False, UNMARKED, 1.0
+        self.chars = self.own_chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.density_sum = 0.0
-        self.peak = None
+
+    def holds(self, other: "Element") -> bool:
+        """Whether the other element is this one or lies within it, once this one is measured."""
+        return self.index <= other.index <= self.index + self.tags
 
 
 class Page(HTMLParser):
@@ -75,13 +72,14 @@ class Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__()
-        self.elements = [Element("body", None)]
+        self.elements = [Element("body", None, 0)]
         self.texts: list[tuple[int, Element, str]] = []
         self._open = self.elements[:]
         self._depths: dict[str, list[int]] = {}
         self._block = 0
         self.feed(html)
         self.close()
+        _pass_frame_down(self.elements)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -93,9 +91,9 @@ class Page(HTMLParser):
         if tag not in INLINE and tag not in _UNSEEN and not self._open[-1].unseen:
             self._close_from(self._depth("p"))
             self._block += 1
-        element = Element(tag, self._open[-1])
+        element = Element(tag, self._open[-1], len(self.elements))
         self.elements.append(element)
-        if attrs or tag in _FRAME_TAGS:
+        if attrs or tag in FRAME_TAGS or tag == "form":
             _read_attributes(element, dict(attrs))
         if tag == "br":
             self.handle_data(" ")
@@ -133,17 +131,26 @@ def _read_attributes(element: Element, attributes: dict[str, str | None]) -> Non
     element.in_link |= element.tag == "a" and "href" in attributes
     element.unseen |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
     element.unseen |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    marks = {element.tag} & _FRAME_TAGS | {attributes.get("role")} & _FRAME_ROLES
-
-    # A heading's id only repeats its text. Within a line, a "comment" is more likely source code.
-    names = attributes.get("class"), None if element.tag in HEADINGS else attributes.get("id")
-    telling = _ADVERT_WORDS if element.tag in INLINE else _FRAME_WORDS
-    for name in " ".join(filter(None, names)).split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if words & _ARTICLE_WORDS:
-            words.discard("header")
-        if not words & _DESCRIBES_LAYOUT:
-            marks |= words & telling
-    if element.article or element.in_main:
-        marks.discard("header")
-    element.framing = bool(marks) and element.tag != "main"
+    heads_article = element.tag == "header" and (element.article or element.in_main)
+    element.framing = element.tag in FRAME_TAGS and not heads_article
+    element.framing |= attributes.get("role") in FRAME_ROLES
+
+    classes, identifier = attributes.get("class") or "", attributes.get("id") or ""
+    element.name = classes or identifier.rstrip("0123456789")
+    if element.tag == "form":
+        element.hint = NAMED
+    elif element.name and element.tag != "main" and element.tag not in HEADINGS:
+        element.hint = name_hint(classes, identifier, element.tag in INLINE)
+
+
+def _pass_frame_down(elements: list[Element]) -> None:
+    """What lies in the frame is frame. A header left open around the page's main part is not."""
+    wrappers = set()
+    for element in reversed(elements):
+        if element.tag == "main" or (
+            element.tag == "h1" and element.article
+        ) or element in wrappers:
+            wrappers.add(element.parent)
+    for element in elements[1:]:
+        left_open = element.tag == "header" and element in wrappers
+        element.framing = element.parent.framing or (element.framing and not left_open)

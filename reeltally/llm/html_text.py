@@ -1,28 +1,26 @@
-"""Main text of web pages by composite text density (Sun, Song and Liao, SIGIR 2011).
+"""Main text of web pages by composite text density.
 
-Content has many characters per tag and few of them in links. Every element gets such a density, and
-the sum of its children's densities. The container with the greatest sum holds the article. The
-least density on the path from it to the body is the threshold that other regions must reach.
-
-Text that the page itself marks as a menu, footer, advert, form or comment counts as link text, so
-it has no density and lowers that of its ancestors.
+The subtree with the greatest density sum is selected (`text_density`), and with it those branches
+off its path to the body that reach the threshold. The page's title tells how far the article
+extends: it starts there, and beyond the box that holds both title and peak only boxes of the same
+kind continue it. Within the selection, a part with a hinting name goes only if it is also built
+unlike running text.
 """
 
-from itertools import groupby
-from math import e, log
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.dom import HEADINGS, INLINE, Element, Page
-
-# Elements that never lie around the article, whatever they hold.
-_BESIDE = frozenset("aside footer nav".split())
+from reeltally.llm.dom import Element, Page
+from reeltally.llm.page_marks import NAMED, UNMARKED
+from reeltally.llm.page_outline import SENTENCE, Outline, own_prose
+from reeltally.llm.text_density import PARTS, body_path, find_peak, measure, threshold_of
 
-# Elements that are a part of an article and never the whole of one.
-_PARTS = INLINE | HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+# What continues a text wherever it stands next to one, however few characters it has per tag.
+_FLOW = PARTS | set("caption table tbody tfoot thead tr".split())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -51,131 +49,92 @@ def main_text_of(html: Column) -> Column:
 def main_text(html: str) -> str:
     """The blocks of one page's selected regions, in page order."""
     page = Page(html)
-    _mark_frame(page.elements)
-    _measure(page.elements)
-    _select(page.elements)
-    kept = (piece for piece in page.texts if piece[1].selected)
+    selected = _select(page.elements)
+    kept = (piece for piece in page.texts if selected[piece[1].index])
     blocks = ("".join(piece[2] for piece in block) for _, block in groupby(kept, itemgetter(0)))
     return "\n\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
 
-def composite_density(
-    chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float
-) -> float:
-    """Characters per tag, weighted by how far text and tags outnumber links.
-
-    A divisor of 0 counts as 1, and so do the link characters of a page that has none.
-    """
-    if chars == link_chars:
-        return 0.0
-    tags = max(tags, 1)
-    base = log(chars / (chars - link_chars) * link_chars + page_link_share * chars + e)
-    return chars / tags * log(chars / max(link_chars, 1) * tags / max(link_tags, 1), base)
-
-
-def _mark_frame(elements: list[Element]) -> None:
-    """Pass the frame's marks down, but not from a wrapper around the page's main part."""
-    wrappers = _titled_bulk(elements)
-    for element in reversed(elements):
-        titles_article = element.tag == "h1" and element.article is not None
-        if element.tag == "main" or titles_article or element in wrappers:
-            if element.tag not in _BESIDE:
-                wrappers.add(element.parent)
-    for element in elements[1:]:
-        element.framing = element.parent.framing or (element.framing and element not in wrappers)
-
-
-def _titled_bulk(elements: list[Element]) -> set[Element]:
-    """The elements that hold the page's title and most of its text outside links and headings.
-
-    The title is the first heading that is an `h1` or lies in an `article`.
-    """
-    prose = dict.fromkeys(elements, 0)
-    for element in reversed(elements):
-        if not element.in_link and element.tag not in HEADINGS:
-            prose[element] += element.own_chars
-        if element.parent:
-            prose[element.parent] += prose[element]
-
-    titles = (one for one in elements if one.tag == "h1" or (one.tag in HEADINGS and one.article))
-    holders, node = set(), next(titles, None)
-    while node and node.tag not in _BESIDE:
-        if node.tag != "header" and 2 * prose[node] > prose[elements[0]]:
-            holders.add(node)
-        node = node.parent
-    return holders
-
-
-def _measure(elements: list[Element]) -> None:
-    """From the leaves up: counts, density, density sum, and the `peak` of each subtree."""
-    for element in elements:
-        element.chars = element.own_chars
-        element.link_chars = element.own_chars if element.in_link or element.framing else 0
-    link_chars = max(sum(element.link_chars for element in elements), 1)
-    share = link_chars / max(sum(element.chars for element in elements), 1)
-
-    for node in reversed(elements):
-        if node.chars > node.link_chars:
-            counts = node.chars, node.tags, node.link_chars, node.link_tags
-            node.density = composite_density(*counts, share)
-            if node.tag not in _PARTS:
-                node.density_sum += composite_density(node.own_chars, 0, 0, 0, share)
-                if node.peak is None or node.density_sum > node.peak.density_sum:
-                    node.peak = node
-        if parent := node.parent:
-            parent.chars += node.chars
-            parent.link_chars += node.link_chars
-            parent.tags += node.tags + 1
-            parent.link_tags += node.link_tags + (node.tag == "a" and node.in_link)
-            parent.density_sum += node.density
-            parent.blocks += node.density > 0 and node.tag not in INLINE
-            if node.peak and (not parent.peak or node.peak.density_sum >= parent.peak.density_sum):
-                parent.peak = node.peak
-
-
-def _select(elements: list[Element]) -> None:
-    """Select the peak of every subtree that reaches the threshold, less its frame and link lists.
-
-    Where the page puts its highest peak into an `article`, only whole articles are selected. Where
-    it does not, a box with a single block in another part of the page is a notice and is left out.
-    """
-    body, summit = elements[0], elements[0].peak
-    if summit is None:
-        return
-    path, node = {summit}, summit
-    while node := node.parent:
-        path.add(node)
-    threshold = min(node.density for node in path)
-
-    def is_notice(node: Element) -> bool:
-        apart = node not in path and node.parent.chars == body.chars
-        return apart and not summit.article and node.peak is not None and node.peak.blocks < 2
-
+def _select(elements: list[Element]) -> list[bool]:
+    """For each element, whether its own text is main text."""
+    measure(elements)
+    outline = Outline(elements)
+    around_title = body_path(outline.title) if outline.title else []
+    for wrapper in around_title:
+        wrapper.hint = UNMARKED
+    titled_text = next((box for box in around_title if outline.prose[box] >= SENTENCE), None)
+    peak = find_peak(elements, favoured=titled_text)
+    if peak is None:
+        return [False] * len(elements)
+    threshold = threshold_of(peak)
+    selected = _branches_of(peak, threshold, elements, outline)
+    _drop_asides(selected, peak, threshold, elements, outline)
+    return selected
+
+
+def _branches_of(
+    peak: Element, threshold: float, elements: list[Element], outline: Outline
+) -> list[bool]:
+    """Select the peak, and the branches off its path that belong to the same text."""
+    path, body, title = body_path(peak), elements[0], outline.title
+    if title and title.index > peak.index + peak.tags:
+        title = None
+    scope = peak.article or next((node for node in path if title and node.holds(title)), body)
+    toward_peak = {parent: child for child, parent in pairwise(path)}
+
+    def belongs(branch: Element, holder: Element) -> bool:
+        is_dense = branch.density >= threshold
+        alike = branch.tag == holder.tag and (branch.tag == "section" or branch.name == holder.name)
+        follows, is_single = branch.index > holder.index, outline.blocks[branch] < 2
+        if not scope.holds(branch):
+            if peak.article:
+                return branch is title and not outline.headings[scope]
+            return is_dense and alike and follows and not is_single
+        if peak.article or branch.tag in _FLOW:
+            return True
+        if title and not follows:
+            return branch.index + branch.tags >= title.index
+        if alike and (branch.name or branch.tag == "section"):
+            return True
+        is_notice = is_single and branch.parent.chars == body.chars
+        return is_dense and not is_notice and not branch.hint
+
+    selected = [scope is body] * len(elements)
+    for node in elements[1:]:
+        if node.holds(peak):
+            selected[node.index] = scope.holds(node)
+        elif node.parent in toward_peak:
+            selected[node.index] = belongs(node, toward_peak[node.parent])
+        else:
+            selected[node.index] = selected[node.parent.index]
+    return selected
+
+
+def _drop_asides(
+    selected: list[bool], peak: Element, threshold: float, elements: list[Element], outline: Outline
+) -> None:
+    """Take the frame, lists of links and the parts whose build confirms their hint out again."""
+    hinted, plain = set(), []
     for node in elements:
-        continues = node is body or (node.parent.reached and not is_notice(node))
-        node.reached = continues and node.density >= threshold
-        if node.reached and summit.article:
-            if region := (node.peak or node).article:
-                region.selected = True
-        elif node.reached:
-            (node.peak or node).selected = True
-    for heading in _headings_beside(summit, elements):
-        heading.selected = heading.chars > heading.link_chars
-
+        if node.parent in hinted or (node.hint and not node.holds(peak)):
+            hinted.add(node)
+        elif selected[node.index] and own_prose(node):
+            plain.append(node.index)
+
+    def is_aside(node: Element) -> bool:
+        if node.holds(peak):
+            return node.hint == NAMED and not outline.reads_as_text(peak, SENTENCE)
+        if outline.controls[node]:
+            return True
+        at_edge = not plain or not plain[0] < node.index < plain[-1]
+        if node.hint == NAMED:
+            return at_edge or not outline.reads_as_text(node, SENTENCE)
+        return (at_edge and outline.entries[node] > 1) or not outline.reads_as_text(node, 1)
+
+    dropped = set()
     for node in elements[1:]:
         mostly_links = node.link_tags > 2 and 4 * node.link_chars > 3 * node.chars
         is_menu = mostly_links and node.tag != "p" and node.density < threshold
-        node.framing = node.framing or node.parent.framing or is_menu
-        node.selected = (node.selected or node.parent.selected) and not node.framing
-
-
-def _headings_beside(summit: Element, elements: list[Element]) -> list[Element]:
-    """The headings next to the peak. Without an `article`, a sole `h1` may have a box to itself."""
-    headings = [element for element in elements if element.tag in HEADINGS]
-    beside = [heading for heading in headings if heading.parent is summit.parent]
-    titles = [heading for heading in headings if heading.tag == "h1"]
-    if len(titles) == 1 and summit.parent and not summit.article:
-        box = titles[0].parent
-        if box.parent is summit.parent and box.chars == titles[0].chars:
-            beside += titles
-    return beside
+        if node.framing or node.parent in dropped or is_menu or (node.hint and is_aside(node)):
+            dropped.add(node)
+            selected[node.index] = False

@@ -2,19 +2,24 @@
 
 import html
 import math
+import random
 import re
 
-import pyarrow.parquet as pq
 import pytest
 
-from reeltally.llm.html_text import composite_density, extract_main_text, main_text
-from tests.llm.corpus import with_extra_columns
+from reeltally.llm import queries
+from reeltally.llm.dom import Page
+from reeltally.llm.html_text import extract_main_text, main_text
+from reeltally.llm.text_density import composite_density, find_peak, measure, threshold_of
+from tests.llm.corpus import rows_of, with_extra_columns
 from tests.support import assert_same_rows
 
 FIRST = "The harbour reopened on Monday after a winter of repairs to its outer wall. " * 3 + "So."
 SECOND = "Boats came back within hours, and the market sold fish again by the evening. " * 3 + "Yes."
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+SITE = f"<header><h1>Site</h1><nav>{LINKS}</nav></header>"
+THREAD = f"<div><b>A reader</b><p>{SECOND}</p></div>" * 6
 
 
 @pytest.mark.parametrize(
@@ -48,8 +53,36 @@ MISLEADING = {
     "inline advert": f"<article><h1>Title</h1><ins class=ad>Buy now</ins>{STORY}</article>",
     "long comments": f"<div><h1>Title</h1>{STORY}</div><div id=comments><h2>Said</h2>{STORY * 9}",
     "titled comments": f"<div><h1>Title</h1>{STORY}</div><div id=comments><h1>Said</h1>{STORY * 9}",
-    "unmarked notices": f"{LINKS}<div>{FIRST[:75]}</div><div><h1>Title</h1>{STORY}</div>"
-    f"<div><p>© {SECOND[:75]}</p></div>",
+    **{
+        f"unmarked notices of {size}": f"{LINKS}<div>{FIRST[:size]}</div><div><h1>Title</h1>{STORY}"
+        f"</div><div><p>© {SECOND[:size]}</p></div>"
+        for size in (75, 150, 230)
+    },
+    **{
+        f"body in {name}": f"{LINKS}<{tag}><h1>Title</h1><div class='{name}'>{STORY}</div></{tag}>"
+        for tag, name in (
+            ("article", "entry-content share-enabled"), ("div", "article-body ad-free")
+        )
+    },
+    "site name and wrapper": f"{SITE}<div class=content-sidebar-wrap><article><h2>Title</h2>{STORY}"
+    f"</article><div class=sidebar><h3>About</h3><p>{FIRST}</div></div>",
+    "site name and state": f"{SITE}<article class='post comments-open'><h2>Title</h2>{STORY}",
+    "unmarked site name": f"<div><h1>Site</h1></div>{LINKS}<div><h2>Title</h2>{STORY}</div>",
+    "form and second rank": f"<form><input>{LINKS}<div><h2>Title</h2>{STORY}</div></form>",
+    **{
+        f"comments in {name}, {tag}": f"{SITE}<main><{tag}><h1>Title</h1>{STORY}</{tag}>"
+        f"<div id={name}><h2>Said</h2>{THREAD}</div></main>"
+        for name in ("discussion", "disqus_thread", "kommentare", "reacties")
+        for tag in ("article", "div")
+    },
+    **{
+        f"{name} within the article": f"<article><h1>Title</h1>{STORY}<div id={name}>{THREAD}"
+        for name in ("discussion", "comments")
+    },
+    "teasers as articles": f"<article><h1>Title</h1>{STORY}</article>"
+    + f"<article><h3>Also</h3><p>{FIRST}</p></article>" * 3,
+    "long advert in the text": f"<article><h1>Title</h1><p>{FIRST}</p><div class=ad>{FIRST}</div>"
+    f"<p>{SECOND}</p><div class=share-this>Share this</div></article>",
 }
 
 
@@ -58,6 +91,90 @@ def test_misleading_or_missing_marks_neither_lose_text_nor_add_any(layout):
     assert main_text(MISLEADING[layout]) == f"Title\n\n{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize(
+    "name", ["market-share", "related-work", "social-impact", "the-menu", "cookies", "discussion"]
+)
+def test_a_word_in_its_name_does_not_remove_a_section_of_the_text(box, name):
+    for text in (SECOND, "Sales rose."):
+        section = f"<section id={name}><h2>More</h2><p>{text}</p></section>"
+        page = f"{SITE}<{box}><h1>Title</h1><p>{FIRST}</p>{section}</{box}>"
+        assert main_text(page) == f"Title\n\n{FIRST}\n\nMore\n\n{text}"
+
+
+def test_the_threshold_decides_which_further_boxes_continue_the_text():
+    sparse = "<div><span>Home</span></div>" * 3
+    page = f"{LINKS}<div><h1>Title</h1>{STORY}</div><div>{STORY}</div><div>{sparse}</div>"
+    assert main_text(page) == "\n\n".join(["Title", FIRST, SECOND, FIRST, SECOND])
+
+
+def test_of_equal_sums_the_first_wins():
+    assert main_text("<article><p>one two</article><article><p>six ten</article>") == "one two"
+
+
+def random_tree(rng: random.Random, depth: int) -> tuple:
+    """A tag with either a text or a list of children."""
+    if not depth or rng.random() < 0.3:
+        return rng.choice("ppa"), rng.choice("xyz") * rng.choice([5, 30, rng.randrange(1, 600)])
+    return "div", [random_tree(rng, depth - 1) for _ in range(rng.randint(1, 5))]
+
+
+def nodes_of(node: tuple, above: tuple = ()) -> list[tuple]:
+    """Every node in document order, each as its path from the root."""
+    children = node[1] if isinstance(node[1], list) else []
+    return [(*above, node), *(path for one in children for path in nodes_of(one, (*above, node)))]
+
+
+def markup(node: tuple) -> str:
+    inner = node[1] if isinstance(node[1], str) else "".join(map(markup, node[1]))
+    return f"<{node[0]} href=x>{inner}</{node[0]}>"
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_a_naive_recursion_finds_the_same_sums_threshold_and_text(seed):
+    rng = random.Random(seed)
+    body = "body", [("p", "first"), *(random_tree(rng, 3) for _ in range(3))]
+
+    def leaves(node, tags="pa"):
+        return [path[-1][1] for path in nodes_of(node) if path[-1][0] in tuple(tags)]
+
+    def chars(node, tags="pa"):
+        return sum(map(len, leaves(node, tags)))
+
+    def density(node):
+        links = len(leaves(node, "a")) - (node[0] == "a")
+        share = max(chars(body, "a"), 1) / chars(body)
+        return composite_density(
+            chars(node), len(nodes_of(node)) - 1, chars(node, "a"), links, share
+        )
+
+    def text_of(node, selected):
+        is_menu = len(leaves(node, "a")) > 2 and chars(node, "a") > 0.75 * chars(node)
+        if is_menu and density(node) < threshold:
+            return ""
+        if isinstance(node[1], str):
+            return node[1]
+        if not selected and not any(node is other for other in summit):
+            parent = next(path[-2] for path in paths if path[-1] is node)
+            is_notice = len(leaves(node, "p")) < 2 and chars(parent) == chars(body)
+            return text_of(node, True) if density(node) >= threshold and not is_notice else ""
+        return "".join(text_of(child, selected or node is summit[-1]) for child in node[1])
+
+    paths = nodes_of(body)
+    boxes = [path for path in paths if isinstance(path[-1][1], list)]
+    summit = max(boxes, key=lambda path: sum(map(density, path[-1][1])))
+    threshold = min(map(density, summit))
+    elements = Page(markup(body)).elements
+    measure(elements)
+
+    assert [element.density for element in elements] == pytest.approx(
+        [density(p[-1]) for p in paths]
+    )
+    assert paths[find_peak(elements).index] is summit
+    assert threshold_of(find_peak(elements)) == pytest.approx(threshold)
+    assert main_text(markup(body)).replace("\n", "") == text_of(body, False)
+
+
 def test_a_page_that_is_all_frame_has_no_text():
     page = f"<header><h1>Site</h1>{STORY}</header><div class=cookie>Accept</div><footer>Us</footer>"
     assert main_text(page) == ""
@@ -84,11 +201,19 @@ def test_density_follows_the_published_formula():
     assert composite_density(100, 4, 20, 2, 0.3) == pytest.approx(25 * math.log(10, base))
 
 
-def test_sample_pages_give_exactly_their_articles(large_sample):
-    for page in pq.read_table(large_sample / "pages.parquet")["html"].to_pylist():
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        blocks = [" ".join(html.unescape(block).split()) for block in blocks]
-        assert main_text(page) == "\n\n".join(filter(None, blocks))
+def article_of(page: str) -> str:
+    blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
+def test_the_query_gives_exactly_the_articles_of_the_sample_pages(spark, large_sample):
+    pages = rows_of(large_sample, "pages", "page_id", "url", "html")
+    articles = [(own, url, article_of(page)) for own, url, page in pages]
+
+    result = queries.page_texts(spark, str(large_sample))
+
+    assert result.columns == ["page_id", "url", "text", "n_chars"]
+    assert_same_rows(result.collect(), [(*row, len(row[2])) for row in articles])
 
 
 def test_odd_rows_and_no_rows(spark):
