@@ -2,188 +2,272 @@
 
 Vectors that lie close see the pivots in a similar order. Each vector is therefore represented by
 its nearest pivots, nearest first, and posted with that position in those pivots' inverted files. A
-query reads the files of its own nearest pivots, ranks by Spearman's footrule and then measures true
-distances down that ranking.
+query reads the files of its own nearest pivots within a window of positions, ranks by Spearman's
+footrule and then measures true distances down that ranking.
 
-The index is cut into shards by row and the queries into blocks, so a task holds one of each,
-however the vectors cluster.
+The postings are partitioned into cells, by the nearest of the first few pivots. A query is sent to
+its two nearest cells, and then to four times as many for as long as that finds it better
+neighbours. It skips a cell that lies wholly behind a plane farther away than the neighbours it has.
+Large cells are cut into shards and their visitors into blocks, so a task holds one of each.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import ranges, sorted_groups
-from reeltally.llm.frames import partitions_for
-from reeltally.llm.vectors import (
-    SAMPLE_PER_PIVOT,
-    as_matrix,
-    is_usable,
-    sample_vectors,
-    spread_out,
-    squared_distances,
-)
+from reeltally.llm.frames import partitions_for, with_position
+from reeltally.llm.pivots import against_pivots, choose_pivots
+from reeltally.llm.vectors import as_matrix, is_usable, squared_distances
 from reeltally.plans.workspace import materialize
 
-_POINTS_AT_ONCE = 1024
+_CELL = ["space", "cell"]
+_TILE = [*_CELL, "shard", "block"]
+_VISITS_PER_TASK = 20_000
 
-# The first round of reranking takes this many rows for each neighbour wanted.
-_FIRST_ROUND = 25
+_NEIGHBOURS = "array<struct<score: double, vec_id: long>>"
+_NEIGHBOUR = pa.struct({"score": pa.float64(), "vec_id": pa.int64()})
+
+# Reranking starts with this share of a shard, and with so many rows for each neighbour at least.
+_FIRST_SHARE = 1 / 6
+_FIRST_ROWS = 4
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, and a stored table of `vec_id`, `vector`, `copies` and `permutation`."""
+    """One index for each length of vectors, its `space`, in stored tables.
 
-    pivots: np.ndarray
-    prefix: int
+    Attributes:
+        spaces: Each space's number of `cells`.
+        pivots: Each space's pivots.
+        entries: Each distinct `vec_id` and `vector` with its `copies`, `cell` and `permutation`,
+            and as `twin` the number of smaller ids that have the same vector.
+    """
+
+    spaces: DataFrame
+    pivots: DataFrame
     entries: DataFrame
+    prefix: int
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, pivots: int = 1024, prefix: int = 128
+        cls, embeddings: DataFrame, pivots: int = 1024, prefix: int = 32
     ) -> "PermutationIndex":
         """Index every row of `vec_id` and `embedding` by its `prefix` nearest of `pivots` pivots.
 
-        The pivots come from a sample of `SAMPLE_PER_PIVOT * pivots` rows. Rows take no part if the
-        id is null, or the vector is null, zero, has a null or non-finite component, or has another
-        length than most. Other columns are ignored, and no rows give an index that finds nothing.
+        The pivots of a length come from a sample of about four of its rows each. Its n rows get
+        sqrt(n) cells, and at most one for each pivot. Rows take no part if the id is null,
+        or the vector is null, zero or has a null or non-finite component. Other columns are
+        ignored, and no rows give an index that finds nothing.
         """
         if not 0 < prefix <= pivots <= 1 << 16:
             raise ValueError("the prefix must be from 1 to the number of pivots, at most 65,536")
-        vectors = _usable(embeddings)
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        length, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-        vectors = vectors.where(F.size("vector") == length)
-        chosen = np.zeros((1, 0))
-        if rows:
-            sample = sample_vectors(vectors, _identity(), rows, SAMPLE_PER_PIVOT * pivots)
-            chosen = spread_out(np.stack(sample), pivots)
-        prefix = min(prefix, len(chosen))
-        entries = vectors.groupBy("vec_id", "vector").agg(F.count("*").alias("copies"))
-        entries = entries.withColumn("permutation", _permutation(chosen, prefix))
-        return cls(chosen, prefix, materialize(entries, "permutations"))
+        rows = _usable(embeddings)
+        distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        in_order = distinct.withColumn("digest", F.xxhash64("vector")).orderBy("digest", "vec_id")
+        rows = with_position(in_order, "twin", "vectors", within=["digest"]).drop("digest")
+
+        spaces = rows.groupBy("space").agg(
+            F.count("*").alias("rows"), F.lit(pivots).alias("wanted")
+        )
+        cells = F.least(F.ceil(F.sqrt("rows")), "wanted")
+        spaces = materialize(spaces.withColumn("cells", cells), "spaces")
+        chosen = choose_pivots(rows, spaces)
+        entries = _located(rows, spaces, chosen, prefix).withColumn("cell", F.col("route.cell")[0])
+        return cls(spaces, chosen, materialize(entries.drop("route"), "permutations"), prefix)
 
     def search(
-        self, queries: DataFrame, k: int = 10, shard_size: int = 8192, block_size: int = 2048
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        window: int = 24,
+        shard_size: int = 8192,
+        block_size: int = 8192,
     ) -> DataFrame:
-        """The `k` nearest rows found for each query, as `query_id`, `rank`, `vec_id` and `score`.
+        """The `k` nearest rows found for each query, among the vectors of its own length.
+
+        Returns `query_id`, `rank`, `vec_id`, `score` and the `postings` that the query has read,
+        which are those within `window` places of its own for each pivot.
 
         Queries have `vec_id` and `embedding`, and take no part under the same conditions as rows
         of the index. The score is the Euclidean distance of the original vectors in double
         precision, and ties go to the smaller id. Rows with the query's id are not its neighbours.
         A repeated row is a neighbour as often as it occurs; a repeated query is answered once.
         """
-        queries = _usable(queries).where(F.size("vector") == self.pivots.shape[1]).distinct()
-        queries = queries.withColumn("permutation", _permutation(self.pivots, self.prefix))
-        queries = materialize(queries.withColumn("query", _identity()), "queries")
-        shards = max(1, math.ceil(self.entries.count() / shard_size))
-        blocks = max(1, math.ceil(queries.count() / block_size))
-
-        def dealt(rows: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-            every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1)))
-            return rows.select("*", F.pmod(_identity(), count).alias(own), every.alias(other))
-
-        cells = dealt(self.entries, "shard", shards, "block", blocks).unionByName(
-            dealt(queries, "block", blocks, "shard", shards), allowMissingColumns=True
+        located = _located(_usable(queries).distinct(), self.spaces, self.pivots, self.prefix)
+        start = {"found": F.array().cast(_NEIGHBOURS), "postings": F.lit(0).cast("long")}
+        searching = materialize(located.withColumns(start), "queries")
+
+        # Of rows with the same vector, only those with the smallest ids can ever be returned.
+        entries = self.entries.where(F.col("twin") <= k)
+        search_tiles = partial(_search_tiles, k=k, window=window)
+        answered, probed = [searching.limit(0)], 0
+        while not searching.isEmpty():
+            reach = max(2, 4 * probed)
+            tiles = _cut_tiles(
+                entries, _visits(searching, probed, reach, k), shard_size, block_size
+            )
+            results = tiles.mapInArrow(search_tiles, f"lot long, fresh {_NEIGHBOURS}, read long")
+            merged = materialize(_merged(searching, results, reach, k), "neighbours")
+            answered.append(merged.where("NOT goes_on").drop("goes_on"))
+            searching, probed = merged.where("goes_on").drop("goes_on"), reach
+        return (
+            reduce(DataFrame.unionByName, answered)
+            .selectExpr("vec_id AS query_id", "posexplode(found)", "postings")
+            .selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "col.score", "postings")
         )
-        partitions = partitions_for(cells, shards * blocks, 8)
-        task = F.pmod(F.col("shard") * blocks + F.col("block"), partitions).cast("int")
-        cells = cells.repartitionById(partitions, task)
-        found = cells.sortWithinPartitions("shard", "block", "query", "vec_id").mapInArrow(
-            partial(_search_cells, pivots=len(self.pivots), k=k),
-            "query long, query_id long, vec_id long, score double",
-        )
-        nearest_first = Window.partitionBy("query_id", "query").orderBy("score", "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 class InvertedFiles:
-    """For each pivot, the rows of a shard that have it among their nearest, and at which place."""
+    """For each pivot, the rows of a shard that have it among their nearest, in order of place."""
 
-    def __init__(self, permutations: np.ndarray, pivots: int) -> None:
+    def __init__(self, permutations: np.ndarray) -> None:
         self._size, self._prefix = permutations.shape
-        order = np.argsort(permutations.ravel(), kind="stable")
-        self._rows, self._places = np.divmod(order.astype(np.int32), self._prefix)
-        self._lengths = np.bincount(permutations.ravel(), minlength=pivots)
-        self._starts = np.cumsum(self._lengths) - self._lengths
+        keys = (permutations.astype(np.int32) * self._prefix + np.arange(self._prefix)).ravel()
+        order = np.argsort(keys)
+        self._keys = keys[order]
+        self._rows, self._places = np.divmod(order, self._prefix)
 
-    def footrule(self, permutation: np.ndarray) -> np.ndarray:
-        """Each row's footrule distance, with a pivot beyond the prefix placed right after it.
+    def footrule(self, permutation: np.ndarray, window: int) -> tuple[np.ndarray, int]:
+        """Each row's footrule distance, and the number of postings that were read for it.
 
-        Rows start at the distance of two disjoint prefixes, and each shared pivot lessens it.
+        A pivot beyond the prefix or the window is placed right after the prefix. So rows start at
+        the distance of two disjoint prefixes, and each posting that is read lessens it.
         """
-        lengths = self._lengths[permutation]
-        postings = ranges(self._starts[permutation], lengths)
-        later = np.maximum(self._places[postings], np.repeat(np.arange(self._prefix), lengths))
+        places, files = np.arange(self._prefix), permutation.astype(np.int64) * self._prefix
+        starts = self._keys.searchsorted(files + np.maximum(places - window, 0))
+        ends = self._keys.searchsorted(files + np.minimum(places + window + 1, self._prefix))
+        postings = ranges(starts, ends - starts)
+        later = np.maximum(self._places[postings], np.repeat(places, ends - starts))
         saved = np.bincount(self._rows[postings], self._prefix - later, self._size)
-        return self._prefix * (self._prefix + 1) - 2 * saved.astype(np.int64)
+        return self._prefix * (self._prefix + 1) - 2 * saved.astype(np.int64), len(postings)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").toDF("vec_id", "vector")
-    return rows.where(F.col("vec_id").isNotNull() & is_usable(F.col("vector")))
-
-
-def _identity() -> Column:
-    return F.xxhash64("vec_id", "vector")
-
+    rows = rows.where(F.col("vec_id").isNotNull() & is_usable(F.col("vector")))
+    return rows.selectExpr("*", "bigint(size(vector)) AS space", "xxhash64(vec_id, vector) AS lot")
 
-def _permutation(pivots: np.ndarray, prefix: int) -> Column:
-    """The numbers of the pivots nearest to `vector`, in order, packed as 16-bit integers."""
 
-    @F.arrow_udf("binary")
-    def nearest_pivots(vectors: pa.Array) -> pa.Array:
-        packed = []
-        for start in range(0, len(vectors), _POINTS_AT_ONCE):
-            points = as_matrix(vectors[start : start + _POINTS_AT_ONCE])
-            order = np.argsort(squared_distances(points, pivots), axis=1)[:, :prefix]
-            packed += [row.tobytes() for row in order.astype("<u2")]
-        return pa.array(packed, pa.binary())
+def _located(rows: DataFrame, spaces: DataFrame, pivots: DataFrame, prefix: int) -> DataFrame:
+    """Add the nearest pivots as a packed `permutation`, and all cells in order as a `route`.
 
-    return nearest_pivots("vector")
+    No row of a cell is nearer than its `gap`, the distance to the plane between it and the first.
+    """
 
+    def locate(some: pa.RecordBatch, points: np.ndarray) -> dict[str, pa.Array]:
+        squares = squared_distances(as_matrix(some["vector"]), points)
+        order = np.argsort(squares, axis=1)
+        packed = [nearest.tobytes() for nearest in order[:, :prefix].astype("<u2")]
+
+        centres = points[: some["cells"][0].as_py()]
+        cells = order[order < len(centres)].reshape(len(order), -1)
+        own = np.take_along_axis(squares, cells, axis=1)
+        apart = np.take_along_axis(squared_distances(centres[cells[:, 0]], centres), cells, axis=1)
+        gaps = (own - own[:, :1]) / np.where(apart > 0, 2 * np.sqrt(apart), np.inf)
+        stops = pa.StructArray.from_arrays([cells.ravel(), gaps.ravel()], ["cell", "gap"])
+        routes = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, len(centres)), stops)
+        return {"permutation": pa.array(packed, pa.binary()), "route": routes}
+
+    rows = rows.join(spaces.select("space", "cells"), "space")
+    located = "permutation binary, route array<struct<cell: long, gap: double>>"
+    return against_pivots(rows, pivots, locate, located).drop("cells")
+
+
+def _visits(searching: DataFrame, probed: int, reach: int, k: int) -> DataFrame:
+    """Each query once for each further cell, with the `bound` that a new neighbour has to meet."""
+    visits = searching.select(
+        "space",
+        F.inline(F.slice("route", probed + 1, reach - probed)),
+        "lot",
+        "vec_id",
+        "vector",
+        "permutation",
+        F.coalesce(F.get("found", k - 1)["score"], F.lit(float("inf"))).alias("bound"),
+    )
+    return visits.where("nanvl(gap, 0D) <= bound").drop("gap")
+
+
+def _cut_tiles(
+    entries: DataFrame, visits: DataFrame, shard_size: int, block_size: int
+) -> DataFrame:
+    """Pair the shards of each visited cell with the blocks of its visitors. No other cell moves."""
+    sides = entries.select(*_CELL, F.lit(False).alias("visits"))
+    sizes = (
+        sides.union(visits.select(*_CELL, F.lit(True)))
+        .groupBy(*_CELL)
+        .agg(
+            F.count_if("visits").alias("visitors"),
+            F.ceil(F.count_if(~F.col("visits")) / shard_size).alias("shards"),
+        )
+        .where("visitors > 0 AND shards > 0")
+    )
+    sizes = materialize(sizes.withColumn("blocks", F.ceil(F.col("visitors") / block_size)), "cells")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(sizes, _CELL).selectExpr(
+            *rows.columns,
+            f"pmod(lot, {own}s) AS {own}",
+            f"explode(sequence(0L, {other}s - 1)) AS {other}",
+        )
 
-def _search_cells(
-    batches: Iterable[pa.RecordBatch], pivots: int, k: int
+    tiles = dealt(entries, "shard", "block").unionByName(
+        dealt(visits, "block", "shard"), allowMissingColumns=True
+    )
+    work = sizes.selectExpr("sum(visitors * shards)").first()[0] or 0
+    tiles = tiles.repartition(partitions_for(tiles, work, _VISITS_PER_TASK), *_TILE)
+    return tiles.sortWithinPartitions(*_TILE, "bound", "vec_id")
+
+
+def _merged(searching: DataFrame, results: DataFrame, reach: int, k: int) -> DataFrame:
+    """Take up the cells' results. A query `goes_on` if they have helped, or if it lacks some."""
+    fresh = results.groupBy("lot").agg(
+        F.flatten(F.collect_list("fresh")).alias("fresh"), F.sum("read").alias("read")
+    )
+    best = F.slice(F.sort_array(F.concat("found", F.coalesce("fresh", F.array()))), 1, k)
+    unsettled = (best != F.col("found")) | (F.size(best) < k)
+    updates = {
+        "found": best,
+        "postings": F.expr("postings + coalesce(read, 0)"),
+        "goes_on": unsettled & (F.size("route") > reach),
+    }
+    return searching.join(fresh, "lot", "left").withColumns(updates).drop("fresh", "read")
+
+
+def _search_tiles(
+    batches: Iterable[pa.RecordBatch], k: int, window: int
 ) -> Iterator[pa.RecordBatch]:
     """Answer a block of queries from a shard, whose rows come first and in order of id."""
-    for cell in sorted_groups(batches, "shard", "block"):
-        size = cell["query"].null_count
-        if size in (0, len(cell)):
+    for tile in sorted_groups(batches, *_TILE):
+        size = tile["bound"].null_count
+        if size in (0, len(tile)):
             continue
-        ids, points = cell["vec_id"].to_numpy(), as_matrix(cell["vector"])
-        copies = np.minimum(cell["copies"][:size].to_numpy(), k)
-        permutations = np.frombuffer(b"".join(cell["permutation"].to_pylist()), "<u2")
-        permutations = permutations.reshape(len(cell), -1)
-        files = InvertedFiles(permutations[:size], pivots)
-
-        neighbours, scores = [], []
-        for query in range(size, len(cell)):
-            ranking = np.sort(files.footrule(permutations[query]) * size + np.arange(size)) % size
-            rows, distances = _rerank(points, points[query], ranking[ids[ranking] != ids[query]], k)
-            neighbours.append(np.repeat(ids[rows], copies[rows])[:k])
-            scores.append(np.repeat(distances, copies[rows])[:k])
-        asked = np.repeat(np.arange(size, len(cell)), [len(found) for found in neighbours])
-        yield pa.record_batch(
-            {
-                "query": cell["query"].take(asked),
-                "query_id": ids[asked],
-                "vec_id": np.concatenate(neighbours),
-                "score": np.concatenate(scores),
-            }
-        )
+        ids, points = tile["vec_id"].to_numpy(), as_matrix(tile["vector"])
+        copies = np.minimum(tile["copies"][:size].to_numpy(), k)
+        permutations = np.frombuffer(b"".join(tile["permutation"].to_pylist()), "<u2")
+        permutations = permutations.reshape(len(tile), -1)
+        files = InvertedFiles(permutations[:size])
+
+        neighbours, postings = [], []
+        for query, bound in enumerate(tile["bound"][size:].to_pylist(), start=size):
+            footrule, read = files.footrule(permutations[query], window)
+            ranking = np.sort(footrule * size + np.arange(size)) % size
+            ranking = ranking[ids[ranking] != ids[query]]
+            rows, distances = _rerank(points, points[query], ranking, k, bound)
+            each = np.repeat(np.arange(len(rows)), copies[rows])[:k]
+            neighbours.append(list(zip(distances[each].tolist(), ids[rows[each]].tolist())))
+            postings.append(read)
+        fresh = pa.array(neighbours, pa.list_(_NEIGHBOUR))
+        yield pa.record_batch({"lot": tile["lot"][size:], "fresh": fresh, "read": postings})
 
 
 def _rerank(
-    points: np.ndarray, query: np.ndarray, ranking: np.ndarray, k: int
+    points: np.ndarray, query: np.ndarray, ranking: np.ndarray, k: int, bound: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Measure true distances down the ranking, doubling its depth until that changes nothing.
 
@@ -191,14 +275,15 @@ def _rerank(
     cluster, the search goes on, if need be to the end of the shard.
     """
     rows, distances = np.empty(0, np.int64), np.empty(0)
-    start, end = 0, _FIRST_ROUND * k
+    start, end = 0, max(_FIRST_ROWS * k, int(_FIRST_SHARE * len(ranking)))
     while start < len(ranking):
         known, fresh = len(rows), ranking[start:end]
-        rows = np.append(rows, fresh)
-        distances = np.append(distances, np.sqrt(np.square(points[fresh] - query).sum(axis=1)))
+        measured = np.sqrt(np.square(points[fresh] - query).sum(axis=1))
+        rows = np.append(rows, fresh[measured <= bound])
+        distances = np.append(distances, measured[measured <= bound])
         best = np.lexsort((rows, distances))[:k]
         rows, distances = rows[best], distances[best]
-        if best.max() < known:
+        if best.max(initial=-1) < known:
             break
         start, end = end, 2 * end
     return rows, distances

@@ -22,19 +22,12 @@ from pyspark.sql import functions as F
 from reeltally.llm.batches import sorted_groups
 from reeltally.llm.components import FINDINGS, cell_findings, group_nodes
 from reeltally.llm.frames import numbered, partitions_for
-from reeltally.llm.vectors import (
-    SAMPLE_PER_PIVOT,
-    as_matrix,
-    is_usable,
-    sample_vectors,
-    spread_out,
-    squared_distances,
-)
+from reeltally.llm.pivots import against_pivots, choose_pivots
+from reeltally.llm.vectors import as_matrix, is_usable, squared_distances
 from reeltally.plans.workspace import materialize
 
 _CELL = ["space", "cell"]
 _TILE = [*_CELL, "left", "right"]
-_POINTS_AT_ONCE = 1024
 _TILES_PER_TASK = 64
 
 # Covers the rounding of distances to pivots. It can only add guests.
@@ -55,7 +48,7 @@ def cosine_range_join(
     columns are ignored, and no rows give no rows.
 
     A label gets one pivot per `block_size` distinct vectors, up to `max_pivots`, chosen from a
-    sample of `SAMPLE_PER_PIVOT` rows each. Neither number changes the result.
+    sample of about four of its own rows each. Neither number changes the result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold must be a cosine")
@@ -74,7 +67,8 @@ def cosine_range_join(
 
     groups = group_nodes(nodes.select("node", "digest", "first_id", "copies"), findings)
     component = F.coalesce("component_id", "vec_id")
-    return rows.join(groups, "digest", "left").select(
+    grouped = rows.where(takes_part).join(groups, "digest")
+    return grouped.unionByName(rows.where(~takes_part), allowMissingColumns=True).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -84,30 +78,22 @@ def cosine_range_join(
 
 def _place_in_cells(nodes: DataFrame, radius: float, block_size: int, max_pivots: int) -> DataFrame:
     """Give each node its `space` (label and length) and its `cells`, the own one first."""
-    wanted = F.least(F.ceil(F.count("*") / block_size), F.lit(max_pivots)).alias("pivots")
+    wanted = F.least(F.ceil(F.count("*") / block_size), F.lit(max_pivots)).alias("wanted")
     spaces = nodes.groupBy("label", "length").agg(wanted, F.count("*").alias("rows"))
     spaces = numbered(spaces, "space", "spaces")
-    count, rows, length = spaces.agg(F.max("pivots"), F.sum("rows"), F.max("length")).first()
-    pivots = np.zeros((1, 0))
-    if rows:
-        sample = sample_vectors(nodes, F.col("digest.high"), rows, SAMPLE_PER_PIVOT * count)
-        padded = np.stack([np.pad(vector, (0, length - len(vector))) for vector in sample])
-        pivots = spread_out(_on_sphere(padded), count)
-
-    @F.arrow_udf("array<int>")
-    def cells(vectors: pa.Array, counts: pa.Array) -> pa.Array:
-        kinds = np.column_stack([vectors.value_lengths(), counts])
-        found = [None] * len(vectors)
-        for length, count in np.unique(kinds, axis=0):
-            alike = np.flatnonzero((kinds == (length, count)).all(axis=1))
-            for part in np.array_split(alike, math.ceil(len(alike) / _POINTS_AT_ONCE)):
-                points = _on_sphere(as_matrix(vectors.take(part)))
-                for row, own in zip(part, cells_of(points, pivots[:count, :length], radius)):
-                    found[row] = own
-        return pa.array(found, pa.list_(pa.int32()))
-
-    placed = nodes.join(spaces, ["label", "length"]).withColumn("cells", cells("vector", "pivots"))
-    return materialize(placed.select("space", "node", "copies", "vector", "cells"), "placed")
+    members = nodes.join(spaces, ["label", "length"]).selectExpr(
+        "space", "node", "copies", "vector", "digest.high AS lot", "wanted"
+    )
+
+    def place(some: pa.RecordBatch, pivots: np.ndarray) -> dict[str, pa.Array]:
+        return {"cells": pa.array(cells_of(_on_sphere(as_matrix(some["vector"])), pivots, radius))}
+
+    divided = members.where("wanted > 1")
+    pivots = choose_pivots(divided, spaces, _on_sphere)
+    placed = against_pivots(divided, pivots, place, "cells array<int>").unionByName(
+        members.where("wanted = 1").withColumn("cells", F.lit([0]))
+    )
+    return materialize(placed.drop("lot", "wanted"), "placed")
 
 
 def cells_of(points: np.ndarray, pivots: np.ndarray, radius: float) -> list[np.ndarray]:

@@ -1,15 +1,10 @@
-"""What the vector operators share: usable rows, matrices and the choice of pivots."""
+"""What the vector operators share: usable rows, matrices and distances."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeltally.llm.frames import uniform
-
-# Pivots are chosen from a sample of this many rows for each.
-SAMPLE_PER_PIVOT = 4
-
 
 def is_usable(vector: Column) -> Column:
     """False for a vector that is null, empty or zero, or has a null or non-finite component."""
@@ -26,26 +21,3 @@ def squared_distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """From each point (rows) to each pivot (columns), by one matrix product."""
     squares = np.square(points).sum(axis=1)[:, None] + np.square(pivots).sum(axis=1)
     return np.maximum(squares - 2 * points @ pivots.T, 0)
-
-
-def sample_vectors(vectors: DataFrame, hashed: Column, rows: int, size: int) -> list[np.ndarray]:
-    """The `vector` of the `size` rows with the smallest hash, out of `rows` in all."""
-    drawn = vectors.select("vector", uniform(hashed).alias("draw"))
-    sample = drawn.where(F.col("draw") * rows < 2 * size + 64).orderBy("draw").limit(size).toArrow()
-    if not sample.num_rows:
-        sample = drawn.orderBy("draw").limit(1).toArrow()
-    return [vector.astype(np.float64) for vector in sample["vector"].to_numpy()]
-
-
-def spread_out(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to `count` distinct points, each the farthest from those before it.
-
-    A dense cluster thus gets one pivot and not its share, and every prefix is well spread too.
-    """
-    chosen, gap = [0], np.full(len(sample), np.inf)
-    while len(chosen) < count:
-        gap = np.minimum(gap, np.square(sample - sample[chosen[-1]]).sum(axis=1))
-        if not gap.max() > 0:
-            break
-        chosen.append(int(gap.argmax()))
-    return sample[chosen]

@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from reeltally.llm import queries, range_join
 from reeltally.llm.permutation_index import InvertedFiles, PermutationIndex
 from reeltally.llm.range_join import cells_of, cosine_range_join
-from tests.llm.corpus import link_all_pairs, with_extra_columns
+from tests.llm.corpus import link_all_pairs, rows_of, with_extra_columns
 from tests.support import assert_same_rows
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -20,9 +21,60 @@ def test_inverted_files_give_the_footrule_distance():
     places = np.full((30, 12), 5)
     np.put_along_axis(places, permutations.astype(int), np.arange(5), axis=1)
 
-    distances = InvertedFiles(permutations, 12).footrule(permutations[0])
+    files = InvertedFiles(permutations)
+    distances, postings = files.footrule(permutations[0], window=4)
 
     assert distances.tolist() == np.abs(places - places[0]).sum(axis=1).tolist()
+    assert postings == np.isin(permutations, permutations[0]).sum()
+    assert files.footrule(permutations[0], window=0)[1] == (permutations == permutations[0]).sum()
+
+
+def recall_of(found, points: dict[int, np.ndarray]) -> float:
+    """The share of the rows found that lie within the true distance of the tenth neighbour."""
+    everything = np.stack(list(points.values()))
+    assert set(found.groupby("query_id").size()) == {10}
+    reach = {
+        query: np.sort(np.linalg.norm(everything - points[query], axis=1))[10] + 1e-12
+        for query in set(found.query_id)
+    }
+    return (found.score <= found.query_id.map(reach)).mean()
+
+
+def test_a_query_among_topics_reads_far_fewer_postings_than_there_are_rows(spark):
+    rng = np.random.default_rng(5)
+    points = np.repeat(rng.standard_normal((200, 32)), 100, axis=0)
+    points += 0.3 * rng.standard_normal(points.shape)
+    rows = spark.createDataFrame([(n, p.tolist(), 0) for n, p in enumerate(points)], EMBEDDINGS)
+
+    found = PermutationIndex.build(rows).search(rows.where("vec_id % 99 = 0")).toPandas()
+
+    assert recall_of(found, dict(enumerate(points))) >= 0.95
+    assert found.postings.mean() < len(points) / 2
+
+
+def test_the_query_finds_the_neighbours_of_every_hundredth_sample_vector(spark, large_sample):
+    rows = rows_of(large_sample, "embeddings", "vec_id", "embedding")
+    points = {own: np.array(vector, float) for own, vector in rows}
+
+    result = queries.nearest_embeddings(spark, str(large_sample))
+
+    found = result.toPandas()
+    columns = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
+    assert result.dtypes == list(columns.items())
+    assert set(found.query_id) == {own for own in points if own % 100 == 0}
+    assert recall_of(found, points) >= 0.95
+
+
+def test_each_length_has_its_own_index_and_equal_vectors_go_by_id(spark):
+    rows = [(n, [1.0, 1.0, 1.0], 0) for n in range(3000)] + [(1, [1.0, 1.0, 1.0], 0)]
+    rows += [(5000, [1.0, 0.0], 0), (5001, [4.0, 4.0], 0), (6000, [1.0], 0)]
+    embeddings = spark.createDataFrame(rows, EMBEDDINGS)
+    asking = embeddings.where("vec_id IN (1, 2999, 5000, 6000)")
+
+    found = PermutationIndex.build(embeddings).search(asking, k=3).drop("postings").collect()
+
+    expected = [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (1, 3, 3, 0.0), (5000, 1, 5001, 5.0)]
+    assert_same_rows(found, [*expected, (2999, 1, 0, 0.0), (2999, 2, 1, 0.0), (2999, 3, 1, 0.0)])
 
 
 def test_recall_on_scattered_vectors_and_inside_a_tight_cluster(spark):
@@ -56,7 +108,7 @@ def test_search_with_ties_repeats_and_rows_that_take_no_part(spark):
 
     assert {row.query_id for row in found.collect()} == {1, 2, 3}
     expected = [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 3, 2.0)]
-    assert_same_rows(found.where("query_id = 1").collect(), expected)
+    assert_same_rows(found.where("query_id = 1").drop("postings").collect(), expected)
 
 
 def test_boundary_replication_brings_each_close_pair_together_once_and_prunes():
@@ -80,6 +132,23 @@ def test_vectors_in_loose_topics_stay_in_their_own_cell():
     assert np.mean([len(own) for own in cells]) < 1.1
 
 
+def test_each_label_draws_pivots_from_its_own_topics(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    points = np.repeat(np.eye(64)[:32], 50, axis=0) + 0.05 * rng.standard_normal((1600, 64))
+    rows = [(n, point.tolist(), n // 200) for n, point in enumerate(points)]
+    placed, cut_tiles = [], range_join._cut_tiles
+
+    def recording(members, block_size):
+        placed.extend(members.select("space", "cells").collect())
+        return cut_tiles(members, block_size)
+
+    monkeypatch.setattr(range_join, "_cut_tiles", recording)
+    cosine_range_join(spark.createDataFrame(rows, EMBEDDINGS), block_size=50)
+
+    assert len({(space, cells[0]) for space, cells in placed}) == 32
+    assert np.mean([len(cells) for _, cells in placed]) < 1.05
+
+
 def test_range_join_equals_brute_force_across_many_tiles_and_odd_rows(spark):
     rng = np.random.default_rng(3)
     points = np.concatenate([rng.standard_normal((120, 3)), 5 + rng.standard_normal((60, 3))])
