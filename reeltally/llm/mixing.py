@@ -16,7 +16,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.llm.frames import broadcast_if_few, row_hash, uniform, unused_name
+from reeltally.llm.frames import (
+    broadcast_if_few,
+    filter_by_keys,
+    row_hash,
+    uniform,
+    unused_name,
+    with_position,
+)
 from reeltally.plans.workspace import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -35,7 +42,7 @@ def plan_mix(
     """Decide how many `copies` of each row of `doc_id`, `source` and `text` the mix takes.
 
     Returns one row per input row: `doc_id`, `source`, `size` in words, `source_size`, the source's
-    `target` in words, `copies` and the `ticket` by which `apply_mix` finds the row again.
+    `target` in words, `copies`, and the `mark` and `ticket` by which `apply_mix` finds the row.
 
     The sources divide `share` of all words by `weights`: a mapping, in which a missing source
     weighs 0, or a sequence that repeats over the sources in code point order, null last. No target
@@ -43,51 +50,70 @@ def plan_mix(
     residual is rounded to the nearer side, so it misses its target by half a document at most.
 
     A null source is a source and a null id an id. A null or blank text has size 0 and no copies.
-    Rows equal in id, source and text count as one document of their joint size, and get the same
-    copies each. Other columns are ignored, and no rows give no rows. The result depends on `seed`
-    and `fan_in`, the mean size of a group, but not on the order or partitioning of the rows.
+    A long text counts whole, and is taken whole or not at all. Rows equal in id, source and text
+    are documents of their own, so their copies can differ by one. A last residual of exactly half a
+    document is rounded up. Other columns are ignored, and no rows give no rows. The result depends
+    on `seed` and `fan_in`, the mean size of a group, but not on the order or partitioning of rows.
     """
     sized = documents.select(
         "doc_id",
         "source",
         F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
-        _ticket().alias("ticket"),
+        _mark().alias("mark"),
     )
     sized = materialize(sized, "sizes")
     sources = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("members")
     )
     sources = materialize(_set_targets(sources, weights, share, max_copies), "targets")
-    rows = sized.join(sources.withColumnRenamed("source", "own"), F.expr("source <=> own"))
+    rows = _with_tickets(sized, F.col("mark"), "ticket", _repeated_marks(sized))
+    rows = rows.join(sources.withColumnRenamed("source", "own"), F.expr("source <=> own"))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
 
     undecided = rows.withColumn("chance", rate - F.floor(rate)).where("chance > 0 AND size > 0")
-    entrants = undecided.groupBy("source", "members", "ticket", "chance").agg(
-        F.sum("size").cast("double").alias("words")
+    entrants = undecided.selectExpr(
+        "source", "members", "ticket", "double(size) AS words", "chance * size AS mass"
     )
-    entrants = entrants.withColumn("mass", F.col("chance") * F.col("words")).drop("chance")
     largest = sources.agg(F.max("members")).first()[0] or 0
     winners = _round_pivotally(entrants, largest, seed, fan_in).withColumn("extra", F.lit(1))
 
     copies = F.when(F.col("size") > 0, F.floor(rate) + F.coalesce("extra", F.lit(0))).otherwise(0)
-    return rows.join(winners, "ticket", "left").select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "ticket"
+    plan = rows.join(winners, "ticket", "left").withColumn("copies", copies)
+    return plan.select(
+        "doc_id", "source", "size", "source_size", "target", "copies", "mark", "ticket"
     )
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document, with all its columns, as many times as the plan made from them says."""
     ticket, copies = unused_name(documents, "ticket"), unused_name(documents, "copies")
-    taken = plan.where("copies > 0").groupBy("ticket").agg(F.max("copies")).toDF(ticket, copies)
-    taken = broadcast_if_few(materialize(taken, "taken"))
-    chosen = documents.join(taken, _ticket() == F.col(ticket))
+    taken = materialize(plan.select("mark", "ticket", "copies"), "taken")
+    ticketed = _with_tickets(documents, _mark(), ticket, _repeated_marks(taken))
+    taken = broadcast_if_few(taken.where("copies > 0").drop("mark").toDF(ticket, copies))
+    chosen = ticketed.join(taken, ticket)
     return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(ticket, copies)
 
 
-def _ticket() -> Column:
+def _mark() -> Column:
     return row_hash("doc_id", "source", "text")
 
 
+def _repeated_marks(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("mark").count().where("count > 1").drop("count"), "repeated")
+
+
+def _with_tickets(rows: DataFrame, mark: Column, ticket: str, repeated: DataFrame) -> DataFrame:
+    """Give every row a ticket of its own: its mark, changed by its number among the equal rows."""
+    rows = rows.withColumn(ticket, mark)
+    if repeated.isEmpty():
+        return rows
+    number = unused_name(rows, "number")
+    equal = filter_by_keys(rows, F.col(ticket), repeated, "left_semi").sortWithinPartitions(ticket)
+    equal = with_position(equal, number, "equal-rows", within=[ticket])
+    equal = equal.withColumn(ticket, F.col(ticket).bitwiseXOR(F.col(number))).drop(number)
+    return filter_by_keys(rows, F.col(ticket), repeated, "left_anti").union(equal)
+
+
 def _set_targets(sources: DataFrame, weights: Weights, share: float, max_copies: int) -> DataFrame:
     """Water-filling in closed form, by windows over the table of one row per source.
 

@@ -5,9 +5,12 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from reeltally.llm import queries
+from reeltally.llm.frames import uniform
 from reeltally.llm.mixing import apply_mix, plan_mix
-from tests.llm.corpus import with_extra_columns
+from tests.llm.corpus import rows_of, with_extra_columns
 from tests.support import assert_same_rows, plan_of
 
 SOURCED = "doc_id long, source string, text string"
@@ -17,6 +20,84 @@ def targets(plan) -> dict:
     return {row.source: row.target for row in plan.collect()}
 
 
+def reshared_targets(sizes: dict) -> dict:
+    """Share all words by 5, 2, 1, cap whoever is over three times their size, and start again."""
+    ordered = sorted(sizes, key=lambda source: (source is None, source or ""))
+    weights, full = {source: (5, 2, 1)[n % 3] for n, source in enumerate(ordered)}, {}
+    while True:
+        left = sum(sizes.values()) - sum(full.values())
+        shares = {
+            source: left * weight / sum(weights.values()) for source, weight in weights.items()
+        }
+        over = [source for source in weights if shares[source] > 3 * sizes[source]]
+        if not over:
+            return full | shares
+        for source in over:
+            full[source] = 3 * sizes[source]
+            del weights[source]
+
+
+def round_in_turn(entrants: list[tuple], chance: float) -> set:
+    """The pivotal method on (id, words, draw), in terms of chances: the ids that end at 1."""
+    (holder, held_words, _), held, winners = entrants[0], chance, set()
+    for entrant, words, draw in entrants[1:]:
+        up = min(1 - held, chance * words / held_words)
+        down = min(held, (1 - chance) * words / held_words)
+        step = up if draw < down / (up + down) else -down
+        held, own = held + step, chance - step * held_words / words
+        if min(held, 1 - held) < 1e-9:
+            holder, held, held_words, entrant, own = entrant, own, words, holder, held
+        if own > 0.5:
+            winners.add(entrant)
+    return winners | ({holder} if held >= 0.5 else set())
+
+
+def test_one_group_is_rounded_as_by_a_plain_loop_with_the_same_draws(spark):
+    rng = random.Random(1)
+    rows = [(n, "a", "w " * rng.randint(1, 90)) for n in range(200)]
+    plan = plan_mix(spark.createDataFrame(rows, SOURCED), (1,), share=2**0.5, fan_in=200)
+    lot = F.xxhash64(F.lit(0), F.lit(0), "ticket")
+    found = plan.orderBy(lot).select("doc_id", "size", uniform(F.xxhash64(lot)), "copies").collect()
+
+    winners = round_in_turn([row[:3] for row in found], 2**0.5 - 1)
+
+    assert [row.copies for row in found] == [1 + (row.doc_id in winners) for row in found]
+
+
+def test_the_query_takes_what_a_plain_resharing_loop_asks_for(spark, sample):
+    rows = rows_of(sample, "documents", "doc_id", "source", "text")
+    words = {own: len(text.encode().split()) for own, _, text in rows}
+    sizes = sum((Counter({source: words[own]}) for own, source, _ in rows), Counter())
+    expected = reshared_targets(sizes)
+
+    result = queries.source_mix(spark, str(sample))
+
+    found = result.collect()
+    assert result.columns[:5] == ["doc_id", "size", "source_size", "target", "taken"]
+    assert_same_rows(
+        [row[:4] for row in found],
+        [(own, words[own], sizes[source], float(expected[source])) for own, source, _ in rows],
+    )
+    assert all(row.taken in (0, row.size, 2 * row.size, 3 * row.size) for row in found)
+    for source, target in expected.items():
+        own = [row for row in found if row.source == source]
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
+
+
+def test_equal_rows_meet_their_target_to_within_one_row(spark):
+    rows = [(1, "a", "w " * 10)] * 1000 + [(2, "b", "w " * 10_000)]
+    documents = spark.createDataFrame(rows, SOURCED).withColumn(
+        "own", F.monotonically_increasing_id()
+    )
+    plan = plan_mix(documents, (5, 2))
+
+    mixed = Counter(row.own for row in apply_mix(documents, plan).where("source = 'a'").collect())
+
+    # Five sevenths of 20,000 words are 14,286, so 429 of the rows are taken twice.
+    assert Counter(row.copies for row in plan.collect() if row.source == "a") == {1: 571, 2: 429}
+    assert Counter(mixed.values()) == {1: 571, 2: 429}
+
+
 def test_the_excess_of_full_sources_is_shared_again(spark):
     sizes = {"B": 10, "a": 70, "b": 500, "é": 0, None: 420}
     rows = spark.createDataFrame([(1, name, "w " * n) for name, n in sizes.items()], SOURCED)
@@ -41,7 +122,9 @@ def test_rounding_meets_targets_keeps_chances_and_ignores_partitioning(spark):
         assert abs((own["size"] * own.copies).sum() - own.target.iloc[0]) <= 20
         assert set(own.copies) == {int(rate), int(rate) + 1}
         assert own.groupby("size").copies.mean().tolist() == pytest.approx([rate] * 2, abs=0.04)
-    assert_same_rows(plan_mix(documents.repartition(3), (1, 1), fan_in=12).collect(), plan.collect())
+    assert_same_rows(
+        plan_mix(documents.repartition(3), (1, 1), fan_in=12).collect(), plan.collect()
+    )
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(plan))
 
 
