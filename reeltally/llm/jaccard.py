@@ -8,7 +8,7 @@
 4. The queries of one shard against another are a cell. It runs DivideSkip (`divide_skip`) and
    reports link counts and a spanning forest, never pairs (`components`).
 
-Dropping duplicates needs no link counts, and skips the pairs known to be connected (`crowds`).
+Where no link counts are asked for, the pairs known to be connected are skipped (`crowds`).
 """
 
 from bisect import bisect_left
@@ -34,24 +34,31 @@ _CELL = ["query_shard", "index_shard"]
 _SEATS_PER_TASK = 50_000
 
 # A group that fills fewer shards is not worth the extra search among leaders. Both ways are exact.
-_CROWD_SHARDS = 32
+_CROWD_SHARDS = 2
 
 
 def jaccard_join(
-    documents: DataFrame, width: int = 5, threshold: float = 0.75, shard_size: int = 256
+    documents: DataFrame,
+    width: int = 5,
+    threshold: float = 0.75,
+    shard_size: int = 256,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the rows of `doc_id` and `text` whose shingle sets are `threshold` similar or more.
 
     Returns one row per input row: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable
-    by links) and `n_links` (the other rows linked directly).
+    by links) and, with `count_links`, `n_links` (the other rows linked directly). Counting visits
+    every link between different texts, which is quadratic in a group of near copies. Without it, a
+    large group whose members mostly resemble each other costs work in proportion to its size.
 
     A text with fewer than `width` words is one shingle. A null or blank text has none and links
     with nothing. Texts of any length are taken whole. Every row is a document of its own, so
     repeated rows link with each other; a null id links like any other but names no component.
     Other columns are ignored, and no rows give no rows. `shard_size` does not change the result.
     """
-    linked = _link(documents, width, threshold, shard_size, every_link=True)
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    linked = _link(documents, width, threshold, shard_size, every_link=count_links)
+    linked = linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    return linked if count_links else linked.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -109,7 +116,9 @@ def _link(
         seats = _seat_in_cells(shards, similarity, meet_across_crowds)
         findings = led.union(_search(shards, seats, similarity))
 
-    return rows.join(group_nodes(nodes, findings), _SET, "left").select(
+    # Blank texts all have the same empty set, and would be one hot key of this join.
+    grouped = rows.where("n_shingles > 0").join(group_nodes(nodes, findings), _SET)
+    return grouped.unionByName(rows.where("n_shingles = 0"), allowMissingColumns=True).select(
         "doc_id",
         "mark",
         "n_shingles",

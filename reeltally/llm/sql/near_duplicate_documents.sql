@@ -22,6 +22,5 @@ reached AS (SELECT doc_id, doc_id AS other FROM documents
             SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.doc_id = r.other)
 SELECT doc_id,
        (SELECT count(*) FROM shingles s WHERE s.doc_id = d.doc_id) AS n_shingles,
-       (SELECT min(other) FROM reached r WHERE r.doc_id = d.doc_id) AS component_id,
-       (SELECT count(*) FROM links l WHERE l.doc_id = d.doc_id) AS n_links
+       (SELECT min(other) FROM reached r WHERE r.doc_id = d.doc_id) AS component_id
 FROM documents d

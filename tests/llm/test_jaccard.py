@@ -107,27 +107,26 @@ def searches(monkeypatch) -> list[int]:
     return counts
 
 
-def test_leaders_change_no_group_also_where_links_run_in_chains(spark, searches, monkeypatch):
-    monkeypatch.setattr(jaccard, "_CROWD_SHARDS", 4)
+def test_leaders_change_no_group_also_where_links_run_in_chains(spark, searches):
     words = [f"x{number}" for number in range(260)]
-    rows = [(own, text) for own, (_, text) in enumerate(corpus())]
-    rows += [(1000 + start, " ".join(words[start : start + 100])) for start in range(0, 160, 2)]
+    rows = corpus() + [(1000 + at, " ".join(words[at : at + 100])) for at in range(0, 160, 2)]
 
-    kept = drop_near_duplicates(spark.createDataFrame(rows, TEXTS), shard_size=3)
+    found = jaccard_join(spark.createDataFrame(rows, TEXTS), shard_size=5, count_links=False)
 
-    firsts = {(component,) for _, _, component, _ in brute_force(rows)}
-    assert_same_rows(kept.select("doc_id").collect(), list(firsts))
+    assert_same_rows(found.collect(), [row[:3] for row in brute_force(rows)])
     assert len(searches) == 2
 
 
-def test_a_large_group_of_near_copies_is_dropped_without_searching_its_pairs(spark, searches):
-    original = prose(random.Random(1), 100)
-    rows = [(own, f"{original} ending{own}") for own in range(2000)]
+@pytest.mark.parametrize("copies", [1500, 12_000])
+def test_the_work_on_a_group_of_near_copies_grows_in_proportion(spark, searches, copies):
+    rng = random.Random(1)
+    original = prose(rng, 100)
+    rows = [(own, edited(rng, original, 1)) for own in range(copies)]
 
-    kept = drop_near_duplicates(spark.createDataFrame(rows, TEXTS), shard_size=16)
+    kept = drop_near_duplicates(spark.createDataFrame(rows, TEXTS))
 
     assert kept.collect() == [rows[0]]
-    assert sum(searches) < 4 * len(rows)
+    assert sum(searches) < 2.5 * copies
 
 
 def test_no_documents_give_no_rows(spark):
