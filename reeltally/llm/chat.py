@@ -12,12 +12,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.llm.frames import numbered
+from reeltally.llm.frames import with_position
 from reeltally.plans.workspace import materialize
 
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -59,32 +61,32 @@ def format_chats(
     """Format rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `segment`, `text`, `loss`.
 
     `loss` lists the `start` (from 0) and `length`, in bytes of UTF-8, of each text of `loss_roles`.
-    Each range of `segment_turns` turn numbers is a segment with a row of its own, so that an
-    endless conversation is spread over tasks; an ordinary one is just segment 0. Where null or
-    repeated numbers would overfill a segment, that conversation's turns are numbered anew in their
-    order. Its segments then ascend, but their numbers and cuts depend on the partitioning.
-
-    Turns go by `turn`, null last in a null segment, and ties by role and text. A null role or text
-    is empty, repeated rows are repeated turns, and rows with a null `conv_id` are one conversation.
-    Texts of any length are taken whole. Other columns are ignored, and no rows give no rows.
+    A conversation of up to `segment_turns` turns is the one row of segment 0. A longer one is cut
+    after every `segment_turns` turns and spread over tasks. Its segments, numbered from 0, join to
+    exactly the uncut text.
+
+    Turns go by `turn`, null last, and ties by role and text; only their order matters. A null role
+    or text is empty, repeated rows are repeated turns, and rows with a null `conv_id` are one
+    conversation. Texts of any length are taken whole. Other columns are ignored, and no rows give
+    no rows.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    segment = F.floor(F.col("turn") / segment_turns).alias("segment")
-    rows, crowded = split_large_chats(rows, segment_turns, segment)
-    if crowded is not None:
-        ordered = crowded.orderBy("conv_id", F.asc_nulls_last("turn"), "role", "text")
-        rows = rows.unionByName(numbered(ordered, "turn", "turns"))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    rows = rows.groupBy("conv_id", segment).agg(in_order.alias("turns"))
+    short, long = _format(turns, template, loss_roles, segment_turns)
+    return short if long is None else short.unionByName(long)
 
-    def as_message(turn: Column) -> Column:
-        return F.array(_message(turn["role"], F.array(template.escape(turn["text"]))))
 
-    messages = _fold(F.transform("turns", as_message), _merge_messages)
-    pieces = F.flatten(F.transform(messages, lambda one: _pieces(one, template, loss_roles)))
-    pieces = F.array_prepend(pieces, _piece(F.lit(template.begin), F.lit(False)))
-    return rows.select("conv_id", "segment", F.inline(F.array(_bind(pieces, _concatenate))))
+def format_whole_chats(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    loss_roles: Sequence[str] = ("assistant",),
+    segment_turns: int = 4096,
+) -> DataFrame:
+    """`format_chats` with one row of `conv_id`, `text` and `loss` for each conversation.
+
+    The segments of a long conversation are joined in one task, so it must fit a Spark string.
+    """
+    short, long = _format(turns, template, loss_roles, segment_turns)
+    short = short.drop("segment")
+    return short if long is None else short.unionByName(_join_segments(long))
 
 
 def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -116,21 +118,94 @@ def loss_texts(text: Column, loss: Column, template: ChatTemplate = ChatTemplate
     return _bind(text.cast("binary"), masked)
 
 
-def split_large_chats(
-    turns: DataFrame, most: int, *parts: Column
+def _format(
+    turns: DataFrame, template: ChatTemplate, loss_roles: Sequence[str], segment_turns: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the conversations with at most `most` turns, and those of the others, if any.
+    """The short conversations, and the segments of the long ones if there are any."""
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    rows = turns.select("conv_id", F.isnull("turn"), "turn", role, text).toDF(
+        "conv_id", *_TURN_ORDER
+    )
+    counts = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = materialize(counts.where(F.col("count") > segment_turns), "long-chats")
+    if long_ids.isEmpty():
+        return _render(_uncut(rows), template, loss_roles), None
+    short, long = (
+        rows.join(long_ids, F.expr("conv_id <=> long_id"), how) for how in ("anti", "semi")
+    )
+    segments = _cut(long, segment_turns)
+    return _render(_uncut(short), template, loss_roles), _render(segments, template, loss_roles)
+
+
+def _uncut(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("conv_id").agg(
+        F.lit(0).cast("long").alias("segment"),
+        F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"),
+        F.lit(None).cast("string").alias("open_role"),
+        F.lit(True).alias("is_last"),
+    )
+
 
-    With `parts`, the bound holds for each of their values within a conversation. No text is read
-    for the count.
+def _cut(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """The `turns` of each segment, the `open_role` of the turn before it and whether it `is_last`.
+
+    A segment learns both from the turns on either side of it, which are sent to it as well.
     """
-    counts = turns.groupBy(F.col("conv_id").alias("large_id"), *parts).count()
-    large = counts.where(F.col("count") > most).select("large_id").distinct()
-    large = materialize(large, "large-chats")
-    if large.isEmpty():
-        return turns, None
-    same = turns["conv_id"].eqNullSafe(large["large_id"])
-    return turns.join(large, same, "left_anti"), turns.join(large, same, "left_semi")
+    placed = with_position(rows.orderBy("conv_id", *_TURN_ORDER), "place", "turns", ["conv_id"])
+    before, own, after = (F.floor((F.col("place") + step) / segment_turns) for step in (-1, 0, 1))
+    segment = F.col("segment")
+    own_turns = F.collect_list(F.when(own == segment, F.struct(*_TURN_ORDER)))
+    return (
+        placed.withColumn("segment", F.explode(F.sequence(before, after)))
+        .groupBy("conv_id", "segment")
+        .agg(
+            F.sort_array(own_turns).alias("turns"),
+            F.max(F.when(own < segment, F.col("role"))).alias("open_role"),
+            F.bool_and(own <= segment).alias("is_last"),
+        )
+        .where(F.size("turns") > 0)
+    )
+
+
+def _render(segments: DataFrame, template: ChatTemplate, loss_roles: Sequence[str]) -> DataFrame:
+    def as_message(turn: Column) -> Column:
+        return F.array(_message(turn["role"], F.array(template.escape(turn["text"]))))
+
+    def as_pieces(message: Column, place: Column) -> Column:
+        """A message is closed by whatever follows it, so one can run on into the next segment."""
+        role, open_role = message["role"], F.col("open_role")
+        lead = F.when((place == 0) & open_role.isNull(), template.begin).otherwise(template.end)
+        header = [lead, template.role_open, template.escape(role), template.role_close]
+        runs_on = F.when((place == 0) & (open_role == role), template.separator)
+        opening = runs_on.otherwise(F.concat(*map(F.lit, header)))
+
+        def with_markup(text: Column, turn: Column) -> Column:
+            markup = F.when(turn == 0, opening).otherwise(template.separator)
+            return F.array(_piece(markup, F.lit(False)), _piece(text, role.isin(list(loss_roles))))
+
+        return F.flatten(F.transform(message["texts"], with_markup))
+
+    messages = _fold(F.transform("turns", as_message), _merge_messages)
+    ending = _piece(F.when(F.col("is_last"), template.end).otherwise(""), F.lit(False))
+    pieces = F.array_append(F.flatten(F.transform(messages, as_pieces)), ending)
+    return segments.select("conv_id", "segment", F.inline(F.array(_bind(pieces, _concatenate))))
+
+
+def _join_segments(segments: DataFrame) -> DataFrame:
+    def moved(span: Column) -> Column:
+        return span.withField("start", (span["start"] + F.col("offset")).cast("int"))
+
+    length = F.octet_length("text")
+    offset = F.sum(length).over(Window.partitionBy("conv_id").orderBy("segment")) - length
+    segment = F.struct("segment", "text", F.transform("loss", moved).alias("loss"))
+    return (
+        segments.withColumn("offset", offset)
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
+        .selectExpr(
+            "conv_id", "array_join(segments.text, '') AS text", "flatten(segments.loss) AS loss"
+        )
+    )
 
 
 def _message(role: Column, texts: Column) -> Column:
@@ -152,23 +227,6 @@ def _piece(text: Column, learned: Column) -> Column:
     return F.struct(text.alias("text"), learned.alias("learned"))
 
 
-def _pieces(message: Column, template: ChatTemplate, loss_roles: Sequence[str]) -> Column:
-    """A message as its markup and its texts, each marked as under the loss mask or not."""
-
-    def markup(*parts: Column | str) -> Column:
-        return _piece(F.concat(*map(F.lit, parts)), F.lit(False))
-
-    header = markup(template.role_open, template.escape(message["role"]), template.role_close)
-    learned = message["role"].isin(list(loss_roles))
-    body = F.transform(
-        message["texts"],
-        lambda text, place: F.array(
-            F.when(place == 0, header).otherwise(markup(template.separator)), _piece(text, learned)
-        ),
-    )
-    return F.array_append(F.flatten(body), markup(template.end))
-
-
 def _concatenate(pieces: Column) -> Column:
     """The `text` of all pieces, and the spans of the learned ones as `loss`."""
 

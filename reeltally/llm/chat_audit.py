@@ -1,82 +1,35 @@
 """Digests of what formatted chats read back as, to show that formatting has lost nothing."""
 
-import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.chat import format_chats, loss_texts, parse_turns, split_large_chats
-
-_TOTALS = ("n_turns", "loss_chars", "formatted_chars")
-_DIGESTS = {"turns_sha256": "lines", "loss_sha256": "learned"}
+from reeltally.llm.chat import format_whole_chats, loss_texts, parse_turns
 
 
-def chat_digests(turns: DataFrame, gathered_turns: int = 16_384) -> DataFrame:
+def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the masked text read back from the output.
 
     Returns `conv_id`, `n_turns`, `turns_sha256` (of a line for each role and each text),
     `loss_chars`, `loss_sha256` and `formatted_chars`. Odd rows are treated as by `format_chats`.
 
-    A conversation of up to `gathered_turns` is formatted and digested within a single shuffle. A
-    longer one is formatted by many tasks. SHA-256 cannot be computed in parts, so one task then
-    reads its segments in order, without holding them all. Both routes give the same result.
+    SHA-256 cannot be computed in parts, so each conversation has to fit one Spark string of at most
+    2 GB. A longer one fails the job, and is never cut short; `format_chats` has no such limit.
     """
-    turns = turns.select("conv_id", "turn", "role", "text")
-    ordinary, endless = split_large_chats(turns, gathered_turns)
-    chats = _digest_gathered(_read_back(ordinary.repartition("conv_id")))
-    if endless is not None:
-        segments = _read_back(endless).repartition("conv_id")
-        segments = segments.sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
-        chats = chats.union(segments.mapInArrow(_digest_in_passing, chats.schema))
-    return chats.select(
-        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
-    )
-
-
-def _read_back(turns: DataFrame) -> DataFrame:
-    """For each formatted segment, its turns as `lines`, its `learned` text and their sizes."""
 
     def as_lines(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    segments = format_chats(turns).select(
+    read_back = format_whole_chats(turns).select(
         "conv_id",
-        "segment",
         F.transform(parse_turns(F.col("text")), as_lines).alias("lines"),
         F.array_join(loss_texts(F.col("text"), F.col("loss")), "").alias("learned"),
-        F.length("text").alias("formatted_chars"),
+        F.length("text").cast("long").alias("formatted_chars"),
     )
-    sizes = {"n_turns": F.size("lines"), "loss_chars": F.length("learned")}
-    return segments.withColumns({**sizes, "lines": F.array_join("lines", "")})
-
-
-def _digest_gathered(segments: DataFrame) -> DataFrame:
-    segment = F.struct(F.isnull("segment"), "segment", *_DIGESTS.values())
-    in_order = F.sort_array(F.collect_list(segment))
-    return segments.groupBy("conv_id").agg(
-        *(F.sum(name).alias(name) for name in _TOTALS),
-        *(F.sha2(F.array_join(in_order[of], ""), 256).alias(name) for name, of in _DIGESTS.items()),
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(lines)) AS n_turns",
+        "sha2(array_join(lines, ''), 256) AS turns_sha256",
+        "bigint(length(learned)) AS loss_chars",
+        "sha2(learned, 256) AS loss_sha256",
+        "formatted_chars",
     )
-
-
-def _digest_in_passing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """As `_digest_gathered`, for segments that arrive sorted."""
-    segments = (segment for batch in batches for segment in batch.to_struct_array())
-    for _, chat in groupby(segments, lambda segment: segment["conv_id"].as_py()):
-        totals = dict.fromkeys(_TOTALS, 0)
-        digests = {name: hashlib.sha256() for name in _DIGESTS}
-        for segment in chat:
-            for name in _TOTALS:
-                totals[name] += segment[name].as_py()
-            for name, of in _DIGESTS.items():
-                digests[name].update(segment[of].as_buffer())
-        yield pa.record_batch(
-            {
-                "conv_id": pa.repeat(segment["conv_id"], 1),
-                **{name: [total] for name, total in totals.items()},
-                **{name: [digest.hexdigest()] for name, digest in digests.items()},
-            }
-        )

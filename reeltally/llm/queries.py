@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.bpe import Vocabulary, encode_documents
+from reeltally.llm.chat_audit import chat_digests
 from reeltally.llm.html_text import extract_main_text
 from reeltally.llm.importance import resample
 from reeltally.llm.jaccard import jaccard_join
@@ -39,14 +40,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group and links, at a Jaccard similarity of 0.75 on five-word shingles."""
-    return jaccard_join(read_table(spark, folder, "documents"))
+    """Each document's group, at a Jaccard similarity of 0.75 on five-word shingles."""
+    return jaccard_join(read_table(spark, folder, "documents"), count_links=False)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours of each embedding whose id is divisible by 100."""
     embeddings = read_table(spark, folder, "embeddings")
-    return PermutationIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"))
+    index = PermutationIndex.build(embeddings)
+    return index.search(embeddings.where("vec_id % 100 = 0")).drop("postings")
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +68,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def formatted_chats(
+    spark: SparkSession, folder: str, extra_turns: DataFrame | None = None
+) -> DataFrame:
+    """Format all conversations and any further turns, and digest what is read back."""
+    turns = read_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
+    return chat_digests(turns if extra_turns is None else turns.unionByName(extra_turns))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out fifth."""
     documents = read_table(spark, folder, "documents")
@@ -129,5 +139,5 @@ def tokens_with_digests(documents: DataFrame, tokenizer_folder: str | None = Non
 
 
 def _fold(folds: int) -> Column:
-    """A document's fold by its id; null without an id, which is neither learned from nor held out."""
+    """A document's fold by its id; without an id it is neither learned from nor held out."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -8,7 +8,7 @@ from dataclasses import astuple
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.llm.chat import ChatTemplate, format_chats, parse_turns
+from reeltally.llm.chat import ChatTemplate, format_chats, format_whole_chats, parse_turns
 from reeltally.llm.chat_audit import chat_digests
 from tests.llm.corpus import with_extra_columns
 from tests.support import assert_same_rows, plan_of
@@ -64,33 +64,50 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
     assert chat_digests(turns.limit(0)).collect() == []
 
 
-def test_null_and_repeated_turn_numbers_overfill_no_segment(spark):
-    rows = [(None, number % 3 or None, "user", f"{number % 90:02}") for number in range(300)]
-    rows += [(1, 0, "user", "the same")] * 100 + [(2, turn, "user", "fine") for turn in range(16)]
+def test_only_the_order_of_turn_numbers_matters(spark):
+    numberings = [(0, 1, 2), (-1, 0, 1), (4095, 4096, 10**12), (5, 9000, None)]
+    said = [("user", "Hello"), ("user", "Anyone?"), ("assistant", "Yes.")]
+    rows = [(n, turn, *one) for n, turns in enumerate(numberings) for turn, one in zip(turns, said)]
 
-    chats = format_chats(spark.createDataFrame(rows, TURNS), segment_turns=16)
+    chats = format_chats(spark.createDataFrame(rows, TURNS)).collect()
 
-    parsed = chats.select("conv_id", "segment", parse_turns(F.col("text"))["text"].alias("texts"))
-    segments = parsed.orderBy("segment").collect()
-    assert max(len(segment.texts) for segment in segments) == 16
-    assert [segment.segment for segment in segments if segment.conv_id == 2] == [0]
-    in_order = sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[3]))
-    for conv_id in (None, 1, 2):
-        found = [text for one in segments if one.conv_id == conv_id for text in one.texts]
-        assert found == [row[3] for row in in_order if row[0] == conv_id]
+    text = "<s>[INST]user[/INST]Hello<sep>Anyone?</s>[INST]assistant[/INST]Yes.</s>"
+    assert [(chat.segment, chat.text) for chat in chats] == [(0, text)] * len(numberings)
 
 
-def test_endless_conversations_are_digested_without_being_gathered(spark):
-    rows = [(None, turn, "assistant", f"é{turn}</s>") for turn in (None, *range(-9, 9000))]
-    rows += [(1, turn * 500, "user", None) for turn in range(200)] + [(2, 0, "assistant", "short")]
+def test_bounded_segments_join_to_the_uncut_text_whatever_the_turn_numbers(spark):
+    roles = ["user", "user", "assistant", "assistant", "assistant"]
+    rows = [(None, n % 3 or None, roles[n % 5], f"é{n % 90:02}") for n in range(300)]
+    rows += [(1, 0, "assistant", "the same")] * 96 + [
+        (2, turn, "user", "fine") for turn in range(16)
+    ]
+    rows += [(3, turn * 10**6, roles[turn % 5], "</s>") for turn in range(81)]
     turns = spark.createDataFrame(rows, TURNS)
+    uncut = format_chats(turns).drop("segment").collect()
+
+    segments = format_chats(turns, segment_turns=16).orderBy("segment").collect()
+
+    for chat in uncut:
+        own = [one for one in segments if one.conv_id == chat.conv_id]
+        assert [one.segment for one in own] == list(
+            range({None: 19, 1: 6, 2: 1, 3: 6}[chat.conv_id])
+        )
+        assert "".join(one.text for one in own) == chat.text
+    assert max(one.text.count("<sep>") + one.text.count("[INST]") for one in segments) == 16
+    assert_same_rows(format_whole_chats(turns, segment_turns=16).collect(), uncut)
 
-    result = chat_digests(turns, gathered_turns=100)
 
-    found = result.collect()
-    assert "MapInArrow" in plan_of(result)
-    assert_same_rows([row[:-1] for row in found], digests(rows))
-    assert_same_rows(found, chat_digests(turns).collect())
+def test_an_endless_conversation_is_digested_by_spark_alone(spark):
+    rows = [(None, turn, "assistant", f"é{turn}</s>") for turn in (None, *range(-9, 20_000))]
+    rows += [(1, turn * 500, "user", None) for turn in range(200)] + [(2, 0, "assistant", "short")]
+
+    result = chat_digests(spark.createDataFrame(rows, TURNS))
+
+    found = {row.conv_id: row for row in result.collect()}
+    assert not re.search("Python|Pandas|Arrow", plan_of(result))
+    assert_same_rows([row[:-1] for row in found.values()], digests(rows))
+    body = "<sep>".join(row[3].replace("<", "<\\") for row in rows if row[0] is None)
+    assert found[None].formatted_chars == len(f"<s>[INST]assistant[/INST]{body}</s>")
 
 
 def test_ordinary_conversations_are_shuffled_once(spark):

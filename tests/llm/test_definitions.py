@@ -14,6 +14,7 @@ from tests.support import assert_same_rows
         (queries.archived_pages, "pages"),
         (queries.near_duplicate_documents, "documents"),
         (queries.near_duplicate_embeddings, "embeddings"),
+        (queries.formatted_chats, "conversations"),
     ],
 )
 def test_query_matches_its_definition(spark, sample, query, table):
