@@ -7,7 +7,7 @@ in the shared folder, so a lost executor never sends the run back to an earlier
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.llm.frames import use_small_batches
+from reeltally.llm.frames import restoring_settings, use_small_batches
 from reeltally.llm.jaccard import drop_near_duplicates
 from reeltally.llm.language import fit_language_model, keep_identified
 from reeltally.llm.mixing import apply_mix, plan_mix
@@ -19,8 +19,9 @@ from reeltally.plans.workspace import materialize
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learned from `labels` rejects, and null or blank texts.
 
-    Without labels, every text with words stays. Rows are judged by their whole text alone, so other
-    nulls and extra columns pass through and repeated rows share their fate. No rows give no rows.
+    A score of exactly one half stays, and so without labels every text with words does. Rows are
+    judged by their whole text alone, however long, so other nulls and extra columns pass through
+    and repeated rows share their fate. No rows give no rows.
     """
     use_small_batches(spark)
     model = fit_quality_model(document_statistics(docs), training_labels(spark, sf_dir))
@@ -30,8 +31,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the documents' languages clearly.
 
-    The model learns from the rows that state a `lang`; if none does, every text with a letter
-    stays. Rows are judged by their whole text alone, so other nulls and extra columns pass through
+    The model learns from up to 8 MB of text for each `lang` that the rows state; if none does,
+    every text with a letter stays. A text that fits two languages equally well goes. Rows are
+    judged by their whole text alone, however long, so other nulls and extra columns pass through
     and repeated rows share their fate. No rows give no rows.
     """
     use_small_batches(spark)
@@ -51,8 +53,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document zero to three times, so that the sources meet their weights.
 
-    A null source is a source, null or blank texts go, and repeated rows get the same number of
-    copies each. Other nulls and extra columns pass through, and no rows give no rows.
+    A null source is a source, null or blank texts go, and a long text is taken whole or not at all.
+    Repeated rows are documents of their own, and a last tie between in and out goes to in. Other
+    nulls and extra columns pass through, and no rows give no rows.
     """
     return apply_mix(docs, plan_mix(docs, SOURCE_WEIGHTS))
 
@@ -77,8 +80,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` of a folder."""
+    """Apply all stages to the table `documents` of a folder, and leave the session as it was."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with restoring_settings(spark):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
