@@ -27,7 +27,7 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
 def regrouped(
     batches: Iterable[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], np.ndarray], limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """Cut and join batches so that the `sizes` of each one's rows sum to `limit`, give or take one."""
+    """Cut and join batches so that their rows' `sizes` sum to `limit`, give or take one row."""
 
     def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
         passed = 0

@@ -1,8 +1,8 @@
 """Elias-Fano coding of non-decreasing integers, with access and search on the coded form.
 
-Of n values up to u, each keeps its lowest log2(u / n) bits as they are. The remaining high part h of
-the i-th value sets bit h + i of a bit vector, which takes two to three bits a value. The i-th one
-thus gives a value's high part, and the zeros separate the buckets of equal high parts.
+Of n values up to u, each keeps its lowest log2(u / n) bits as they are. The remaining high part h
+of the i-th value sets bit h + i of a bit vector, which takes two to three bits a value. The i-th
+one thus gives a value's high part, and the zeros separate the buckets of equal high parts.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ _WIDEST = 56
 
 @dataclass(frozen=True)
 class EliasFano:
-    """A coded sequence. Its two byte arrays may be views of a mapped file; they are never decoded."""
+    """A coded sequence. Its byte arrays may be views of a mapped file, and are never decoded."""
 
     size: int
     width: int

@@ -18,7 +18,7 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 @contextmanager
 def restoring_settings(spark: SparkSession) -> Iterator[None]:
-    """Put the session settings that these helpers change back as they were, however a block ends."""
+    """Restore the session settings that these helpers change, however a block ends."""
     names = (_BATCH_BYTES_SETTING, _SHUFFLE_CLEANUP_SETTING)
     before = {name: spark.conf.get(name, None) for name in names}
     try:

@@ -1,8 +1,8 @@
 """Drawing the documents that resemble a target set, by importance resampling (Xie et al., 2023).
 
-Corpus and target are each reduced to counts of hashed word n-grams. A bucket's gain is the log ratio
-of its two smoothed shares, and a document's weight is the mean gain of its features, looked up in
-that one array. Adding Gumbel noise and taking the highest scores draws without replacement in
+Corpus and target are each reduced to counts of hashed word n-grams. A bucket's gain is the log
+ratio of its two smoothed shares, and a document's weight is the mean gain of its features, looked
+up in that one array. Adding Gumbel noise and taking the highest scores draws without replacement in
 proportion to the weights. Gains, weights and noise are whole thousandths, so sums are exact.
 
 The texts are read twice and never shuffled. The cutoff is found by `selection`, and only the
@@ -106,7 +106,7 @@ def resample(
 
 
 def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Thousandths of the log ratio of each bucket's shares, with one more feature in every bucket."""
+    """Thousandths of the log ratio of each bucket's shares, after adding one to every count."""
     corpus, target = corpus + 1.0, target + 1.0
     ratio = target * corpus.sum() / (corpus * target.sum())
     return np.floor(_UNITS * np.log(ratio)).astype(np.int64)
@@ -157,6 +157,8 @@ def _rank_highest(scored: DataFrame, eligible: Column, share: Fraction) -> DataF
     wins = eligible & (compare(key, cutoff) <= 0)
 
     # The row number lets the sort spread even a very large group of repeated rows over its tasks.
-    winners = with_position(scored.where(wins).orderBy(*key, "n_features", "row"), "rank", "winners")
+    winners = with_position(
+        scored.where(wins).orderBy(*key, "n_features", "row"), "rank", "winners"
+    )
     rank = F.when(F.col("rank") < places, F.col("rank") + 1)
     return winners.withColumn("rank", rank).unionByName(undrawn.where(~wins))

@@ -5,11 +5,12 @@ Probabilities are smoothed by interpolated absolute discounting (Ney, Essen and
     P(w | h) = (c(hw) - D) / c(h) + D * successors(h) / c(h) * P(w | h without its first word)
 
 The first term is 0 for an unseen n-gram, and an unseen context passes straight to the shorter one.
-Single words have additive smoothing, with one more outcome for all unknown words. Nothing is pruned.
+Single words have additive smoothing, with one more outcome for all unknown words. Nothing is
+pruned.
 
-No machine ever holds the model. Its slices (`trie_slices`) are files in the shared folder. Each block
-of texts (`word_ids`) sends its distinct n-grams to the tasks that map those files, gets two bytes
-per level back, and adds up its own texts.
+No machine ever holds the model. Its slices (`trie_slices`) are files in the shared folder. Each
+block of texts (`word_ids`) sends its distinct n-grams to the tasks that map those files, gets two
+bytes per level back, and adds up its own texts.
 """
 
 import math
@@ -101,10 +102,10 @@ class NgramModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Score rows of `doc_id` and `text`, which are tokenized as in `fit`.
 
-        Returns one row per input row, null ids and repeats included: `doc_id`, `n_tokens`, `n_known`
-        (the tokens seen in training), `base_score` (the log10 probability of the tokens one by one)
-        and `score` (that of the text under the model). Equal texts score the same. Other columns
-        are ignored, and no rows give no rows.
+        Returns one row per input row, null ids and repeats included: `doc_id`, `n_tokens`,
+        `n_known` (the tokens seen in training), `base_score` (the log10 probability of the tokens
+        one by one) and `score` (that of the text under the model). Equal texts score the same.
+        Other columns are ignored, and no rows give no rows.
         """
         return self._score(self.vocabulary.encode(word_blocks(documents, self.block_bytes)))
 
@@ -196,7 +197,9 @@ def _complete_shared_nodes(built: DataFrame) -> DataFrame:
     same_node = Window.partitionBy("gram")
     sums = (F.sum(name).over(same_node).alias(name) for name in ("count", "successors"))
     nodes = built.select("slice", F.inline("shared")).select("slice", "gram", "node", *sums)
-    shared = nodes.groupBy("slice").agg(F.collect_list(F.struct(*nodes.columns[1:])).alias("shared"))
+    shared = nodes.groupBy("slice").agg(
+        F.collect_list(F.struct(*nodes.columns[1:])).alias("shared")
+    )
     complete = built.select("slice", "trie", "counts").join(shared, "slice", "left")
     return complete.withColumn("shared", F.coalesce("shared", F.array()))
 

@@ -1,9 +1,9 @@
 """A trie of word n-grams in Elias-Fano levels (Pibiri and Venturini, SIGIR 2017).
 
-Level k lists the distinct k-grams in order, each by the id of its last word alone. The successors of
-one context are a range of the next level, which non-decreasing pointers delimit. Ids rise within a
-range, and each range is stored relative to where the one before it ended, so that a whole level is
-one rising sequence too. Finding a word after a context is a successor search from that base.
+Level k lists the distinct k-grams in order, each by the id of its last word alone. The successors
+of one context are a range of the next level, which non-decreasing pointers delimit. Ids rise within
+a range, and each range is stored relative to where the one before it ended, so that a whole level
+is one rising sequence too. Finding a word after a context is a successor search from that base.
 
 N-grams are held as arrays with one row per position in the n-gram.
 """

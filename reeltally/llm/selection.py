@@ -1,9 +1,10 @@
-"""The exact k-th smallest key of a table, by weighted median-of-medians selection (Saukas and Song).
+"""The exact k-th smallest key of a table, by weighted median of medians (Saukas and Song).
 
 Every block of a partition reports the median of its remaining keys and how many there are. The
 pivot is the median of these medians, each weighted by its block's size. At least half of the keys
 lie in blocks whose median is at most the pivot, so at least a quarter of all keys are at most the
-pivot, and likewise at least. Whichever side the wanted key is on, a pass discards a quarter or more.
+pivot, and likewise at least. Whichever side the wanted key is on, a pass discards a quarter or
+more.
 
 No key is shuffled or sorted, and a pass collects at most three rows for each block.
 """

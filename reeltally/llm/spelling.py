@@ -4,9 +4,10 @@ The words of one length and those a character longer form a sorted list, along w
 shorter ones scans for its neighbours (`edit_scan`).
 
 A list that is too long for one task is divided exactly. An edit lies either in the second half of a
-word, and then both words begin alike, or in the first, and then they end alike. So each word goes to
-the list of its `head` and to that of its `tail`, and only its `rest` is still compared. Lists that
-stay too long are divided again. A pair counts in the one list whose rest holds its first difference.
+word, and then both words begin alike, or in the first, and then they end alike. So each word goes
+to the list of its `head` and to that of its `tail`, and only its `rest` is still compared. Lists
+that stay too long are divided again. A pair counts in the one list whose rest holds its first
+difference.
 """
 
 from collections.abc import Iterable, Iterator
@@ -103,7 +104,9 @@ def _divide_long_lists(entries: DataFrame, list_size: int) -> DataFrame:
     name, short_lists = F.xxhash64(*_LIST, F.length("head")), []
     while True:
         sizes = entries.where("span > 1").groupBy(name.alias("list")).count()
-        long_lists = materialize(sizes.where(F.col("count") > list_size).drop("count"), "long-lists")
+        long_lists = materialize(
+            sizes.where(F.col("count") > list_size).drop("count"), "long-lists"
+        )
         if long_lists.isEmpty():
             return reduce(DataFrame.unionByName, short_lists, entries)
         short_lists.append(filter_by_keys(entries, name, long_lists, "left_anti"))

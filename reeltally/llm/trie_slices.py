@@ -1,8 +1,8 @@
 """What one task does with one slice of the n-gram trie: build it, smooth it or answer from it.
 
 The sorted n-grams of the corpus are cut into slices of about equal size at sampled n-grams, the
-`cuts`. A very common word or word pair simply covers several slices. Only the nodes on the path of a
-cut can lie in more than one, so they are the only counts that slices have to exchange.
+`cuts`. A very common word or word pair simply covers several slices. Only the nodes on the path of
+a cut can lie in more than one, so they are the only counts that slices have to exchange.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -26,7 +26,7 @@ FILES = "slice int, trie string, weights string"
 ANSWERS = "block long, slice int, codes binary"
 
 _SHARED_NODE = pa.struct(
-    {"gram": pa.list_(pa.int64()), "node": pa.int64(), "count": pa.int64(), "successors": pa.int64()}
+    dict(gram=pa.list_(pa.int64()), node=pa.int64(), count=pa.int64(), successors=pa.int64())
 )
 
 # So many n-grams are decoded and sorted at a time, and so many are searched for at a time.
@@ -36,7 +36,7 @@ _SEARCHES_AT_ONCE = 1 << 15
 
 @dataclass(frozen=True)
 class Slices:
-    """The shared `folder` of the slices' files, and the n-grams with which all but the first begin."""
+    """The shared `folder` of the slices' files, and the n-grams that open all but the first."""
 
     folder: str
     cuts: np.ndarray
@@ -49,7 +49,7 @@ class Slices:
         return len(self.cuts)
 
     def deal(self, grams: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
-        """Sorted distinct n-grams and any numbers about them, as one row of `RUNS` for each slice."""
+        """Sorted distinct n-grams and any numbers about them, as a row of `RUNS` per slice."""
         bounds = np.searchsorted(_comparable(grams), self._comparable_cuts)
         lengths = np.diff(bounds, prepend=0, append=grams.shape[1])
         slices = np.flatnonzero(lengths).astype(np.int32)
@@ -148,7 +148,9 @@ class Slices:
         columns = decode_runs(runs["run"], _lengths(runs))
         return from_gaps(columns[: self.order], _lengths(runs)) + columns[self.order :]
 
-    def _merge(self, runs: list[pa.RecordBatch], fence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _merge(
+        self, runs: list[pa.RecordBatch], fence: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The distinct n-grams of the runs and the fence, with their summed counts."""
         parts = map(self._unpack, regrouped(runs, _lengths, _GRAMS_AT_ONCE))
         *grams, counts = map(np.concatenate, zip(*parts, [*fence, np.zeros_like(fence[0])]))

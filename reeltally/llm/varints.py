@@ -64,7 +64,7 @@ def decode_runs(runs: pa.Array, lengths: np.ndarray) -> list[np.ndarray]:
 
 
 def to_gaps(columns: Sequence[np.ndarray], lengths: np.ndarray) -> list[np.ndarray]:
-    """Make sorted rows smaller: up to its first change, a row holds differences to the one before."""
+    """Shrink sorted rows: up to its first change, a row holds differences to the one before."""
     gaps, continues = [], _continuing(lengths)
     for column in columns:
         gaps.append(np.where(continues, np.diff(column, prepend=0), column))

@@ -48,7 +48,7 @@ class TokenCounts:
 
 @dataclass(frozen=True)
 class WordIds:
-    """A stored table of `word` and `id`, and the counts of all ids, that of a text's end included."""
+    """A stored table of `word` and `id`, and the counts of all ids, the end's included."""
 
     words: DataFrame
     counts: TokenCounts
@@ -148,7 +148,9 @@ def _list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in each_block(batches):
         words = _words_of(block)
         number, codes = block["block"][0], np.arange(1, len(words) + 1, dtype=np.int32)
-        yield pa.record_batch({"block": pa.repeat(number, len(words)), "code": codes, "word": words})
+        yield pa.record_batch(
+            {"block": pa.repeat(number, len(words)), "code": codes, "word": words}
+        )
 
 
 def _recode(block: pa.Table, known: pa.Table) -> pa.Table:

@@ -3,6 +3,7 @@
 import os
 import random
 import struct
+from hashlib import sha256
 from itertools import pairwise, product
 from pathlib import Path
 
@@ -13,8 +14,8 @@ from tokenizers import Tokenizer
 from reeltally.llm import bpe
 from reeltally.llm.bpe import TextEncoder, Vocabulary, decode_documents, encode_documents
 from reeltally.llm.bpe_trie import TrieEncoder, spell
-from reeltally.llm.queries import VOCABULARY_FILE
-from tests.llm.corpus import with_extra_columns
+from reeltally.llm.queries import VOCABULARY_FILE, document_tokens
+from tests.llm.corpus import rows_of, with_extra_columns
 from tests.support import assert_same_rows
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -97,3 +98,16 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, vocabulary, library
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="word ends"):
         Vocabulary.load(FOLDER / "byte_bpe_50k.json")
+
+
+def test_the_query_gives_the_digests_of_the_librarys_ids_and_text(spark, sample, library):
+    expected = []
+    for doc_id, text in rows_of(sample, "documents", "doc_id", "text"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        both = packed(ids), library.decode(ids, skip_special_tokens=False).encode()
+        expected.append((doc_id, len(ids), *(sha256(data).hexdigest() for data in both)))
+
+    result = document_tokens(spark, str(sample))
+
+    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert_same_rows(result.collect(), expected)

@@ -76,7 +76,9 @@ def test_the_query_equals_the_plain_loop(spark, sample):
 
     result = queries.resampled_documents(spark, str(sample))
 
-    assert result.dtypes == [(name, "bigint") for name in "doc_id n_features weight score rank".split()]
+    assert result.dtypes == [
+        (name, "bigint") for name in "doc_id n_features weight score rank".split()
+    ]
     assert_same_rows(result.collect(), expected)
 
 

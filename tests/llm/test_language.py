@@ -119,3 +119,12 @@ def test_held_out_accuracy_on_the_sample(spark, sample):
     found = document_languages(spark, str(sample)).where("held_out")
     both = found.join(read_table(spark, str(sample), "documents"), "doc_id")
     assert both.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
+
+
+def test_held_out_languages_change_no_prediction(spark, sample, tmp_path):
+    # The held-out languages are made wrong on purpose.
+    wrong = F.expr("if(crc32(string(doc_id)) % 5 = 0, 'wrong', lang)")
+    documents = read_table(spark, str(sample), "documents").withColumn("lang", wrong)
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+
+    assert_same_rows(*(document_languages(spark, str(one)).collect() for one in (sample, tmp_path)))

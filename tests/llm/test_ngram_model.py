@@ -139,7 +139,8 @@ def test_the_query_equals_brute_force_and_beats_single_words_on_held_out_texts(s
 
     result = queries.document_probabilities(spark, str(sample))
 
-    assert result.columns == "doc_id held_out n_tokens n_known train_tokens base_score score".split()
+    columns = "doc_id held_out n_tokens n_known train_tokens base_score score"
+    assert result.columns == columns.split()
     found = result.collect()
     assert sorted(row.doc_id for row in found) == sorted(row[0] for row in rows)
     assert {row.train_tokens for row in found} == {sum(r.n_tokens for r in found if not r.held_out)}
@@ -153,8 +154,9 @@ def test_unrounded_probabilities_sum_to_one_and_rounding_moves_scores_little():
         scores = brute_force(["a b a", "b b", "a b", ""], [(0, text)], order=2, rounded=False)
         return 10 ** scores[0][-1] / ending
 
-    # After the beginning comes the end, a known word or an unknown one. The unknown word is followed
-    # by the end with the end's own share, which lets the shares of the first word be recovered.
+    # After the beginning comes the end, a known word or an unknown one. The unknown word is
+    # followed by the end with the end's own share, which lets the shares of the first word be
+    # recovered.
     end = 4.1 / (11 + 0.1 * 4)
     discount = (5 + 1) / (5 + 2 * 3 + 2)
     after_a = (1 - discount) / 3 + discount * 2 / 3 * end
@@ -164,7 +166,9 @@ def test_unrounded_probabilities_sum_to_one_and_rounding_moves_scores_little():
 
     rng = random.Random(0)
     training, rows = [prose(rng, 300) for _ in range(40)], [(0, prose(rng, 2000))]
-    exact, rounded = (brute_force(training, rows, rounded=choice)[0][-1] for choice in (False, True))
+    exact, rounded = (
+        brute_force(training, rows, rounded=choice)[0][-1] for choice in (False, True)
+    )
     assert rounded == pytest.approx(exact, rel=2e-3)
 
 

@@ -7,6 +7,8 @@ import corpus_pipeline
 from reeltally.plans.workspace import materialize
 from tests.llm.corpus import DOCUMENTS, edited, prose, with_extra_columns
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def write_labels(spark, folder, labels) -> None:
     rows = spark.createDataFrame(labels, "doc_id long, quality int")
@@ -17,6 +19,7 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     rng = random.Random(0)
     kinds = [("north", "rare"), *[("south", "common")] * 2, *[("north", None)] * 3]
     rows = [(n, prose(rng, 150, lang), lang, source) for n, (lang, source) in enumerate(kinds * 20)]
+    rows.append((150, prose(rng, 150, "south") * 400, "south", "common"))
     clean = {row[0] for row in rows} | {None}
 
     # Texts spoiled on purpose, lists of numbers that pass as good, and copies.
@@ -37,12 +40,15 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert set(kept["quality"]) == clean | {400, 401, *range(300, 320)}
     assert set(kept["language"]) == clean | {400, 401}
     assert kept["near_duplicates"] == Counter(clean)
-    assert set(kept["source_mix"]) < clean
-    assert max(kept["source_mix"].values()) == 2
+    assert set(kept["source_mix"]) < clean and 150 in kept["source_mix"]
+    assert max(kept["source_mix"].values()) == 3
     assert kept["tokens"] == kept["source_mix"]
 
 
-def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
+def test_an_empty_corpus_gives_no_rows_and_the_session_is_left_as_it_was(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     write_labels(spark, tmp_path, [])
+    spark.conf.unset(BATCH_BYTES)
+
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert spark.conf.get(BATCH_BYTES, None) is None

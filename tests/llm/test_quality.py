@@ -86,8 +86,8 @@ def test_unseen_texts_and_odd_rows(spark, model):
     kept = keep_quality(documents, model)
 
     assert all(0 <= row.score <= 1 for row in scored)
-    verdicts = [(row.doc_id, row.predicted) for row in scored if row.doc_id != 53]
-    assert_same_rows(verdicts, [(n, label) for n, _, label in rows[:-1]])
+    verdicts = [(row.doc_id, row.predicted) for row in scored]
+    assert_same_rows(verdicts, [(n, label) for n, _, label in rows])
     assert kept.columns == documents.columns
     assert_same_rows(kept.select("doc_id").collect(), [r[:1] for r in scored if r.predicted])
 
@@ -104,3 +104,13 @@ def test_held_out_accuracy_on_the_sample(spark, sample):
     found = document_quality(spark, str(sample)).where("held_out")
     both = found.join(read_table(spark, str(sample), "labels"), "doc_id").toPandas()
     assert (both.predicted == both.quality).groupby(both.quality).mean().min() > 0.9
+
+
+def test_held_out_labels_change_no_score(spark, sample, tmp_path):
+    # The held-out labels are turned around on purpose.
+    flipped = "if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality) AS quality"
+    labels = read_table(spark, str(sample), "labels").selectExpr("doc_id", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(sample / "documents.parquet")
+
+    assert_same_rows(*(document_quality(spark, str(one)).collect() for one in (sample, tmp_path)))
