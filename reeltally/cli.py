@@ -247,7 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     command("matrix", _matrix)
     for renewing in (command("sketches", _sketches), command("history", _history)):
         renewing.add_argument(
-            "--since", type=_day, default=date.min, help="renew only this day's month and later ones"
+            "--since", type=_day, default=date.min, help="renew only from this day's month on"
         )
     turnover = command("turnover", _turnover)
     for option in ("--period", "--earlier"):
@@ -293,7 +293,7 @@ def _add_shared_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--user-buckets",
         type=int,
-        help=f"parts of the tables kept by user, fixed on first use (default: {DEFAULT_USER_BUCKETS})",
+        help=f"parts of tables kept by user, fixed once used (default: {DEFAULT_USER_BUCKETS})",
     )
     for option, kind, default, meaning in (
         ("--format", str, FileSource.file_format, "table files are parquet or orc"),

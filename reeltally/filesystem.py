@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds `root`. It looks, creates and renames, and never removes."""
+    """The Hadoop file system of `root`. It looks, creates and renames, and never removes."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -46,7 +46,7 @@ class FileSystem:
         self._system.mkdirs(self._path(path))
 
     def sizes(self, folder: str) -> dict[str, int]:
-        """The size of every file under a folder that Spark's readers do not skip, by relative path."""
+        """The size of every file under a folder that Spark would read, by relative path."""
         sizes = {}
         for status in self._system.globStatus(self._path(f"{folder}/[^_.]*")) or []:
             name = status.getPath().getName()
@@ -67,5 +67,5 @@ class FileSystem:
             stream.write(text.encode())
 
     def rename(self, folder: str, target: str) -> None:
-        """Give a folder a new name. If the name is taken, it ends up inside that folder or stays."""
+        """Rename a folder. If the name is taken, it ends up inside that folder or stays."""
         self._system.rename(self._path(folder), self._path(target))

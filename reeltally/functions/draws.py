@@ -27,7 +27,9 @@ def poisson(mean: Column, *key: Column | str) -> Column:
     exact = F.size(F.filter(F.element_at(table, mean.cast("int")), lambda below: below < draw))
     normal = F.sqrt(-2 * F.log(draw)) * F.cos(2 * math.pi * uniform(*key, F.lit(1)))
     skewed = F.rint(mean + F.sqrt(mean) * normal + (normal * normal - 1) / 6)
-    return F.when(mean <= _TABULATED_MEANS, exact).otherwise(F.greatest(skewed, F.lit(0)).cast("long"))
+    return F.when(mean <= _TABULATED_MEANS, exact).otherwise(
+        F.greatest(skewed, F.lit(0)).cast("long")
+    )
 
 
 def _cumulative(mean: int) -> list[float]:

@@ -4,8 +4,8 @@ Cohorts, first payment days and the share of new payers all join the whole payme
 sign-ups by user. Here both are shuffled once, when they are stored, and every later reader joins
 bucket with bucket. A refresh rewrites only recent months.
 
-Rows are counted per user and day before they are stored, so the calendar bounds what any one account
-adds to its bucket. Rows without a user or a date are left out.
+Rows are counted per user and day before they are stored, so the calendar bounds what any one
+account adds to its bucket. Rows without a user or a date are left out.
 """
 
 from datetime import date
@@ -99,7 +99,7 @@ class PayerHistory:
         )
 
     def summaries(self) -> PayerSummaries:
-        """What the daily report needs of the history. Only totals per calendar unit are shuffled."""
+        """What the daily report needs of the history. Only calendar totals are shuffled."""
         days, accounts = self._read()
         calendars = days.groupBy("user_id").agg(F.collect_set("payment_day").alias("payment_days"))
         calendars = calendars.join(accounts, "user_id")

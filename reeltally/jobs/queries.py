@@ -74,8 +74,10 @@ def report_rerun(spark: SparkSession, source: Location, settings: Settings = PIN
     return report.stored_kpis(store).select("as_of", "metric", *headline.COMPARISON_COLUMNS)
 
 
-def report_releases(spark: SparkSession, source: Location, settings: Settings = PINNED) -> DataFrame:
-    """Release a morning's report, abandon a later draft, release again; what readers get each time."""
+def report_releases(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Release a report, abandon a draft and release again; return what readers get each time."""
     tables, store = Tables(spark, source), Store.fresh(spark, "releases")
 
     def read_after(run: int) -> DataFrame:

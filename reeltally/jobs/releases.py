@@ -1,7 +1,7 @@
 """Releasing the daily report whole, and telling its readers what a new release has changed.
 
-Each run date has its own series of releases under `releases/as_of=<date>`. A release holds the tables
-of `jobs.report`, and that module's readers work on the store that `Releases.open` returns.
+Each run date has its own series of releases under `releases/as_of=<date>`. A release holds the
+tables of `jobs.report`, and that module's readers work on the store that `Releases.open` returns.
 """
 
 from collections.abc import Mapping

@@ -68,9 +68,10 @@ def subscriber_months(
 ) -> DataFrame:
     """Store each month of each first paid run: its `tenure`, whether it `churns`, and its factors.
 
-    A month needs a completed month after it, and playbacks by anyone. The factors are the logarithms
-    of one plus the user's playbacks and of one plus their mean minutes, and their mean completion
-    capped at 1. Only playbacks of positive length and of a title with a positive duration count.
+    A month needs a completed month after it, and playbacks by anyone. The factors are the
+    logarithms of one plus the user's playbacks and of one plus their mean minutes, and their mean
+    completion capped at 1. Only playbacks of positive length and of a title with a positive
+    duration count.
     """
     viewing = join_lookup(
         activity.where(has_length() & F.isnotnull("user_id")),

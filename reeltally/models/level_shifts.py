@@ -1,11 +1,12 @@
 """The days on which a daily count moved to a lasting new level, as opposed to one odd day.
 
-A series is cut into stretches so that the squared distances from each stretch's mean, plus a penalty
-for each cut, are least. The penalty is ln(n) times the mean squared difference of consecutive days,
-which follows the series' noise and hardly its shifts.
+A series is cut into stretches so that the squared distances from each stretch's mean, plus a
+penalty for each cut, are least. The penalty is ln(n) times the mean squared difference of
+consecutive days, which follows the series' noise and hardly its shifts.
 
 Spark reduces the rows to daily counts and deals out the series, each of which the calendar bounds.
-The search within one is exact: dynamic programming with the pruning of Killick, Fearnhead and Eckley.
+The search within one is exact: dynamic programming with the pruning of Killick, Fearnhead and
+Eckley.
 """
 
 import math
@@ -119,7 +120,9 @@ def _possible_bounds(values: np.ndarray, min_length: int) -> np.ndarray:
     stray date decades before all others adds a few places and not decades of them.
     """
     changes = np.flatnonzero(np.diff(values)) + 1
-    near = np.unique(np.r_[0, changes, len(values)][:, None] + np.arange(-min_length, min_length + 1))
+    near = np.unique(
+        np.r_[0, changes, len(values)][:, None] + np.arange(-min_length, min_length + 1)
+    )
     return np.r_[0, near[(near >= min_length) & (near <= len(values) - min_length)], len(values)]
 
 

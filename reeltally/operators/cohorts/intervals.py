@@ -5,9 +5,9 @@ are made of `terms`, each a ratio of two sums over accounts: a cohort's active m
 sign-ups, and a day's commissions over their number. A resample gives every account a Poisson(1)
 weight and takes the ratios again.
 
-Accounts that add the same to every term are interchangeable, and the weights of n of them sum to one
-Poisson(n) draw. So one pass reduces the data to such classes, whose number depends on the calendar
-and the partners, and resampling costs the same for a billion accounts as for a thousand.
+Accounts that add the same to every term are interchangeable, and the weights of n of them sum to
+one Poisson(n) draw. So one pass reduces the data to such classes, whose number depends on the
+calendar and the partners, and resampling costs the same for a billion accounts as for a thousand.
 """
 
 from collections.abc import Sequence
@@ -86,8 +86,9 @@ def lifetime_intervals(
     """Unrounded 'ltr' and 'ltv' of both periods and their 'change', with errors and bounds.
 
     Always six rows. A cohort that a resample empties has lifetime 0. A resample without a priced
-    trial on a day has no value for it and is left out. Errors and bounds are null where the estimate
-    is. With 2,000 resamples, an error is itself uncertain by 1.6%, and a bound by 6% of the error.
+    trial on a day has no value for it and is left out. Errors and bounds are null where the
+    estimate is. With 2,000 resamples, an error is itself uncertain by 1.6%, and a bound by 6% of
+    the error.
     """
     if resamples < 2 or not 0 < confidence < 1:
         raise ValueError("give at least two resamples, and a confidence between 0 and 1")

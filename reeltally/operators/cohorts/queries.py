@@ -55,7 +55,9 @@ def ltr_ltv_intervals(
 ) -> DataFrame:
     """Standard errors and 95% intervals of lifetime revenue and value, and of their moves."""
     tables = Tables(spark, source)
-    classes = intervals.AccountClasses.of(tables.users, tables.payments, tables.commissions, settings)
+    classes = intervals.AccountClasses.of(
+        tables.users, tables.payments, tables.commissions, settings
+    )
     return intervals.lifetime_intervals(classes, settings)
 
 

@@ -133,7 +133,9 @@ def first_run_of_users(payments: DataFrame, as_of: date) -> DataFrame:
     first = F.col("months")[0]
     length = F.size(F.filter("months", lambda month, position: month - position == first))
     charges = payments.where(is_charge() & (payment_day() < F.lit(as_of.replace(day=1))))
-    return subscribed_months(charges).select("user_id", first.alias("first"), length.alias("length"))
+    return subscribed_months(charges).select(
+        "user_id", first.alias("first"), length.alias("length")
+    )
 
 
 def first_runs(payments: DataFrame, as_of: date) -> DataFrame:

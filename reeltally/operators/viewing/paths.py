@@ -2,7 +2,7 @@
 
 Every part of a frequent path is frequent itself. So once the frequent paths of n titles are known,
 only the places where they occur matter, and a path of up to 2n titles is a row of such places. Each
-round therefore doubles the length, on a table that shrinks quickly. No length is capped.
+pass therefore doubles the length, on a table that shrinks quickly. No length is capped.
 
 A sequence is never gathered. It is a table of positions that is worked on in overlapping chunks, so
 an account with a third of all playbacks is spread over as many tasks as it needs.

@@ -13,8 +13,8 @@ from reeltally.operators.viewing.audience import identified
 from reeltally.plans.pruning import is_within
 from reeltally.settings import DaySpan
 
-# A sketch keeps between 2^15 and 2^16 hashes of 8 bytes. The standard error of every estimate is then
-# at most 0.55% of the viewers of both periods together.
+# A sketch keeps between 2^15 and 2^16 hashes of 8 bytes. The standard error of every estimate is
+# then at most 0.55% of the viewers of both periods together.
 SKETCH_BITS = 15
 
 _PERIODS = """
@@ -37,12 +37,14 @@ def daily_audience_sketches(activity: DataFrame) -> DataFrame:
     return (
         identified(activity)
         .groupBy(watching_day())
-        .agg(F.count("*").alias("views"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("views"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch")
+        )
     )
 
 
 def turnover_between(sketches: DataFrame, period: DaySpan, earlier: DaySpan) -> DataFrame:
-    """One row that compares any two ranges of days, which may differ in length, overlap or be empty."""
+    """One row that compares any two ranges of days, which may overlap or be empty."""
     in_period, in_earlier = (F.expr(is_within("day", span)) for span in (period, earlier))
     both = sketches.where(in_period | in_earlier).agg(
         F.coalesce(F.sum(F.when(in_period, F.col("views"))), F.lit(0)).alias("views"),
@@ -62,7 +64,9 @@ def audience_turnover(sketches: DataFrame) -> DataFrame:
         .groupBy("grain", "period_start")
         .agg(F.sum("views").alias("views"), _union(F.col("sketch")).alias("sketch"))
     )
-    earlier = periods.selectExpr("grain", "period_start AS earlier_start", "sketch AS earlier_sketch")
+    earlier = periods.selectExpr(
+        "grain", "period_start AS earlier_start", "sketch AS earlier_sketch"
+    )
     return (
         periods.withColumn("earlier_start", F.expr(_EARLIER_START))
         .join(earlier, ["grain", "earlier_start"], "left")

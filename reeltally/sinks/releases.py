@@ -3,9 +3,9 @@
     <series>/drafts/<name>/                  the tables of one attempt, released or not
     <series>/release=<number>/manifest.json  which draft that is, and its files
 
-An attempt writes to a draft of its own that no reader knows of. Releasing it is a single rename that
-puts its manifest under the next number. A stop before that leaves nothing visible and nothing to
-clean up, and a reader keeps the release that it opened whatever is released meanwhile.
+An attempt writes to a draft of its own that no reader knows of. Releasing it is a single rename
+that puts its manifest under the next number. A stop before that leaves nothing visible and nothing
+to clean up, and a reader keeps the release that it opened whatever is released meanwhile.
 
 Where renames are atomic, as on HDFS and mounted folders, writers may race and each gets a number of
 its own. On an object store a series takes one writer at a time.
@@ -63,10 +63,12 @@ class Releases:
         return self._commit(name, files, dict(notes or {}))
 
     def reinstate(self, number: int) -> Release:
-        """Release an earlier release's tables again, under a new number and without copying them."""
+        """Release an earlier release's tables again, under a new number and without a copy."""
         self.open(number)
         earlier = self.manifest(number)
-        return self._commit(earlier.draft, earlier.files, earlier.notes | {"reinstates": str(number)})
+        return self._commit(
+            earlier.draft, earlier.files, earlier.notes | {"reinstates": str(number)}
+        )
 
     def numbers(self) -> list[int]:
         """The numbers of all releases, from 1 on."""

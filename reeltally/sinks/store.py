@@ -128,7 +128,7 @@ class Store:
         return self.folders(f"_marks/{topic}", "*")
 
     def claim(self, table: str) -> None:
-        """Note a table as the store's own before it is written. Anybody else's folder is refused."""
+        """Note a table as the store's own before it is written; a foreign folder is refused."""
         with self._claiming:
             if table in self.marks(_OWN_TABLES):
                 return

@@ -2,8 +2,8 @@
 
 Spark's own stream-to-stream join either drops rows behind a watermark or keeps both streams in its
 state store for good, and it cannot take back a match when an earlier playback turns up. Here both
-streams are filed by week instead. A micro-batch opens only the weeks within a month of its own rows,
-and an answer can only move earlier, so late rows of either stream simply correct it.
+streams are filed by week instead. A micro-batch opens only the weeks within a month of its own
+rows, and an answer can only move earlier, so late rows of either stream simply correct it.
 """
 
 from collections.abc import Collection
@@ -77,7 +77,9 @@ class TrialActivation(StreamJob):
 
         waited = seconds_between(F.col("trial_start"), F.col("first_play_start")) / 60
         trials = _earliest(log.read(changed, before=batch + 1))
-        self.store.rebuild_partitions(self.table, trials.withColumn("minutes_to_play", waited), changed)
+        self.store.rebuild_partitions(
+            self.table, trials.withColumn("minutes_to_play", waited), changed
+        )
 
 
 def _events(rows: DataFrame, timestamp: str, starts_trial: bool) -> DataFrame:

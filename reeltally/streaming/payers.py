@@ -4,8 +4,8 @@ Payments and sign-ups may arrive in any order. Both are kept as facts per user,
 have a match yet. A user who gains a fact is taken out of the totals as they were and put back as
 they are, so a late or second sign-up counts all of its user's earlier payments.
 
-The two kinds of facts are filed apart. Sign-ups are compared with the whole users table on every run,
-but payment days are opened only in the buckets of the users who have gained a fact.
+The two kinds of facts are filed apart. Sign-ups are compared with the whole users table on every
+run, but payment days are opened only in the buckets of the users who have gained a fact.
 """
 
 from pyspark.sql import Column, DataFrame

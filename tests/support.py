@@ -91,7 +91,7 @@ def record_writes(monkeypatch) -> list[str]:
 
 
 def record_reads(monkeypatch) -> list[str]:
-    """A list that from now on gains every partition folder that is picked out of a store's table."""
+    """A list that from now on gains every partition folder that is read from a store."""
     paths, read = [], Store.read
 
     def recording(store, table, schema, folders=None):

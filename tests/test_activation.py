@@ -40,7 +40,9 @@ def test_shuffled_arrivals_of_both_streams_and_stops_give_the_batch_result(messy
         playbacks.add(rows["activity"][part::3])
         payments.add(rows["payments"][part::3])
 
-    assert_matches_definition(TrialActivation(tables, store).catch_up(), "stream_trial_activation", messy)
+    assert_matches_definition(
+        TrialActivation(tables, store).catch_up(), "stream_trial_activation", messy
+    )
 
 
 def test_late_rows_correct_a_trial_and_open_only_the_weeks_in_reach(landings, store, monkeypatch):
@@ -52,9 +54,13 @@ def test_late_rows_correct_a_trial_and_open_only_the_weeks_in_reach(landings, st
 
     # A month from 31 January ends on 29 February at the same time. 7 July is a Sunday.
     payments.add([(1, 1, "2024-01-31 12:00", 1), (2, 2, "2024-07-07 23:00", 1)])
-    playbacks.add([(1, 1, "2024-02-29 12:00"), (1, 1, "2024-01-31 11:59"), (3, 1, "2024-08-07 22:00")])
+    playbacks.add(
+        [(1, 1, "2024-02-29 12:00"), (1, 1, "2024-01-31 11:59"), (3, 1, "2024-08-07 22:00")]
+    )
     assert waits() == {1: None, 2: None}
-    winter, reads = files_in(store.path("trial_activation/week=2024-01-29")), record_reads(monkeypatch)
+    winter, reads = files_in(store.path("trial_activation/week=2024-01-29")), record_reads(
+        monkeypatch
+    )
 
     payments.add([(3, 3, "2024-07-07 23:00", 1)])
     playbacks.add([(2, 1, "2024-08-07 22:59")])
@@ -70,7 +76,9 @@ def test_the_next_event_equals_a_search_and_needs_no_join(spark):
     rng = random.Random(0)
 
     def moments(count: int) -> list[tuple]:
-        times = (at("2024-03-09") + timedelta(minutes=10 * rng.randrange(400)) for _ in range(count))
+        times = (
+            at("2024-03-09") + timedelta(minutes=10 * rng.randrange(400)) for _ in range(count)
+        )
         return [(rng.choice([1, 1, 1, 2, rng.randrange(50)]), time) for time in times]
 
     asked, events = moments(300), moments(200)

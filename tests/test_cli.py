@@ -46,7 +46,9 @@ def test_a_report_is_released_from_the_stored_history_reinstated_and_listed(caps
 def test_turnover_compares_two_ranges_of_the_stored_sketches(capsys):
     assert main(["sketches"]) == 0
 
-    assert main("turnover --period 2024-11-01 2024-11-30 --earlier 2024-09-01 2024-09-30".split()) == 0
+    assert main(
+        "turnover --period 2024-11-01 2024-11-30 --earlier 2024-09-01 2024-09-30".split()
+    ) == 0
 
     assert capsys.readouterr().out.replace(" ", "").splitlines()[3] == "|4|1|2|0|"
 

@@ -46,7 +46,9 @@ def test_the_report_from_the_history_shuffles_no_user(spark, history, messy):
 
     for summary in (summaries.active_cells, summaries.new_payer_shares):
         assert "hashpartitioning(user_id" not in plan_of(summary)
-    assert_matches_definition(kpi_report(Tables(spark, messy), PINNED, summaries), "kpi_report", messy)
+    assert_matches_definition(
+        kpi_report(Tables(spark, messy), PINNED, summaries), "kpi_report", messy
+    )
 
 
 def test_a_refresh_rewrites_only_recent_months_and_finishes_a_stopped_one(

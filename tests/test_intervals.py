@@ -15,7 +15,9 @@ from reeltally.settings import PINNED
 from tests.datasets import messy_rows, write_tables
 from tests.support import assert_same_rows, sql_rows
 
-ROWS = [(metric, period) for metric in ("ltr", "ltv") for period in ("current", "previous", "change")]
+ROWS = [
+    (metric, period) for metric in ("ltr", "ltv") for period in ("current", "previous", "change")
+]
 
 
 def six_values(lifetimes: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -28,7 +30,9 @@ def summarize(values: np.ndarray) -> list[tuple]:
     """The first column is the data itself, and the others are resamples."""
     spread = np.nanstd(values[:, 1:], axis=1, ddof=1)
     bounds = np.nanquantile(values[:, 1:], [0.025, 0.975], axis=1)
-    return [(*row, *map(float, numbers)) for row, *numbers in zip(ROWS, values[:, 0], spread, *bounds)]
+    return [
+        (*row, *map(float, numbers)) for row, *numbers in zip(ROWS, values[:, 0], spread, *bounds)
+    ]
 
 
 def redraw_accounts(folder, resamples: int) -> list[tuple]:
@@ -36,10 +40,12 @@ def redraw_accounts(folder, resamples: int) -> list[tuple]:
     users = sql_rows(folder, "SELECT user_id, date_trunc('month', created_at) FROM users")
     payments = sql_rows(
         folder,
-        "SELECT user_id, date_trunc('month', payment_date), payment_date::DATE, is_trial, partner_id"
-        " FROM payments",
+        "SELECT user_id, date_trunc('month', payment_date), payment_date::DATE, is_trial,"
+        " partner_id FROM payments",
+    )
+    prices = sql_rows(
+        folder, "SELECT partner_id, commission FROM commissions WHERE isfinite(commission)"
     )
-    prices = sql_rows(folder, "SELECT partner_id, commission FROM commissions WHERE isfinite(commission)")
     sign_ups, paid, trials = defaultdict(Counter), defaultdict(set), defaultdict(list)
     for row, (user, cohort) in enumerate(users):
         sign_ups[f"sign-up {row}" if user is None else user].update([cohort] if cohort else [])

@@ -57,7 +57,8 @@ def test_every_partners_stretches_cover_its_series_at_the_least_cost(spark, requ
     folder, series, found = request.getfixturevalue(data), defaultdict(Counter), defaultdict(list)
     for metric, partner, day in sql_rows(
         folder,
-        "SELECT if(is_trial = 1, 'trials', 'payments'), partner_id, payment_date::DATE FROM payments"
+        "SELECT if(is_trial = 1, 'trials', 'payments'), partner_id, payment_date::DATE"
+        " FROM payments"
         " WHERE user_payment_id IS NOT NULL AND is_trial IN (0, 1) AND payment_date < '2024-11-10'",
     ):
         series[metric, partner][day] += 1
@@ -73,7 +74,9 @@ def test_every_partners_stretches_cover_its_series_at_the_least_cost(spark, requ
         cuts = [days.index(row.first_day) for row in rows[1:]]
         assert [day for row in rows for day in DaySpan(*row[2:4]).days()] == days
         assert not cuts or min(map(len, np.split(values, cuts))) >= 14
-        assert [row.level for row in rows] == pytest.approx(list(map(np.mean, np.split(values, cuts))))
+        assert [row.level for row in rows] == pytest.approx(
+            list(map(np.mean, np.split(values, cuts)))
+        )
         assert cost_of(values, cuts, penalty) == pytest.approx(least_cost(values, penalty))
         assert all(row.series_cost == pytest.approx(cost_of(values, cuts, penalty)) for row in rows)
 

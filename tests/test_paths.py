@@ -1,4 +1,4 @@
-"""Frequent viewing paths are those of listing every stretch of every sequence. All users are made up."""
+"""Frequent paths are those of listing every stretch of every sequence. All users are made up."""
 
 import random
 from collections import Counter, defaultdict
@@ -41,7 +41,9 @@ def test_repeats_merge_ties_go_by_title_and_a_title_may_come_back(spark, tmp_pat
     assert_same_rows(found.collect(), expected)
 
 
-def test_long_paths_and_a_hot_account_across_slots_and_chunks(spark, tmp_path, as_if_large, monkeypatch):
+def test_long_paths_and_a_hot_account_across_slots_and_chunks(
+    spark, tmp_path, as_if_large, monkeypatch
+):
     monkeypatch.setattr(paths, "CHUNK_POSITIONS", 3)
     rng, season = random.Random(0), list(range(100, 111))
     rows = playbacks(0, rng.choices([-1, 2, 2, 3], k=300) + season + rng.choices([2, 3], k=100))

@@ -49,10 +49,14 @@ def test_a_stop_at_any_write_leaves_the_last_whole_release(spark, example, tmp_p
     assert (writes, second.number) == (5, 2)
     for number, folder in ((1, example), (2, corrected)):
         released = releases.open(number)
-        assert_matches_definition(report.stored_numbers(released, PINNED), "daily_report_run", folder)
+        assert_matches_definition(
+            report.stored_numbers(released, PINNED), "daily_report_run", folder
+        )
         lines = report.stored_lines(released, PINNED.as_of)
         assert_matches_definition(lines, "kpi_report_lines", folder)
-    changes = {tuple(row[1:4]): tuple(row[4:]) for row in restatements(store, PINNED.as_of).collect()}
+    changes = {
+        tuple(row[1:4]): tuple(row[4:]) for row in restatements(store, PINNED.as_of).collect()
+    }
     assert changes["kpi", "trials", date(2024, 11, 9)] == (3.0, 2.0, 1.0, "restated")
     assert changes["kpi", "completion", date(2024, 10, 9)] == (None, 0.58, None, "restated")
     assert changes["trials", "trial_count", date(2024, 11, 1)] == (1.0, None, None, "added")

@@ -20,7 +20,9 @@ def made_up_audience(spark, day: str, first_user: int, last_user: int):
 @pytest.mark.parametrize("data", ["sample", "messy", "empty"])
 def test_audiences_that_fit_a_sketch_are_exact(spark, request, data):
     folder = request.getfixturevalue(data)
-    assert_matches_definition(approx_audience_turnover(spark, folder), "exact_audience_turnover", folder)
+    assert_matches_definition(
+        approx_audience_turnover(spark, folder), "exact_audience_turnover", folder
+    )
 
 
 def test_audiences_of_millions_stay_within_the_bound_in_sketches_of_fixed_size(spark, store):
@@ -53,7 +55,9 @@ def test_any_two_ranges_compare_and_a_renewal_leaves_earlier_months(spark, store
     february = made_up_audience(spark, "2024-02-20", 7, 12)
     sketches = publish_audience_sketches(february, store, since=date(2024, 2, 25))
 
-    spring, winter = DaySpan(date(2024, 2, 1), date(2024, 4, 30)), DaySpan(date.min, date(2024, 1, 31))
+    spring, winter = DaySpan(date(2024, 2, 1), date(2024, 4, 30)), DaySpan(
+        date.min, date(2024, 1, 31)
+    )
     never = DaySpan(date(2030, 1, 1), date(2030, 1, 2))
     assert turnover_between(sketches, spring, winter).collect() == [(5, 3, 2, 7)]
     assert turnover_between(sketches, never, winter).collect() == [(0, 0, 0, 10)]
