@@ -140,7 +140,8 @@ def _read_attributes(element: Element, attributes: dict[str, str | None]) -> Non
     if element.tag == "form":
         element.hint = NAMED
     elif element.name and element.tag != "main" and element.tag not in HEADINGS:
-        element.hint = name_hint(classes, identifier, element.tag in INLINE)
+        names = [*classes.split(), identifier]
+        element.hint = max(name_hint(name, element.tag in INLINE) for name in names)
 
 
 def _pass_frame_down(elements: list[Element]) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.dom import Element, Page
-from reeltally.llm.page_marks import NAMED, UNMARKED
+from reeltally.llm.page_marks import MENTIONED, NAMED, TOPICAL, UNMARKED
 from reeltally.llm.page_outline import SENTENCE, Outline, own_prose
 from reeltally.llm.text_density import PARTS, body_path, find_peak, measure, threshold_of
 
@@ -97,7 +97,7 @@ def _branches_of(
         if alike and (branch.name or branch.tag == "section"):
             return True
         is_notice = is_single and branch.parent.chars == body.chars
-        return is_dense and not is_notice and not branch.hint
+        return is_dense and not is_notice
 
     selected = [scope is body] * len(elements)
     for node in elements[1:]:
@@ -123,11 +123,12 @@ def _drop_asides(
 
     def is_aside(node: Element) -> bool:
         if node.holds(peak):
-            return node.hint == NAMED and not outline.reads_as_text(peak, SENTENCE)
+            return node.hint > MENTIONED and not outline.reads_as_text(peak, SENTENCE)
         if outline.controls[node]:
             return True
         at_edge = not plain or not plain[0] < node.index < plain[-1]
-        if node.hint == NAMED:
+        is_section = node.tag == "section" or outline.headings[node]
+        if node.hint == NAMED or (node.hint == TOPICAL and not is_section):
             return at_edge or not outline.reads_as_text(node, SENTENCE)
         return (at_edge and outline.entries[node] > 1) or not outline.reads_as_text(node, 1)
 

@@ -13,9 +13,10 @@ FRAME_ROLES = frozenset(
     "search".split()
 )
 
-# How strongly a name hints at the frame: not at all, by one word among others, or as a whole.
-UNMARKED, MENTIONED, NAMED = range(3)
-HINT_WEIGHTS = (1, 1 / 4, 1 / 16)
+# How strongly a name hints at the frame: not at all, by one word among others, as a whole but in
+# words that could be a text's subject, or as a whole and plainly.
+UNMARKED, MENTIONED, TOPICAL, NAMED = range(4)
+HINT_WEIGHTS = (1, 1 / 4, 1 / 16, 1 / 16)
 
 # Words for parts of a page, words that are just as often a text's subject, and words that go with
 # either in a name.
@@ -36,20 +37,14 @@ _FILLERS = _ARTICLE_WORDS | frozenset(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def name_hint(classes: str, identifier: str, inline: bool) -> int:
-    """The strongest hint among an element's classes and its id.
-
-    An id often just repeats a heading. Within a line, a "comment" is more likely source code.
-    """
-    hints = [_hint(name, _FRAME_WORDS | _SUBJECT_WORDS, inline) for name in classes.split()]
-    return max([*hints, _hint(identifier, _FRAME_WORDS, inline)])
-
-
-def _hint(name: str, naming: frozenset[str], inline: bool) -> int:
+def name_hint(name: str, inline: bool) -> int:
+    """The hint of one class or id. Within a line, a "comment" is more likely source code."""
     words = {word.lower() for word in _NAME_WORD.findall(name)}
     if words & _ARTICLE_WORDS:
         words.discard("header")
     telling = words & _ADVERT_WORDS if inline else words & _FRAME_WORDS | words & _SUBJECT_WORDS
     if not telling:
         return UNMARKED
-    return NAMED if telling & naming and words - telling <= _FILLERS else MENTIONED
+    if not words - telling <= _FILLERS:
+        return MENTIONED
+    return NAMED if telling & _FRAME_WORDS else TOPICAL

@@ -5,7 +5,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 from reeltally.llm.dom import HEADINGS, INLINE, Element
-from reeltally.llm.page_marks import NAMED
+from reeltally.llm.page_marks import MENTIONED
 
 # So many characters make a sentence, and so many are running text even without any paragraph.
 SENTENCE = 80
@@ -72,9 +72,9 @@ class Outline:
         """
         named, minor, headings, prose, links = set(), set(), [], 0, 0
         for node in elements[1:]:
-            if node.parent in named or node.hint == NAMED:
+            if node.parent in named or node.hint > MENTIONED:
                 named.add(node)
-                is_minor = node.hint == NAMED and 2 * self.prose[node] <= self.prose[elements[0]]
+                is_minor = node.hint > MENTIONED and 2 * self.prose[node] <= self.prose[elements[0]]
                 if node.parent in minor or is_minor:
                     minor.add(node)
             if node.tag in HEADINGS and self.headings[node] and node not in minor:

@@ -4,6 +4,7 @@ import html
 import math
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -96,8 +97,8 @@ def test_misleading_or_missing_marks_neither_lose_text_nor_add_any(layout):
     "name", ["market-share", "related-work", "social-impact", "the-menu", "cookies", "discussion"]
 )
 def test_a_word_in_its_name_does_not_remove_a_section_of_the_text(box, name):
-    for text in (SECOND, "Sales rose."):
-        section = f"<section id={name}><h2>More</h2><p>{text}</p></section>"
+    for tag, naming, text in product(("section", "div"), ("id", "class"), (SECOND, "Sales rose.")):
+        section = f"<{tag} {naming}={name}><h2>More</h2><p>{text}</p></{tag}>"
         page = f"{SITE}<{box}><h1>Title</h1><p>{FIRST}</p>{section}</{box}>"
         assert main_text(page) == f"Title\n\n{FIRST}\n\nMore\n\n{text}"
 
