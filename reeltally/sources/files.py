@@ -1,6 +1,7 @@
 """Input tables stored as files, read in one go or followed as a stream."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,23 @@ class FileSource:
         """The table as its files have it."""
         return spark.read.load(self._location(spark, table), format=self.file_format)
 
+    def files(self, spark: SparkSession, table: str) -> DataFrame:
+        """The `path`, `bytes` and `modified` time of each file of a table. None is opened."""
+        listing = spark.read.load(
+            self._location(spark, table), format="binaryFile", recursiveFileLookup=True
+        )
+        return listing.selectExpr("path", "length AS bytes", "modificationTime AS modified")
+
+    def read_files(self, spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's `files`, with the columns that its folders name."""
+        location, whole = self._location(spark, table), self.read(spark, table)
+        if not paths:
+            return whole.limit(0)
+        if FileSystem(spark, location).is_file(location):
+            return whole
+        literal = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
+        return spark.read.load(literal, self.file_format, whole.schema, basePath=location)
+
     def read_stream(self, spark: SparkSession, table: str) -> DataFrame:
         """Follow the files of `table` as they land.
 

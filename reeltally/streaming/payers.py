@@ -4,8 +4,8 @@ Payments and sign-ups may arrive in any order. Both are kept as facts per user,
 have a match yet. A user who gains a fact is taken out of the totals as they were and put back as
 they are, so a late or second sign-up counts all of its user's earlier payments.
 
-The two kinds of facts are filed apart. Sign-ups are compared with the whole users table on every
-run, but payment days are opened only in the buckets of the users who have gained a fact.
+The two kinds of facts are filed apart, in buckets by user. A run reads only the new payment files
+and the users files that are new or rewritten, and opens only the buckets of the users in them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,9 @@ from reeltally.functions.numbers import percent
 from reeltally.functions.payments import payment_day
 from reeltally.operators.report.headline import PayerSummaries
 from reeltally.plans.skew import narrowed_to
-from reeltally.sinks.batches import Journal, add_to_totals, user_bucket
+from reeltally.sinks.batches import Journal, add_to_totals, unseen_rows, user_bucket
 from reeltally.sinks.store import Store
+from reeltally.sources.schemas import declared_columns
 from reeltally.sources.tables import Tables
 from reeltally.streaming.job import StreamJob
 
@@ -57,7 +58,8 @@ def current_payer_summaries(tables: Tables, store: Store) -> PayerSummaries:
     arrived = stream.journal.length()
 
     paid = stream.journal.read(since=settled, before=arrived)
-    signed_up = tables.users.select("user_id", month_of("created_at").alias("day"))
+    users = _unsettled_users(tables, store, number)
+    signed_up = users.select("user_id", month_of("created_at").alias("day"))
     payers = _changed_payers(store, number, paid, signed_up.where("user_id IS NOT NULL"))
 
     months = F.array_distinct(F.transform("days", month_of))
@@ -74,6 +76,18 @@ def current_payer_summaries(tables: Tables, store: Store) -> PayerSummaries:
     return PayerSummaries(cells, shares)
 
 
+def _unsettled_users(tables: Tables, store: Store, number: int) -> DataFrame:
+    """The rows of the users files that no earlier run has found with this size and time.
+
+    Spark's file stream knows files by name alone, and would miss an export that is made anew.
+    """
+    found = Journal(store, "payer_user_files", "path string, bytes bigint, modified timestamp")
+    files = tables.source.files(tables.spark, "users")
+    found.record(number, unseen_rows(files, found.read(before=number)))
+    paths = [row.path for row in found.entry(number).collect()]
+    return declared_columns(tables.source.read_files(tables.spark, "users", paths), "users")
+
+
 def _changed_payers(store: Store, number: int, paid: DataFrame, signed_up: DataFrame) -> DataFrame:
     """The `cohorts` and `days` of each known user with a new fact: before (`sign` -1) and after."""
 

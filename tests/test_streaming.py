@@ -14,6 +14,7 @@ from reeltally.streaming import billing, payers, renewals, viewing
 from tests.datasets import at, messy_rows, worked_example, write_table
 from tests.support import (
     Landing,
+    Stopped,
     StoppingStore,
     assert_matches_definition,
     assert_same_rows,
@@ -136,6 +137,31 @@ def test_one_new_payment_opens_one_bucket_of_user_days(spark, tmp_path, store, m
     assert len(opened) == 1
 
 
+def test_only_new_users_files_are_read_also_after_a_stop(spark, tmp_path, store, monkeypatch):
+    def stop(*arguments):
+        raise Stopped("stopped for the test")
+
+    fixed = worked_example()
+    payments, users = fixed.pop("payments"), fixed.pop("users")
+    landing = Landing(spark, tmp_path / "source", "payments", **fixed)
+    landing.add(payments)
+    write_table(landing.folder / "users/export=1/all.parquet", "users", users)
+    payers.current_payer_summaries(landing.tables, store)
+
+    # The unknown payer of 9 November signs up late.
+    write_table(landing.folder / "users/export=2/late [1].parquet", "users", [(99, "2024-11-09")])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(payers, "add_to_totals", stop)
+        payers.current_payer_summaries(landing.tables, store)
+    reads = record_reads(monkeypatch)
+
+    for buckets in (1, 0):
+        shares = payers.current_payer_summaries(landing.tables, store).new_payer_shares
+        assert shares.where("day = '2024-11-09'").first().new_payer_share == 60.0
+        assert len({path.rpartition("/")[2] for path in reads}) == buckets
+        reads.clear()
+
+
 def test_an_alert_falls_due_without_new_rows_and_a_late_charge_withdraws_it(spark, tmp_path, store):
     landing = Landing(spark, tmp_path / "source", "payments")
 
