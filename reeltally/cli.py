@@ -16,6 +16,7 @@ from reeltally.jobs import books, daily_metrics, extract, ledger, report, summar
 from reeltally.jobs.arrivals import known_before
 from reeltally.jobs.history import PayerHistory
 from reeltally.jobs.releases import release_report, releases_of, restatements
+from reeltally.operators.report.audit import AuditLimits
 from reeltally.operators.report.headline import PayerSummaries
 from reeltally.operators.report.message import report_message
 from reeltally.operators.viewing.turnover import turnover_between
@@ -85,11 +86,14 @@ def _report(run: _Run) -> None:
 
 
 def _release(run: _Run) -> None:
-    """Release a run date's report whole, and print its message and the numbers that it restates."""
+    """Audit a run date's report and release it whole; print its message and what it restates."""
     releases = releases_of(run.store, run.settings.as_of)
     if run.arguments.reinstate is None:
+        limits = None
+        if not run.arguments.unaudited:
+            limits = AuditLimits(run.arguments.min_share, run.arguments.max_loss)
         tables, labels, payer_summaries = _report_inputs(run)
-        release = release_report(tables, run.store, run.settings, labels, payer_summaries)
+        release = release_report(tables, run.store, run.settings, labels, payer_summaries, limits)
     else:
         release = releases.reinstate(run.arguments.reinstate)
     print(f"release {release.number}")
@@ -232,6 +236,13 @@ def _parser() -> argparse.ArgumentParser:
     release.add_argument(
         "--reinstate", type=int, metavar="NUMBER", help="release an earlier release again instead"
     )
+    release.add_argument("--unaudited", action="store_true", help="release whatever the numbers")
+    for option, default, meaning in (
+        ("--min-share", AuditLimits.min_share, "of the median day that the report day must reach"),
+        ("--max-loss", AuditLimits.max_loss, "of a released count that may go missing"),
+    ):
+        described = f"share {meaning} (default: {default})"
+        release.add_argument(option, type=float, default=default, help=described)
     command("releases", _releases)
     command("reconcile", _reconcile)
     backfill = command("backfill", _backfill)

@@ -7,3 +7,7 @@ class InputError(ValueError):
 
 class SchemaError(InputError):
     """A source table lacks a needed column or holds it in a type that does not fit."""
+
+
+class AuditError(InputError):
+    """A report was made, but its numbers suggest a broken source, so it is not released."""

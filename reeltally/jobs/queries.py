@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reeltally.jobs import books, daily_metrics, extract, ledger, report, summaries, validation
 from reeltally.jobs.arrivals import known_before
 from reeltally.jobs.history import PayerHistory
-from reeltally.jobs.releases import release_report, released_numbers, releases_of
+from reeltally.jobs.releases import audit_draft, release_report, released_numbers, releases_of
 from reeltally.operators.cohorts.retention import matrix_as_lists
 from reeltally.operators.report import charts, headline, message
 from reeltally.operators.report.window import RecentFacts
@@ -93,6 +93,15 @@ def report_releases(
     return seen.unionByName(read_after(3))
 
 
+def release_audit(spark: SparkSession, source: Location, settings: Settings = PINNED) -> DataFrame:
+    """Release the morning's report, draft it again with the late rows, and audit that draft."""
+    tables, store = Tables(spark, source), Store.fresh(spark, "audit")
+    release_report(known_before(tables, settings.midnight), store, settings)
+    draft = releases_of(store, settings.as_of).draft()
+    report.run_daily_report(tables, draft, settings)
+    return audit_draft(store, draft, settings)
+
+
 def kpi_report_backfill(
     spark: SparkSession, source: Location, settings: Settings = PINNED
 ) -> DataFrame:

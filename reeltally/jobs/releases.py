@@ -2,23 +2,35 @@
 
 Each run date has its own series of releases under `releases/as_of=<date>`. A release holds the
 tables of `jobs.report`, and that module's readers work on the store that `Releases.open` returns.
+A draft can be audited first, so that a broken source leaves readers the last sound report.
 """
 
 from collections.abc import Mapping
 from dataclasses import asdict
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.jobs.report import run_daily_report, stored_numbers
-from reeltally.operators.report.headline import PayerSummaries
+from reeltally.errors import AuditError
+from reeltally.jobs.report import (
+    run_daily_report,
+    stored_definitions,
+    stored_kpis,
+    stored_lines,
+    stored_numbers,
+)
+from reeltally.operators.report.audit import AuditLimits, audit_numbers, findings
+from reeltally.operators.report.charts import SERIES
+from reeltally.operators.report.headline import METRICS, PayerSummaries
 from reeltally.settings import Settings
 from reeltally.sinks.releases import Release, Releases
 from reeltally.sinks.store import Store
 from reeltally.sources.tables import Tables
 
 _NUMBER = ["section", "series", "day"]
+_FAILURES_NAMED = 5
 
 
 def releases_of(store: Store, as_of: date) -> Releases:
@@ -26,20 +38,51 @@ def releases_of(store: Store, as_of: date) -> Releases:
     return Releases(store, f"releases/as_of={as_of}")
 
 
+def latest_released_date(store: Store, until: date = date.max) -> date | None:
+    """The last run date up to a day that has a release. Drafts alone do not count."""
+    folders = store.folders("releases", "as_of=*")
+    days = (date.fromisoformat(folder.removeprefix("as_of=")) for folder in reversed(folders))
+    return next((day for day in days if day <= until and releases_of(store, day).numbers()), None)
+
+
 def release_report(
     tables: Tables,
     store: Store,
     settings: Settings,
     labels: Mapping[str, str] | None = None,
     summaries: PayerSummaries | None = None,
+    limits: AuditLimits | None = None,
 ) -> Release:
-    """Run the daily report into a draft, and release its KPIs, message and charts together."""
+    """Run the daily report into a draft, and release its KPIs, message and charts together.
+
+    With `limits` the draft is audited, and the findings are stored in it as the table `audit`. If
+    any has failed, an `AuditError` names them and nothing is released.
+    """
     releases = releases_of(store, settings.as_of)
     draft = releases.draft()
     run_daily_report(tables, draft, settings, labels, summaries)
+    if limits:
+        audit = draft.replace_and_read("audit", audit_draft(store, draft, settings, limits))
+        _refuse_failures(audit, draft)
     return releases.release(draft, {name: str(value) for name, value in asdict(settings).items()})
 
 
+def audit_draft(
+    store: Store, draft: Store, settings: Settings, limits: AuditLimits = AuditLimits()
+) -> DataFrame:
+    """Whether a draft's tables are 'complete', and `audit_numbers` against the latest release.
+
+    A run date's first draft is compared with an earlier date's release, on the days that both show.
+    """
+    numbers = stored_numbers(draft, settings)
+    shown = numbers.limit(0)
+    if shown_on := latest_released_date(store, settings.as_of):
+        shown = stored_numbers(releases_of(store, shown_on).open(), Settings(shown_on))
+    return _completeness(draft, settings.as_of).unionByName(
+        audit_numbers(numbers, shown, settings.window, limits)
+    )
+
+
 def released_numbers(store: Store, as_of: date, number: int | None = None) -> DataFrame:
     """Every number of a release, by default the latest, beside the `replaced_value` before it."""
     numbers = _compared(store, as_of, number).where("is_released")
@@ -63,6 +106,34 @@ def restatements(store: Store, as_of: date, number: int | None = None) -> DataFr
     )
 
 
+def _completeness(draft: Store, as_of: date) -> DataFrame:
+    """The rows of each table of fixed size. The definitions are made from the stored charts."""
+    message = draft.spark.range(int(draft.exists(f"message/as_of={as_of}")), numPartitions=1)
+    tables = {
+        "kpis": (stored_kpis(draft, as_of), len(METRICS)),
+        "message_lines": (stored_lines(draft, as_of), len(METRICS)),
+        "message": (message, 1),
+        "chart_definitions": (stored_definitions(draft, as_of), len(SERIES)),
+    }
+    sizes = (
+        rows.selectExpr(f"'{name}' AS subject", "count(*) AS found", f"{size} AS expected")
+        for name, (rows, size) in tables.items()
+    )
+    sizes = reduce(DataFrame.union, sizes).withColumn("day", F.lit(None).cast("date"))
+    return findings(sizes, "complete", F.col("found") == F.col("expected"))
+
+
+def _refuse_failures(audit: DataFrame, draft: Store) -> None:
+    failed = audit.where("NOT passed").orderBy(F.desc("day"), "check_name", "subject").collect()
+    if failed:
+        named = "; ".join(
+            f"{row.subject} of {row.day or 'the run'} is not {row.check_name}"
+            f" ({row.found} against {row.expected})"
+            for row in failed[:_FAILURES_NAMED]
+        )
+        raise AuditError(f"not released, {len(failed)} failed in {draft.path('audit')}: {named}")
+
+
 def _compared(store: Store, as_of: date, number: int | None) -> DataFrame:
     """The numbers of a release and of the one before it, side by side."""
     releases = releases_of(store, as_of)

@@ -55,6 +55,7 @@ _KPI_SERIES = (
     _Series(_KPI_CHART, "cac", mark="stacked_bar"),
     _Series(_KPI_CHART, "ltv", mark="stacked_bar", stacked_on="cac"),
 )
+SERIES = _BILLING_SERIES + _VIEWING_SERIES + _KPI_SERIES
 
 
 def chart_points(recent: RecentFacts, settings: Settings, kpis: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def chart_definitions(points: DataFrame) -> DataFrame:
         }
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
-    every = map(definition, _BILLING_SERIES + _VIEWING_SERIES + _KPI_SERIES)
+    every = map(definition, SERIES)
     return points.agg(F.array(*every).alias("rows")).select(F.inline("rows"))
 
 
