@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import month_number
@@ -65,14 +65,22 @@ def churn_hazard_ratios(
 
 def subscriber_months(
     payments: DataFrame, activity: DataFrame, titles: DataFrame, as_of: date
+) -> DataFrame:
+    """The model's cases: those `paid_months` whose outcome is known."""
+    return paid_months(payments, activity, titles, as_of).where("churns IS NOT NULL")
+
+
+def paid_months(
+    payments: DataFrame, activity: DataFrame, titles: DataFrame, as_of: date
 ) -> DataFrame:
     """Store each month of each first paid run: its `tenure`, whether it `churns`, and its factors.
 
-    A month needs a completed month after it, and playbacks by anyone. The factors are the
-    logarithms of one plus the user's playbacks and of one plus their mean minutes, and their mean
-    completion capped at 1. Only playbacks of positive length and of a title with a positive
-    duration count.
+    A month needs playbacks by anyone, and in the last completed one `churns` is null. The factors
+    are the logarithms of one plus the user's playbacks and of one plus their mean minutes, and
+    their mean completion capped at 1. Only playbacks of positive length and of a title with a
+    positive duration count.
     """
+    is_decided = F.col("month") + 1 < month_number(F.lit(as_of))
     viewing = join_lookup(
         activity.where(has_length() & F.isnotnull("user_id")),
         longest_durations(titles),
@@ -88,7 +96,7 @@ def subscriber_months(
         first_run_of_users(payments, as_of)
         .withColumn("tenure", F.explode(F.sequence(F.lit(1), "length")))
         .selectExpr("user_id", "first + tenure - 1 AS month", "tenure", "tenure = length AS churns")
-        .where(F.col("month") + 1 < month_number(F.lit(as_of)))
+        .withColumn("churns", F.when(is_decided, F.col("churns")))
     )
     months = paying.unionByName(viewing, allowMissingColumns=True).groupBy("user_id", "month")
     months = months.agg(
@@ -129,14 +137,19 @@ def fit_hazards(
     raise RuntimeError(f"the hazard model has not converged in {_MAX_PASSES} passes")
 
 
+def relative_risk(factors: Sequence[str], coefficients: np.ndarray) -> Column:
+    """A case's risk over that of one whose factors are all 0."""
+    values = (F.col(name).cast("double") for name in factors)
+    return F.exp(sum(value * float(slope) for value, slope in zip(values, coefficients)))
+
+
 def _evaluate(
     cases: DataFrame, factors: Sequence[str], coefficients: np.ndarray, penalty: float
 ) -> HazardFit:
     values, churns = [F.col(name).cast("double") for name in factors], F.col("churns")
     risk = F.col("relative_risk")
-    exponent = sum(value * float(slope) for value, slope in zip(values, coefficients))
     risk_sets = (
-        cases.withColumn("relative_risk", F.exp(exponent))
+        cases.withColumn("relative_risk", relative_risk(factors, coefficients))
         .groupBy("tenure")
         .agg(
             F.count_if(churns).alias("lapses"),

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.models import (
     daily_forecast,
     hazards,
+    lapse_risk,
     level_shifts,
+    partner_value,
     predictions,
     segments,
     subscribers,
@@ -81,6 +83,34 @@ def churn_hazard_ratios(
     )
 
 
+def churn_hazard_drift(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Whether each hazard ratio stays the same as subscribers pay for longer."""
+    tables = Tables(spark, source)
+    return lapse_risk.churn_hazard_drift(
+        tables.payments, tables.activity, tables.titles, settings.as_of
+    )
+
+
+def subscriber_lapse_risk(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Each running subscriber's chance to lapse this month, and the revenue at risk."""
+    tables = Tables(spark, source)
+    return lapse_risk.subscriber_lapse_risk(
+        tables.payments, tables.activity, tables.titles, settings
+    )
+
+
+def partner_value_intervals(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Each partner's lifetime value with 95% bounds, and whether it is known to pay off."""
+    tables = Tables(spark, source)
+    return partner_value.partner_value_intervals(tables.payments, tables.commissions, settings)
+
+
 def partner_level_shifts(
     spark: SparkSession, source: Location, settings: Settings = PINNED
 ) -> DataFrame:

@@ -69,7 +69,7 @@ def partner_unit_economics(payments: DataFrame, commissions: DataFrame, price: i
     acquired = (
         payments.where("user_id IS NOT NULL AND payment_date IS NOT NULL")
         .groupBy("user_id")
-        .agg(_first_trial().alias("first_trial"), payment_count())
+        .agg(first_trial().alias("first_trial"), payment_count())
         .where("first_trial IS NOT NULL")
     )
     partners = acquired.groupBy(F.col("first_trial.partner_id").alias("partner_id")).agg(
@@ -128,7 +128,7 @@ def commission_audit(users: DataFrame, payments: DataFrame, commissions: DataFra
     )
 
 
-def _first_trial() -> Column:
+def first_trial() -> Column:
     """Aggregate: the earliest trial; of simultaneous ones, that with the lowest known partner."""
     order = F.struct("payment_date", F.isnull("partner_id").alias("no_partner"), "partner_id")
     return F.min(F.when(is_trial(), order))
