@@ -48,9 +48,7 @@ def viewing_paths(activity: DataFrame, min_viewers: int = 5, min_share: float =
     `confidence` is the share of the viewers of its beginning who have also played the whole of it.
     """
     sequences = materialize(title_sequences(activity), "sequences")
-    users = sequences.where("position = 1").count()
-    least = max(min_viewers, math.ceil(users * Fraction(str(min_share))))
-    paths = _frequent_paths(sequences, least)
+    paths = frequent_paths(sequences, min_viewers, min_share)
     beginnings = paths.selectExpr("path AS beginning", "viewers AS beginning_viewers")
     return (
         paths.withColumn("beginning", F.slice("path", 1, F.size("path") - 1))
@@ -95,8 +93,10 @@ def _joined_up(slotted: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_paths(sequences: DataFrame, least: int) -> DataFrame:
-    """`path` and `viewers` of all frequent paths, single titles included."""
+def frequent_paths(sequences: DataFrame, min_viewers: int, min_share: float) -> DataFrame:
+    """`path` and `viewers` of all frequent paths in stored sequences, single titles included."""
+    users = sequences.where("position = 1").count()
+    least = max(min_viewers, math.ceil(users * Fraction(str(min_share))))
     reaches = sequences.select("user_id", "position", F.array("title_id").alias("path"))
     found, counted, length = [], 0, 1
     while True:

@@ -9,6 +9,7 @@ from reeltally.operators.viewing import (
     paths,
     sessions,
     sketches,
+    suggestions,
     titles,
 )
 from reeltally.operators.viewing.overlap import audience_overlap
@@ -96,3 +97,13 @@ def title_audience_overlap(spark: SparkSession, source: Location) -> DataFrame:
 def viewing_paths(spark: SparkSession, source: Location) -> DataFrame:
     """Every frequent run of titles, and how often its beginning leads to its last title."""
     return paths.viewing_paths(Tables(spark, source).activity)
+
+
+def next_title_suggestions(spark: SparkSession, source: Location) -> DataFrame:
+    """Three titles for each viewer, from what others played after the same latest titles."""
+    return suggestions.next_title_suggestions(Tables(spark, source).activity)
+
+
+def next_title_accuracy(spark: SparkSession, source: Location) -> DataFrame:
+    """How often the suggestions hold a viewer's hidden last title, beside the most watched ones."""
+    return suggestions.next_title_accuracy(Tables(spark, source).activity)

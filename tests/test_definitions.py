@@ -16,6 +16,7 @@ ROUTED_BY_SIZE = [
     "cohort_payback",
     "engagement_cube",
     "kpi_report",
+    "next_title_suggestions",
     "payment_facts",
     "playback_facts",
     "source_validation",
