@@ -22,9 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import ranges, slice_bounds, text_slices
-from reeltally.llm.frames import numbered, with_position
+from reeltally.llm.frames import (
+    broadcast_if_few,
+    filter_by_keys,
+    numbered,
+    row_hash,
+    unused_name,
+    with_position,
+)
 from reeltally.llm.selection import compare, select_key
 from reeltally.llm.words import split_words, translate_bytes
+from reeltally.plans.workspace import materialize
 
 _UNITS = 1000
 
@@ -93,18 +101,36 @@ def resample(
     and loses ties. Repeated rows count each time and take consecutive ranks, as far as there are
     any left. An empty target is a uniform one. Other columns are ignored, and no rows give no rows.
     """
-    if not 0 <= share <= 1:
-        raise ValueError("the share must be from 0 to 1")
-    gains = bucket_gains(features.count(documents), features.count(target))
-    weighed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _text()).mapInArrow(
-        partial(_weigh, features=features, gains=gains),
-        "doc_id long, n_words long, n_features long, weight long",
-    )
-    scored = numbered(weighed.withColumn("score", F.col("weight") + _gumbel(seed)), "row", "scores")
-    ranked = _rank_highest(scored, F.col("n_words") >= min_words, Fraction(str(share)))
+    ranked = _ranked(documents, target, share, min_words, features, seed)
     return ranked.select("doc_id", "n_features", "weight", "score", "rank")
 
 
+def draw_documents(
+    documents: DataFrame,
+    target: DataFrame,
+    share: float = 0.1,
+    min_words: int = 20,
+    features: HashedFeatures = HashedFeatures(),
+    seed: int = 2024,
+) -> DataFrame:
+    """The rows that `resample` ranks, with all their columns and in no particular order.
+
+    Rows are found again by a 64-bit hash of id and text, so null and repeated ids do no harm. Of
+    repeated rows at the cutoff, just as many are returned as were ranked. No rows give no rows.
+    """
+    ranked = _ranked(documents, target, share, min_words, features, seed)
+    marks = ranked.groupBy("mark").agg(F.count("rank").alias("drawn"), F.count("*").alias("copies"))
+    marks = materialize(marks.where("drawn > 0"), "drawn")
+    whole, cut = marks.where("drawn = copies"), marks.where("drawn < copies").drop("copies")
+    taken = filter_by_keys(documents, _mark(), whole.select("mark"), "left_semi")
+    if cut.isEmpty():
+        return taken
+    mark, drawn, number = (unused_name(documents, name) for name in ("mark", "drawn", "number"))
+    equal = documents.join(broadcast_if_few(cut.toDF(mark, drawn)), _mark() == F.col(mark))
+    equal = with_position(equal.sortWithinPartitions(mark), number, "equal-rows", within=[mark])
+    return taken.union(equal.where(F.col(number) < F.col(drawn)).drop(mark, drawn, number))
+
+
 def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Thousandths of the log ratio of each bucket's shares, after adding one to every count."""
     corpus, target = corpus + 1.0, target + 1.0
@@ -112,6 +138,31 @@ def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.floor(_UNITS * np.log(ratio)).astype(np.int64)
 
 
+def _ranked(
+    documents: DataFrame,
+    target: DataFrame,
+    share: float,
+    min_words: int,
+    features: HashedFeatures,
+    seed: int,
+) -> DataFrame:
+    """The rows of `resample`, each with the `mark` of its document."""
+    if not 0 <= share <= 1:
+        raise ValueError("the share must be from 0 to 1")
+    gains = bucket_gains(features.count(documents), features.count(target))
+    texts = documents.select(F.col("doc_id").cast("long"), _mark(), _text())
+    weighed = texts.toDF("doc_id", "mark", "text").mapInArrow(
+        partial(_weigh, features=features, gains=gains),
+        "doc_id long, mark long, n_words long, n_features long, weight long",
+    )
+    scored = numbered(weighed.withColumn("score", F.col("weight") + _gumbel(seed)), "row", "scores")
+    return _rank_highest(scored, F.col("n_words") >= min_words, Fraction(str(share)))
+
+
+def _mark() -> Column:
+    return row_hash("doc_id", "text")
+
+
 def _text() -> Column:
     return F.col("text").cast("string").alias("text")
 
@@ -132,6 +183,7 @@ def _weigh(
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][start:end],
+                    "mark": batch["mark"][start:end],
                     "n_words": words,
                     "n_features": counts,
                     "weight": sums // np.maximum(counts, 1),

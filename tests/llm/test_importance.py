@@ -6,12 +6,12 @@ import random
 import re
 import zlib
 from collections import Counter
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import pytest
 
 from reeltally.llm import queries, selection
-from reeltally.llm.importance import HashedFeatures, resample
+from reeltally.llm.importance import HashedFeatures, draw_documents, resample
 from tests.llm.corpus import prose, rows_of, with_extra_columns
 from tests.support import assert_same_rows
 
@@ -114,6 +114,30 @@ def test_equal_scores_go_to_the_smaller_id(spark):
     assert_same_rows(found, brute_force(rows, ["same"] * 400, 50, 1))
 
 
+def test_the_drawn_documents_are_the_ranked_rows_although_ids_repeat(spark):
+    rng = random.Random(1)
+    rows = [(n % 7 or None, prose(rng, 30 + n, rng.choice(["south", "east"]))) for n in range(60)]
+    rows += [(1, None), (2, ""), (3, prose(rng, 100_000, "east")), *rows[:20]]
+    targets, extra = [prose(rng, 2000, "east")], "mark drawn number key rank"
+    documents = with_extra_columns(spark.createDataFrame(rows, TEXTS), extra)
+
+    found = draw_documents(documents, spark.createDataFrame(zip(targets), "text string"), 0.3)
+
+    ranks = (scored[-1] for scored in brute_force(rows, targets, 30))
+    assert found.columns == documents.columns
+    assert_same_rows((row[:2] for row in found.collect()), compress(rows, ranks))
+
+
+def test_only_the_ranked_repeats_of_the_cutoff_are_drawn(spark):
+    rows = spark.createDataFrame([(7, "the same")] * 40, TEXTS)
+    documents = with_extra_columns(rows, "mark drawn number")
+
+    found = draw_documents(documents, documents.limit(0), 0.3, 1).collect()
+
+    assert found == [(7, "the same", "extra", "extra", "extra")] * 12
+
+
 def test_no_documents_give_no_rows(spark):
     empty = spark.createDataFrame([], TEXTS)
+    assert draw_documents(empty, empty).collect() == []
     assert resample(empty, empty).collect() == []
