@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from reeltally.llm import queries
 from reeltally.llm.elias_fano import EliasFano
 from reeltally.llm.ngram_model import NgramModel
+from reeltally.llm.ngram_storage import load_model, save_model
 from reeltally.llm.ngram_trie import ABSENT, PROBABILITIES, Trie, distinct_grams, quantise
 from reeltally.llm.shared_files import map_batch, write_batch
 from reeltally.llm.varints import decode_runs, encode_runs, from_gaps, to_gaps
@@ -178,3 +180,23 @@ def test_no_rows_give_no_scores_and_an_empty_model_scores_zero(spark):
 
     assert model.score_corpus().collect() == []
     assert model.score(spark.createDataFrame([(1, "a b")], TEXTS)).collect() == [(1, 3, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("size", [0, 40])
+def test_a_copy_of_a_saved_model_scores_as_brute_force(spark, tmp_path, size):
+    rng = random.Random(size)
+    texts = [prose(rng, 50) for _ in range(size)]
+    rows = [(None, None), (1, ""), (2, prose(rng, 500)), *enumerate(texts[:3])]
+    training = spark.createDataFrame(list(enumerate(texts)), TEXTS).coalesce(2)
+    model = NgramModel.fit(training, slice_size=600)
+
+    save_model(model, str(tmp_path / "saved"))
+    loaded = load_model(spark, str(shutil.copytree(tmp_path / "saved", tmp_path / "the copy")))
+
+    assert len(loaded.slices) == len(model.slices) and loaded.slices.folder.endswith("copy/slices")
+    scores = loaded.score(spark.createDataFrame(rows, TEXTS))
+    assert_same_rows(scores.collect(), brute_force(texts, rows))
+    with pytest.raises(FileExistsError, match="folder of its own"):
+        save_model(model, str(tmp_path / "saved"))
+    with pytest.raises(FileNotFoundError, match="no finished model"):
+        load_model(spark, str(tmp_path))
