@@ -64,6 +64,8 @@ class SortedLists:
             band[0, row], band[1, row], band[2, row] = shorter, level, longer
 
             hopeless = np.minimum(np.minimum(shorter, level), longer) > 1
+            # Of its own word, a query needs only the rows that the next word shares.
+            hopeless |= (word == queries) & (depth > lcps[word + 1])
             ended = np.flatnonzero((depth == lengths[word]) & ~hopeless)
             surplus = lengths[queries[ended]] - depth[ended]
             in_band = np.abs(surplus) <= 1

@@ -53,6 +53,14 @@ def test_shared_rows_are_reused_and_hopeless_ranges_skipped():
     assert scanned.rows_computed == len("commonstart") + len("abc") + len("zz")
 
 
+def test_a_very_long_word_is_not_compared_with_itself():
+    words = ["a" * 100_000, "ab" + "c" * 99_998]
+    scanned = SortedLists(pa.array(words), np.array([True, False]))
+
+    assert scanned.one_edit_from(np.arange(2))[1].tolist() == []
+    assert scanned.rows_computed < 10
+
+
 def test_forms_ties_and_roots_by_hand(spark):
     counts = {"harbour": 625, "harbor": 125, "harbo": 25, "harb": 6, "carbo": 125, "quay": 1}
     assert_same_rows(
