@@ -1,4 +1,4 @@
-"""Risks follow from a direct fit and hold on a later month, and a fading effect is noticed."""
+"""Risks are as worked by hand and hold on a later month, and a fading effect is noticed."""
 
 from dataclasses import replace
 from datetime import date
