@@ -7,7 +7,7 @@ A draft can be audited first, so that a broken source leaves readers the last so
 
 from collections.abc import Mapping
 from dataclasses import asdict
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -38,10 +38,15 @@ def releases_of(store: Store, as_of: date) -> Releases:
     return Releases(store, f"releases/as_of={as_of}")
 
 
+def run_dates(store: Store) -> list[date]:
+    """The run dates that have a release or a draft, in order."""
+    folders = store.folders("releases", "as_of=*")
+    return [date.fromisoformat(folder.removeprefix("as_of=")) for folder in folders]
+
+
 def latest_released_date(store: Store, until: date = date.max) -> date | None:
     """The last run date up to a day that has a release. Drafts alone do not count."""
-    folders = store.folders("releases", "as_of=*")
-    days = (date.fromisoformat(folder.removeprefix("as_of=")) for folder in reversed(folders))
+    days = reversed(run_dates(store))
     return next((day for day in days if day <= until and releases_of(store, day).numbers()), None)
 
 
@@ -67,6 +72,16 @@ def release_report(
     return releases.release(draft, {name: str(value) for name, value in asdict(settings).items()})
 
 
+def settings_of(release: Release) -> Settings:
+    """The settings that `release_report` has noted in a release."""
+    notes, cutoff = release.notes, release.notes["playback_cutoff"]
+    return Settings(
+        as_of=date.fromisoformat(notes["as_of"]),
+        playback_cutoff=None if cutoff == "None" else datetime.fromisoformat(cutoff),
+        **{name: int(notes[name]) for name in ("price", "cohorts", "horizon")},
+    )
+
+
 def audit_draft(
     store: Store, draft: Store, settings: Settings, limits: AuditLimits = AuditLimits()
 ) -> DataFrame:

@@ -24,10 +24,11 @@ from reeltally.sinks.store import Store
 from reeltally.sources.database import DatabaseSource
 from reeltally.sources.tables import Tables
 
-_KPI_SCHEMA = (
+KPI_COLUMNS = (
     "report_day date, ordinal int, metric string, unit string, current_value double,"
-    " previous_value double, mom_index double, trend string, as_of date"
+    " previous_value double, mom_index double, trend string"
 )
+_KPI_SCHEMA = f"{KPI_COLUMNS}, as_of date"
 _LINE_SCHEMA = "report_day date, ordinal int, line string"
 _POINT_SCHEMA = "series string, day date, value double, chart string"
 _DEFINITION_SCHEMA = (

@@ -23,6 +23,7 @@ from reeltally.filesystem import FileSystem
 from reeltally.sinks.store import Store
 
 _MANIFEST = "manifest.json"
+_REINSTATES = "reinstates"
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,14 @@ class Release:
     files: dict[str, int]
     notes: dict[str, str]
 
+    @property
+    def moment(self) -> datetime:
+        return datetime.fromisoformat(self.released_at)
+
+    @property
+    def is_reinstated(self) -> bool:
+        return _REINSTATES in self.notes
+
 
 class Releases:
     """One series of releases, in a folder of a store."""
@@ -67,7 +76,7 @@ class Releases:
         self.open(number)
         earlier = self.manifest(number)
         return self._commit(
-            earlier.draft, earlier.files, earlier.notes | {"reinstates": str(number)}
+            earlier.draft, earlier.files, earlier.notes | {_REINSTATES: str(number)}
         )
 
     def numbers(self) -> list[int]:
@@ -84,6 +93,15 @@ class Releases:
             raise InputError(f"{self._store.root} has no release {number}")
         return Release(**json.loads(self._files.read_text(path)))
 
+    def manifests(self) -> list[Release]:
+        """All releases, from the first on."""
+        return [self.manifest(number) for number in self.numbers()]
+
+    def paths(self, release: Release, table: str) -> list[str]:
+        """The files of one table of a release, as its manifest names them. No folder is listed."""
+        own = (name for name in release.files if name.startswith(f"{table}/"))
+        return [self._store.path(f"drafts/{release.draft}/{name}") for name in own]
+
     def open(self, number: int | None = None) -> Store:
         """The tables of a release, or of the latest, once its files are found as they were."""
         release = self.manifest(number)
