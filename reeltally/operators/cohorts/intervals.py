@@ -31,7 +31,7 @@ CURRENT_COST, PREVIOUS_COST = 0, -1
 
 @dataclass(frozen=True)
 class AccountClasses:
-    """What each class of accounts adds to each term, and how many `cohorts` the data has.
+    """What each class of accounts adds to each term, and all `cohorts` of the data in order.
 
     Attributes:
         parts: `account_class`, its number of `accounts`, a `term`, and what one of its accounts
@@ -39,7 +39,7 @@ class AccountClasses:
     """
 
     parts: DataFrame
-    cohorts: int
+    cohorts: list[date]
 
     @classmethod
     def of(
@@ -62,7 +62,7 @@ class AccountClasses:
                 "if(term > 0, rows, rows * rate_count) AS denominator",
             )
         )
-        return cls(parts.where("denominator IS NOT NULL"), len(cohorts))
+        return cls(parts.where("denominator IS NOT NULL"), cohorts)
 
     def weighted(self, resamples: int, seed: int = 0) -> DataFrame:
         """Each part with its class's `weight` in each `resample`. Number 0 is the data as it is."""
@@ -106,7 +106,7 @@ def lifetime_intervals(
             F.percentile(resampled, (1 + confidence) / 2).alias("upper_bound"),
         )
 
-    values = _resampled_values(classes.weighted(resamples, seed), classes.cohorts, settings)
+    values = _resampled_values(classes.weighted(resamples, seed), len(classes.cohorts), settings)
     rows = [summary(m, p) for m in ("ltr", "ltv") for p in ("current", "previous", "change")]
     return values.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 

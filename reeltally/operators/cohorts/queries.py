@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.operators.cohorts import intervals, lifetime, progress, retention
+from reeltally.operators.cohorts import error_sources, intervals, lifetime, progress, retention
 from reeltally.settings import PINNED, Settings
 from reeltally.sources.tables import Location, Tables
 
@@ -61,6 +61,17 @@ def ltr_ltv_intervals(
     return intervals.lifetime_intervals(classes, settings)
 
 
+def ltr_error_sources(
+    spark: SparkSession, source: Location, settings: Settings = PINNED
+) -> DataFrame:
+    """Each cohort's part in the error of lifetime revenue, and that revenue without the cohort."""
+    tables = Tables(spark, source)
+    classes = intervals.AccountClasses.of(
+        tables.users, tables.payments, tables.commissions, settings
+    )
+    return error_sources.error_sources(classes, settings)
+
+
 def cohort_retention_by_age(spark: SparkSession, source: Location) -> DataFrame:
     """Retention by calendar months since a user's first sign-up."""
     tables = Tables(spark, source)
