@@ -13,7 +13,6 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.errors import InputError
 from reeltally.functions.dates import month_of
 from reeltally.functions.numbers import percent
 from reeltally.functions.payments import is_charge, is_trial, payment_day
@@ -23,14 +22,13 @@ from reeltally.plans.concurrency import run_together
 from reeltally.plans.pruning import paid_within
 from reeltally.settings import DaySpan
 from reeltally.sinks.store import Store
-from reeltally.sinks.user_tables import UserTable
+from reeltally.sinks.user_tables import Refreshes, UserTable
 
 _DAYS = (
     "user_id bigint, payment_day date, payment_rows bigint, trial_rows bigint, charge_rows bigint,"
     " payment_month date"
 )
 _ACCOUNTS = "user_id bigint, cohorts array<date>, first_cohort date"
-_REFRESHES = "history_refreshes"
 
 # Where the accounts without any dated sign-up are filed.
 _NO_COHORT = date(1970, 1, 1)
@@ -43,6 +41,7 @@ class PayerHistory:
         self._store = store
         self._days = UserTable(store, "history_days", _DAYS)
         self._accounts = UserTable(store, "history_accounts", _ACCOUNTS)
+        self._refreshes = Refreshes(store, "history_refreshes", "payer history")
 
     def refresh(self, users: DataFrame, payments: DataFrame, since: date = date.min) -> None:
         """Store all sign-ups, and the payments dated in the month of `since` or later.
@@ -50,32 +49,13 @@ class PayerHistory:
         The first refresh takes all months. One that follows a stopped refresh also takes the months
         which that one had begun.
         """
-        notes = self._store.marks(_REFRESHES)
-        since = min(since, self._unfinished_since() or date.max).replace(day=1)
-        self._store.mark(_REFRESHES, f"{len(notes):09}_{since}")
-        days = (
-            paid_within(payments, DaySpan(since, date.max))
-            .where("user_id IS NOT NULL")
-            .groupBy("user_id", payment_day().alias("payment_day"))
-            .agg(
-                F.count("*").alias("payment_rows"),
-                F.count_if(is_trial()).alias("trial_rows"),
-                F.count_if(is_charge()).alias("charge_rows"),
-            )
-            .withColumn("payment_month", month_of("payment_day"))
-        )
-        accounts = (
-            users.where("user_id IS NOT NULL")
-            .groupBy("user_id")
-            .agg(F.sort_array(F.collect_set(month_of("created_at"))).alias("cohorts"))
-            .withColumn("first_cohort", F.coalesce(F.array_min("cohorts"), F.lit(_NO_COHORT)))
-        )
-        run_together(
-            self._store.spark,
-            lambda: self._days.rebuild(days, since),
-            lambda: self._accounts.rebuild(accounts),
-        )
-        self._store.mark(_REFRESHES, f"{len(notes) + 1:09}_")
+        with self._refreshes.running(since) as first_month:
+            self._rewrite(users, payments, first_month)
+
+    def read(self) -> tuple[DataFrame, DataFrame]:
+        """The payment days and the accounts, ready to be joined by user."""
+        self._refreshes.require_finished()
+        return self._days.read(), self._accounts.read().hint("merge")
 
     def payer_days(self) -> DataFrame:
         """Each known user's days with payments rows, with their counts and the user's first day.
@@ -84,7 +64,7 @@ class PayerHistory:
         day. Nothing is shuffled, and a filter on `user_id` reads a single bucket.
         """
         in_order = Window.partitionBy("user_id").orderBy("payment_day")
-        days, accounts = self._read()
+        days, accounts = self.read()
         return days.join(accounts, "user_id").select(
             "user_id",
             "payment_day",
@@ -100,7 +80,7 @@ class PayerHistory:
 
     def summaries(self) -> PayerSummaries:
         """What the daily report needs of the history. Only calendar totals are shuffled."""
-        days, accounts = self._read()
+        days, accounts = self.read()
         calendars = days.groupBy("user_id").agg(F.collect_set("payment_day").alias("payment_days"))
         calendars = calendars.join(accounts, "user_id")
         is_new = F.col("day") == F.array_min("payment_days")
@@ -111,15 +91,26 @@ class PayerHistory:
         )
         return PayerSummaries(cells_of_calendars(calendars), shares)
 
-    def _read(self) -> tuple[DataFrame, DataFrame]:
-        if self._unfinished_since():
-            raise InputError(f"the payer history in {self._store.root} needs a finished refresh")
-        return self._days.read(), self._accounts.read().hint("merge")
-
-    def _unfinished_since(self) -> date | None:
-        """The first month that may be incomplete. A refresh notes it, and then notes none."""
-        notes = self._store.marks(_REFRESHES)
-        if not notes:
-            return date.min
-        month = notes[-1].partition("_")[2]
-        return date.fromisoformat(month) if month else None
+    def _rewrite(self, users: DataFrame, payments: DataFrame, since: date) -> None:
+        days = (
+            paid_within(payments, DaySpan(since, date.max))
+            .where("user_id IS NOT NULL")
+            .groupBy("user_id", payment_day().alias("payment_day"))
+            .agg(
+                F.count("*").alias("payment_rows"),
+                F.count_if(is_trial()).alias("trial_rows"),
+                F.count_if(is_charge()).alias("charge_rows"),
+            )
+            .withColumn("payment_month", month_of("payment_day"))
+        )
+        accounts = (
+            users.where("user_id IS NOT NULL")
+            .groupBy("user_id")
+            .agg(F.sort_array(F.collect_set(month_of("created_at"))).alias("cohorts"))
+            .withColumn("first_cohort", F.coalesce(F.array_min("cohorts"), F.lit(_NO_COHORT)))
+        )
+        run_together(
+            self._store.spark,
+            lambda: self._days.rebuild(days, since),
+            lambda: self._accounts.rebuild(accounts),
+        )

@@ -5,11 +5,14 @@ the session's current database, as an external table over the store's folder.
 """
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from reeltally.errors import InputError
 from reeltally.filesystem import FileSystem
 from reeltally.sinks.store import Store
 
@@ -67,3 +70,34 @@ class UserTable:
             f" LOCATION '{location}'"
         )
         spark.catalog.recoverPartitions(self._name)
+
+
+class Refreshes:
+    """A store's notes on whether some user tables are whole.
+
+    A refresh notes the first month that it rewrites before it begins, and no month once it is done.
+    """
+
+    def __init__(self, store: Store, topic: str, subject: str) -> None:
+        self._store, self._topic, self._subject = store, topic, subject
+
+    @contextmanager
+    def running(self, since: date) -> Iterator[date]:
+        """Give the month to rewrite from: that of `since`, or an earlier one left unfinished."""
+        notes = len(self._store.marks(self._topic))
+        month = min(since, self._unfinished_since() or date.max).replace(day=1)
+        self._store.mark(self._topic, f"{notes:09}_{month}")
+        yield month
+        self._store.mark(self._topic, f"{notes + 1:09}_")
+
+    def require_finished(self) -> None:
+        """Refuse a reader if the tables were never written, or their last refresh was stopped."""
+        if self._unfinished_since():
+            raise InputError(f"the {self._subject} in {self._store.root} needs a finished refresh")
+
+    def _unfinished_since(self) -> date | None:
+        notes = self._store.marks(self._topic)
+        if not notes:
+            return date.min
+        month = notes[-1].partition("_")[2]
+        return date.fromisoformat(month) if month else None
