@@ -2,18 +2,25 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from reeltally.functions.dates import month_of
 from reeltally.operators.cohorts.retention import retention_cells, retention_matrix
 from reeltally.operators.viewing.sketches import daily_viewer_sketches
-from reeltally.operators.viewing.turnover import daily_audience_sketches
+from reeltally.operators.viewing.turnover import daily_audience_sketches, daily_genre_sketches
 from reeltally.plans.pruning import played_within
 from reeltally.plans.workspace import materialize
 from reeltally.settings import DaySpan
 from reeltally.sinks.store import Store
 
+_SKETCH_KEYS = {
+    "viewer_sketches": "day date",
+    "audience_sketches": "day date",
+    "genre_sketches": "day date, genre string",
+}
+
 
 def publish_retention_matrix(users: DataFrame, payments: DataFrame, store: Store) -> DataFrame:
     """Store `retention_matrix`, one column per payment month, and return it as stored."""
@@ -41,6 +48,18 @@ def publish_audience_sketches(
     return _publish_sketches("audience_sketches", daily_audience_sketches, activity, store, since)
 
 
+def publish_genre_sketches(
+    activity: DataFrame, titles: DataFrame, store: Store, since: date = date.min
+) -> DataFrame:
+    """Store `genre_sketches`, the audience of each day and genre, and return the whole table.
+
+    Months before that of `since` are neither read nor replaced, and so keep the genres that their
+    titles had then.
+    """
+    summarize = partial(daily_genre_sketches, titles=titles)
+    return _publish_sketches("genre_sketches", summarize, activity, store, since)
+
+
 def stored_audience_sketches(store: Store) -> DataFrame:
     """The table `audience_sketches` as it stands."""
     return _stored_sketches("audience_sketches", store)
@@ -62,4 +81,5 @@ def _publish_sketches(
 
 
 def _stored_sketches(table: str, store: Store) -> DataFrame:
-    return store.read(table, "day date, views bigint, sketch binary, month date").drop("month")
+    schema = f"{_SKETCH_KEYS[table]}, views bigint, sketch binary, month date"
+    return store.read(table, schema).drop("month")

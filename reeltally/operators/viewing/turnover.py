@@ -8,8 +8,10 @@ exact until it fills up, and no larger after that.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.dates import month_of
 from reeltally.functions.playbacks import watching_day
 from reeltally.operators.viewing.audience import identified
+from reeltally.operators.viewing.catalog import with_genre
 from reeltally.plans.pruning import is_within
 from reeltally.settings import DaySpan
 
@@ -31,16 +33,16 @@ _EARLIER_START = """
     END
 """
 
+# A month's sketch serves that month as its own, and the next as its earlier one.
+_BOTH_MONTHS = """
+    stack(2, played, views, sketch, NULL, add_months(played, 1), 0L, NULL, sketch)
+    AS (month, views, own, earlier)
+"""
+
 
 def daily_audience_sketches(activity: DataFrame) -> DataFrame:
     """Per day, the `views` that have a user and a Theta `sketch` of these users."""
-    return (
-        identified(activity)
-        .groupBy(watching_day())
-        .agg(
-            F.count("*").alias("views"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch")
-        )
-    )
+    return identified(activity).groupBy(watching_day()).agg(*_summary())
 
 
 def turnover_between(sketches: DataFrame, period: DaySpan, earlier: DaySpan) -> DataFrame:
@@ -74,6 +76,52 @@ def audience_turnover(sketches: DataFrame) -> DataFrame:
     )
 
 
+def daily_genre_sketches(activity: DataFrame, titles: DataFrame) -> DataFrame:
+    """`daily_audience_sketches` for each `genre`; that of a title without one is 'unknown'."""
+    playbacks = identified(activity).select("user_id", "title_id", "play_start")
+    return with_genre(playbacks, titles).groupBy(watching_day(), "genre").agg(*_summary())
+
+
+def genre_turnover(sketches: DataFrame) -> DataFrame:
+    """Where each genre's viewers of a month came from, and where those of the month before went.
+
+    A viewer who is new to the genre has switched in if they watched anything the month before, and
+    is otherwise won for the service. One who has left it has switched out if they still watch
+    something, and is otherwise lost. Every month with playbacks has a row for each genre played in
+    it or in the month before. Errors are relative to the service's viewers of both months.
+    """
+    sides = (
+        sketches.groupBy(month_of("day").alias("played"), "genre")
+        .agg(F.sum("views").alias("views"), _union(F.col("sketch")).alias("sketch"))
+        .selectExpr("genre", _BOTH_MONTHS)
+    )
+    own, earlier, all_own, all_earlier = map(F.col, ("own", "earlier", "all_own", "all_earlier"))
+    genres = sides.groupBy("month", "genre").agg(
+        F.sum("views").alias("views"), _union(own).alias("own"), _union(earlier).alias("earlier")
+    )
+    service = (
+        genres.groupBy("month")
+        .agg(_union(own).alias("all_own"), _union(earlier).alias("all_earlier"))
+        .where(F.theta_sketch_estimate(all_own) > 0)
+    )
+    sets = {
+        "kept_viewers": F.theta_intersection(own, earlier),
+        "switched_in_viewers": F.theta_intersection(F.theta_difference(own, earlier), all_earlier),
+        "won_viewers": F.theta_difference(own, all_earlier),
+        "switched_out_viewers": F.theta_intersection(F.theta_difference(earlier, own), all_own),
+        "lost_viewers": F.theta_difference(earlier, all_own),
+    }
+    return genres.join(service, "month").select("month", "genre", "views", *_estimates(sets))
+
+
+def _summary() -> list[Column]:
+    return [F.count("*").alias("views"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch")]
+
+
+def _estimates(sets: dict[str, Column]) -> list[Column]:
+    return [F.theta_sketch_estimate(users).alias(name) for name, users in sets.items()]
+
+
 def _union(sketches: Column) -> Column:
     return F.theta_union_agg(sketches, SKETCH_BITS)
 
@@ -87,4 +135,4 @@ def _turnover() -> list[Column]:
         "won_viewers": F.theta_difference(own, earlier),
         "lost_viewers": F.theta_difference(earlier, own),
     }
-    return [F.theta_sketch_estimate(users).alias(name) for name, users in sets.items()]
+    return _estimates(sets)
