@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.errors import InputError
 from reeltally.jobs import books, daily_metrics, extract, ledger, report, summaries, validation
+from reeltally.jobs.accounts import AccountHistory
 from reeltally.jobs.arrivals import known_before
 from reeltally.jobs.history import PayerHistory
 from reeltally.jobs.releases import release_report, releases_of, restatements
+from reeltally.jobs.revisions import kpi_revisions, released_kpis, restate, stale_kpis
 from reeltally.operators.report.audit import AuditLimits
 from reeltally.operators.report.headline import PayerSummaries
 from reeltally.operators.report.message import report_message
-from reeltally.operators.viewing.turnover import turnover_between
+from reeltally.operators.viewing.turnover import genre_turnover, turnover_between
 from reeltally.registry import QUERIES, run_query
 from reeltally.settings import DaySpan, Settings, parse_day
 from reeltally.sinks.store import DEFAULT_USER_BUCKETS, Store
@@ -89,9 +91,7 @@ def _release(run: _Run) -> None:
     """Audit a run date's report and release it whole; print its message and what it restates."""
     releases = releases_of(run.store, run.settings.as_of)
     if run.arguments.reinstate is None:
-        limits = None
-        if not run.arguments.unaudited:
-            limits = AuditLimits(run.arguments.min_share, run.arguments.max_loss)
+        limits = _audit_limits(run)
         tables, labels, payer_summaries = _report_inputs(run)
         release = release_report(tables, run.store, run.settings, labels, payer_summaries, limits)
     else:
@@ -110,10 +110,36 @@ def _releases(run: _Run) -> None:
         print(number, releases.manifest(number).released_at, releases.open(number).root)
 
 
+def _released(run: _Run) -> None:
+    """Print the released KPIs of a range of run dates, now or as they stood at an earlier time."""
+    runs = DaySpan(run.arguments.first, run.arguments.last)
+    _show(released_kpis(run.store, runs, run.arguments.seen_at).orderBy("as_of", "ordinal"))
+
+
+def _restate(run: _Run) -> None:
+    """Release again the run dates of a range whose KPIs have changed, and print what has moved."""
+    runs = DaySpan(run.arguments.first, run.arguments.last)
+    if run.arguments.dry_run:
+        _show(stale_kpis(run.tables, run.store, runs).orderBy("as_of", "metric"))
+        return
+    released = restate(run.tables, run.store, runs, _labels(run), _audit_limits(run))
+    for day, release in released.items():
+        print(f"{day}: release {release.number}")
+    _show(kpi_revisions(run.store, runs).where("restatements > 0").orderBy("as_of", "metric"))
+
+
+def _audit_limits(run: _Run) -> AuditLimits | None:
+    arguments = run.arguments
+    return None if arguments.unaudited else AuditLimits(arguments.min_share, arguments.max_loss)
+
+
+def _labels(run: _Run) -> dict[str, str] | None:
+    file = run.arguments.labels
+    return json.loads(file.read_text(encoding="utf-8")) if file else None
+
+
 def _report_inputs(run: _Run) -> tuple[Tables, dict[str, str] | None, PayerSummaries | None]:
-    tables, labels, payer_summaries = run.tables, None, None
-    if run.arguments.labels:
-        labels = json.loads(run.arguments.labels.read_text(encoding="utf-8"))
+    tables, labels, payer_summaries = run.tables, _labels(run), None
     if run.arguments.without_late_rows:
         tables = known_before(tables, run.settings.midnight)
     if run.arguments.incremental:
@@ -188,11 +214,30 @@ def _turnover(run: _Run) -> None:
     _show(turnover_between(summaries.stored_audience_sketches(run.store), *spans))
 
 
+def _genres(run: _Run) -> None:
+    """Store sketches of each genre's daily viewers, and print how they move from month to month."""
+    tables, since = run.tables.needing("genre"), run.arguments.since
+    sketches = summaries.publish_genre_sketches(tables.activity, tables.titles, run.store, since)
+    _show(genre_turnover(sketches).orderBy("month", "genre", ascending=[False, True]))
+
+
 def _history(run: _Run) -> None:
     """Store the sign-ups and payment days in buckets by user."""
     PayerHistory(run.store).refresh(run.tables.users, run.tables.payments, run.arguments.since)
 
 
+def _accounts(run: _Run) -> None:
+    """Store the payer history, and each user's viewing days in the same buckets."""
+    tables, since = run.tables, run.arguments.since
+    AccountHistory(run.store).refresh(tables.users, tables.payments, tables.activity, since)
+
+
+def _account(run: _Run) -> None:
+    """Print what one user paid and watched in each month, from their bucket of the stored tables."""
+    months = AccountHistory(run.store).months()
+    _show(months.where(months.user_id == run.arguments.user_id).orderBy("month"))
+
+
 def _stream(run: _Run) -> None:
     """Keep a table current from the files that land in the source."""
     job = _STREAM_JOBS[run.arguments.name](run.tables, run.store, run.settings)
@@ -236,18 +281,18 @@ def _parser() -> argparse.ArgumentParser:
     release.add_argument(
         "--reinstate", type=int, metavar="NUMBER", help="release an earlier release again instead"
     )
-    release.add_argument("--unaudited", action="store_true", help="release whatever the numbers")
-    for option, default, meaning in (
-        ("--min-share", AuditLimits.min_share, "of the median day that the report day must reach"),
-        ("--max-loss", AuditLimits.max_loss, "of a released count that may go missing"),
-    ):
-        described = f"share {meaning} (default: {default})"
-        release.add_argument(option, type=float, default=default, help=described)
+    _add_audit_options(release)
     command("releases", _releases)
+    released = command("released", _released)
+    released.add_argument("--seen-at", type=datetime.fromisoformat, help="ISO timestamp")
+    restating = command("restate", _restate)
+    restating.add_argument("--dry-run", action="store_true", help="only print the stale KPIs")
+    _add_labels_option(restating)
+    _add_audit_options(restating)
     command("reconcile", _reconcile)
-    backfill = command("backfill", _backfill)
-    backfill.add_argument("first", type=_day, help="first run date, YYYY-MM-DD")
-    backfill.add_argument("last", type=_day, help="last run date, YYYY-MM-DD")
+    for ranged in (released, restating, command("backfill", _backfill)):
+        ranged.add_argument("first", type=_day, help="first run date, YYYY-MM-DD")
+        ranged.add_argument("last", type=_day, help="last run date, YYYY-MM-DD")
     command("extract", _extract)
     command("validate", _validate)
     command("refresh", _refresh)
@@ -256,10 +301,16 @@ def _parser() -> argparse.ArgumentParser:
         "--since", type=_day, help="close this day's month and later ones (default: all open ones)"
     )
     command("matrix", _matrix)
-    for renewing in (command("sketches", _sketches), command("history", _history)):
+    for renewing in (
+        command("sketches", _sketches),
+        command("genres", _genres),
+        command("history", _history),
+        command("accounts", _accounts),
+    ):
         renewing.add_argument(
             "--since", type=_day, default=date.min, help="renew only from this day's month on"
         )
+    command("account", _account).add_argument("user_id", type=int)
     turnover = command("turnover", _turnover)
     for option in ("--period", "--earlier"):
         turnover.add_argument(option, type=_day, nargs=2, required=True, metavar=("FIRST", "LAST"))
@@ -272,8 +323,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_report_options(parser: argparse.ArgumentParser) -> None:
+def _add_audit_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--unaudited", action="store_true", help="release whatever the numbers")
+    for option, default, meaning in (
+        ("--min-share", AuditLimits.min_share, "of the median day that the report day must reach"),
+        ("--max-loss", AuditLimits.max_loss, "of a released count that may go missing"),
+    ):
+        described = f"share {meaning} (default: {default})"
+        parser.add_argument(option, type=float, default=default, help=described)
+
+
+def _add_labels_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--labels", type=Path, help="JSON file that maps metric names to labels")
+
+
+def _add_report_options(parser: argparse.ArgumentParser) -> None:
+    _add_labels_option(parser)
     history = parser.add_mutually_exclusive_group()
     for option, meaning in (
         ("--without-late-rows", "use only rows recorded before --as-of"),

@@ -6,11 +6,22 @@ jobs against a lasting target.
 
 from dataclasses import replace
 from datetime import datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.jobs import books, daily_metrics, extract, ledger, report, summaries, validation
+from reeltally.jobs import (
+    books,
+    daily_metrics,
+    extract,
+    ledger,
+    report,
+    revisions,
+    summaries,
+    validation,
+)
+from reeltally.jobs.accounts import AccountHistory
 from reeltally.jobs.arrivals import known_before
 from reeltally.jobs.history import PayerHistory
 from reeltally.jobs.releases import audit_draft, release_report, released_numbers, releases_of
@@ -18,7 +29,8 @@ from reeltally.operators.cohorts.retention import matrix_as_lists
 from reeltally.operators.report import charts, headline, message
 from reeltally.operators.report.window import RecentFacts
 from reeltally.operators.viewing.sketches import active_viewers
-from reeltally.operators.viewing.turnover import audience_turnover
+from reeltally.operators.viewing.turnover import audience_turnover, genre_turnover
+from reeltally.plans.concurrency import run_together
 from reeltally.settings import PINNED, DaySpan, Settings
 from reeltally.sinks.store import Store
 from reeltally.sources.tables import Location, Tables
@@ -102,6 +114,18 @@ def release_audit(spark: SparkSession, source: Location, settings: Settings = PI
     return audit_draft(store, draft, settings)
 
 
+def kpi_revisions(spark: SparkSession, source: Location, settings: Settings = PINNED) -> DataFrame:
+    """Release the last two mornings' reports, restate the stale ones, and show how KPIs moved."""
+    tables, store = Tables(spark, source), Store.fresh(spark, "revisions")
+    runs = (replace(settings, as_of=settings.as_of - timedelta(days=1)), settings)
+    mornings = (
+        partial(release_report, known_before(tables, run.midnight), store, run) for run in runs
+    )
+    run_together(spark, *mornings)
+    revisions.restate(tables, store)
+    return revisions.kpi_revisions(store)
+
+
 def kpi_report_backfill(
     spark: SparkSession, source: Location, settings: Settings = PINNED
 ) -> DataFrame:
@@ -171,6 +195,12 @@ def approx_audience_turnover(spark: SparkSession, source: Location) -> DataFrame
     return audience_turnover(summaries.publish_audience_sketches(tables.activity, store))
 
 
+def approx_genre_turnover(spark: SparkSession, source: Location) -> DataFrame:
+    """Store sketches per day and genre, and tell switching genres from joining and leaving."""
+    tables, store = Tables(spark, source).needing("genre"), Store.fresh(spark, "genres")
+    return genre_turnover(summaries.publish_genre_sketches(tables.activity, tables.titles, store))
+
+
 def payer_history(spark: SparkSession, source: Location) -> DataFrame:
     """Store sign-ups and payment days in buckets by user, and join them without a shuffle."""
     tables, history = Tables(spark, source), PayerHistory(Store.fresh(spark, "history"))
@@ -178,6 +208,13 @@ def payer_history(spark: SparkSession, source: Location) -> DataFrame:
     return history.payer_days()
 
 
+def account_months(spark: SparkSession, source: Location) -> DataFrame:
+    """Store payments and viewing in buckets by user, and set them side by side for each month."""
+    tables, history = Tables(spark, source), AccountHistory(Store.fresh(spark, "accounts"))
+    history.refresh(tables.users, tables.payments, tables.activity)
+    return history.months()
+
+
 def _published_charts(spark: SparkSession, source: Location, settings: Settings) -> Store:
     tables, store = Tables(spark, source), Store.fresh(spark, "charts")
     kpis = headline.kpi_history(tables, settings, charts.CHARTED_KPIS)

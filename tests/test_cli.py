@@ -76,6 +76,7 @@ def test_running_tables_share_one_target(example, store):
         (["close", "--since", "2024-11-01"], "month_close/close_month=2024-11-01"),
         (["matrix"], "retention_matrix"),
         (["sketches", "--since", "2024-11-01"], "viewer_sketches/month=2024-11-01"),
+        (["genres", "--since", "2024-11-01"], "genre_sketches/month=2024-11-01"),
         (["stream", "daily_billing"], "daily_billing"),
         (["query", "cohort_sizes"], "queries/cohort_sizes"),
     ],

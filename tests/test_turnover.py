@@ -4,16 +4,16 @@ from datetime import date
 
 import pytest
 
-from reeltally.jobs.queries import approx_audience_turnover
-from reeltally.jobs.summaries import publish_audience_sketches
-from reeltally.operators.viewing.turnover import audience_turnover, turnover_between
+from reeltally.jobs.queries import approx_audience_turnover, approx_genre_turnover
+from reeltally.jobs.summaries import publish_audience_sketches, publish_genre_sketches
+from reeltally.operators.viewing.turnover import audience_turnover, genre_turnover, turnover_between
 from reeltally.settings import DaySpan
 from tests.support import assert_matches_definition, files_in
 
 
-def made_up_audience(spark, day: str, first_user: int, last_user: int):
+def made_up_audience(spark, day: str, first_user: int, last_user: int, title: int = 1):
     return spark.range(first_user, last_user).selectExpr(
-        "id AS user_id", f"TIMESTAMP_NTZ '{day} 20:00' AS play_start"
+        "id AS user_id", f"{title}L AS title_id", f"TIMESTAMP_NTZ '{day} 20:00' AS play_start"
     )
 
 
@@ -63,3 +63,37 @@ def test_any_two_ranges_compare_and_a_renewal_leaves_earlier_months(spark, store
     assert turnover_between(sketches, never, winter).collect() == [(0, 0, 0, 10)]
     assert turnover_between(sketches, never, never).collect() == [(0, 0, 0, 0)]
     assert kept and kept <= files_in(store.root)
+
+
+@pytest.mark.parametrize("data", ["sample", "messy", "empty"])
+def test_genre_audiences_that_fit_a_sketch_are_exact(spark, request, data):
+    folder = request.getfixturevalue(data)
+    assert_matches_definition(approx_genre_turnover(spark, folder), "exact_genre_turnover", folder)
+
+
+@pytest.mark.parametrize("scale", [1, 100_000])
+def test_switching_genres_is_told_from_joining_and_leaving(spark, store, scale):
+    titles = spark.sql("FROM VALUES (1L, 'drama'), (2L, ' Comedy') AS titles(title_id, genre)")
+    activity = (
+        made_up_audience(spark, "2024-01-05", 0, 8 * scale)
+        .union(made_up_audience(spark, "2024-01-31", 8 * scale, 9 * scale, title=77))
+        .union(made_up_audience(spark, "2024-02-01", 0, 4 * scale))
+        .union(made_up_audience(spark, "2024-02-29", 5 * scale, 11 * scale, title=2))
+        .union(made_up_audience(spark, "2024-04-01", 0, scale))
+    )
+
+    found = genre_turnover(publish_genre_sketches(activity, titles, store)).collect()
+
+    # Views, and the viewers kept, switched in, won, switched out and lost.
+    expected = {
+        (1, "drama"): (8, 0, 0, 8, 0, 0),
+        (1, "unknown"): (1, 0, 0, 1, 0, 0),
+        (2, "drama"): (4, 4, 0, 0, 3, 1),
+        (2, "comedy"): (6, 0, 4, 2, 0, 0),
+        (2, "unknown"): (0, 0, 0, 0, 1, 0),
+        (4, "drama"): (1, 0, 0, 1, 0, 0),
+    }
+    assert {(row.month.month, row.genre): row[2:] for row in found} == {
+        key: pytest.approx([count * scale for count in counts], abs=0.02 * 11 * scale)
+        for key, counts in expected.items()
+    }
