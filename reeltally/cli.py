@@ -233,7 +233,7 @@ def _accounts(run: _Run) -> None:
 
 
 def _account(run: _Run) -> None:
-    """Print what one user paid and watched in each month, from their bucket of the stored tables."""
+    """Print what one user paid and watched in each month, from one bucket of the stored tables."""
     months = AccountHistory(run.store).months()
     _show(months.where(months.user_id == run.arguments.user_id).orderBy("month"))
 

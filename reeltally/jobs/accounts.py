@@ -63,10 +63,11 @@ class AccountHistory:
     def months(self) -> DataFrame:
         """Each known user's calendar months with a trial, a charge or a playback, and their totals.
 
-        `status` is 'paying' in a month with a charge and a playback, 'idle' with a charge alone, and
-        else 'trial' with a trial. Viewing without either is 'ending' if the month before had one,
-        which still runs into this month, and otherwise 'unpaid'. `idle_months` counts the unbroken
-        idle months up to this one. Nothing is shuffled, and a filter on `user_id` reads one bucket.
+        `status` is 'paying' in a month with a charge and a playback, 'idle' with a charge alone,
+        and else 'trial' with a trial. Viewing without either is 'ending' if the month before had
+        one, which still runs into this month, and otherwise 'unpaid'. `idle_months` counts the
+        unbroken idle months up to this one. Nothing is shuffled, and a filter on `user_id` reads
+        one bucket of each table.
         """
         self._refreshes.require_finished()
         days, accounts = self._payers.read()

@@ -58,7 +58,7 @@ def kpi_revisions(store: Store, runs: DaySpan = ALL_RUNS) -> DataFrame:
     """How each KPI of each run date has moved from its first release to its latest.
 
     `restatements` counts the releases that changed either of its two values, `change` is the move
-    of the report day's value, and `trend_flipped` says that readers were first shown the other mark.
+    of the report day's value, and `trend_flipped` says that readers first saw the other mark.
     """
     values, number = F.struct(*_VALUES), F.col("release_number")
     before = F.lag(values).over(Window.partitionBy("as_of", "metric").orderBy(number))
@@ -83,9 +83,9 @@ def stale_kpis(
 ) -> DataFrame:
     """The named KPIs whose latest release differs from what the inputs give now.
 
-    Returns `as_of`, `metric`, `released_current_value`, `released_previous_value` and the two values
-    as they are now. Each run date is recomputed under the settings of its release. A date that was
-    set back to an earlier release is left alone, because somebody chose those numbers.
+    Returns `as_of`, `metric`, `released_current_value`, `released_previous_value` and the two
+    values as they are now. Each run date is recomputed under the settings of its release. A date
+    that was set back to an earlier release is left alone, because somebody chose those numbers.
     """
     if unknown := set(names) - set(METRIC_NAMES):
         raise ValueError(f"expected some of the KPIs {METRIC_NAMES}, got {sorted(unknown)}")
@@ -117,8 +117,8 @@ def restate(
 ) -> dict[date, Release]:
     """Release again, oldest first, each run date that has `stale_kpis`; return the new releases.
 
-    A date that is released is no longer stale, so a run after a stop or a failed audit goes on where
-    that one was. Moves of chart points alone do not make a date stale.
+    A date that is released is no longer stale, so a run after a stop or a failed audit goes on
+    where that one was. Moves of chart points alone do not make a date stale.
     """
     stale = stale_kpis(tables, store, runs).select("as_of").distinct().collect()
     released = {}

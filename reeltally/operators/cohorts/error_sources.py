@@ -19,10 +19,10 @@ def error_sources(classes: AccountClasses, settings: Settings) -> DataFrame:
     """One row for each cohort that lifetime revenue averages, or for all if there are fewer.
 
     `std_error` is that of the cohort's `lifetime`. `variance_share` is its part in the variance of
-    lifetime revenue, with the covariance from accounts that signed up in several cohorts; the shares
-    add up to 1, or are null without any variance. `ltr_without` and `error_without` are lifetime
-    revenue and its standard error over the other cohorts, null if there are none. A cohort of one
-    account shows no error.
+    lifetime revenue, with the covariance from accounts that signed up in several cohorts; the
+    shares add up to 1, or are null without any variance. `ltr_without` and `error_without` are
+    lifetime revenue and its standard error over the other cohorts, null if there are none. A cohort
+    of one account shows no error.
     """
     everything, lifetime = across_calendar(), F.col("lifetime")
     others, total = F.count("*").over(everything) - 1, F.sum("covariance").over(everything)
@@ -41,7 +41,7 @@ def error_sources(classes: AccountClasses, settings: Settings) -> DataFrame:
 
 
 def _cohort_variances(parts: DataFrame) -> DataFrame:
-    """Each cohort's lifetime, its `variance`, and its `covariance` with the sum of all lifetimes."""
+    """Each cohort's lifetime, its `variance` and `covariance` with the sum of all lifetimes."""
     totals = parts.groupBy("term").agg(
         F.expr("sum(accounts * denominator) AS cohort_size"),
         F.expr("sum(accounts * numerator) AS active_months"),
