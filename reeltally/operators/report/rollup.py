@@ -7,7 +7,7 @@ from reeltally.functions.dates import month_of, week_of
 from reeltally.functions.numbers import summed
 from reeltally.functions.payments import cash_in, payment_count, trial_count
 from reeltally.functions.playbacks import PLAYBACK_TOTALS, avg_session_time, playback_totals
-from reeltally.plans.windows import first_for_user
+from reeltally.plans.windows import first_for_user, window_tasks
 
 GRAINS = ("week", "month", "quarter")
 
@@ -48,7 +48,8 @@ def _by_period(rows: DataFrame, timestamp: str, totals: list[Column], users: str
     marks = {grain: first_for_user([starts[grain]], ["piece"]).cast("int") for grain in GRAINS}
     periods = ", ".join(f"'{grain}', {starts[grain]}, {grain}" for grain in GRAINS)
     return (
-        user_pieces.withColumns(marks)
+        user_pieces.repartition(window_tasks(rows), "user_id")
+        .withColumns(marks)
         .groupBy("piece")
         .agg(*summed(*amounts, *marks))
         .selectExpr(*amounts, f"stack({len(GRAINS)}, {periods}) AS (grain, period_start, {users})")

@@ -13,7 +13,7 @@ from reeltally.functions.playbacks import (
     watching_day,
 )
 from reeltally.operators.viewing.catalog import with_genre
-from reeltally.plans.windows import first_for_user
+from reeltally.plans.windows import first_for_user, window_tasks
 
 ACTIVE_WINDOWS = (1, 7, 30)
 SUBTOTAL = "ALL"
@@ -104,6 +104,7 @@ def engagement_cube(activity: DataFrame, titles: DataFrame) -> DataFrame:
         with_genre(activity.where("play_start IS NOT NULL"), titles)
         .groupBy("user_id", month_of("play_start").alias("month"), "genre", device_kind())
         .agg(*playback_totals())
+        .repartition(window_tasks(activity), "user_id")
         .withColumns(marks)
         .groupBy(F.date_format("month", "yyyy-MM").alias("month"), "genre", "device_kind")
         .agg(*summed(*PLAYBACK_TOTALS, *marks))

@@ -1,10 +1,25 @@
 """Window patterns that several operators share."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# The sorts and aggregations around a window hold about half a kilobyte for each row of a task.
+ROWS_PER_TASK = 500_000
+
+
+def window_tasks(rows: DataFrame) -> int:
+    """The partitions for a window by user over `rows` or their aggregates, from one count.
+
+    Spark sizes a shuffle by its compressed bytes and never beyond the configured partitions, which
+    leaves millions of rows in each task's sorts. A stated number of partitions is kept as it is,
+    so more rows then make more tasks instead of larger ones.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
 
 def across_calendar() -> WindowSpec:
     """One window over a whole table, which Spark evaluates in a single task.
@@ -50,7 +65,8 @@ def first_for_user(group: Sequence[str], order: Sequence[str]) -> Column:
 
     Counting these rows gives the exact number of distinct users as a plain sum. All groupings that
     one order serves share a sort, and all orders share a shuffle. A user's rows meet in one task,
-    so they must already be aggregated to the finest grouping.
+    so they must already be aggregated to the finest grouping. Every sort holds all rows of its
+    task, so repartition them by user into `window_tasks` first.
 
     Args:
         group: The columns or SQL expressions that define a group; none may be null.
