@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import seconds_between, slot_of
 from reeltally.operators.viewing.audience import identified
 from reeltally.plans.skew import hot_keys, is_among
-from reeltally.plans.windows import earlier_rows
+from reeltally.plans.windows import earlier_rows, window_tasks
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -46,13 +46,18 @@ def merge_within_slots(spans: DataFrame, *apart_by: str) -> DataFrame:
     )
 
 
-def with_session_start(spans: DataFrame) -> DataFrame:
-    """Label each span with the start of its session. One task sorts all spans of a user."""
+def with_session_start(spans: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Label each span with the start of its session. One task sorts all spans of a user.
+
+    Args:
+        tasks: How many tasks share the users; by default the spans are counted for it.
+    """
     in_order = Window.partitionBy("user_id").orderBy("span_start")
     start = F.col("span_start")
     continues = start <= F.max("span_end").over(earlier_rows(in_order)) + session_gap()
     return (
-        spans.withColumn("opens_at", F.when(continues, None).otherwise(start))
+        spans.repartition(tasks or window_tasks(spans), "user_id")
+        .withColumn("opens_at", F.when(continues, None).otherwise(start))
         .withColumn("session_start", F.max("opens_at").over(in_order))
         .drop("opens_at")
     )
@@ -68,22 +73,25 @@ def sum_sessions(labelled: DataFrame, *aggregates: Column) -> DataFrame:
 def viewing_sessions(activity: DataFrame) -> DataFrame:
     """Every session with its playbacks, distinct titles and length in minutes.
 
-    Ordinary users take a single shuffle. Accounts with too many playbacks for one task are found
-    first, and their sessions are worked out on slots instead.
+    Ordinary users take a single shuffle, into as many tasks as the playbacks fill. Accounts with
+    too many playbacks for one task are found first, and their sessions are worked out on slots
+    instead.
     """
     spans = playback_spans(activity)
+    tasks = window_tasks(activity)
     busy_users = hot_keys(spans, "user_id")
     is_busy = is_among("user_id", busy_users)
     titles = F.count_distinct("title_id").alias("distinct_titles")
-    sessions = sum_sessions(with_session_start(spans.where(~is_busy)), titles)
+    sessions = sum_sessions(with_session_start(spans.where(~is_busy), tasks), titles)
     if busy_users:
-        sessions = sessions.unionByName(sum_sessions(_label_by_slot(spans.where(is_busy)), titles))
+        by_slot = _label_by_slot(spans.where(is_busy), tasks)
+        sessions = sessions.unionByName(sum_sessions(by_slot, titles))
     seconds = seconds_between(F.col("session_start"), F.col("session_end"))
     return sessions.withColumn("session_minutes", seconds / 60)
 
 
-def _label_by_slot(spans: DataFrame) -> DataFrame:
+def _label_by_slot(spans: DataFrame, tasks: int) -> DataFrame:
     """`with_session_start` for users of any size: only their slots are sorted in one place."""
     by_title = merge_within_slots(spans, "title_id")
-    slots = with_session_start(merge_within_slots(spans))
+    slots = with_session_start(merge_within_slots(spans), tasks)
     return by_title.join(slots.select("user_id", "slot", "session_start"), ["user_id", "slot"])

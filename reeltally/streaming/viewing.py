@@ -14,6 +14,7 @@ from reeltally.functions.playbacks import (
 from reeltally.operators.viewing import sessions
 from reeltally.operators.viewing.catalog import with_completion
 from reeltally.plans.pruning import played_after
+from reeltally.plans.windows import window_tasks
 from reeltally.sinks.batches import (
     Journal,
     add_to_totals,
@@ -114,7 +115,8 @@ class ViewingSessions(StreamJob):
             "user_id", "session_start AS span_start", "session_end AS span_end", "playbacks"
         )
         spans = sessions.merge_within_slots(rows).drop("slot").unionByName(reopened)
-        merged = sessions.sum_sessions(sessions.with_session_start(spans))
+        tasks = window_tasks(rows.unionByName(reopened))
+        merged = sessions.sum_sessions(sessions.with_session_start(spans, tasks))
         withdrawn = reached.withColumn("playbacks", -F.col("playbacks")).drop("start_day")
         days = log.record(batch, _net(merged.unionByName(withdrawn)))
         self.store.rebuild_partitions(self.table, _net(log.read(days, before=batch + 1)), days)

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from reeltally.plans import windows
+from reeltally.plans import skew, windows
 from reeltally.registry import run_query
 from tests.datasets import write_tables
-from tests.support import assert_matches_definition, plan_of
+from tests.support import assert_matches_definition, plan_of, record_writes
 
 ROWS_PER_TASK = 100
 
@@ -47,3 +48,34 @@ def test_viewers_are_marked_in_as_many_tasks_as_the_playbacks_fill(spark, folder
 
     assert_matches_definition(result, name, folder)
     assert tasks in stated_tasks(plan_of(result))
+
+
+def test_no_task_builds_sessions_from_far_more_than_its_share_of_playbacks(spark, folder, tasks):
+    sessions = run_query("viewing_sessions", spark, folder)
+
+    by_task = sessions.withColumn("task", F.spark_partition_id()).groupBy("task").sum("playbacks")
+
+    playbacks = [count for _, count in by_task.collect()]
+    assert sum(playbacks) == tasks * ROWS_PER_TASK
+    assert max(playbacks) < 2 * ROWS_PER_TASK
+
+
+def test_the_slots_of_busy_accounts_are_spread_like_other_playbacks(
+    spark, monkeypatch, folder, tasks
+):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 50)
+
+    sessions = run_query("viewing_sessions", spark, folder)
+
+    assert_matches_definition(sessions, "viewing_sessions", folder)
+    assert plan_of(sessions).count(f", {tasks}), REPARTITION_BY_NUM") == 2
+
+
+def test_a_micro_batch_is_merged_in_as_many_tasks_as_it_fills(spark, monkeypatch, folder, tasks):
+    plans = record_writes(monkeypatch)
+
+    sessions = run_query("stream_viewing_sessions", spark, folder)
+
+    assert_matches_definition(sessions, "stream_viewing_sessions", folder)
+    assert stated_tasks("".join(plans)) == {tasks}
