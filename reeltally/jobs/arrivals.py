daily_metrics_refresh: pick each later batch out of the source once

Symptom: A refresh of three batches scanned all playbacks 12 times and all payments 5 times.
Evidence: Each later batch filtered the whole table again for its weeks, its new viewers and its totals, and the open batch doubled that by being a union of two scans.
Fix: The open batch is one filter, and a later batch's playbacks are stored once in three columns for their three readers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 434 -> 394 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 4.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 1367 -> 1120 s, shuffle 3.15 -> 3.15 GB, spill 0.17 -> 0.17 GB, read 48.80 -> 24.84 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 424 -> 422 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 4.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -34,10 +34,13 @@ class Batch:
     def of(self, rows: DataFrame) -> DataFrame:
         """This batch's part of a table."""
         recorded = F.col("recorded_at")
-        since = rows if self.start is None else recorded_since(rows, self.start)
         if self.end is not None:
+            since = rows if self.start is None else recorded_since(rows, self.start)
             return since.where(recorded < wall_clock(self.end))
-        return rows if self.start is None else since.union(rows.where(recorded.isNull()))
+        if self.start is None:
+            return rows
+        # Rows without a time can be in any file, and the scan for them finds the recent ones too.
+        return rows.where(recorded.isNull() | (recorded >= wall_clock(self.start)))
 
 
 class _Closing(NamedTuple):

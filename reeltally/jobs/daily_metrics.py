@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.payments import cash_in, payment_count, payment_day, trial_count
 from reeltally.functions.playbacks import avg_session_time, playback_totals, watching_day
 from reeltally.jobs.arrivals import Batch, apply_new_batches
+from reeltally.plans.workspace import materialize
 from reeltally.sinks.batches import add_to_totals, publish_summary, unseen_user_days
 from reeltally.sinks.store import Store
 
@@ -29,7 +30,7 @@ def refresh_daily_metrics(
     """
 
     def merge(batch: Batch) -> None:
-        playbacks = batch.of(activity).withColumn("day", watching_day())
+        playbacks = _playbacks_of(batch, activity)
         new_viewers = unseen_user_days(store, f"{_TABLE}_viewers", batch.number, playbacks, "week")
         billing = batch.of(payments).groupBy(payment_day()).agg(trial_count(), payment_count())
         viewing = playbacks.groupBy("day").agg(*playback_totals())
@@ -56,3 +57,15 @@ def refresh_daily_metrics(
 def stored_daily_metrics(store: Store) -> DataFrame:
     """One row per day that has any dated payment or playback."""
     return store.read(_TABLE, _SCHEMA).drop("year")
+
+
+def _playbacks_of(batch: Batch, activity: DataFrame) -> DataFrame:
+    """A batch's playbacks with their `day`, picked out of the whole table once.
+
+    They are read for the weeks that they touch, for new viewers and for the totals. The first batch
+    is not copied: it holds the whole backlog, and has no earlier weeks to look up.
+    """
+    playbacks = batch.of(activity).select("user_id", "play_start", "play_end")
+    if batch.number > 0:
+        playbacks = materialize(playbacks, "batch-playbacks")
+    return playbacks.withColumn("day", watching_day())

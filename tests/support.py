@@ -4,14 +4,15 @@ import io
 import itertools
 import math
 import threading
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from reeltally import FileSource, Store, Tables
+from reeltally import FileSource, FrameSource, Store, Tables
 from reeltally.definitions import sql_definition
 from reeltally.settings import PINNED, Settings
 from reeltally.sources.schemas import SCHEMAS
@@ -53,6 +54,23 @@ class Landing:
         return file
 
 
+def scans_of(spark, folder: Path, run: Callable[[FrameSource], object]) -> Counter:
+    """How often a run scans each of the folder's tables, whichever action or cache asks for it."""
+    scans = {table: spark.sparkContext.accumulator(0) for table in SCHEMAS}
+
+    def counted(table: str) -> DataFrame:
+        stored, counter = FileSource(str(folder)).read(spark, table), scans[table]
+
+        def count(rows):
+            counter.add(1)
+            return rows
+
+        return spark.createDataFrame(stored.rdd.coalesce(1).mapPartitions(count), stored.schema)
+
+    run(FrameSource(**{table: counted(table) for table in SCHEMAS}))
+    return Counter({table: counter.value for table, counter in scans.items()})
+
+
 def stopped_before_commit(job):
     """The job, stopped after all writes of a micro-batch but before Spark has noted it as done."""
 

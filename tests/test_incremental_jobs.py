@@ -14,6 +14,7 @@ from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     files_in,
+    scans_of,
     sql_rows,
 )
 
@@ -79,6 +80,29 @@ def test_rows_that_land_later_with_no_old_or_future_arrival_times_are_kept(
         assert_matches_definition(JOBS[name](Tables(spark, folder), store, cuts), name, folder)
 
 
+def test_a_refresh_picks_each_later_batch_out_of_its_source_once(spark, tmp_path, store):
+    # Every batch brings repeated rows, and rows without a user, a start or an end.
+    arrivals = ["2024-09-05", OCTOBER, NOVEMBER, None] * 2
+    starts = [(1, "2024-09-05"), (None, "2024-09-05"), (2, None)]
+    activity = [
+        (user, 1, start, end, None, at)
+        for at in arrivals
+        for user, start in starts
+        for end in ("2024-09-05 00:30", None)
+    ]
+    payments = [(user, user, day, 0, 1, at) for at in arrivals for user, day in starts]
+    folder = write_tables(tmp_path / "source", payments=payments, activity=activity)
+
+    def run(source):
+        days = refresh(Tables(spark, source), store, [OCTOBER, NOVEMBER])
+        assert_matches_definition(days, "daily_metrics_refresh", folder)
+
+    scans = scans_of(spark, folder, run)
+
+    # One scan counts the arrivals, and the first batch reads its playbacks twice.
+    assert (scans["activity"], scans["payments"]) == (5, 4)
+
+
 def test_work_resumes_with_the_first_unfinished_batch(spark, empty, store):
     tables = [Tables(spark, empty).payments]
 
