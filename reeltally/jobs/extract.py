@@ -10,8 +10,9 @@ from reeltally.errors import InputError
 from reeltally.filesystem import FileSystem
 from reeltally.operators.viewing.catalog import watched_titles
 from reeltally.plans.concurrency import run_together
-from reeltally.plans.pruning import played_after
+from reeltally.plans.pruning import played_after, played_within
 from reeltally.plans.workspace import materialize
+from reeltally.settings import DaySpan
 from reeltally.sinks.store import Store
 from reeltally.sources.files import FileSource
 from reeltally.sources.schemas import DAY_COLUMNS, OPTIONAL_COLUMNS, SCHEMAS, schema_ddl
@@ -65,6 +66,18 @@ def snapshot(tables: Tables, playback_cutoff: datetime | None) -> Tables:
     return Tables(tables.spark, FrameSource(**stored))
 
 
+def with_stored_playbacks(tables: Tables, *spans: DaySpan) -> Tables:
+    """The inputs for several reports that use only the playbacks of these days.
+
+    Finding a day's playbacks takes a scan of the whole table, so they are picked out once into the
+    shared folder, without the device, which no report uses. The other tables are not copied.
+    """
+    frames = {table: getattr(tables, table) for table in SCHEMAS}
+    playbacks = played_within(tables.activity, *spans).drop("device")
+    frames["activity"] = materialize(playbacks, "report-playbacks")
+    return Tables(tables.spark, FrameSource(**frames))
+
+
 def stored_extract(store: Store, table: str) -> DataFrame:
     """One extract, in the columns that came from the source."""
     return store.read(table, _EXTRACT_SCHEMAS[table])

@@ -27,6 +27,7 @@ from reeltally.jobs.history import PayerHistory
 from reeltally.jobs.releases import audit_draft, release_report, released_numbers, releases_of
 from reeltally.operators.cohorts.retention import matrix_as_lists
 from reeltally.operators.report import charts, headline, message
+from reeltally.operators.report.periods import Periods
 from reeltally.operators.report.window import RecentFacts
 from reeltally.operators.viewing.sketches import active_viewers
 from reeltally.operators.viewing.turnover import audience_turnover, genre_turnover
@@ -80,7 +81,10 @@ def report_reconciliation(
 def report_rerun(spark: SparkSession, source: Location, settings: Settings = PINNED) -> DataFrame:
     """Publish the last two runs as their mornings saw them, then redo the last with late rows."""
     tables, store = Tables(spark, source), Store.fresh(spark, "rerun")
-    for run in (replace(settings, as_of=settings.as_of - timedelta(days=1)), settings):
+    runs = (replace(settings, as_of=settings.as_of - timedelta(days=1)), settings)
+    compared = Periods(settings, [run.as_of for run in runs]).days
+    tables = extract.with_stored_playbacks(tables.needing("recorded_at"), *compared)
+    for run in runs:
         report.publish_kpis(store, headline.kpi_history(known_before(tables, run.midnight), run))
     report.publish_kpis(store, headline.kpi_history(tables, settings))
     return report.stored_kpis(store).select("as_of", "metric", *headline.COMPARISON_COLUMNS)
